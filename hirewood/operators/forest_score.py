@@ -57,13 +57,13 @@ def score_by_shuffle(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     The rows of a much-used forest are split into parts, each with its own copy of the nodes.
     """
     # A null id is a key like any other here, since it may well be the most frequent one.
-    key = F.coalesce(F.col("save_id").cast("string"), F.lit("")).alias("_key")
+    key = F.coalesce(F.col("save_id").cast("string"), F.lit("")).alias("_forest")
     busy = materialize(salts_needed(rows, key))
     small, salts = fits_broadcast(busy), F.col("_salts")
 
     def in_parts(side: DataFrame, salt: Column):
-        marked = lookup_join(side.select("*", key), busy, ["_key"], "left", small)
-        return marked.select(*side.columns, "_key", salt.alias("_salt")).groupBy("_key", "_salt")
+        marked = lookup_join(side.select("*", key), busy, ["_forest"], "left", small)
+        return marked.select(*side.columns, "_forest", salt.alias("_part")).groupBy("_forest", "_part")
 
     fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema]
     return (
@@ -193,7 +193,7 @@ def _descend(forests: _Forests, at: np.ndarray, matrix: np.ndarray, rows: np.nda
 
 
 def _score_part(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-    scored = rows.drop_columns(["_key", "_salt"])
+    scored = rows.drop_columns(["_forest", "_part"])
     prediction = _predict(_link(nodes), rows["save_id"], rows["features"])
     for field, values in zip(prediction.type, prediction.flatten(), strict=True):
         scored = scored.append_column(field, values)
