@@ -13,7 +13,7 @@ WIDENING_TYPES = ("int", "bigint", "double", "string")
 
 def filled(cell: Column) -> Column:
     """The cell, or null if it is empty."""
-    return F.nullif(cell, F.lit(""))
+    return F.when(cell != "", cell)
 
 
 def number(text: Column) -> Column:

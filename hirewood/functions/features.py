@@ -1,7 +1,5 @@
 """Encoding rules for labels, weights and features."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,15 +32,15 @@ def class_weight(total_count: Column, class_count: Column) -> Column:
     return total_count / (2 * class_count)
 
 
-def request_flags(texts: Mapping[str, Column]) -> dict[str, Column]:
-    """The seven 0/1 request features, from the text of each key (null where it is absent)."""
+def request_flags() -> dict[str, Column]:
+    """The seven 0/1 request features, from a text column per key (null where it is absent)."""
     flags = {
-        name: F.when(texts[name].isNull(), if_absent)
-        .when(texts[name] == word, if_equal)
+        name: F.when(F.col(name).isNull(), if_absent)
+        .when(F.col(name) == word, if_equal)
         .otherwise(1 - if_equal)
         for name, (word, if_equal, if_absent) in WORD_FLAGS.items()
     }
-    employment = texts["employment"]
+    employment = F.col("employment")
     flags["employment"] = F.when(employment.isNull() | (number(employment) == 1), 1).otherwise(0)
     return {name: flags[name] for name in FLAGS}
 
@@ -52,11 +50,15 @@ def request_number(text: Column) -> Column:
     return F.when(text.isNull(), 0.0).otherwise(number(text))
 
 
-def request_vector(texts: Mapping[str, Column], numbers: Mapping[str, Column]) -> Column:
-    """The twelve request features as an array, given the `request_number` of each number."""
-    tools = F.coalesce(texts["haveworkedwith"], F.lit(""))
+def request_vector() -> Column:
+    """The twelve request features as an array, from a column per key.
+
+    The four number columns must hold their `request_number`, the others text.
+    """
+    tools = F.coalesce("haveworkedwith", F.lit(""))
     separators = F.octet_length(tools) - F.octet_length(F.replace(tools, F.lit(";")))
-    slots = {**request_flags(texts), **numbers, "tool_count": separators + 1}
+    numbers = {name: F.col(name) for name in NUMBER_CELLS}
+    slots = {**request_flags(), **numbers, "tool_count": separators + 1}
     return F.array(*(slots[name].cast("double") for name in REQUEST_LAYOUT.names))
 
 

@@ -1,15 +1,20 @@
 """Strict (RFC 8259) JSON parsing with `from_json`.
 
 `from_json` stops after the first value and ignores whatever follows it. To notice trailing text,
-the document is parsed inside an envelope, `{"sealed": {SEAL: [document], SEAL: []}}`, where the
-seal is the document's own hash. Only one whole JSON value leaves that shape intact.
+a document is parsed as the middle of the list `[seal, document, seal]`. The seal holds the
+document's own hash, so only one whole JSON value can leave that list intact.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+STRING_PATTERN = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+
 _UNLIMITED = str(2**31 - 1)
-_STRICT = {
+_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -18,28 +23,20 @@ _STRICT = {
 }
 
 
-def parse_sealed(text: Column, value_type: str) -> Column:
-    """Parse `text` as `value_type`, giving an envelope for `is_intact` and `sealed_value`."""
-    seal = _seal(text)
-    envelope = F.concat(
-        F.lit('{"sealed":{"'), seal, F.lit('":['), text, F.lit('],"'), seal, F.lit('":[]}}')
-    )
-    schema = f"sealed map<string, array<{value_type}>>, corrupt string"
-    return F.from_json(envelope, schema, _STRICT)
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value, of any type."""
+    return _sealed_list(text, "string", lambda end: end == _seal(text)).isNotNull()
 
 
-def is_intact(envelope: Column, text: Column) -> Column:
-    """Whether `text` was exactly one JSON value of the expected type."""
-    seal = _seal(text)
-    shaped = (F.map_keys(envelope["sealed"]) == F.array(seal, seal)) & (
-        F.size(_values(envelope)) == 1
-    )
-    return F.coalesce(F.when(envelope["corrupt"].isNull(), shaped), F.lit(False))
+def strict_object(text: Column, members: Mapping[str, str]) -> Column:
+    """A struct of these members and types; null unless `text` is exactly one JSON object."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in {**members, "seal": "string"}.items())
+    return F.get(_sealed_list(text, f"struct<{fields}>", lambda end: end["seal"] == _hash(text)), 1)
 
 
-def sealed_value(envelope: Column, text: Column) -> Column:
-    """The parsed value, or null unless the envelope is intact."""
-    return F.when(is_intact(envelope, text), F.get(_values(envelope), 0))
+def parse_checked(text: Column, schema: str) -> Column:
+    """Parse text that is known to be JSON."""
+    return F.from_json(text, schema, _OPTIONS)
 
 
 def member_text(member: Column) -> Column:
@@ -57,9 +54,24 @@ def is_integer(member: Column) -> Column:
     return F.schema_of_variant(member) == "BIGINT"
 
 
+def _sealed_list(text: Column, element_type: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The parsed list `[seal, text, seal]`, or null if `text` has broken it."""
+
+    def if_intact(parsed: Column) -> Column:
+        items = parsed["sealed"]
+        has_seals = is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
+        return F.when(parsed["corrupt"].isNull() & (F.size(items) == 3) & has_seals, items)
+
+    seal, comma = _seal(text), F.lit(",")
+    envelope = F.concat(F.lit('{"sealed":['), seal, comma, text, comma, seal, F.lit("]}"))
+    parsed = F.from_json(envelope, f"sealed array<{element_type}>, corrupt string", _OPTIONS)
+    # As the argument of a lambda, the parse runs once however often its result is used.
+    return F.get(F.transform(F.array(parsed), if_intact), 0)
+
+
 def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    return F.concat(F.lit('{"seal":"'), _hash(text), F.lit('"}'))
 
 
-def _values(envelope: Column) -> Column:
-    return F.get(F.map_values(envelope["sealed"]), 0)
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

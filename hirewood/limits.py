@@ -13,7 +13,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task handles; larger groups are split."""
-    return int(spark.conf.get(GROUP_ROWS, "500000"))
+    return int(spark.conf.get(GROUP_ROWS, "125000"))
 
 
 def task_count(spark: SparkSession) -> int:

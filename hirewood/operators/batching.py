@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import MICROS_PER_SECOND, epoch_micros
+from hirewood.functions.names import batch_file_name
 from hirewood.limits import group_rows
 from hirewood.operators.ordering import Order, number_rows
 from hirewood.workspace import materialize
 
+_BLOCK_COLUMNS = ("row_no", "_time", "_start", "_size", "_age", "_is_lead")
 _TRANSITIONS = "_exits array<bigint>, _closes array<bigint>"
 _ENTRY_STATE = "_open bigint, _closed bigint"
 _ASSIGNMENT = "batch_no bigint, batch_pos bigint, closed_by string"
@@ -59,7 +61,7 @@ def assign_batches(
     row that closes its batch, else null. The clock starts at `start_clock`, or at the first row
     where that is null. The rows pass through Arrow, so join wide columns on afterwards.
     """
-    numbered = number_rows(rows, keys, order, "row_no")
+    numbered = number_rows(rows, keys, order, "row_no", total="row_total")
     return cut_batches(numbered, keys, F.lit(limits.size), F.lit(limits.age_seconds), start_clock)
 
 
@@ -70,35 +72,42 @@ def cut_batches(
     age_seconds: Column,
     start_clock: Column | None = None,
 ) -> DataFrame:
-    """`assign_batches` for rows that have their `row_no`, with limits that may differ by key."""
-    longest, largest = numbered.agg(F.max("row_no"), F.max(size)).first()
+    """`assign_batches` with limits that may differ by key, given `row_no` and `row_total`."""
+    longest, largest = numbered.agg(F.max("row_total"), F.max(size)).first()
     longest, largest = longest or 0, largest or 1
     block_rows = max(group_rows(numbered.sparkSession), largest)
 
-    time = F.col("arrived_at")
-    index = F.col("row_no") - 1
+    time, index = F.col("arrived_at"), F.col("row_no") - 1
+    start = time if start_clock is None else F.coalesce(start_clock, time)
     own_block = F.call_function("div", index, F.lit(block_rows))
-    leads_next = index % block_rows >= block_rows - size
+
+    def has_next(block: Column) -> Column:
+        return (block + 1) * block_rows < F.col("row_total")
+
+    leads_next = has_next(own_block) & (index % block_rows >= block_rows - size)
     blocks = numbered.select(
         "*",
         epoch_micros(time).alias("_time"),
-        epoch_micros(time if start_clock is None else F.coalesce(start_clock, time)).alias("_start"),
+        epoch_micros(start).alias("_start"),
         size.alias("_size"),
         F.round(age_seconds.cast("double") * MICROS_PER_SECOND).cast("bigint").alias("_age"),
         F.explode(F.sequence(own_block, own_block + leads_next.cast("int"))).alias("_block"),
     ).withColumn("_is_lead", F.col("_block") != own_block)
 
-    group, columns = [*keys, "_block"], numbered.columns
-    entries = None
+    group, entries = [*keys, "_block"], None
     if longest > block_rows:
-        transitions = blocks.groupBy(*group).applyInArrow(
-            lambda block: _tabulate_block(block, group, block_rows),
-            _schema(blocks, group, _TRANSITIONS),
+        transitions = (
+            blocks.where(has_next(F.col("_block")))
+            .select(*group, *_BLOCK_COLUMNS)
+            .groupBy(*group)
+            .applyInArrow(
+                lambda block: _tabulate_block(block, group), _schema(blocks, group, _TRANSITIONS)
+            )
         )
-        fan_in = max(2, block_rows // largest)
-        entries = _chain(transitions, group, longest // block_rows, fan_in)
+        entries = _chain(transitions, group, longest // block_rows, max(2, block_rows // largest))
+    columns = numbered.drop("row_total").columns
     return (
-        _with_entry_state(blocks, entries, group)
+        _with_entry_state(blocks.drop("row_total"), entries, group)
         .groupBy(*group)
         .applyInArrow(
             lambda block: _cut_block(block, columns), _schema(numbered, columns, _ASSIGNMENT)
@@ -118,6 +127,18 @@ def summarize_batches(assigned: DataFrame, keys: Sequence[str], *extra: Column)
     )
 
 
+def offset_range() -> list[Column]:
+    """Aggregates `first_offset` and `last_offset`."""
+    return [F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")]
+
+
+def as_file_rows(assigned: DataFrame) -> DataFrame:
+    """Add the `file_name` and `line_no` at which each batched row is written, below the header."""
+    return assigned.withColumns(
+        {"file_name": batch_file_name(F.col("batch_no")), "line_no": F.col("batch_pos") + 1}
+    )
+
+
 def _chain(transitions: DataFrame, group: list[str], count: int, fan_in: int) -> DataFrame:
     """The entry state of the block after each one of `transitions` (up to `count` per key)."""
     children = transitions.withColumns(
@@ -178,14 +199,13 @@ def _read_block(block: pa.Table) -> tuple[pa.Table, int, np.ndarray]:
     return block.slice(copies), max(copies, 1), following
 
 
-def _tabulate_block(block: pa.Table, group: list[str], block_rows: int) -> pa.Table:
-    own, lead, following = _read_block(block)
-    if own.num_rows < block_rows:
-        # A short block is its sequence's last, so no other block waits for its exit state.
-        return _transition_row(block, group, following[:0], following[:0]).slice(0, 0)
+def _tabulate_block(block: pa.Table, group: list[str]) -> pa.Table:
+    """For every number of open rows on entry: the number on exit, and the batches closed."""
+    _, lead, following = _read_block(block)
     count = len(following)
     closes = (following < count).astype(np.int64)
     last_close = np.where(following < count, following, np.arange(count))
+    # Each pass doubles the number of closes that one step covers.
     while closes[last_close].any():
         closes, last_close = closes + closes[last_close], last_close[last_close]
     entries = np.arange(lead)[::-1]
@@ -193,6 +213,7 @@ def _tabulate_block(block: pa.Table, group: list[str], block_rows: int) -> pa.Ta
 
 
 def _compose_tables(children: pa.Table, group: list[str]) -> pa.Table:
+    """The one table that has the effect of the children's tables in turn."""
     (exits, closes), *later = _tables(children.sort_by("_child"))
     for next_exits, next_closes in later:
         exits, closes = next_exits[exits], closes + next_closes[exits]
@@ -200,6 +221,7 @@ def _compose_tables(children: pa.Table, group: list[str]) -> pa.Table:
 
 
 def _follow_tables(children: pa.Table, group: list[str]) -> pa.Table:
+    """From the entry state of the first child, that of the block after each child."""
     children = children.sort_by("_child")
     open_rows, closed = [children["_open"][0].as_py()], [children["_closed"][0].as_py()]
     for exits, closes in _tables(children):
@@ -214,6 +236,7 @@ def _follow_tables(children: pa.Table, group: list[str]) -> pa.Table:
 
 
 def _cut_block(block: pa.Table, columns: list[str]) -> pa.Table:
+    """The block's own rows with their batches, given its entry state."""
     own, lead, following = _read_block(block)
     bounds = [lead - 1 - block["_open"][0].as_py()]
     while bounds[-1] < len(following):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirewood.limits import task_count
+from hirewood.operators.features import prepare_records
 from hirewood.operators.joins import fits_broadcast, lookup_join, salts_needed
 from hirewood.operators.ordering import number_rows
 from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES
@@ -70,24 +72,22 @@ def apply_indexes(rows: DataFrame, indexes: DataFrame, keys: Sequence[str]) -> D
     return rows
 
 
-def index_kept_rows(rows: DataFrame, key: str) -> DataFrame:
-    """The rows marked `kept`, with category cells replaced by their own batch's indexes.
+def index_records(records: DataFrame, key: str) -> DataFrame:
+    """The records that training keeps, prepared, with their own batch's category indexes.
 
-    Values are ranked over all rows of the batch, before any is dropped. A batch of ordinary size
-    is ranked in place after one shuffle; an oversized one through a distributed index table.
+    Values are ranked over all records of the batch, before any is dropped.
     """
-    oversized = materialize(salts_needed(rows, F.col(key)).select(key))
+    rows, oversized = prepare_records(records), salts_needed(records, F.col(key)).select(key)
     if oversized.isEmpty():
-        return _index_in_place(rows, key)
-    large = lookup_join(rows, oversized, [key], "left_semi")
-    indexes = rank_categories(count_categories(large, [key]), [key])
-    return _index_in_place(lookup_join(rows, oversized, [key], "left_anti"), key).unionByName(
-        apply_indexes(large.where("kept"), indexes, [key])
-    )
+        return index_in_place(rows, key)
+    marked = lookup_join(rows, oversized.withColumn("_large", F.lit(True)), [key], "left")
+    ordinary = index_in_place(marked.where(F.col("_large").isNull()), key)
+    return ordinary.unionByName(index_by_table(marked.where("_large"), key)).drop("_large")
 
 
-def _index_in_place(rows: DataFrame, key: str) -> DataFrame:
-    rows = rows.repartition(key)
+def index_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """Index prepared rows whose batches each fit a task: one shuffle and no join."""
+    rows = rows.repartition(task_count(rows.sparkSession), key)
     for cell, index in zip(reversed(CATEGORY_CELLS), reversed(CATEGORY_INDEXES), strict=True):
         # Missing cells count 0 and so rank after every value.
         by_frequency = Window.partitionBy(key).orderBy(F.desc("_count"), cell)
@@ -97,3 +97,9 @@ def _index_in_place(rows: DataFrame, key: str) -> DataFrame:
             .drop("_count", cell)
         )
     return rows.where("kept")
+
+
+def index_by_table(rows: DataFrame, key: str) -> DataFrame:
+    """Index prepared rows in batches of any size, through a distributed table of indexes."""
+    indexes = rank_categories(count_categories(rows, [key]), [key])
+    return apply_indexes(rows.where("kept"), indexes, [key])

@@ -50,16 +50,12 @@ def encode_as_requests(records: DataFrame) -> DataFrame:
     Missing cells take the service's defaults. Records without a 0/1 label, or with other text
     where a number belongs, are dropped.
     """
-    numbers = {cell: request_number(filled(F.col(cell))) for cell in NUMBER_CELLS}
-    typed = records.withColumns({**numbers, "label": label(F.col("employed"))})
+    texts = {key: filled(F.col(key)) for key in REQUEST_KEYS}
+    numbers = {key: request_number(texts[key]) for key in NUMBER_CELLS}
+    typed = records.withColumns({**texts, **numbers, "label": label(F.col("employed"))})
     judged = fence(typed.withColumn("_usable", ~_any_null([*NUMBER_CELLS, "label"])), "_usable")
-    features = request_vector(
-        {key: filled(F.col(key)) for key in REQUEST_KEYS if key not in NUMBER_CELLS},
-        {cell: F.col(cell) for cell in NUMBER_CELLS},
-    )
-    return judged.where("_usable").select(
-        *_other_columns(records), features.alias("features"), "label"
-    )
+    features = request_vector().alias("features")
+    return judged.where("_usable").select(*_other_columns(records), features, "label")
 
 
 def count_classes(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:

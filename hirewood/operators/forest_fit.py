@@ -1,36 +1,28 @@
-"""Fitting class-weighted random forests. Every fit gives rows of the `model_nodes` table.
+"""Fitting one class-weighted random forest per batch, all batches side by side.
 
-There is one forest per batch and the number of batches grows with the data, so ordinary batches
-are fitted side by side, each inside one task. Rows too many for a task go to MLlib, which spreads
-a single fit over the cluster.
+The number of batches grows with the data while each stays small, and an MLlib fit costs a dozen
+Spark jobs however few rows it has. So Spark groups the rows by batch, and each forest is grown
+inside one task with numpy. Batches too large for that go to `forest_mllib`.
 """
 
-import json
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirewood.functions.features import class_weight
-from hirewood.limits import group_rows, task_count
-from hirewood.operators.forest_score import feature_matrix, nodes_from_mllib
-from hirewood.operators.joins import lookup_join, salts_needed
+from hirewood.limits import task_count
+from hirewood.operators.forest_score import feature_matrix, predict_table
 from hirewood.schemas import TABLES, FeatureLayout
-from hirewood.workspace import job_folder, materialize
 
-_NODES = TABLES["model_nodes"]
+FITTED_NODES = f"{TABLES['model_nodes']}, accuracy double"
+
 _MIN_GAIN = 1e-12
-_MIN_FIT_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -42,123 +34,32 @@ class ForestSettings:
     max_bins: int = 10_000
     seed: int = 42
 
-
-def fit_forests(rows: DataFrame, layout: FeatureLayout, settings: ForestSettings) -> DataFrame:
-    """Fit one forest per `save_id` on its `features` and `label`, and return all their nodes."""
-    spark = rows.sparkSession
-    rows = rows.select("save_id", "features", "label")
-    oversized = materialize(salts_needed(rows, F.col("save_id")).select("save_id"))
-    if oversized.isEmpty():
-        return _fit_in_tasks(rows, layout, settings)
-
-    scratch = job_folder(spark, "large-batches")
-    large = lookup_join(rows, oversized, ["save_id"], "left_semi")
-    large.write.partitionBy("save_id").parquet(f"{scratch}/rows")
-    for (save_id,) in oversized.toLocalIterator():
-        batch = spark.read.parquet(f"{scratch}/rows/save_id={save_id}")
-        nodes = fit_large_forest(batch, F.lit(save_id), layout, settings)
-        nodes.write.mode("append").parquet(f"{scratch}/nodes")
-    ordinary = lookup_join(rows, oversized, ["save_id"], "left_anti")
-    return _fit_in_tasks(ordinary, layout, settings).unionByName(
-        spark.read.schema(_NODES).parquet(f"{scratch}/nodes")
-    )
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.max_depth < 0 or self.max_bins < 2:
+            raise ValueError("A forest needs a tree, a depth of at least 0 and two bins.")
 
 
-def fit_large_forest(
-    rows: DataFrame, save_id: Column, layout: FeatureLayout, settings: ForestSettings
-) -> DataFrame:
-    """Fit one forest on all `rows` with MLlib and return its nodes.
+def fit_in_tasks(rows: DataFrame, layout: FeatureLayout, settings: ForestSettings) -> DataFrame:
+    """Fit one forest per `save_id` on its `features` and `label`.
 
-    There must be a row, and category indexes must be below `settings.max_bins`.
+    Returns rows of `model_nodes`, each with its forest's `accuracy` on the training rows.
     """
-    spark, features = rows.sparkSession, F.col("features")
-    total, employed, *used = rows.agg(
-        F.count("*"),
-        F.sum("label"),
-        *(F.sort_array(F.collect_set(features[slot])) for slot in layout.category_slots),
-    ).first()
-    used_in = dict(zip(layout.category_slots, used, strict=True))
-
-    # MLlib allows no more categories than rows, so it gets only those in use, renumbered.
-    slots = [features[slot] for slot in range(layout.width)]
-    for slot, indexes in used_in.items():
-        places = np.searchsorted(indexes, np.arange(indexes[-1] + 1)).tolist()
-        slots[slot] = _lookup(places, slots[slot])
-    arities = {slot: len(indexes) for slot, indexes in used_in.items()}
-    class_count = F.when(F.col("label") == 1, employed).otherwise(total - employed).cast("bigint")
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-    # Bootstrap draws follow partition and row order; fixing both makes the fit repeatable.
-    partitions = max(_MIN_FIT_PARTITIONS, math.ceil(total / group_rows(spark)))
-    training = (
-        _stable_layout(rows, partitions)
-        .select(
-            feature_vector(F.array(*slots), layout, arities),
-            F.col("label").cast("double").alias("label", metadata=two_classes),
-            class_weight(F.lit(total), class_count).alias("weight"),
-        )
-    )
-    model = RandomForestClassifier(
-        weightCol="weight",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    ).fit(training)
-
-    scratch = job_folder(spark, "mllib-forest")
-    model.save(scratch)
-    nodes = nodes_from_mllib(spark.read.parquet(f"{scratch}/data"), save_id)
-    split_values = F.col("split_values")
-    for slot, indexes in used_in.items():
-        original = F.transform("split_values", partial(_lookup, indexes))
-        split_values = F.when(F.col("feature_index") == slot, original).otherwise(split_values)
-    return nodes.withColumn("split_values", split_values)
+    schema = to_arrow_schema(StructType.fromDDL(TABLES["model_nodes"]))
 
+    def fit(batch: pa.Table) -> pa.Table:
+        nodes = pa.Table.from_pylist(_grow_forest(batch, layout, settings), schema)
+        predicted = predict_table(batch, nodes).field("predicted_class").to_numpy()
+        share = np.mean(predicted == batch["label"].to_numpy())
+        return nodes.append_column("accuracy", pa.repeat(share, nodes.num_rows))
 
-def feature_vector(features: Column, layout: FeatureLayout, arities: Mapping[int, int]) -> Column:
-    """The MLlib vector `features`, with the slots in `arities` marked as unordered categories."""
-    attributes = {"numeric": [], "nominal": []}
-    for slot, name in enumerate(layout.names):
-        if slot in arities:
-            attributes["nominal"].append({"idx": slot, "name": name, "num_vals": arities[slot]})
-        else:
-            attributes["numeric"].append({"idx": slot, "name": name})
-    groups = {kind: members for kind, members in attributes.items() if members}
-    metadata = {"ml_attr": {"attrs": groups, "num_attrs": layout.width}}
-    return array_to_vector(features).alias("features", metadata=metadata)
-
-
-def _stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
-    """The rows in a layout that depends on their content alone, equal rows spread evenly."""
-    copies, part = F.col("copies"), F.col("part")
-    parts = F.ceil(copies / group_rows(rows.sparkSession))
-    share = F.call_function("div", copies + part, parts).cast("int")
     return (
-        rows.groupBy("features", "label")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .repartition(partitions, "features", "label", "part")
-        .sortWithinPartitions("features", "label", "part")
-        .select("features", F.explode(F.array_repeat("label", share)).alias("label"))
+        rows.select("save_id", "features", "label")
+        .repartition(task_count(rows.sparkSession), "save_id")
+        .groupBy("save_id")
+        .applyInArrow(fit, FITTED_NODES)
     )
 
 
-def _lookup(table: list[float], index: Column) -> Column:
-    # A JSON literal is folded into a constant and, unlike `lit`, costs one call to build.
-    return F.get(F.from_json(F.lit(json.dumps(table)), "array<double>"), index.cast("int"))
-
-
-def _fit_in_tasks(rows: DataFrame, layout: FeatureLayout, settings: ForestSettings) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_NODES))
-
-    def grow(batch: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_grow_forest(batch, layout, settings), schema)
-
-    spread = rows.repartition(task_count(rows.sparkSession), "save_id")
-    return spread.groupBy("save_id").applyInArrow(grow, _NODES)
-
-
 class _Feature(NamedTuple):
     """One slot of a batch: its sorted distinct values, and each row's place among them."""
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hirewood.limits import broadcast_bytes
@@ -61,9 +61,10 @@ def score_by_shuffle(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     busy = materialize(salts_needed(rows, key))
     small, salts = fits_broadcast(busy), F.col("_salts")
 
-    def in_parts(side: DataFrame, salt: Column):
+    def in_parts(side: DataFrame, salt: Column) -> GroupedData:
         marked = lookup_join(side.select("*", key), busy, ["_forest"], "left", small)
-        return marked.select(*side.columns, "_forest", salt.alias("_part")).groupBy("_forest", "_part")
+        parts = marked.select(*side.columns, "_forest", salt.alias("_part"))
+        return parts.groupBy("_forest", "_part")
 
     fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema]
     return (
@@ -86,19 +87,9 @@ def accuracy() -> Column:
     return F.try_divide("correct_rows", "scored_rows").alias("accuracy")
 
 
-def nodes_from_mllib(tree_data: DataFrame, save_id: Column) -> DataFrame:
-    """Rows of `model_nodes` from the `data` table of a forest that MLlib saved."""
-    return tree_data.select(
-        save_id.cast("bigint").alias("save_id"),
-        F.col("treeID").alias("tree_no"),
-        F.col("nodeData.id").alias("node_no"),
-        F.col("nodeData.impurityStats").alias("class_stats"),
-        F.col("nodeData.leftChild").alias("left_child"),
-        F.col("nodeData.rightChild").alias("right_child"),
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("split_values"),
-        F.col("nodeData.split.numCategories").alias("num_categories"),
-    )
+def predict_table(rows: pa.Table, nodes: pa.Table) -> pa.StructArray:
+    """Inside a task: the prediction for each row's `features` by the forest of its `save_id`."""
+    return _predict(_link(nodes), rows["save_id"], rows["features"])
 
 
 def feature_matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
@@ -194,7 +185,7 @@ def _descend(forests: _Forests, at: np.ndarray, matrix: np.ndarray, rows: np.nda
 
 def _score_part(rows: pa.Table, nodes: pa.Table) -> pa.Table:
     scored = rows.drop_columns(["_forest", "_part"])
-    prediction = _predict(_link(nodes), rows["save_id"], rows["features"])
+    prediction = predict_table(rows, nodes)
     for field, values in zip(prediction.type, prediction.flatten(), strict=True):
         scored = scored.append_column(field, values)
     return scored

@@ -1,55 +1,74 @@
-"""Decoding topic messages into applicant records. Works on tables and on streams."""
+"""Checking topic messages and decoding them into applicant records, on tables and on streams.
 
-from pyspark.sql import DataFrame
+A message is good if its payload is a JSON object whose keys are all among the 15 fields. Checking
+is much cheaper than decoding, and one payload is cheaper to shuffle than 15 cells, so jobs check
+first and decode last, if at all.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewood.functions.cells import filled
-from hirewood.operators.parsing import with_json_object
+from hirewood.functions.json_text import STRING_PATTERN, is_json, parse_checked
 from hirewood.schemas import CELLS, FIELDS
 
 MESSAGE_KEY = ["topic", "msg_offset"]
 ARRIVAL_ORDER = ["arrived_at", *MESSAGE_KEY]
 
+# What the producer sends for a whole record. A payload of this form is good without being parsed.
+_WHOLE_RECORD = r"\A\{" + ", ?".join(f'"{field}": ?{STRING_PATTERN}' for field in FIELDS) + r"\}\z"
+_RECORD_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the 15 cells of each `payload`, and for a bad message `reason` and `unknown_keys`.
 
-    A message is good, with a null `reason`, if it is a JSON object whose keys are all among the
-    15 fields. Absent keys, JSON nulls and empty strings give null cells, values that aren't
-    strings give their JSON text, and of a key given twice the last counts.
-    """
-    parsed = with_json_object(messages, "payload", "map<string, string>").withColumns(
-        {"_keys": F.reverse(F.map_keys("document")), "_values": F.reverse(F.map_values("document"))}
-    )
-    unknown = F.sort_array(F.array_except("_keys", F.lit(list(FIELDS))))
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Add `reason`: `empty`, `not_json`, `not_object` or `unknown_field`; null if good."""
+    payload = F.col("payload")
     reason = (
-        F.when(filled(F.col("payload")).isNull(), "empty")
-        .when(F.col("document").isNull(), F.col("json_error"))
-        .when(F.size(unknown) > 0, "unknown_field")
-    )
-    cells = [
-        filled(F.get("_values", F.array_position("_keys", field).cast("int") - 1)).alias(cell)
-        for field, cell in zip(FIELDS, CELLS, strict=True)
-    ]
-    return parsed.select(
-        *messages.columns,
-        reason.alias("reason"),
-        F.coalesce(unknown, F.array()).alias("unknown_keys"),
-        *cells,
+        F.when(payload.rlike(_WHOLE_RECORD), None)
+        .when(filled(payload).isNull(), "empty")
+        .when(~is_json(payload), "not_json")
+        .when(~payload.rlike(r"\A\s*\x7b"), "not_object")
+        .when(F.size(_unknown_keys(payload)) > 0, "unknown_field")
     )
+    return messages.withColumn("reason", reason)
 
 
 def once_each(messages: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a message. On a stream this holds however far apart they are."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    # With the offset first, a sort seldom has to compare topic names.
+    return messages.dropDuplicates(["msg_offset", "topic"])
 
 
-def good_messages(decoded: DataFrame, *columns: str) -> DataFrame:
+def good_messages(checked: DataFrame, *columns: str) -> DataFrame:
     """Each good message once, with only its key and `columns` taken through the shuffle."""
-    return once_each(decoded.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *columns))
+    return once_each(checked.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *columns))
+
+
+def bad_messages(checked: DataFrame) -> DataFrame:
+    """Each bad message once, with its reason, its sorted `unknown_keys` and its payload."""
+    bad = checked.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "payload")
+    unknown = F.when(F.col("reason") == "unknown_field", _unknown_keys(F.col("payload")))
+    keys = F.sort_array(unknown.otherwise(F.array())).alias("unknown_keys")
+    return once_each(bad).select(*MESSAGE_KEY, "reason", keys, "payload")
+
+
+def decode_payloads(good: DataFrame) -> DataFrame:
+    """Replace the `payload` of good messages by its 15 cells.
+
+    Absent keys, JSON nulls and empty strings give null cells, values that aren't strings give
+    their JSON text, and of a key given twice the last counts.
+    """
+    record = F.col("payload")
+    cells = [filled(record[field]).alias(cell) for field, cell in zip(FIELDS, CELLS, strict=True)]
+    parsed = good.withColumn("payload", parse_checked(record, _RECORD_SCHEMA))
+    return parsed.select("*", *cells).drop("payload")
+
+
+def good_records(checked: DataFrame, *columns: str) -> DataFrame:
+    """Each good message once: its key, `columns` and its 15 cells."""
+    return decode_payloads(good_messages(checked, *columns, "payload"))
 
 
-def bad_messages(decoded: DataFrame) -> DataFrame:
-    """Each bad message once, with its reason and its unchanged payload."""
-    bad = decoded.where(F.col("reason").isNotNull())
-    return once_each(bad.select(*MESSAGE_KEY, "reason", "unknown_keys", "payload"))
+def _unknown_keys(payload: Column) -> Column:
+    keys = F.map_keys(parse_checked(payload, "map<string, string>"))
+    return F.array_except(keys, F.lit(list(FIELDS)))

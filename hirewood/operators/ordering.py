@@ -10,14 +10,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirewood.limits import task_count
 from hirewood.operators.joins import fits_broadcast
 from hirewood.workspace import materialize
 
 Order = Sequence[str | Column]
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add the bigint `name`: each row's place, from 1, in `order` among rows of equal `keys`."""
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, total: str | None = None
+) -> DataFrame:
+    """Add the bigint `name`: each row's place, from 1, in `order` among rows of equal `keys`.
+
+    If `total` is given, a column of that name holds the number of those rows.
+    """
     sliced = materialize(
         _slice(rows, keys, order)
         .sortWithinPartitions(*keys, *order)
@@ -27,11 +33,23 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     shifts = (
         sliced.groupBy("_slice", *keys)
         .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-        .select("_slice", *keys, (earlier_rows - F.col("_first") + 1).alias("_shift"))
-    )
-    return _per_slice(sliced, shifts, keys).select(
-        *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
+        .select(
+            "_slice",
+            *keys,
+            (earlier_rows - F.col("_first") + 1).alias("_shift"),
+            F.sum("_rows").over(Window.partitionBy(*keys)).alias("_total"),
+        )
     )
+    # Without keys there is one shift per slice. With keys they are measured; should they need a
+    # shuffle, the slice number in the join key keeps a large group spread out.
+    if keys:
+        shifts = materialize(shifts)
+    if not keys or fits_broadcast(shifts):
+        shifts = F.broadcast(shifts)
+    added = [(F.col("_id") + F.col("_shift")).alias(name)]
+    if total:
+        added.append(F.col("_total").alias(total))
+    return sliced.join(shifts, ["_slice", *keys]).select(*rows.columns, *added)
 
 
 def running_totals(
@@ -40,6 +58,7 @@ def running_totals(
     """Add each name in `totals`: the sum of its column up to and including the row."""
     sliced = materialize(_slice(rows, keys, order))
     earlier = _earlier_slices(keys)
+    # Only the first group of a slice can have begun before it: at most one row per slice.
     carried = (
         sliced.groupBy("_slice", *keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
@@ -60,7 +79,11 @@ def running_totals(
         (F.sum(amount).over(within) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
         for name, amount in totals.items()
     ]
-    return _per_slice(sliced, carried, keys).select(*rows.columns, *sums)
+    return (
+        sliced.repartitionById(task_count(rows.sparkSession), "_slice")
+        .join(F.broadcast(carried), ["_slice", *keys], "left")
+        .select(*rows.columns, *sums)
+    )
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -71,13 +94,3 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     # This window sees one row per slice, however many rows the group has.
     return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _per_slice(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Without keys the summary is a few numbers per slice. With keys it is measured; should it
-    # need a shuffle, the slice number in the join key keeps a large group spread out.
-    if keys:
-        summary = materialize(summary)
-    if not keys or fits_broadcast(summary):
-        summary = F.broadcast(summary)
-    return sliced.join(summary, ["_slice", *keys], "left")

@@ -1,9 +1,11 @@
 """Parsing steps that run once per row, however many columns and filters build on them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirewood.functions.json_text import is_intact, parse_sealed, sealed_value
+from hirewood.functions.json_text import is_json, strict_object
 
 
 def fence(rows: DataFrame, name: str) -> DataFrame:
@@ -15,23 +17,15 @@ def fence(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def with_json_object(rows: DataFrame, source: str, object_type: str) -> DataFrame:
-    """Parse the text column `source` strictly, as a map or struct of `object_type`.
+def with_json_object(rows: DataFrame, source: str, members: Mapping[str, str]) -> DataFrame:
+    """Parse the text column `source` strictly, for the given members and their types.
 
-    Adds `document`, null unless the text is a JSON object, and `json_error`, which then says
-    why: `not_json` or `not_object`.
+    Adds the struct `document`, null unless the text is a JSON object, and `json_error`, which
+    then says why: `not_json` or `not_object`.
     """
-    if "variant" in object_type:
-        # JSON allows a key twice, and Spark offers this choice for variants per session only.
-        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text, failed = F.col(source), F.col("document").isNull()
-    error = F.when(is_intact(F.col("_any_value"), text), "not_object").otherwise("not_json")
-    parsed = rows.withColumn("_envelope", parse_sealed(text, object_type)).withColumn(
-        "document", sealed_value(F.col("_envelope"), text)
-    )
-    return (
-        fence(parsed, "document")
-        .withColumn("_any_value", F.when(failed, parse_sealed(text, "string")))
-        .withColumn("json_error", F.when(failed, error))
-        .drop("_envelope", "_any_value")
-    )
+    # JSON allows a key twice, and for variant members Spark offers this choice per session only.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(source)
+    parsed = fence(rows.withColumn("document", strict_object(text, members)), "document")
+    error = F.when(is_json(text), "not_object").otherwise("not_json")
+    return parsed.withColumn("json_error", F.when(F.col("document").isNull(), error))

@@ -41,17 +41,16 @@ class SavedModels:
                 for size in stated.values()
             )
         )
-        sizes_type = f"struct<{', '.join(f'{key}: variant' for key in _SIZES)}>"
-        described = with_json_object(self.saves, "metadata_json", sizes_type).select(
+        members = dict.fromkeys(_SIZES, "variant")
+        described = with_json_object(self.saves, "metadata_json", members).select(
             "model_name",
             "save_id",
             "saved_at",
             model_id_in(F.col("model_name")).alias("model_id"),
             *(F.when(is_stated, size.try_cast("int")).alias(name) for name, size in stated.items()),
         )
-        trees = self.nodes.groupBy("save_id").agg(
-            F.count_distinct("tree_no").cast("int").alias("trees_found")
-        )
+        roots = self.nodes.where(F.col("node_no") == 0)
+        trees = roots.groupBy("save_id").agg(F.count("*").cast("int").alias("trees_found"))
         status = (
             F.when(F.col("model_id").isNull(), "bad_name")
             .when(F.col("num_trees").isNull(), "bad_metadata")

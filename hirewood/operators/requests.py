@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.cells import whole_number
 from hirewood.functions.features import REQUEST_KEYS, request_flags, request_number, request_vector
-from hirewood.functions.json_text import is_integer, is_string, member_text
+from hirewood.functions.json_text import is_integer, is_string, member_text, parse_checked
 from hirewood.functions.names import written_model_id
 from hirewood.operators.parsing import fence, with_json_object
 from hirewood.schemas import NUMBER_CELLS
@@ -19,8 +19,9 @@ FIXED_PATHS = {
 }
 SCORING_ROUTES = ("single", "multi")
 
-# Variants keep apart what a typed parse would merge: an absent key, null, 1 and "1".
-_BODY_TYPE = f"struct<{', '.join(f'{key}: variant' for key in (*REQUEST_KEYS, 'model_ids'))}>"
+# Most members are read as text. Variants are slower, but they tell 1 from "1" and [1] from "[1]".
+_TYPED_MEMBERS = dict.fromkeys(("employment", "haveworkedwith", "model_ids"), "variant")
+_MEMBERS = dict.fromkeys(REQUEST_KEYS, "string") | _TYPED_MEMBERS
 
 
 def read_bodies(rows: DataFrame, body: str) -> DataFrame:
@@ -34,32 +35,28 @@ def read_bodies(rows: DataFrame, body: str) -> DataFrame:
     - `listed_ids`: per list element the model it names (3 or "3"), else null.
     - `recap_ids`: the distinct whole numbers in the list (3 or 3.0, but no strings).
     """
-    members = {key: F.col("document")[key] for key in REQUEST_KEYS}
-    texts = {key: member_text(member) for key, member in members.items()}
-    texts["employment"] = _employment_text(members["employment"])
-    numbers = {key: F.col(f"_{key}") for key in NUMBER_CELLS}
-    model_list = F.col("document")["model_ids"]
+    document = F.col("document")
+    tools, model_list = document["haveworkedwith"], document["model_ids"]
     elements = model_list.try_cast("array<variant>")
-
-    is_bad = {key: value.isNull() for key, value in numbers.items()}
-    tools = members["haveworkedwith"]
+    is_bad = {key: F.col(key).isNull() for key in NUMBER_CELLS}
     is_bad["haveworkedwith"] = tools.isNotNull() & ~is_string(tools)
     bad_keys = F.array(*(F.when(bad, key).otherwise("") for key, bad in is_bad.items()))
-    is_valid = F.col("document").isNotNull() & ~F.greatest(*is_bad.values())
-
-    parsed = with_json_object(rows, body, _BODY_TYPE).withColumns(
-        {f"_{key}": request_number(texts[key]) for key in NUMBER_CELLS}
-    )
-    return parsed.select(
-        *rows.columns,
-        "json_error",
-        F.struct(*(flag.alias(name) for name, flag in request_flags(texts).items())).alias("flags"),
-        F.array_remove(bad_keys, "").alias("bad_feature_keys"),
-        F.when(is_valid, request_vector(texts, numbers)).alias("features"),
-        member_text(model_list).alias("model_list"),
-        (model_list.isNotNull() & elements.isNull()).alias("bad_model_list"),
-        F.transform(elements, _listed_id).alias("listed_ids"),
-        F.array_distinct(F.array_compact(F.transform(elements, _recap_id))).alias("recap_ids"),
+    is_valid = document.isNotNull() & (F.size("bad_feature_keys") == 0)
+    return (
+        _with_member_texts(with_json_object(rows, body, _MEMBERS), body)
+        .withColumns({key: request_number(F.col(key)) for key in NUMBER_CELLS})
+        .withColumn("bad_feature_keys", F.array_remove(bad_keys, ""))
+        .select(
+            *rows.columns,
+            "json_error",
+            F.struct(*(flag.alias(name) for name, flag in request_flags().items())).alias("flags"),
+            "bad_feature_keys",
+            F.when(is_valid, request_vector()).alias("features"),
+            member_text(model_list).alias("model_list"),
+            (model_list.isNotNull() & elements.isNull()).alias("bad_model_list"),
+            F.transform(elements, _listed_id).alias("listed_ids"),
+            F.array_distinct(F.array_compact(F.transform(elements, _recap_id))).alias("recap_ids"),
+        )
     )
 
 
@@ -135,10 +132,23 @@ def model_calls(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _employment_text(member: Column) -> Column:
+def _with_member_texts(parsed: DataFrame, body: str) -> DataFrame:
+    """Add a text column for each request key, null only where the key is absent."""
+    document, employment = F.col("document"), F.col("document")["employment"]
+    texts = {
+        key: F.coalesce(document[key], F.when(F.array_contains("_given", key), "null"))
+        for key in REQUEST_KEYS
+        if key not in _TYPED_MEMBERS
+    }
+    texts["haveworkedwith"] = member_text(document["haveworkedwith"])
     # JSON true counts as the number 1, while the string "1" doesn't.
-    text = member_text(member)
-    return F.when(is_string(member), "0").when(text == "true", "1").otherwise(text)
+    true_as_one = F.replace(member_text(employment), F.lit("true"), F.lit("1"))
+    texts["employment"] = F.when(is_string(employment), "0").otherwise(true_as_one)
+
+    # A JSON null parses like an absent key, so a body that may hold one has its keys listed.
+    given = F.map_keys(parse_checked(F.col(body), "map<string, string>"))
+    may_hold_null = document.isNotNull() & F.col(body).contains("null")
+    return parsed.withColumn("_given", F.when(may_hold_null, given)).withColumns(texts)
 
 
 def _listed_id(element: Column) -> Column:

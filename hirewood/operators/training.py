@@ -9,29 +9,30 @@ from pyspark.sql import functions as F
 from hirewood.functions.clock import utc_now
 from hirewood.functions.features import pack_features
 from hirewood.functions.names import model_name
-from hirewood.operators.categories import category_lists, index_kept_rows
+from hirewood.limits import group_rows
+from hirewood.operators.categories import category_lists, index_by_table, index_in_place
 from hirewood.operators.features import check_fit, encode_as_requests, prepare_records
-from hirewood.operators.forest_fit import ForestSettings, fit_forests
-from hirewood.operators.forest_score import accuracy, hit_counts, score_by_shuffle
-from hirewood.operators.joins import lookup_join
+from hirewood.operators.forest_fit import ForestSettings, fit_in_tasks
+from hirewood.operators.forest_mllib import FOREST_CLASS, fit_each_large_forest
+from hirewood.operators.forest_score import score_by_shuffle
+from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.registry import SavedModels
 from hirewood.schemas import TABLES, TRAINER_LAYOUT, FeatureLayout
 from hirewood.workspace import empty_frame, materialize
 
-FOREST_CLASS = "org.apache.spark.ml.classification.RandomForestClassificationModel"
-
 
 @dataclass(frozen=True)
 class FittedBatches:
     """The outcome of `fit_batches`.
 
-    `batches` holds every batch with its `save_id`, `training_rows` and `status`; `rows`, `nodes`
-    and `categories` hold the training rows, forests and category lists of the `ready` ones.
+    `batches` holds every batch with its `save_id`, `training_rows` and `status`. The other frames
+    hold the training rows, the forests and the category lists of the `ready` ones; a row of
+    `forests` is a node, with its forest's `accuracy` on the training rows.
     """
 
     batches: DataFrame
     rows: DataFrame
-    nodes: DataFrame
+    forests: DataFrame
     categories: DataFrame
     layout: FeatureLayout
     settings: ForestSettings
@@ -40,20 +41,24 @@ class FittedBatches:
     def ready(self) -> DataFrame:
         return self.batches.where(F.col("status") == "ready")
 
+    @property
+    def nodes(self) -> DataFrame:
+        return self.forests.drop("accuracy")
+
     def predictions(self) -> DataFrame:
         """The training rows, each scored by its own batch's forest."""
         return score_by_shuffle(self.rows, self.nodes)
 
     def accuracies(self) -> DataFrame:
         """Per `save_id`, the forest's `accuracy` on its training rows."""
-        hits = self.predictions().groupBy("save_id").agg(*hit_counts())
-        return hits.select("save_id", accuracy())
+        is_first = (F.col("tree_no") == 0) & (F.col("node_no") == 0)
+        return self.forests.where(is_first).select("save_id", "accuracy")
 
     def report(self, model_id: str) -> DataFrame:
         """`batches` with `model_name` and `accuracy`, both null where nothing was fitted."""
         name = F.when(F.col("status") == "ready", model_name(F.col(model_id)))
         named = self.batches.withColumn("model_name", name)
-        return named.join(self.accuracies(), "save_id", "left")
+        return named.join(self.accuracies(), "save_id", "left").drop("save_id")
 
     def as_models(self, model_id: str) -> SavedModels:
         """The forests as saves, named after the column `model_id` of `batches`."""
@@ -67,31 +72,45 @@ def fit_batches(
     key: str,
     layout: FeatureLayout = TRAINER_LAYOUT,
     settings: ForestSettings = ForestSettings(),
+    keep_rows: bool = False,
 ) -> FittedBatches:
     """Fit a forest for each row of `batches` on the `records` (15 cells) with its `key`.
 
-    A batch that cannot be fitted is skipped, and its status says why.
+    A batch that cannot be fitted is skipped, and its status says why. A batch of ordinary size is
+    indexed, fitted and evaluated after a single shuffle; an oversized one is spread over the
+    cluster for each step. `keep_rows` stores the training rows for a caller who reads them again.
     """
-    save_id = new_save_id(F.col(key))
-    if layout == TRAINER_LAYOUT:
+    spark, has_categories = records.sparkSession, bool(layout.category_slots)
+    if has_categories:
         prepared = materialize(prepare_records(records))
-        checked = materialize(check_fit(batches, prepared, key, settings.max_bins))
-        ready = checked.where(F.col("status") == "ready").select(key)
-        prepared = lookup_join(prepared, ready, [key], "left_semi")
-        rows = materialize(trainer_rows(index_kept_rows(prepared, key)).select("*", save_id))
-        categories = category_lists(prepared, key).select(save_id, "field_name", "known_values")
+        checked = check_fit(batches, prepared, key, settings.max_bins)
     else:
-        rows = materialize(encode_as_requests(records).select("*", save_id))
-        counts = rows.groupBy(key).agg(F.count("*").alias("kept_rows"))
-        status = F.when(F.col("kept_rows") > 0, "ready").otherwise("no_usable_rows")
-        counted = batches.join(counts, key, "left").fillna(0, ["kept_rows"])
-        checked = materialize(counted.withColumn("status", status))
-        categories = empty_frame(records.sparkSession, TABLES["model_categories"])
-    summary = checked.select(
-        *batches.columns, save_id, F.col("kept_rows").alias("training_rows"), "status"
-    )
-    nodes = materialize(fit_forests(rows, layout, settings))
-    return FittedBatches(summary, rows, nodes, categories, layout, settings)
+        prepared = materialize(encode_as_requests(records))
+        checked = _check_rows(batches, prepared, key)
+    is_oversized = (F.col("total_rows") > group_rows(spark)).alias("is_oversized")
+    checked = materialize(checked.select("*", new_save_id(F.col(key)), is_oversized))
+    ready = checked.where(F.col("status") == "ready").select(key, "save_id", "is_oversized")
+    prepared = lookup_join(prepared, ready, [key], small=fits_broadcast(ready))
+
+    rows = prepared.where(~F.col("is_oversized"))
+    categories = empty_frame(spark, TABLES["model_categories"])
+    if has_categories:
+        rows = trainer_rows(index_in_place(rows, "save_id"))
+        categories = category_lists(prepared, "save_id")
+    if keep_rows:
+        rows = materialize(rows)
+    forests = fit_in_tasks(rows, layout, settings)
+
+    if not ready.where("is_oversized").isEmpty():
+        large = prepared.where("is_oversized")
+        if has_categories:
+            large = trainer_rows(index_by_table(large, "save_id"))
+        rows = rows.unionByName(large)
+        forests = forests.unionByName(fit_each_large_forest(large, layout, settings))
+
+    training_rows = F.col("kept_rows").alias("training_rows")
+    summary = checked.select(*batches.columns, "save_id", training_rows, "status")
+    return FittedBatches(summary, rows, materialize(forests), categories, layout, settings)
 
 
 def trainer_rows(indexed: DataFrame) -> DataFrame:
@@ -134,3 +153,11 @@ def describe_saves(
         utc_now().alias("saved_at"),
         F.to_json(metadata).alias("metadata_json"),
     )
+
+
+def _check_rows(batches: DataFrame, encoded: DataFrame, key: str) -> DataFrame:
+    """`check_fit` for a layout without categories, where one usable row is enough."""
+    counted = batches.join(encoded.groupBy(key).count(), key, "left").fillna(0, ["count"])
+    rows = F.col("count")
+    status = F.when(rows > 0, "ready").otherwise("no_usable_rows")
+    return counted.withColumns({"total_rows": rows, "kept_rows": rows, "status": status})

@@ -2,15 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import window_start
 from hirewood.functions.csv_text import join_record
-from hirewood.functions.names import batch_file_name, is_batch_file
-from hirewood.operators.batching import BatchLimits, assign_batches, cut_batches, summarize_batches
+from hirewood.functions.names import is_batch_file
+from hirewood.operators.batching import (
+    BatchLimits,
+    as_file_rows,
+    assign_batches,
+    cut_batches,
+    offset_range,
+    summarize_batches,
+)
 from hirewood.operators.joins import lookup_join
-from hirewood.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY, good_messages, once_each
+from hirewood.operators.messages import (
+    ARRIVAL_ORDER,
+    MESSAGE_KEY,
+    decode_payloads,
+    good_messages,
+    once_each,
+)
 from hirewood.operators.ordering import number_rows
 from hirewood.schemas import CELLS, FIELDS
 from hirewood.sources.batch_folder import (
@@ -20,7 +33,7 @@ from hirewood.sources.batch_folder import (
     write_batch_files,
     write_empty_batch_files,
 )
-from hirewood.sources.topics import read_decoded_messages
+from hirewood.sources.topics import read_checked_messages
 from hirewood.workspace import job_folder, materialize
 
 PROGRESS_EVERY = 100
@@ -39,19 +52,19 @@ def batch_csv_lines(
     spark: SparkSession, data_dir: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """The exact lines of the consumer's CSV files, per topic and batch; line 1 is the header."""
-    good = good_messages(read_decoded_messages(spark, data_dir), "arrived_at", *CELLS)
-    line = join_record(map(F.col, CELLS)).alias("line_text")
-    lines = materialize(good.select(*MESSAGE_KEY, "arrived_at", line))
+    checked = read_checked_messages(spark, data_dir)
+    assigned = topic_batches(good_messages(checked, "arrived_at"), limits)
+    records = decode_payloads(assigned.join(good_messages(checked, "payload"), MESSAGE_KEY))
     header = F.struct(
         F.lit(1).cast("bigint").alias("line_no"),
         F.lit(None).cast("bigint").alias("msg_offset"),
         F.lit(",".join(FIELDS)).alias("line_text"),
     )
-    record = F.struct(_line_no(), "msg_offset", "line_text")
+    record = F.struct("line_no", "msg_offset", "line_text")
     written = F.when(F.col("batch_pos") == 1, F.array(header, record)).otherwise(F.array(record))
     return (
-        topic_batches(lines, limits)
-        .join(lines.drop("arrived_at"), MESSAGE_KEY)
+        as_file_rows(records)
+        .withColumn("line_text", join_record(map(F.col, CELLS)))
         .select("topic", F.col("batch_no").cast("int"), F.inline(written))
     )
 
@@ -60,7 +73,7 @@ def single_consumer_batches(
     spark: SparkSession, data_dir: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """The batches of one consumer that reads all topics as a single sequence, by arrival."""
-    good = good_messages(read_decoded_messages(spark, data_dir), "arrived_at")
+    good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
     return summarize_batches(
         assign_batches(good, [], ARRIVAL_ORDER, limits),
         [],
@@ -78,7 +91,7 @@ def fixed_window_batches(
     Unlike size-or-age batches, a window's pieces depend on no other window, so any part of a
     backlog can be redone alone.
     """
-    good = good_messages(read_decoded_messages(spark, data_dir), "arrived_at")
+    good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
     start = window_start(F.col("arrived_at"), window_seconds).alias("window_start")
     window = ["topic", "window_start"]
     pieces = (
@@ -86,8 +99,9 @@ def fixed_window_batches(
         .groupBy(*window, F.ceil(F.col("place") / size).cast("int").alias("piece_no"))
         .agg(F.count("*").alias("row_count"), *offset_range())
     )
+    batch_no = F.col("batch_no").cast("int")
     return number_rows(pieces, ["topic"], ["window_start", "piece_no"], "batch_no").select(
-        *window, "piece_no", F.col("batch_no").cast("int"), "row_count", "first_offset", "last_offset"
+        *window, "piece_no", batch_no, "row_count", "first_offset", "last_offset"
     )
 
 
@@ -95,15 +109,14 @@ def compare_batch_limits(
     spark: SparkSession, data_dir: str, candidates: Sequence[BatchLimits] = LIMITS_TO_COMPARE
 ) -> DataFrame:
     """What batches the recorded traffic would give under each pair of limits, to choose one."""
-    good = good_messages(read_decoded_messages(spark, data_dir), "arrived_at")
-    numbered = number_rows(good, ["topic"], ["msg_offset"], "row_no")
+    good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
+    numbered = number_rows(good, ["topic"], ["msg_offset"], "row_no", total="row_total")
     setting = ["size_limit", "age_seconds"]
     pairs = (F.struct(F.lit(limits.size), F.lit(limits.age_seconds)) for limits in candidates)
     each_setting = F.inline(F.array(*pairs)).alias(*setting)
     keys = [*setting, "topic"]
-    assigned = cut_batches(
-        numbered.select(each_setting, "topic", "row_no", "arrived_at"), keys, *map(F.col, setting)
-    )
+    trials = numbered.select(each_setting, "topic", "row_no", "row_total", "arrived_at")
+    assigned = cut_batches(trials, keys, F.col("size_limit"), F.col("age_seconds"))
     closed_by, rows = F.col("closed_by"), F.col("row_count")
     outcomes = summarize_batches(assigned, keys).groupBy(*setting).agg(
         F.count_if(closed_by == "size").alias("size_closed"),
@@ -120,7 +133,7 @@ def ingest_progress(
     spark: SparkSession, data_dir: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """A mark at every 100th good message of a topic, with how many are in closed batches."""
-    good = good_messages(read_decoded_messages(spark, data_dir), "arrived_at")
+    good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
     still_open = F.when(F.col("closed_by").isNull(), F.col("batch_pos")).otherwise(0)
     return (
         topic_batches(good, limits)
@@ -137,11 +150,11 @@ def ingest_progress(
 
 
 def ingest_strictly(
-    decoded: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
+    checked: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """Write each topic's batches up to its first bad message; account for all of its messages."""
     is_bad = F.col("reason").isNotNull()
-    messages = materialize(once_each(decoded.select(*MESSAGE_KEY, "arrived_at", "reason", *CELLS)))
+    messages = materialize(once_each(checked.select(*ARRIVAL_ORDER, "reason", "payload")))
     stops = messages.where(is_bad).groupBy("topic").agg(F.min("msg_offset").alias("stop_offset"))
     messages = lookup_join(messages, stops, ["topic"], "left")
     stop = F.col("stop_offset")
@@ -171,25 +184,29 @@ def ingest_strictly(
     )
 
     to_write = lookup_join(assigned, report.select("topic", "rows_written"), ["topic"])
-    records = to_write.where(F.col("row_no") <= F.col("rows_written")).join(messages, MESSAGE_KEY)
+    to_write = to_write.where(F.col("row_no") <= F.col("rows_written"))
+    records = decode_payloads(to_write.join(messages.where(was_read), MESSAGE_KEY))
     write_batch_files(as_file_rows(records), folder, ["topic", "file_name"])
     return report
 
 
 def ingest_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict ingest: per topic, where it stopped and what was written, buffered and never read."""
-    decoded = read_decoded_messages(spark, data_dir)
-    return ingest_strictly(decoded, job_folder(spark, "strict-ingest"))
+    checked = read_checked_messages(spark, data_dir)
+    return ingest_strictly(checked, job_folder(spark, "strict-ingest"))
 
 
-def rerun_consumer(decoded: DataFrame, folder: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
+def rerun_consumer(
+    checked: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
+) -> DataFrame:
     """Write one consumer's batches of all topics into `folder`, from 1; return their names.
 
     Files with those names are replaced, and any other file stays.
     """
-    good = materialize(good_messages(decoded, "arrived_at", *CELLS))
+    good = materialize(good_messages(checked, "arrived_at", "payload"))
     assigned = materialize(assign_batches(good.select(*ARRIVAL_ORDER), [], ARRIVAL_ORDER, limits))
-    write_batch_files(as_file_rows(assigned.join(good, MESSAGE_KEY)), folder, ["file_name"])
+    records = decode_payloads(assigned.join(good, MESSAGE_KEY))
+    write_batch_files(as_file_rows(records), folder, ["file_name"])
     return as_file_rows(assigned.where(F.col("batch_pos") == 1)).select("file_name")
 
 
@@ -204,13 +221,14 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     write_batch_files(older.numbered_records(batches_only=False), folder, ["file_name"])
     write_empty_batch_files(before.where(F.col("rows_before") == 0), folder, ["file_name"])
 
-    written = rerun_consumer(read_decoded_messages(spark, data_dir), folder)
+    written = rerun_consumer(read_checked_messages(spark, data_dir), folder)
+    written = written.withColumn("is_new", F.lit(True))
     state = (
         F.when(F.col("is_new").isNull(), "kept")
         .when(F.col("rows_before").isNull(), "added")
         .otherwise("replaced")
     )
-    entries = materialize(before.join(written.withColumn("is_new", F.lit(True)), "file_name", "full"))
+    entries = materialize(before.join(written, "file_name", "full"))
     after = BatchFolder(spark, folder).row_counts().toDF("stored_as", "rows_after")
     numbers = number_models(entries.select("file_name").where(is_batch_file(F.col("file_name"))))
     return (
@@ -218,17 +236,3 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(numbers, "file_name", "left")
         .select("file_name", state.alias("file_state"), "rows_before", "rows_after", "model_no")
     )
-
-
-def as_file_rows(assigned: DataFrame) -> DataFrame:
-    """Add the `file_name` and `line_no` at which each batched message is written."""
-    return assigned.select("*", batch_file_name(F.col("batch_no")).alias("file_name"), _line_no())
-
-
-def offset_range() -> list[Column]:
-    """Aggregates `first_offset` and `last_offset`."""
-    return [F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")]
-
-
-def _line_no() -> Column:
-    return (F.col("batch_pos") + 1).alias("line_no")

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from hirewood.functions.names import batch_file_name, batch_no_in, status_counts
 from hirewood.operators.batching import BatchLimits
 from hirewood.operators.forest_fit import ForestSettings
-from hirewood.operators.messages import good_messages
+from hirewood.operators.messages import decode_payloads, good_messages
 from hirewood.operators.ordering import number_rows
 from hirewood.operators.training import fit_batches
 from hirewood.plans.messages import set_aside
 from hirewood.plans.producer import publish
 from hirewood.plans.serving import answer_requests
-from hirewood.schemas import CELLS, REQUEST_LAYOUT
+from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder, write_batch_files
 from hirewood.sources.folders import child_names
 from hirewood.sources.history_table import log_answers, read_history
 from hirewood.sources.model_folder import load_models, save_models
 from hirewood.sources.survey_files import read_survey_lines
 from hirewood.sources.tables import read_requests
-from hirewood.sources.topics import FolderTopic, read_decoded_messages
+from hirewood.sources.topics import FolderTopic, read_checked_messages
 from hirewood.workspace import job_folder
 
 
@@ -44,11 +44,12 @@ def run_chain(
 
     publish(lines, FolderTopic(topic), f"{folder}/quarantine")
 
-    decoded = read_decoded_messages(spark, topic)
-    set_aside(decoded, f"{folder}/dead_letters")
-    numbered = number_rows(good_messages(decoded, *CELLS), [], ["msg_offset"], "line_no")
+    checked = read_checked_messages(spark, topic)
+    set_aside(checked, f"{folder}/dead_letters")
+    numbered = number_rows(good_messages(checked, "payload"), [], ["msg_offset"], "line_no")
     file_name = batch_file_name(F.ceil(F.col("line_no") / batch_size))
-    write_batch_files(numbered.withColumn("file_name", file_name), batches, ["file_name"])
+    records = decode_payloads(numbered).withColumn("file_name", file_name)
+    write_batch_files(records, batches, ["file_name"])
 
     written = BatchFolder(spark, batches)
     files = written.row_counts().withColumn("batch_no", batch_no_in(F.col("file_name")))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.features import pack_features, unpack_features
 from hirewood.limits import task_count
-from hirewood.operators.categories import count_categories, index_kept_rows, rank_categories
+from hirewood.operators.categories import count_categories, index_records, rank_categories
 from hirewood.operators.features import (
     check_fit,
     count_classes,
     encode_as_requests,
     prepare_records,
 )
-from hirewood.operators.forest_fit import ForestSettings, feature_vector
+from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_mllib import feature_vector
 from hirewood.operators.joins import lookup_join
 from hirewood.operators.training import trainer_rows
 from hirewood.schemas import CATEGORY_INDEXES, NUMBER_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
@@ -46,7 +47,7 @@ def pooled_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainer's nine features and the label of every complete row, indexed per file."""
-    indexed = index_kept_rows(_prepared(spark, data_dir), "file_name")
+    indexed = index_records(BatchFolder(spark, data_dir).numbered_records(), "file_name")
     return indexed.select("file_name", "line_no", *TRAINER_LAYOUT.names, "label")
 
 
@@ -73,14 +74,14 @@ def dropped_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file and label, its training rows and the weight that balances the labels."""
-    return count_classes(_prepared(spark, data_dir).where("kept"), ["file_name"])
+    return count_classes(_kept_rows(spark, data_dir), ["file_name"])
 
 
 def weighted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forests are fitted on: feature array, label and class weight of each row."""
-    prepared = _prepared(spark, data_dir)
-    rows = trainer_rows(index_kept_rows(prepared, "file_name"))
-    weights = count_classes(prepared.where("kept"), ["file_name"])
+    records = BatchFolder(spark, data_dir).numbered_records()
+    rows = trainer_rows(index_records(records, "file_name"))
+    weights = count_classes(prepare_records(records).where("kept"), ["file_name"])
     return lookup_join(rows, weights, ["file_name", "label"]).select(
         "file_name", "line_no", "features", "label", "class_count", "weight"
     )
@@ -105,7 +106,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles 1 to 99 of the four numeric features over all training rows."""
     shares = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
     # Each task leaves one sketch per feature, so their number is kept from growing with the input.
-    kept = _prepared(spark, data_dir).where("kept").coalesce(task_count(spark))
+    kept = _kept_rows(spark, data_dir).coalesce(task_count(spark))
     return (
         kept.unpivot([], list(NUMBER_CELLS), "feature_name", "value")
         .groupBy("feature_name")
@@ -114,11 +115,13 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
         )
         .select(
-            "feature_name", F.posexplode("values").alias("percentile_no", "approx_value"), "row_count"
+            "feature_name",
+            F.posexplode("values").alias("percentile_no", "approx_value"),
+            "row_count",
         )
         .withColumn("percentile_no", F.col("percentile_no") + 1)
     )
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_records(BatchFolder(spark, data_dir).numbered_records())
+def _kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_records(BatchFolder(spark, data_dir).records()).where("kept")

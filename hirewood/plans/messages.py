@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewood.operators.messages import MESSAGE_KEY, bad_messages, good_messages
-from hirewood.schemas import CATEGORY_CELLS, CELLS
+from hirewood.operators.messages import MESSAGE_KEY, bad_messages, decode_payloads, good_records
+from hirewood.operators.parsing import fence
+from hirewood.schemas import CATEGORY_CELLS
 from hirewood.sources.sinks import append_once
-from hirewood.sources.topics import read_decoded_messages
+from hirewood.sources.topics import read_checked_messages
 from hirewood.workspace import job_folder, materialize
 
 # 2^15 registers give a standard error of 0.6%.
@@ -20,19 +21,19 @@ FREQUENT_COUNTERS = 10_000
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good message once, as an applicant record of 15 text cells."""
-    return good_messages(read_decoded_messages(spark, data_dir), *CELLS)
+    return good_records(read_checked_messages(spark, data_dir))
 
 
-def set_aside(decoded: DataFrame, dead_letters: str) -> DataFrame:
+def set_aside(checked: DataFrame, dead_letters: str) -> DataFrame:
     """Add the bad messages that the table `dead_letters` lacks, and return the table."""
-    bad = bad_messages(decoded)
+    bad = bad_messages(checked)
     append_once(bad, dead_letters, MESSAGE_KEY)
-    return decoded.sparkSession.read.schema(bad.schema).parquet(dead_letters)
+    return checked.sparkSession.read.schema(bad.schema).parquet(dead_letters)
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad message and its reason: `empty`, `not_json`, `not_object` or `unknown_field`."""
-    return set_aside(read_decoded_messages(spark, data_dir), job_folder(spark, "dead-letters"))
+    return set_aside(read_checked_messages(spark, data_dir), job_folder(spark, "dead-letters"))
 
 
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,10 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
     It warns before a field outgrows the forest's bins. Sketches ignore repeats and can be merged,
     so no message is shuffled.
     """
-    good = read_decoded_messages(spark, data_dir).where(F.col("reason").isNull())
+    good = read_checked_messages(spark, data_dir).where(F.col("reason").isNull())
     sketches = materialize(
-        good.groupBy("topic")
+        decode_payloads(good)
+        .groupBy("topic")
         .agg(*(F.hll_sketch_agg(cell, HLL_LOG_REGISTERS).alias(cell) for cell in CATEGORY_CELLS))
         .unpivot("topic", list(CATEGORY_CELLS), "field_name", "sketch")
     )
@@ -63,11 +65,12 @@ def approx_frequent_tool_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These deserve a category of their own. A sketch finds them without grouping the long tail.
     """
-    decoded = read_decoded_messages(spark, data_dir).where(F.col("haveworkedwith").isNotNull())
+    tools = F.col("haveworkedwith")
     sizes = (F.lit(2 * FREQUENT_ONE_IN), F.lit(FREQUENT_COUNTERS))
-    frequent = F.call_function("approx_top_k", F.col("haveworkedwith"), *sizes)
+    frequent = F.call_function("approx_top_k", tools, *sizes)
     return (
-        good_messages(decoded, "haveworkedwith")
+        fence(good_records(read_checked_messages(spark, data_dir)), "haveworkedwith")
+        .where(tools.isNotNull())
         .agg(frequent.alias("frequent"), F.count("*").alias("total_count"))
         .select(F.inline("frequent").alias("haveworkedwith", "approx_count"), "total_count")
         .where(F.col("approx_count") * FREQUENT_ONE_IN >= F.col("total_count"))

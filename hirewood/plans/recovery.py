@@ -11,7 +11,7 @@ from hirewood.plans.batching import topic_batches
 from hirewood.schemas import TABLES
 from hirewood.sources.sinks import KeyedTable, append_once
 from hirewood.sources.tables import read_table
-from hirewood.sources.topics import read_decoded_messages
+from hirewood.sources.topics import read_checked_messages
 from hirewood.workspace import job_folder, materialize
 
 READER = ["group_name", "topic"]
@@ -78,7 +78,7 @@ def recover_lost_buffers(
     spark: SparkSession, data_dir: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """The messages to replay after a crash: committed by a group, but in no closed batch yet."""
-    good = good_messages(read_decoded_messages(spark, data_dir), "arrived_at")
+    good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
     assigned = materialize(topic_batches(good, limits))
     crashes = (
         resume_points(read_table(spark, data_dir, "consumer_commits"))

@@ -7,7 +7,8 @@ from hirewood.functions.names import employment_status
 from hirewood.operators.categories import apply_indexes, listed_categories
 from hirewood.operators.exact_tree import grow_exact_tree
 from hirewood.operators.features import encode_as_requests, prepare_records
-from hirewood.operators.forest_fit import ForestSettings, fit_large_forest
+from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_mllib import fit_large_forest
 from hirewood.operators.forest_score import accuracy, hit_counts, score_by_shuffle
 from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import number_rows
@@ -43,7 +44,7 @@ def train_folder(
     files = number_models(folder.files().select("file_name"))
     fitted = fit_batches(files, folder.records(), "file_name", layout, settings)
     save_models(fitted.as_models("model_no"), model_folder)
-    return fitted.report("model_no").drop("save_id")
+    return fitted.report("model_no")
 
 
 def train_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def train_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the prediction of the forest fitted on its file."""
     folder = BatchFolder(spark, data_dir)
-    fitted = fit_batches(folder.files(), folder.numbered_records(), "file_name")
+    fitted = fit_batches(folder.files(), folder.numbered_records(), "file_name", keep_rows=True)
     word = employment_status(F.col("predicted_class"))
     return _labelled_predictions(fitted.predictions()).withColumn("employment_label", word)
 

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache of 100 holds, and an isolated
+    # session, which every stream would get, shares none of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

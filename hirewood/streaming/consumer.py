@@ -2,7 +2,7 @@
 
 Its folder holds, beside the stream's checkpoint:
 
-- `inbox`: every message once, decoded, in one partition per micro-batch;
+- `inbox`: every message once, checked, in one partition per micro-batch;
 - `dead_letters`: the bad messages and their reasons;
 - `ledger`: one row per batch, with what is needed to go on after it.
 
@@ -20,11 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.functions.names import batch_file_name
-from hirewood.operators.batching import BatchLimits, assign_batches, summarize_batches
+from hirewood.operators.batching import (
+    BatchLimits,
+    as_file_rows,
+    assign_batches,
+    offset_range,
+    summarize_batches,
+)
 from hirewood.operators.joins import lookup_join
-from hirewood.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY, bad_messages, decode, once_each
-from hirewood.plans.batching import as_file_rows, offset_range
-from hirewood.schemas import CELLS, CELLS_SCHEMA
+from hirewood.operators.messages import (
+    ARRIVAL_ORDER,
+    MESSAGE_KEY,
+    bad_messages,
+    check_messages,
+    decode_payloads,
+    once_each,
+)
 from hirewood.sources.batch_folder import write_batch_files, write_empty_batch_files
 from hirewood.sources.folders import read_or_empty
 from hirewood.sources.sinks import KeyedTable, append_once, epoch_folder
@@ -32,8 +43,8 @@ from hirewood.streaming.runner import start_stream
 from hirewood.workspace import materialize
 
 _INBOX = (
-    "topic string, msg_offset bigint, arrived_at timestamp_ntz, reason string, "
-    f"unknown_keys array<string>, payload string, {CELLS_SCHEMA}, epoch bigint"
+    "topic string, msg_offset bigint, arrived_at timestamp_ntz, payload string, reason string, "
+    "epoch bigint"
 )
 _LEDGER = (
     "feed string, batch_no int, row_count bigint, first_offset bigint, last_offset bigint, "
@@ -94,11 +105,11 @@ class Consumer:
     def start(self, messages: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
         """Consume the stream `messages`, delivering batches after every micro-batch."""
 
-        def consume(decoded: DataFrame, epoch: int) -> None:
-            self._land(decoded, epoch)
+        def consume(checked: DataFrame, epoch: int) -> None:
+            self._land(checked, epoch)
             self._cut()
 
-        return start_stream(_decode_once(messages), self._folder, consume, trigger_seconds)
+        return start_stream(_check_once(messages), self._folder, consume, trigger_seconds)
 
     def catch_up(self, messages: DataFrame, max_batches: int | None = None) -> None:
         """Consume what the stream holds now and stop, after `max_batches` per feed at most.
@@ -108,7 +119,7 @@ class Consumer:
         if max_batches is None:
             self.start(messages).awaitTermination()
         else:
-            start_stream(_decode_once(messages), self._folder, self._land).awaitTermination()
+            start_stream(_check_once(messages), self._folder, self._land).awaitTermination()
         if max_batches is not None or not self._has_cut:
             self._cut(max_batches)
 
@@ -141,9 +152,9 @@ class Consumer:
         inbox = read_or_empty(self._spark, f"{self._folder}/inbox", _INBOX)
         return inbox.withColumn("feed", self._feed)
 
-    def _land(self, decoded: DataFrame, epoch: int) -> None:
+    def _land(self, checked: DataFrame, epoch: int) -> None:
         landing = epoch_folder(f"{self._folder}/inbox", epoch)
-        append_once(decoded, landing, MESSAGE_KEY)
+        append_once(checked, landing, MESSAGE_KEY)
         bad = bad_messages(read_or_empty(self._spark, landing, _INBOX))
         append_once(bad, epoch_folder(f"{self._folder}/dead_letters", epoch), MESSAGE_KEY)
 
@@ -172,9 +183,9 @@ class Consumer:
             )
         )
 
-        records = assigned.where("is_due").join(pending.select(*MESSAGE_KEY, *CELLS), MESSAGE_KEY)
+        due = assigned.where("is_due").join(pending.select(*MESSAGE_KEY, "payload"), MESSAGE_KEY)
         self._sink.write(
-            records.select(*_BATCH_KEY, "batch_pos", *CELLS),
+            decode_payloads(due.select(*_BATCH_KEY, "batch_pos", "payload")),
             batches.where(F.col("written_by").isNotNull()).select(*_BATCH_KEY, "row_count"),
         )
         vanished = reopened.join(batches, _BATCH_KEY, "left_anti").withColumn("row_count", F.lit(0))
@@ -218,7 +229,5 @@ class Consumer:
         return F.struct(*(message[name].alias(name) for name in self._order))
 
 
-def _decode_once(messages: DataFrame) -> DataFrame:
-    kept_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    decoded = decode(once_each(messages.select(*ARRIVAL_ORDER, "payload")))
-    return decoded.withColumn("payload", kept_payload)
+def _check_once(messages: DataFrame) -> DataFrame:
+    return check_messages(once_each(messages.select(*ARRIVAL_ORDER, "payload")))

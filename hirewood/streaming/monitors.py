@@ -16,9 +16,9 @@ from hirewood.operators.categories import count_categories, rank_categories
 from hirewood.operators.features import count_classes, encode_as_requests, prepare_records
 from hirewood.operators.forest_score import accuracy, hit_counts
 from hirewood.operators.joins import lookup_join, repeat_for_each
-from hirewood.operators.messages import MESSAGE_KEY, decode, good_messages, once_each
+from hirewood.operators.messages import MESSAGE_KEY, check_messages, good_records, once_each
 from hirewood.operators.registry import SavedModels
-from hirewood.schemas import CATEGORY_CELLS, CELLS, REQUEST_LAYOUT
+from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.sinks import KeyedTable
 from hirewood.sources.tables import stream_table
@@ -72,7 +72,7 @@ class WindowMetrics(Monitor):
     def _changes(self, source: DataFrame) -> DataFrame:
         sent = F.coalesce("sent_at", "arrived_at")
         delay = epoch_micros(F.col("arrived_at")) - epoch_micros(sent)
-        judged = decode(source).select(
+        judged = check_messages(source).select(
             *MESSAGE_KEY,
             window_start(sent, WINDOW_SECONDS).alias("window_start"),
             F.col("reason").isNotNull().alias("is_bad"),
@@ -96,8 +96,8 @@ class ClassWeights(Monitor):
     keys = ("topic", "label")
 
     def _changes(self, source: DataFrame) -> DataFrame:
-        kept = prepare_records(_records(source)).where("kept")
-        return count_classes(once_each(kept.select(*MESSAGE_KEY, "label")), ["topic"])
+        prepared = prepare_records(good_records(check_messages(source)))
+        return count_classes(prepared.where("kept"), ["topic"])
 
 
 class CategoryFrequencies(Monitor):
@@ -113,7 +113,7 @@ class CategoryFrequencies(Monitor):
         return rank_categories(super().read(), [])
 
     def _changes(self, source: DataFrame) -> DataFrame:
-        return count_categories(good_messages(decode(source), *CATEGORY_CELLS), [])
+        return count_categories(good_records(check_messages(source)), [])
 
 
 class RunningRecap(Monitor):
@@ -163,7 +163,7 @@ class LiveAccuracy(Monitor):
         return super().read().drop("epoch")
 
     def _changes(self, source: DataFrame) -> DataFrame:
-        return once_each(encode_as_requests(_records(source, "arrived_at")))
+        return encode_as_requests(good_records(check_messages(source), "arrived_at"))
 
     def _store(self, changes: DataFrame, epoch: int) -> None:
         """Add the micro-batch's hits to the stored ones, unless a row already includes it."""
@@ -211,8 +211,3 @@ def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """`LiveAccuracy` of the saved models after all recorded messages."""
     monitor = LiveAccuracy(spark, job_folder(spark, "live-accuracy"), load_models(spark, data_dir))
     return monitor.catch_up(stream_table(spark, data_dir, "topic_messages"))
-
-
-def _records(messages: DataFrame, *columns: str) -> DataFrame:
-    good = decode(messages).where(F.col("reason").isNull())
-    return good.select(*MESSAGE_KEY, *columns, *CELLS)

@@ -14,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SETTING, None) or in_use
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="hirewood-")
     if in_use is None:
