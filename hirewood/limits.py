@@ -4,11 +4,14 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.hirewood.broadcastBytes"
 GROUP_ROWS = "spark.hirewood.groupRows"
+TRIGGER_BYTES = "spark.hirewood.triggerBytes"
+
+_MEGABYTE = 1024 * 1024
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a table that is copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * _MEGABYTE)))
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -16,6 +19,12 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "125000"))
 
 
+def trigger_bytes(spark: SparkSession) -> int:
+    """The most input that a file stream takes into one micro-batch; the rest follows in others."""
+    share_of_cores = 256 * _MEGABYTE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(TRIGGER_BYTES, str(share_of_cores)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is computation, which Spark cannot judge from its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,7 +41,9 @@ class ForestScorer:
         """Add `predicted_class` and `employed_probability`; null where `save_id` has no forest."""
         shared = self._shared
         if shared is None:
-            return score_by_shuffle(materialize(rows), self._nodes)
+            rows = materialize(rows)
+            asked = rows.select("save_id").distinct()
+            return score_by_shuffle(rows, self._nodes.join(asked, "save_id", "left_semi"))
 
         @F.arrow_udf(_PREDICTION)
         def predict(save_ids: pa.Array, features: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirewood.functions.json_text import is_integer
@@ -29,6 +29,13 @@ class SavedModels:
     nodes: DataFrame
     categories: DataFrame
 
+    def union(self, other: "SavedModels") -> "SavedModels":
+        return SavedModels(
+            self.saves.unionByName(other.saves),
+            self.nodes.unionByName(other.nodes),
+            self.categories.unionByName(other.categories),
+        )
+
     def checked_saves(self) -> DataFrame:
         """Every save with its `model_id`, stated sizes, `trees_found` and `status`.
 
@@ -85,15 +92,20 @@ class SavedModels:
         is_wanted = F.col("model_name") == model_name(F.lit(model_id))
         return replace(self, saves=self.saves.where(is_wanted))
 
+    def current(self, model_id: int) -> Row:
+        """The registry row of a model that can be loaded; `LookupError` for any other."""
+        model = self.registry.where((F.col("model_id") == model_id) & _is_whole()).first()
+        if model is None:
+            raise LookupError(f"Model {model_id} is missing or broken.")
+        return model
+
     def score(self, model_id: int, rows: DataFrame, layout: FeatureLayout) -> DataFrame:
         """Score `rows`, whose `features` have `layout`, with the current save of one model.
 
         A forest would read any long enough vector and answer nonsense, so another layout than
         the model's own raises `LayoutMismatch`.
         """
-        model = self.registry.where((F.col("model_id") == model_id) & _is_whole()).first()
-        if model is None:
-            raise LookupError(f"Model {model_id} is missing or broken.")
+        model = self.current(model_id)
         if model.num_features != layout.width:
             raise LayoutMismatch(
                 f"Model {model_id} takes {model.num_features} features, not {layout.width}."

@@ -23,6 +23,9 @@ SCORING_ROUTES = ("single", "multi")
 _TYPED_MEMBERS = dict.fromkeys(("employment", "haveworkedwith", "model_ids"), "variant")
 _MEMBERS = dict.fromkeys(REQUEST_KEYS, "string") | _TYPED_MEMBERS
 
+# Each reading of `model_ids` is worked out only on the route that uses it.
+_LISTS = {"listed_ids": "multi", "recap_ids": "recap"}
+
 
 def read_bodies(rows: DataFrame, body: str) -> DataFrame:
     """Add what the JSON text in column `body` says, whichever route it was sent to.
@@ -63,8 +66,8 @@ def read_bodies(rows: DataFrame, body: str) -> DataFrame:
 def parse_requests(requests: DataFrame, *routes: str) -> DataFrame:
     """Each request once, routed and read; only those on `routes`, if any are given.
 
-    Adds the columns of `read_bodies`, `route`, the `model_ref` of a one-model path, and for a
-    request that cannot be processed its `reason` and `bad_keys`.
+    Adds `route`, the `model_ref` of a one-model path, the features and model lists of
+    `read_bodies`, and for a request that cannot be processed its `reason` and `bad_keys`.
     """
     path, route = F.col("url_path"), F.col("route")
     route_of = F.when(path.rlike(SINGLE_PATH), "single")
@@ -94,6 +97,8 @@ def parse_requests(requests: DataFrame, *routes: str) -> DataFrame:
         read_bodies(routed.dropDuplicates(["request_id"]), "body")
         .withColumn("bad_keys", F.sort_array(bad_keys))
         .withColumn("reason", reason)
+        .withColumns({name: F.when(route == of, F.col(name)) for name, of in _LISTS.items()})
+        .drop("flags", "json_error", "bad_feature_keys", "bad_model_list")
     )
     return fence(checked, "reason")
 

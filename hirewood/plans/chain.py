@@ -17,8 +17,8 @@ from hirewood.sources.batch_folder import BatchFolder, write_batch_files
 from hirewood.sources.folders import child_names
 from hirewood.sources.history_table import log_answers, read_history
 from hirewood.sources.model_folder import load_models, save_models
+from hirewood.sources.request_log import read_requests
 from hirewood.sources.survey_files import read_survey_lines
-from hirewood.sources.tables import read_requests
 from hirewood.sources.topics import FolderTopic, read_checked_messages
 from hirewood.workspace import job_folder
 

@@ -17,7 +17,8 @@ from hirewood.operators.requests import read_bodies
 from hirewood.plans.serving import answer_requests
 from hirewood.sources import history_table
 from hirewood.sources.model_folder import load_models
-from hirewood.sources.tables import read_requests, read_table, spread
+from hirewood.sources.request_log import read_requests
+from hirewood.sources.tables import read_table, spread
 from hirewood.workspace import job_folder
 
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

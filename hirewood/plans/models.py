@@ -1,6 +1,6 @@
 """Looking after the saved models: the registry, what to retrain, and how well they predict."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.names import employment_status, model_name
@@ -44,36 +44,45 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registered.join(replaced, "model_name").select(*leading, *rest)
 
 
-def retrain_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch file, what a restarted trainer has to do about its model.
+def match_models(files: DataFrame, models: SavedModels) -> DataFrame:
+    """Per numbered batch file, the current save of its model and the `decision` about it.
 
-    `skip` an unfittable file, `train` a missing model, `repair` a broken one, `refresh` one that
-    is older than its file, or `keep` it.
+    `train` a missing model, `repair` a broken one, `refresh` one that is older than its file, or
+    `keep` it.
     """
-    files = number_models(BatchFolder(spark, data_dir).files())
-    fit = batch_fit_check(spark, data_dir).select("file_name", F.col("status").alias("fit"))
     decision = (
-        F.when(F.col("fit") != "ready", "skip")
-        .when(F.col("save_id").isNull(), "train")
+        F.when(F.col("save_id").isNull(), "train")
         .when(F.col("status") != "ok", "repair")
         .when(F.col("saved_at") < F.col("modified_at"), "refresh")
         .otherwise("keep")
     )
     return (
-        files.join(fit, "file_name")
-        .withColumn("model_name", model_name(F.col("model_no")))
-        .join(load_models(spark, data_dir).registry, "model_name", "left")
+        files.withColumn("model_name", model_name(F.col("model_no")))
+        .join(models.registry, "model_name", "left")
         .select("file_name", "model_no", "model_name", "save_id", decision.alias("decision"))
     )
 
 
+def retrain_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a restarted trainer has to do: `match_models`, with `skip` for an unfittable file."""
+    files = number_models(BatchFolder(spark, data_dir).files())
+    decision = F.when(F.col("status") == "ready", F.col("decision")).otherwise("skip")
+    return (
+        match_models(files, load_models(spark, data_dir))
+        .join(batch_fit_check(spark, data_dir).select("file_name", "status"), "file_name")
+        .withColumn("decision", decision)
+        .drop("status")
+    )
+
+
 def score_records(records: DataFrame, models: SavedModels) -> DataFrame:
     """Score applicant records with each usable nine-feature model that knows their categories."""
     usable = models.usable(TRAINER_LAYOUT)
     complete = prepare_records(records).where(F.col("kept") | (F.col("drop_cause") == "bad_label"))
     indexes = listed_categories(models.categories.join(usable, "save_id"))
     encoded = trainer_rows(apply_indexes(complete, indexes, ["model_id", "save_id"]))
-    return models.scorer(usable).score(encoded)
+    scored = models.scorer(usable).score(encoded).drop("save_id", "features")
+    return scored.withColumn("employment_label", employment_status(F.col("predicted_class")))
 
 
 def score_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def score_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no",
         "predicted_class",
         "employed_probability",
-        employment_status(F.col("predicted_class")).alias("employment_label"),
+        "employment_label",
     )
 
 
@@ -116,7 +125,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = encode_as_requests(BatchFolder(spark, data_dir).records()).select("features", "label")
     scored = models.scorer(usable).score(repeat_for_each(rows, usable))
 
-    def recall(label: int):
+    def recall(label: int) -> Column:
         is_right = F.col("predicted_class") == label
         return F.avg(F.when(F.col("label") == label, is_right.cast("int")))
 
@@ -150,7 +159,7 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(count_categories(folder.records(), ["file_name"]))
     known = listed_categories(models.categories.join(usable, "save_id")).select("model_id", *value)
 
-    def sizes(kind: str):
+    def sizes(kind: str) -> tuple[Column, Column]:
         return F.sum("value_count").alias(f"{kind}_rows"), F.count("*").alias(f"{kind}_values")
 
     seen = lookup_join(counts, known, value).groupBy("model_id", *column).agg(*sizes("seen"))

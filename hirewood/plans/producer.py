@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewood.functions.csv_text import split_record
+from hirewood.functions.csv_text import is_record, split_record
 from hirewood.operators.joins import lookup_join
+from hirewood.operators.ordering import running_totals
 from hirewood.schemas import FIELDS
 from hirewood.sources.sinks import append_once
 from hirewood.sources.survey_files import LINE_KEY, read_survey_lines
@@ -17,54 +18,67 @@ SURPLUS_KEY = "null"
 
 def usable_headers(lines: DataFrame) -> DataFrame:
     """`field_names` of each file whose first line is well-formed and names no field twice."""
-    names = F.col("field_names")
+    text, names = F.col("line_text"), F.col("field_names")
     return (
-        lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-        .select("file_name", split_record(F.col("line_text")).alias("field_names"))
+        lines.where((F.col("line_no") == 1) & (text != ""))
+        .select("file_name", split_record(text).alias("field_names"))
         .where((F.array_distinct(names) == names) & ~F.array_contains(names, SURPLUS_KEY))
     )
 
 
-def encode_records(lines: DataFrame) -> DataFrame:
-    """Each non-empty record with its JSON `payload`, or the `reason` why it cannot be sent.
+def check_records(lines: DataFrame) -> DataFrame:
+    """Each non-empty record with its file's `field_names`, and a `reason` if it cannot be sent.
+
+    `sequence_no` is its line in all files laid end to end by name. That orders the records
+    without sorting them.
+    """
+    lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("length"))
+    files = (
+        running_totals(lengths, [], ["file_name"], {"end": "length"})
+        .select("file_name", (F.col("end") - F.col("length")).alias("start"))
+        .join(usable_headers(lines), "file_name", "left")
+    )
+    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    reason = F.when(F.col("field_names").isNull(), "unusable_header").when(
+        ~is_record(F.col("line_text")), "malformed_record"
+    )
+    return (
+        lookup_join(records, files, ["file_name"])
+        .withColumns({"reason": reason, "sequence_no": F.col("start") + F.col("line_no")})
+        .drop("start")
+    )
+
+
+def encode_records(records: DataFrame) -> DataFrame:
+    """Add `field_values`, `surplus` and the JSON `payload` to records that can be sent.
 
     The payload maps the file's own header names to the cells, as strings. A short record gives
     JSON nulls for the cells it lacks.
     """
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     cells, width = F.col("cells"), F.size("field_names")
     extra = F.size(cells) - width
     padded = F.concat(cells, F.array_repeat(F.lit(None).cast("string"), -extra))
-    reason = F.when(F.col("field_names").isNull(), "unusable_header").when(
-        cells.isNull(), "malformed_record"
-    )
     named = F.to_json(F.map_from_arrays("field_names", "field_values"))
     with_surplus = F.concat(
-        F.regexp_replace(named, r"\}\z", f',"{SURPLUS_KEY}":'), F.to_json("surplus"), F.lit("}")
+        F.regexp_replace(named, r".\z", f',"{SURPLUS_KEY}":'), F.to_json("surplus"), F.lit("}")
     )
     return (
-        lookup_join(records, usable_headers(lines), ["file_name"], "left")
-        .withColumn("cells", split_record(F.col("line_text")))
-        .select(
-            *LINE_KEY,
-            "field_names",
-            F.when(reason.isNull(), F.slice(padded, 1, width)).alias("field_values"),
-            F.when(reason.isNull() & (extra > 0), F.slice(cells, width + 1, extra)).alias("surplus"),
-            reason.alias("reason"),
-            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-        )
+        records.withColumn("cells", split_record(F.col("line_text")))
+        .withColumn("field_values", F.when(extra == 0, cells).otherwise(F.slice(padded, 1, width)))
+        .withColumn("surplus", F.when(extra > 0, F.slice(cells, width + 1, extra)))
         .withColumn("payload", F.when(F.col("surplus").isNull(), named).otherwise(with_surplus))
+        .drop("cells")
     )
 
 
 def publish(lines: DataFrame, topic: Topic, quarantine: str) -> DataFrame:
     """Send the records of `lines` to `topic`, put the others in `quarantine`; return those sent."""
-    records = materialize(encode_records(lines))
-    refused = records.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line_text")
+    records, is_refused = check_records(lines), F.col("reason").isNotNull()
+    refused = records.where(is_refused).select(*LINE_KEY, "reason", "line_text")
     append_once(refused, quarantine, LINE_KEY)
-    messages = records.where(F.col("reason").isNull()).drop("reason", "line_text")
-    topic.publish(messages, LINE_KEY)
-    return messages
+    messages = encode_records(records.where(~is_refused))
+    topic.publish(messages)
+    return messages.select(*LINE_KEY, "field_names", "field_values", "surplus", "payload")
 
 
 def publish_survey_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hirewood.functions.features import unpack_features
 from hirewood.functions.names import or_no_model
 from hirewood.operators.features import encode_as_requests
+from hirewood.operators.parsing import fence
 from hirewood.operators.requests import SCORING_ROUTES, model_calls, parse_requests, rejections
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.model_folder import load_models
+from hirewood.sources.request_log import read_requests
 from hirewood.sources.sinks import append_once
-from hirewood.sources.tables import read_requests
 from hirewood.workspace import job_folder
 
 
@@ -57,11 +58,11 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per model beside its registry status, to find busy models and wasted calls."""
     calls = model_calls(parse_requests(read_requests(spark, data_dir), *SCORING_ROUTES))
-    counters = [f"{route}_calls" for route in SCORING_ROUTES]
+    counters = {f"{route}_calls": F.col("route") == route for route in SCORING_ROUTES}
     demand = (
         calls.where(F.col("features").isNotNull())
         .groupBy("request_id", or_no_model(F.col("model_id")).alias("model_id"))
-        .agg(*(F.count_if(F.col("route") == route).alias(f"{route}_calls") for route in SCORING_ROUTES))
+        .agg(*(F.count_if(is_on_route).alias(name) for name, is_on_route in counters.items()))
         .groupBy("model_id")
         .agg(*(F.sum(name).alias(name) for name in counters), F.count("*").alias("request_count"))
     )
@@ -76,4 +77,4 @@ def model_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_requests(read_requests(spark, data_dir), *SCORING_ROUTES)
-    return parsed.where(F.col("json_error").isNull() & (F.size("bad_feature_keys") == 0))
+    return fence(parsed, "features").where(F.col("features").isNotNull())

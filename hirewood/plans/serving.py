@@ -14,8 +14,9 @@ from hirewood.operators.responses import answers_by_request, with_responses
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.history_table import as_entries, log_answers
 from hirewood.sources.model_folder import load_models
+from hirewood.sources.request_log import read_requests
 from hirewood.sources.sinks import append_once
-from hirewood.sources.tables import read_requests, read_table
+from hirewood.sources.tables import read_table
 from hirewood.workspace import job_folder, materialize
 
 REPLAY_ORDER = ["received_at", "request_id"]
@@ -77,7 +78,7 @@ def replay_service(requests: DataFrame, models: SavedModels, folder: str) -> Dat
     request its outcome, HTTP status and JSON body, and the size of the history after it. A call
     to `/history` is answered with that size; it means that many first entries of the history.
     """
-    parsed = materialize(parse_requests(requests))
+    parsed = materialize(parse_requests(requests).drop("url_path", "bad_keys"))
     answers = materialize(ModelService(models).answer(model_calls(parsed)))
     log_answers(answers, f"{folder}/history")
 
@@ -160,13 +161,13 @@ def serve_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_model_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per multi-model request, one vote from each model that answered, and the verdict."""
-    votes = {status: F.col(f"{status.lower()}_votes") for status in (EMPLOYED, UNEMPLOYED, OTHER)}
-    counted = _votes(spark, data_dir).groupBy("request_id").agg(
-        *(
-            F.count_if(F.col("employment_status") == status).cast("int").alias(f"{status.lower()}_votes")
-            for status in votes
-        )
-    )
+    names = {status: f"{status.lower()}_votes" for status in (EMPLOYED, UNEMPLOYED, OTHER)}
+    tallies = [
+        F.count_if(F.col("employment_status") == status).cast("int").alias(name)
+        for status, name in names.items()
+    ]
+    counted = _votes(spark, data_dir).groupBy("request_id").agg(*tallies)
+    votes = {status: F.col(name) for status, name in names.items()}
     most = F.greatest(*votes.values())
     leaders = sum((count == most).cast("int") for count in votes.values())
     leader = F.coalesce(*(F.when(count == most, status) for status, count in votes.items()))

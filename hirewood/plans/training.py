@@ -15,6 +15,7 @@ from hirewood.operators.ordering import number_rows
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.training import describe_saves, fit_batches, new_save_id, trainer_rows
 from hirewood.plans.features import pooled_indexes
+from hirewood.plans.models import match_models
 from hirewood.schemas import REQUEST_LAYOUT, TABLES, TRAINER_LAYOUT, FeatureLayout
 from hirewood.sources.batch_folder import BatchFolder, number_models
 from hirewood.sources.model_folder import load_models, save_models
@@ -34,15 +35,23 @@ def train_folder(
     model_folder: str,
     layout: FeatureLayout = TRAINER_LAYOUT,
     settings: ForestSettings = ForestSettings(),
+    existing: SavedModels | None = None,
 ) -> DataFrame:
     """Fit a forest on each batch file, save it under the file's number, and report on each file.
 
     Files that cannot be fitted are skipped but use up their number. The service can answer only
-    with models fitted in `REQUEST_LAYOUT`.
+    with models fitted in `REQUEST_LAYOUT`. Files whose model in `existing` is whole and up to
+    date are left out altogether.
     """
     folder = BatchFolder(spark, batch_folder)
-    files = number_models(folder.files().select("file_name"))
-    fitted = fit_batches(files, folder.records(), "file_name", layout, settings)
+    files, records = number_models(folder.files()), folder.records()
+    if existing is None:
+        files = files.select("file_name", "model_no")
+    else:
+        outdated = match_models(files, existing).where(F.col("decision") != "keep")
+        files = materialize(outdated.select("file_name", "model_no", "decision"))
+        records = lookup_join(records, files, ["file_name"], "left_semi", fits_broadcast(files))
+    fitted = fit_batches(files, records, "file_name", layout, settings)
     save_models(fitted.as_models("model_no"), model_folder)
     return fitted.report("model_no")
 
@@ -52,6 +61,12 @@ def train_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_folder(spark, data_dir, job_folder(spark, "models"))
 
 
+def retrain_outdated_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the trainer on just the files whose saved model is missing, broken or stale."""
+    existing = load_models(spark, data_dir)
+    return train_folder(spark, data_dir, job_folder(spark, "models"), existing=existing)
+
+
 def batch_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the prediction of the forest fitted on its file."""
     folder = BatchFolder(spark, data_dir)

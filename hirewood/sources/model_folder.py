@@ -12,15 +12,22 @@ from hirewood.operators.registry import SavedModels
 from hirewood.operators.training import new_save_id
 from hirewood.schemas import TABLES
 from hirewood.sources.folders import read_or_empty
+from hirewood.sources.mllib_models import has_mllib_models, read_mllib_models
 from hirewood.sources.tables import table_path
 
 
 def load_models(spark: SparkSession, folder: str) -> SavedModels:
-    """The saves that are in the folder now; none if nothing was saved yet."""
+    """The saves that are in the folder now; none if nothing was saved yet.
+
+    Forests that MLlib saved there, each in its own directory, count as saves too.
+    """
     names = ("saved_models", "model_nodes", "model_categories")
-    return SavedModels(
+    models = SavedModels(
         *(read_or_empty(spark, table_path(folder, name), TABLES[name]) for name in names)
     )
+    if has_mllib_models(spark, folder):
+        return models.union(read_mllib_models(spark, folder))
+    return models
 
 
 def save_models(models: SavedModels, folder: str) -> None:

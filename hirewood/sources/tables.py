@@ -1,12 +1,11 @@
 """The input tables: `<data_dir>/<name>.parquet`, a file or a folder, read by declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from hirewood.limits import trigger_bytes
 from hirewood.schemas import TABLES
 
-# A backlog is streamed in micro-batches of at most this much Parquet for each core.
-BYTES_PER_CORE_AND_TRIGGER = 256 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -16,26 +15,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "api_requests"), "request_id")
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream, which also picks up the files that are added to it later."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_trigger is None:
-        budget = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", budget)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # A file stream takes a folder or a pattern, and only a pattern also matches a single file.
+    return stream_reader(spark, name).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
+    """A reader of files in the table's schema that takes a backlog in bounded micro-batches."""
     # Without a long maximum age it would skip files a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, f"{{{name}}}"))
+    options = {"maxBytesPerTrigger": trigger_bytes(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLES[name]).options(**options)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a scan with too few splits; a large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *unique_key)

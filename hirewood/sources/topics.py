@@ -3,7 +3,6 @@
 Both deliver a stream in the shape of the `topic_messages` table.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.clock import as_utc, utc_now
 from hirewood.operators.messages import check_messages
-from hirewood.operators.ordering import number_rows
 from hirewood.schemas import TABLES
 from hirewood.sources.folders import read_or_empty
 from hirewood.sources.sinks import KeyedTable
@@ -32,13 +30,13 @@ class FolderTopic:
     folder: str
     name: str = "applicants"
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append each `payload` under the topic's next offsets, in `order`."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append each `payload` at the offset `sequence_no` (from 1) past the topic's last."""
         published = self._log(messages.sparkSession).where(F.col("topic") == self.name)
         last = published.agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
-        number_rows(messages.select(*order, "payload"), [], order, "place").select(
+        messages.select(
             F.lit(self.name).alias("topic"),
-            (F.col("place") + last).alias("msg_offset"),
+            (F.col("sequence_no") + last).alias("msg_offset"),
             utc_now().alias("arrived_at"),
             utc_now().alias("sent_at"),
             "payload",
@@ -71,10 +69,10 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send each `payload` as a UTF-8 value without a key; each task sends in `order`."""
+    def publish(self, messages: DataFrame) -> None:
+        """Send each `payload` as a UTF-8 value without a key; each task in `sequence_no` order."""
         value = F.encode("payload", "UTF-8").alias("value")
-        writer = messages.sortWithinPartitions(*order).select(value).write
+        writer = messages.sortWithinPartitions("sequence_no").select(value).write
         writer.format("kafka").options(**self.write_options()).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:

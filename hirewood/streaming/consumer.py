@@ -37,9 +37,9 @@ from hirewood.operators.messages import (
     once_each,
 )
 from hirewood.sources.batch_folder import write_batch_files, write_empty_batch_files
-from hirewood.sources.folders import read_or_empty
+from hirewood.sources.folders import exists, read_or_empty
 from hirewood.sources.sinks import KeyedTable, append_once, epoch_folder
-from hirewood.streaming.runner import start_stream
+from hirewood.streaming.runner import await_all, start_stream
 from hirewood.workspace import materialize
 
 _INBOX = (
@@ -53,6 +53,9 @@ _LEDGER = (
 )
 _BATCH_KEY = ["feed", "batch_no"]
 
+# A feed's batches that a cut leaves alone: all of them, and those of the present run.
+_SETTLED_COUNTS = ["batches_before", "own_batches"]
+
 
 class BatchSink(Protocol):
     """Where batches go. A batch may be delivered again and then replaces its earlier form."""
@@ -75,7 +78,8 @@ class CsvSink:
         write_batch_files(rows, self.folder, ["topic", "file_name"])
 
     def withdraw(self, batches: DataFrame) -> None:
-        files = batches.select("feed", batch_file_name(F.col("batch_no"))).toDF("topic", "file_name")
+        file_name = batch_file_name(F.col("batch_no")).alias("file_name")
+        files = batches.select(F.col("feed").alias("topic"), file_name)
         write_empty_batch_files(files, self.folder, files.columns)
 
 
@@ -84,6 +88,7 @@ class Consumer:
 
     Each topic is a feed of its own, in offset order. With `merged`, all topics are one feed, in
     order of arrival. The unfinished tail is delivered too, and again whenever it has grown.
+    A run delivers at most `max_batches` per feed; further messages wait in the inbox.
     """
 
     def __init__(
@@ -91,37 +96,46 @@ class Consumer:
         spark: SparkSession,
         folder: str,
         limits: BatchLimits = BatchLimits(),
+        max_batches: int | None = None,
         sink: BatchSink | None = None,
         merged: bool = False,
     ) -> None:
-        self._spark, self._folder, self._limits = spark, folder, limits
+        self._spark, self._folder = spark, folder
+        self._limits, self._max_batches = limits, max_batches
         self._sink = sink or CsvSink(f"{folder}/batches")
         self._feed = F.lit("all") if merged else F.col("topic")
         self._order = ARRIVAL_ORDER if merged else ["msg_offset"]
         self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, _BATCH_KEY)
         self._run_id = uuid.uuid4().hex
-        self._has_cut = False
+        self.has_finished = False
 
     def start(self, messages: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
-        """Consume the stream `messages`, delivering batches after every micro-batch."""
+        """Consume the stream `messages`, delivering batches after every micro-batch.
+
+        `has_finished` turns true once every feed has closed its `max_batches`.
+        """
+
+        def deliver() -> None:
+            if not self.has_finished:
+                self._cut()
+                self.has_finished = self._has_reached_limit()
 
         def consume(checked: DataFrame, epoch: int) -> None:
             self._land(checked, epoch)
-            self._cut()
+            deliver()
 
+        # An earlier run may have left messages in the inbox.
+        if exists(self._spark, f"{self._folder}/inbox"):
+            deliver()
         return start_stream(_check_once(messages), self._folder, consume, trigger_seconds)
 
-    def catch_up(self, messages: DataFrame, max_batches: int | None = None) -> None:
-        """Consume what the stream holds now and stop, after `max_batches` per feed at most.
+    def catch_up(self, messages: DataFrame) -> None:
+        """Consume what the stream holds now, and stop.
 
-        Messages beyond that limit wait in the inbox for the next run.
+        A backlog's files come in any order, so all are landed first and each batch is cut once.
         """
-        if max_batches is None:
-            self.start(messages).awaitTermination()
-        else:
-            start_stream(_check_once(messages), self._folder, self._land).awaitTermination()
-        if max_batches is not None or not self._has_cut:
-            self._cut(max_batches)
+        await_all(start_stream(_check_once(messages), self._folder, self._land))
+        self._cut()
 
     def batches(self) -> DataFrame:
         """The batches delivered so far, with their true row counts."""
@@ -148,6 +162,13 @@ class Consumer:
         counted = feeds.fillna(0, ["batches_written", "rows_written", "rows_waiting"])
         return counted.withColumnRenamed("feed", "topic")
 
+    def _has_reached_limit(self) -> bool:
+        if self._max_batches is None:
+            return False
+        is_closed = (F.col("written_by") == self._run_id) & (F.col("closed_by") != "end")
+        closed = self._ledger.read().groupBy("feed").agg(F.count_if(is_closed).alias("batches"))
+        return (closed.agg(F.min("batches")).first()[0] or 0) >= self._max_batches
+
     def _inbox(self) -> DataFrame:
         inbox = read_or_empty(self._spark, f"{self._folder}/inbox", _INBOX)
         return inbox.withColumn("feed", self._feed)
@@ -158,17 +179,19 @@ class Consumer:
         bad = bad_messages(read_or_empty(self._spark, landing, _INBOX))
         append_once(bad, epoch_folder(f"{self._folder}/dead_letters", epoch), MESSAGE_KEY)
 
-    def _cut(self, max_batches: int | None = None) -> None:
+    def _cut(self) -> None:
         """Batch the messages that aren't settled, deliver the batches, then record them."""
         pending, reopened = self._unsettled()
         assigned = assign_batches(
-            pending.select("feed", *ARRIVAL_ORDER, "epoch", "batches_before", "clock"),
+            pending.select("feed", *ARRIVAL_ORDER, "epoch", *_SETTLED_COUNTS, "clock"),
             ["feed"],
             self._order,
             self._limits,
             start_clock=F.col("clock"),
         )
-        is_due = F.lit(True) if max_batches is None else F.col("batch_no") <= max_batches
+        is_due = F.lit(True)
+        if self._max_batches is not None:
+            is_due = F.col("own_batches") + F.col("batch_no") <= self._max_batches
         batch_no = (F.col("batch_no") + F.col("batches_before")).cast("int")
         assigned = materialize(assigned.withColumns({"is_due": is_due, "batch_no": batch_no}))
         batches = materialize(
@@ -195,32 +218,38 @@ class Consumer:
         self._has_cut = True
 
     def _unsettled(self) -> tuple[DataFrame, DataFrame]:
-        """The messages to batch, with their feed's `batches_before` and `clock`, and the keys of
-        the recorded batches that they replace."""
+        """The messages to batch, and the keys of the recorded batches that they replace.
+
+        Each message carries its feed's `_SETTLED_COUNTS` and `clock`.
+        """
         good = self._inbox().where(F.col("reason").isNull())
         ledger = self._ledger.read().where(F.col("row_count") > 0)
         last_epoch = None if self._ledger.is_new() else ledger.agg(F.max("last_epoch")).first()[0]
         if last_epoch is None:
-            start = {"batches_before": F.lit(0), "clock": F.lit(None).cast("timestamp_ntz")}
+            start = dict.fromkeys(_SETTLED_COUNTS, F.lit(0))
+            start["clock"] = F.lit(None).cast("timestamp_ntz")
             return good.withColumns(start), ledger.select(*_BATCH_KEY)
 
         place, end = self._place(F.struct(*ARRIVAL_ORDER)), self._place(F.col("last_message"))
-        news = good.where(F.col("epoch") > last_epoch).groupBy("feed").agg(F.min(place).alias("new"))
-        is_affected = F.col("new").isNotNull() & ((F.col("closed_by") == "end") | (end > F.col("new")))
+        arrivals, new = good.where(F.col("epoch") > last_epoch), F.col("new")
+        news = arrivals.groupBy("feed").agg(F.min(place).alias("new"))
+        is_affected = new.isNotNull() & ((F.col("closed_by") == "end") | (end > new))
         is_reopened = is_affected | F.col("written_by").isNull()
         ledger = materialize(lookup_join(ledger, news, ["feed"], "left"))
         reopened = ledger.where(is_reopened)
         settled = ledger.where(~is_reopened).groupBy("feed").agg(
             F.max("batch_no").alias("batches_before"),
+            F.count_if(F.col("written_by") == self._run_id).alias("own_batches"),
             F.max_by("last_message", "batch_no").alias("last_message"),
         )
 
-        first_epoch = reopened.agg(F.coalesce(F.min("first_epoch"), F.lit(last_epoch + 1))).first()[0]
+        oldest_needed = F.coalesce(F.min("first_epoch"), F.lit(last_epoch + 1))
+        first_epoch = reopened.agg(oldest_needed).first()[0]
         pending = (
             lookup_join(good.where(F.col("epoch") >= first_epoch), settled, ["feed"], "left")
             .where(F.col("last_message").isNull() | (place > end))
             .withColumn("clock", F.col("last_message.arrived_at"))
-            .fillna(0, ["batches_before"])
+            .fillna(0, _SETTLED_COUNTS)
         )
         return pending, reopened.select(*_BATCH_KEY)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.clock import utc_now
 from hirewood.operators.batching import BatchLimits
-from hirewood.sources.tables import stream_table
+from hirewood.sources.topics import FolderTopic, Topic
 from hirewood.streaming.consumer import Consumer
 from hirewood.workspace import job_folder
 
@@ -13,21 +13,22 @@ BATCHES_PER_RUN = 3
 LIVE_TRIGGER_SECONDS = 1.0
 
 
-def ingest(
-    messages: DataFrame,
+def ingest_backlog(
+    spark: SparkSession,
+    topic: Topic,
     folder: str,
     limits: BatchLimits = BatchLimits(),
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Consume the stream `messages` into `folder` until it is caught up; return the batches."""
-    consumer = Consumer(messages.sparkSession, folder, limits)
-    consumer.catch_up(messages, max_batches)
+    """Consume what `topic` holds into `folder`, by the broker's clock; return the batches."""
+    consumer = Consumer(spark, folder, limits, max_batches)
+    consumer.catch_up(topic.stream(spark))
     return consumer.batches()
 
 
 def ingest_topic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each topic into CSV batches of 10,000 messages or 10 seconds; one row per batch."""
-    return ingest(stream_table(spark, data_dir, "topic_messages"), job_folder(spark, "consumer"))
+    return ingest_backlog(spark, FolderTopic(data_dir), job_folder(spark, "consumer"))
 
 
 def ingest_limited_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,30 +36,41 @@ def ingest_limited_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "limited-consumer")
 
     def run(run_no: int) -> DataFrame:
-        consumer = Consumer(spark, folder)
-        consumer.catch_up(stream_table(spark, data_dir, "topic_messages"), BATCHES_PER_RUN)
+        consumer = Consumer(spark, folder, max_batches=BATCHES_PER_RUN)
+        consumer.catch_up(FolderTopic(data_dir).stream(spark))
         progress = consumer.progress()
         return progress.select("topic", F.lit(run_no).alias("run_no"), *progress.columns[1:])
 
     return run(1).unionByName(run(2))
 
 
-def on_wall_clock(messages: DataFrame) -> DataFrame:
-    """Time each message by when it is read instead of when the broker stored it."""
-    return messages.withColumn("arrived_at", utc_now())
-
-
-def live_clock_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live consumer, closing batches by wall-clock time, stopped once the traffic dries up.
+def ingest_live(
+    spark: SparkSession,
+    topic: Topic,
+    folder: str,
+    limits: BatchLimits = BatchLimits(),
+    max_batches: int | None = None,
+    replay: bool = False,
+) -> DataFrame:
+    """Join `topic` at its newest offset and cut what follows by the wall clock.
 
-    The recorded log is taken as the traffic that follows the moment of joining. On a broker,
-    `Topic.stream_new` supplies that stream, from the newest offset.
+    It runs until it is interrupted or every feed has closed `max_batches`. With `replay`, the
+    topic is a recording of the traffic: it is read from the start, and the run ends with it.
     """
-    consumer = Consumer(spark, job_folder(spark, "live-consumer"))
-    traffic = on_wall_clock(stream_table(spark, data_dir, "topic_messages"))
-    query = consumer.start(traffic, LIVE_TRIGGER_SECONDS)
+    traffic = topic.stream(spark) if replay else topic.stream_new(spark, folder)
+    consumer = Consumer(spark, folder, limits, max_batches)
+    query = consumer.start(traffic.withColumn("arrived_at", utc_now()), LIVE_TRIGGER_SECONDS)
     try:
-        query.processAllAvailable()
+        if replay:
+            query.processAllAvailable()
+        while not (replay or consumer.has_finished or query.awaitTermination(timeout=1)):
+            continue
     finally:
         query.stop()
     return consumer.batches()
+
+
+def live_clock_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches of the live consumer, closed by wall-clock time, over the recorded traffic."""
+    folder = job_folder(spark, "live-consumer")
+    return ingest_live(spark, FolderTopic(data_dir), folder, replay=True)

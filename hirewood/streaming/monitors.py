@@ -22,7 +22,7 @@ from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.sinks import KeyedTable
 from hirewood.sources.tables import stream_table
-from hirewood.streaming.runner import start_stream
+from hirewood.streaming.runner import await_all, start_stream
 from hirewood.workspace import job_folder, materialize
 
 WINDOW_SECONDS = 10
@@ -41,11 +41,12 @@ class Monitor(ABC):
         self._table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
 
     def start(self, source: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
-        return start_stream(self._changes(source), self._folder, self._store, trigger_seconds, "update")
+        changes = self._changes(source)
+        return start_stream(changes, self._folder, self._store, trigger_seconds, "update")
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process what the stream `source` holds now, and return the table."""
-        self.start(source).awaitTermination()
+        await_all(self.start(source))
         return self.read()
 
     def read(self) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.operators.answers import ModelService
 from hirewood.operators.batching import BatchLimits
-from hirewood.operators.registry import SavedModels
 from hirewood.operators.requests import SCORING_ROUTES, model_calls, parse_requests, rejections
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.history_table import log_answers, read_history
 from hirewood.sources.model_folder import load_models
+from hirewood.sources.request_log import stream_requests
 from hirewood.sources.sinks import append_once, epoch_folder
 from hirewood.sources.tables import stream_table
 from hirewood.streaming.runner import await_all, start_stream
@@ -24,15 +24,19 @@ MODEL_POLL_SECONDS = 0.5
 
 
 def start_service(
-    requests: DataFrame, models: SavedModels, folder: str, trigger_seconds: float | None = None
+    requests: DataFrame, model_folder: str, folder: str, trigger_seconds: float | None = None
 ) -> StreamingQuery:
     """Answer the stream `requests` with the models that each one names.
 
     Under `folder`, answers are appended to the table `history`, and refused requests and failed
-    calls to the table `errors`.
+    calls to the table `errors`. Each micro-batch uses the saves that are current by then.
     """
-    service = ModelService(models)
-    return _start(requests, folder, lambda parsed: service.answer(model_calls(parsed)), trigger_seconds)
+
+    def answer(parsed: DataFrame) -> DataFrame:
+        models = load_models(requests.sparkSession, model_folder)
+        return ModelService(models).answer(model_calls(parsed))
+
+    return _start(requests, folder, answer, trigger_seconds)
 
 
 def logged_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +48,8 @@ def logged_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the whole request log has been answered as a stream."""
-    folder, requests = job_folder(spark, "service"), stream_table(spark, data_dir, "api_requests")
-    start_service(requests, load_models(spark, data_dir), folder).awaitTermination()
+    folder = job_folder(spark, "service")
+    await_all(start_service(stream_requests(spark, data_dir), data_dir, folder))
     return logged_answers(spark, folder)
 
 
@@ -87,13 +91,8 @@ def start_retraining_service(
 def live_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the recorded messages and requests have run through the live system."""
     folder = job_folder(spark, "live")
-    await_all(
-        *start_retraining_service(
-            stream_table(spark, data_dir, "topic_messages"),
-            stream_table(spark, data_dir, "api_requests"),
-            folder,
-        )
-    )
+    messages = stream_table(spark, data_dir, "topic_messages")
+    await_all(*start_retraining_service(messages, stream_requests(spark, data_dir), folder))
     return logged_answers(spark, f"{folder}/service")
 
 

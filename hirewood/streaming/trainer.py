@@ -42,6 +42,9 @@ class StreamTrainer:
     def start(self, messages: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
         return self._consumer.start(messages, trigger_seconds)
 
+    def catch_up(self, messages: DataFrame) -> None:
+        self._consumer.catch_up(messages)
+
     def report(self) -> DataFrame:
         """Per batch: its sizes, whether it could be fitted, its model and that one's accuracy."""
         return self._report.read().where(F.col("row_count") > 0)
@@ -67,5 +70,5 @@ class StreamTrainer:
 def stream_train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all topics, as one stream, into batches; fit, save and report a model for each."""
     trainer = StreamTrainer(spark, job_folder(spark, "stream-trainer"))
-    trainer.start(stream_table(spark, data_dir, "topic_messages")).awaitTermination()
+    trainer.catch_up(stream_table(spark, data_dir, "topic_messages"))
     return trainer.report()
