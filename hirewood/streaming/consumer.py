@@ -215,7 +215,6 @@ class Consumer:
         if not vanished.isEmpty():
             self._sink.withdraw(vanished)
         self._ledger.upsert(batches.unionByName(vanished, allowMissingColumns=True))
-        self._has_cut = True
 
     def _unsettled(self) -> tuple[DataFrame, DataFrame]:
         """The messages to batch, and the keys of the recorded batches that they replace.
