@@ -1,117 +1,80 @@
-"""Size-or-age batching of sequences of any length.
+"""Size-or-age batching of feeds of any length.
 
-Each row joins the open batch and then closes it if the batch is full, or if the row's time is at
-least the age limit after the clock. The clock is the time of the last closing row.
+Every cut depends on the one before, yet the rows are shuffled once and cut in parallel:
 
-Every cut depends on the one before, yet the work runs in parallel. All that a stretch of rows
-needs from its past is how many rows the open batch holds, because the row just before those
-set the clock. That number is below the size limit, so:
+1. they are sorted into slices, so that a long feed spans many tasks;
+2. each slice sums up what its first and last feed's rows do to any state that they may meet;
+3. these summaries are chained, which gives each slice the state that it does meet;
+4. each slice cuts its own rows.
 
-1. the sequence is split into blocks, each led by a copy of the rows that may have set its clock;
-2. each block tabulates, for every number of open rows on entry, the number on exit and the
-   batches closed in between;
-3. these tables are chained in a tree, which gives each block its true entry state;
-4. each block cuts its own rows.
-
-Steps 2 and 3 are skipped when no sequence outgrows a block.
+A task holds one Arrow batch at a time, and a summary is no longer than one batch of the feed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import chain, groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirewood.functions.clock import MICROS_PER_SECOND, epoch_micros
+from hirewood.functions.clock import epoch_micros
 from hirewood.functions.names import batch_file_name
-from hirewood.limits import group_rows
-from hirewood.operators.ordering import Order, number_rows
+from hirewood.limits import broadcast_bytes
+from hirewood.operators import batch_rule
+from hirewood.operators.batch_rule import BatchLimits, State, Stretch
+from hirewood.operators.ordering import Order, sorted_slices
 from hirewood.workspace import materialize
 
-_BLOCK_COLUMNS = ("row_no", "_time", "_start", "_size", "_age", "_is_lead")
-_TRANSITIONS = "_exits array<bigint>, _closes array<bigint>"
-_ENTRY_STATE = "_open bigint, _closed bigint"
-_ASSIGNMENT = "batch_no bigint, batch_pos bigint, closed_by string"
-
-
-@dataclass(frozen=True)
-class BatchLimits:
-    """A batch closes at `size` rows, or on the first row `age_seconds` after the last close."""
-
-    size: int = 10_000
-    age_seconds: float = 10
-
-    def __post_init__(self) -> None:
-        if self.size < 1 or self.age_seconds < 0:
-            raise ValueError("A batch needs a size of at least 1 and an age of at least 0.")
+_PIECE = ["_feed", "_slice"]
+_STRETCHES = (
+    "_feed string, _slice bigint, _start bigint, rows bigint, latest array<bigint>, "
+    "clock array<bigint>, batches array<bigint>, open_rows array<bigint>"
+)
+_STRETCH_BYTES_PER_ROW = 32
+_ENTRIES = "_feed string, _slice bigint, _entry array<bigint>"
+_ASSIGNMENT = "row_no bigint, batch_no bigint, batch_pos bigint, closed_by string"
 
 
 def assign_batches(
     rows: DataFrame,
-    keys: Sequence[str],
+    feed: str | None,
     order: Order,
     limits: BatchLimits,
-    start_clock: Column | None = None,
+    start_clock: str = "arrived_at",
 ) -> DataFrame:
-    """Cut each key's rows, taken in `order` and timed by `arrived_at`, into batches.
+    """Cut each `feed`, or all rows as one, taken in `order` and timed by `arrived_at`.
 
     Adds `row_no`, `batch_no` and `batch_pos`, all from 1, and `closed_by`: `size` or `age` on the
-    row that closes its batch, else null. The clock starts at `start_clock`, or at the first row
-    where that is null. The rows pass through Arrow, so join wide columns on afterwards.
+    row that closes its batch, else null. The clock starts at the first row's `start_clock`. The
+    rows pass through Arrow, so join wide columns on afterwards.
     """
-    numbered = number_rows(rows, keys, order, "row_no", total="row_total")
-    return cut_batches(numbered, keys, F.lit(limits.size), F.lit(limits.age_seconds), start_clock)
+    sliced = sorted_slices(rows, [feed, *order] if feed else order)
+    return cut_slices(sliced, feed, limits, start_clock)
 
 
-def cut_batches(
-    numbered: DataFrame,
-    keys: Sequence[str],
-    size: Column,
-    age_seconds: Column,
-    start_clock: Column | None = None,
+def cut_slices(
+    sliced: DataFrame, feed: str | None, limits: BatchLimits, start_clock: str = "arrived_at"
 ) -> DataFrame:
-    """`assign_batches` with limits that may differ by key, given `row_no` and `row_total`."""
-    longest, largest = numbered.agg(F.max("row_total"), F.max(size)).first()
-    longest, largest = longest or 0, largest or 1
-    block_rows = max(group_rows(numbered.sparkSession), largest)
-
-    time, index = F.col("arrived_at"), F.col("row_no") - 1
-    start = time if start_clock is None else F.coalesce(start_clock, time)
-    own_block = F.call_function("div", index, F.lit(block_rows))
-
-    def has_next(block: Column) -> Column:
-        return (block + 1) * block_rows < F.col("row_total")
-
-    leads_next = has_next(own_block) & (index % block_rows >= block_rows - size)
-    blocks = numbered.select(
+    """`assign_batches` for `sorted_slices`, which can be cut again under other limits."""
+    timed = sliced.select(
         "*",
-        epoch_micros(time).alias("_time"),
-        epoch_micros(start).alias("_start"),
-        size.alias("_size"),
-        F.round(age_seconds.cast("double") * MICROS_PER_SECOND).cast("bigint").alias("_age"),
-        F.explode(F.sequence(own_block, own_block + leads_next.cast("int"))).alias("_block"),
-    ).withColumn("_is_lead", F.col("_block") != own_block)
-
-    group, entries = [*keys, "_block"], None
-    if longest > block_rows:
-        transitions = (
-            blocks.where(has_next(F.col("_block")))
-            .select(*group, *_BLOCK_COLUMNS)
-            .groupBy(*group)
-            .applyInArrow(
-                lambda block: _tabulate_block(block, group), _schema(blocks, group, _TRANSITIONS)
-            )
-        )
-        entries = _chain(transitions, group, longest // block_rows, max(2, block_rows // largest))
-    columns = numbered.drop("row_total").columns
-    return (
-        _with_entry_state(blocks.drop("row_total"), entries, group)
-        .groupBy(*group)
-        .applyInArrow(
-            lambda block: _cut_block(block, columns), _schema(numbered, columns, _ASSIGNMENT)
-        )
+        (F.col(feed) if feed else F.lit("")).alias("_feed"),
+        epoch_micros(F.col("arrived_at")).alias("_time"),
+        epoch_micros(F.col(start_clock)).alias("_start"),
+    )
+    slices, entries = sliced.rdd.getNumPartitions(), None
+    if slices > 1:
+        times = timed.select(*_PIECE, "_start", "_time")
+        stretches = times.mapInArrow(partial(_tabulate_edges, limits=limits), _STRETCHES)
+        entries = _entry_states(stretches, slices, limits)
+    kept = sliced.drop("_slice", "_place").schema
+    return _with_entry_state(timed, entries).mapInArrow(
+        partial(_cut_slice, columns=kept.names, limits=limits), f"{kept.toDDL()}, {_ASSIGNMENT}"
     )
 
 
@@ -139,134 +102,100 @@ def as_file_rows(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _chain(transitions: DataFrame, group: list[str], count: int, fan_in: int) -> DataFrame:
-    """The entry state of the block after each one of `transitions` (up to `count` per key)."""
-    children = transitions.withColumns(
-        {"_child": F.col("_block"), "_block": F.expr(f"_block div {fan_in}")}
+def _entry_states(stretches: DataFrame, slices: int, limits: BatchLimits) -> DataFrame:
+    """The state that each stretch meets. More than a task can hold are chained as a tree."""
+    stretch_bytes = _STRETCH_BYTES_PER_ROW * limits.size
+    fan_in = max(2, broadcast_bytes(stretches.sparkSession) // stretch_bytes)
+    children = stretches.withColumns(
+        {"_child": F.col("_slice"), "_slice": F.floor(F.col("_slice") / fan_in)}
     )
     entries = None
-    if count > fan_in:
+    if slices > fan_in:
         children = materialize(children)
-        parents = children.groupBy(*group).applyInArrow(
-            lambda tables: _compose_tables(tables, group), _schema(children, group, _TRANSITIONS)
-        )
-        entries = _chain(parents, group, -(-count // fan_in), fan_in)
-    return (
-        _with_entry_state(children, entries, group)
-        .groupBy(*group)
-        .applyInArrow(
-            lambda tables: _follow_tables(tables, group), _schema(children, group, _ENTRY_STATE)
+        parents = children.groupBy(*_PIECE).applyInPandas(
+            lambda group: _concatenate_children(group, limits), _STRETCHES
         )
-    )
+        entries = _entry_states(parents, math.ceil(slices / fan_in), limits)
+    grouped = _with_entry_state(children, entries).groupBy(*_PIECE)
+    return grouped.applyInPandas(lambda group: _enter_children(group, limits), _ENTRIES)
 
 
-def _with_entry_state(blocks: DataFrame, entries: DataFrame | None, group: list[str]) -> DataFrame:
+def _with_entry_state(pieces: DataFrame, entries: DataFrame | None) -> DataFrame:
     if entries is None:
-        return blocks.withColumns({"_open": F.lit(0), "_closed": F.lit(0)})
-    return blocks.join(entries, group, "left").fillna(0, ["_open", "_closed"])
-
-
-def _schema(frame: DataFrame, columns: Sequence[str], added: str) -> str:
-    kept = (f"`{name}` {frame.schema[name].dataType.simpleString()}" for name in columns)
-    return ", ".join([*kept, added])
-
-
-def _next_close(times: np.ndarray, size: int, age: int) -> np.ndarray:
-    """For each row: were it to close a batch, the row to close the next (past the end if none).
-
-    Times may step back, so the first later row that is old enough is found by skipping runs of
-    2^k rows whose maximum is too early, for falling k.
-    """
-    count = len(times)
-    levels = min(size, count).bit_length()
-    maxima = [np.concatenate([times, np.full(1 << levels, np.iinfo(np.int64).max)])]
-    for level in range(levels - 1):
-        maxima.append(np.maximum(maxima[-1][: -(1 << level)], maxima[-1][1 << level :]))
-    due, found = times + age, np.arange(1, count + 1)
-    for level in reversed(range(levels)):
-        found += (maxima[level][found] < due) * (1 << level)
-    return np.minimum(found, np.arange(count) + size)
-
-
-def _read_block(block: pa.Table) -> tuple[pa.Table, int, np.ndarray]:
-    """The block's own rows in order, how many clock candidates lead them, and `_next_close`."""
-    block = block.sort_by("row_no")
-    copies = int(block["_is_lead"].to_numpy().sum())
-    times = block["_time"].to_numpy()
-    if not copies:
-        times = np.concatenate([[block["_start"][0].as_py()], times])
-    following = _next_close(times, block["_size"][0].as_py(), block["_age"][0].as_py())
-    return block.slice(copies), max(copies, 1), following
-
-
-def _tabulate_block(block: pa.Table, group: list[str]) -> pa.Table:
-    """For every number of open rows on entry: the number on exit, and the batches closed."""
-    _, lead, following = _read_block(block)
-    count = len(following)
-    closes = (following < count).astype(np.int64)
-    last_close = np.where(following < count, following, np.arange(count))
-    # Each pass doubles the number of closes that one step covers.
-    while closes[last_close].any():
-        closes, last_close = closes + closes[last_close], last_close[last_close]
-    entries = np.arange(lead)[::-1]
-    return _transition_row(block, group, count - 1 - last_close[entries], closes[entries])
-
-
-def _compose_tables(children: pa.Table, group: list[str]) -> pa.Table:
-    """The one table that has the effect of the children's tables in turn."""
-    (exits, closes), *later = _tables(children.sort_by("_child"))
-    for next_exits, next_closes in later:
-        exits, closes = next_exits[exits], closes + next_closes[exits]
-    return _transition_row(children, group, exits, closes)
-
-
-def _follow_tables(children: pa.Table, group: list[str]) -> pa.Table:
-    """From the entry state of the first child, that of the block after each child."""
-    children = children.sort_by("_child")
-    open_rows, closed = [children["_open"][0].as_py()], [children["_closed"][0].as_py()]
-    for exits, closes in _tables(children):
-        closed.append(closed[-1] + int(closes[open_rows[-1]]))
-        open_rows.append(int(exits[open_rows[-1]]))
-    return (
-        children.select(group[:-1])
-        .append_column("_block", pa.array(children["_child"].to_numpy() + 1))
-        .append_column("_open", pa.array(open_rows[1:]))
-        .append_column("_closed", pa.array(closed[1:]))
-    )
-
-
-def _cut_block(block: pa.Table, columns: list[str]) -> pa.Table:
-    """The block's own rows with their batches, given its entry state."""
-    own, lead, following = _read_block(block)
-    bounds = [lead - 1 - block["_open"][0].as_py()]
-    while bounds[-1] < len(following):
-        bounds.append(following[bounds[-1]])
-    bounds = np.array(bounds)
-    places = np.arange(lead, len(following))
-    batch = np.searchsorted(bounds, places)
-    batch_pos = places - bounds[batch - 1]
-    is_full = batch_pos == block["_size"][0].as_py()
-    cause = pa.array(is_full.astype(np.int8), mask=places != bounds[batch])
-    return (
-        own.select(columns)
-        .append_column("batch_no", pa.array(batch + block["_closed"][0].as_py()))
-        .append_column("batch_pos", pa.array(batch_pos))
-        .append_column("closed_by", pa.array(["age", "size"]).take(cause))
-    )
+        return pieces.withColumn("_entry", F.lit(None).cast("array<bigint>"))
+    # There are at most two states per slice, however many rows and feeds it holds.
+    return pieces.join(F.broadcast(entries), _PIECE, "left")
 
 
-def _tables(children: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    pairs = zip(children["_exits"], children["_closes"], strict=True)
-    return [(exits.values.to_numpy(), closes.values.to_numpy()) for exits, closes in pairs]
+def _entry_state(first_row: Mapping) -> State:
+    entry = first_row["_entry"]
+    return State(first_row["_start"]) if entry is None else State(*entry)
 
 
-def _transition_row(
-    source: pa.Table, group: list[str], exits: np.ndarray, closes: np.ndarray
-) -> pa.Table:
-    numbers = pa.list_(pa.int64())
-    return (
-        source.select(group)
-        .slice(0, 1)
-        .append_column("_exits", pa.array([exits], numbers))
-        .append_column("_closes", pa.array([closes], numbers))
+def _feeds(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """Each feed of a slice in turn: its first row, and all of its rows in runs."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["_feed"]).run_ends.to_pylist()])
     )
+    for _, feed_runs in groupby(runs, key=lambda run: run["_feed"][0].as_py()):
+        first = next(feed_runs)
+        yield first[:1].to_pylist()[0], chain([first], feed_runs)
+
+
+def _tabulate_edges(
+    batches: Iterable[pa.RecordBatch], limits: BatchLimits
+) -> Iterator[pa.RecordBatch]:
+    """The stretches of a slice's first and last feed; no other feed reaches beyond the slice."""
+    edges = []
+    for first_row, runs in _feeds(batches):
+        parts = (batch_rule.tabulate(run["_time"].to_numpy(), limits) for run in runs)
+        edges = [*edges[:1], _stretch_row(first_row, parts, limits)]
+    if edges:
+        yield pa.RecordBatch.from_pylist(edges)
+
+
+def _concatenate_children(children: pd.DataFrame, limits: BatchLimits) -> pd.DataFrame:
+    children = children.sort_values("_child")
+    return pd.DataFrame([_stretch_row(children.iloc[0], _stretches(children), limits)])
+
+
+def _enter_children(children: pd.DataFrame, limits: BatchLimits) -> pd.DataFrame:
+    children = children.sort_values("_child")
+    state, entries = _entry_state(children.iloc[0]), []
+    for stretch in _stretches(children):
+        entries.append([int(number) for number in state])
+        state = batch_rule.advance(state, stretch, limits)
+    return children[["_feed"]].assign(_slice=children["_child"], _entry=entries)
+
+
+def _stretches(children: pd.DataFrame) -> Iterator[Stretch]:
+    return map(Stretch._make, children[list(Stretch._fields)].itertuples(index=False))
+
+
+def _stretch_row(first_row: Mapping, parts: Iterable[Stretch], limits: BatchLimits) -> dict:
+    stretch = reduce(partial(batch_rule.concatenate, limits=limits), parts)
+    return {name: first_row[name] for name in (*_PIECE, "_start")} | stretch._asdict()
+
+
+def _cut_slice(
+    batches: Iterable[pa.RecordBatch], columns: list[str], limits: BatchLimits
+) -> Iterator[pa.RecordBatch]:
+    for first_row, runs in _feeds(batches):
+        state = _entry_state(first_row)
+        for run in runs:
+            closes, after = batch_rule.closing_rows(run["_time"].to_numpy(), state, limits)
+            places = np.arange(run.num_rows)
+            bounds = np.array([-1 - state.open_rows, *closes, run.num_rows])
+            batch = bounds.searchsorted(places)
+            batch_pos = places - bounds[batch - 1]
+            is_full = pa.array(batch_pos == limits.size, mask=places != bounds[batch])
+            yield (
+                run.select(columns)
+                .append_column("row_no", pa.array(state.rows + places + 1))
+                .append_column("batch_no", pa.array(state.batches + batch))
+                .append_column("batch_pos", pa.array(batch_pos))
+                .append_column("closed_by", pc.if_else(is_full, "size", "age"))
+            )
+            state = after

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirewood.limits import task_count
-from hirewood.operators.features import prepare_records
-from hirewood.operators.joins import fits_broadcast, lookup_join, salts_needed
+from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.ordering import number_rows
 from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES
 from hirewood.workspace import materialize
@@ -72,22 +70,12 @@ def apply_indexes(rows: DataFrame, indexes: DataFrame, keys: Sequence[str]) -> D
     return rows
 
 
-def index_records(records: DataFrame, key: str) -> DataFrame:
-    """The records that training keeps, prepared, with their own batch's category indexes.
+def index_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """The `kept` ones of prepared rows, with the four `*_index` columns of their own batch.
 
-    Values are ranked over all records of the batch, before any is dropped.
+    Values are ranked over all rows of the batch, before any is dropped. Each batch must fit a
+    task; rows that are partitioned by `key` need no further shuffle and no join.
     """
-    rows, oversized = prepare_records(records), salts_needed(records, F.col(key)).select(key)
-    if oversized.isEmpty():
-        return index_in_place(rows, key)
-    marked = lookup_join(rows, oversized.withColumn("_large", F.lit(True)), [key], "left")
-    ordinary = index_in_place(marked.where(F.col("_large").isNull()), key)
-    return ordinary.unionByName(index_by_table(marked.where("_large"), key)).drop("_large")
-
-
-def index_in_place(rows: DataFrame, key: str) -> DataFrame:
-    """Index prepared rows whose batches each fit a task: one shuffle and no join."""
-    rows = rows.repartition(task_count(rows.sparkSession), key)
     for cell, index in zip(reversed(CATEGORY_CELLS), reversed(CATEGORY_INDEXES), strict=True):
         # Missing cells count 0 and so rank after every value.
         by_frequency = Window.partitionBy(key).orderBy(F.desc("_count"), cell)
@@ -100,6 +88,6 @@ def index_in_place(rows: DataFrame, key: str) -> DataFrame:
 
 
 def index_by_table(rows: DataFrame, key: str) -> DataFrame:
-    """Index prepared rows in batches of any size, through a distributed table of indexes."""
+    """`index_in_place` for batches of any size, through a distributed table of indexes."""
     indexes = rank_categories(count_categories(rows, [key]), [key])
     return apply_indexes(rows.where("kept"), indexes, [key])

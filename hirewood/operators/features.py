@@ -74,11 +74,7 @@ def count_classes(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def check_fit(batches: DataFrame, prepared: DataFrame, key: str, max_bins: int) -> DataFrame:
-    """Add to each of `batches` what its `prepared` rows offer a forest, and a `status`.
-
-    A forest needs a bin per category and has no more bins than rows, so the status is `empty`,
-    `no_usable_rows`, `too_many_categories` or `ready`.
-    """
+    """Add to each of `batches` what its `prepared` rows offer a forest, and its `fit_status`."""
     kept_label = F.when(F.col("kept"), F.col("label"))
     per_value = (
         prepared.select(key, kept_label.alias("label"), *CATEGORY_CELLS)
@@ -108,11 +104,21 @@ def check_fit(batches: DataFrame, prepared: DataFrame, key: str, max_bins: int)
         ((employed > 0).cast("int") + (employed < kept).cast("int")).alias("label_count"),
         F.when(widest > 0, widest_field).alias("widest_field"),
         widest.alias("widest_count"),
-        F.when(F.col("total_rows") == 0, "empty")
-        .when(kept == 0, "no_usable_rows")
-        .when(widest > F.least(kept, F.lit(max_bins)), "too_many_categories")
+        fit_status(F.col("total_rows"), kept, widest, max_bins),
+    )
+
+
+def fit_status(rows: Column, kept_rows: Column, widest_count: Column, max_bins: int) -> Column:
+    """A batch's `status`: `empty`, `no_usable_rows`, `too_many_categories` or `ready`.
+
+    A forest needs a bin per category of its widest field, and has no more bins than rows.
+    """
+    return (
+        F.when(rows == 0, "empty")
+        .when(kept_rows == 0, "no_usable_rows")
+        .when(widest_count > F.least(kept_rows, F.lit(max_bins)), "too_many_categories")
         .otherwise("ready")
-        .alias("status"),
+        .alias("status")
     )
 
 

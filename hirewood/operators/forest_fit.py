@@ -6,21 +6,28 @@ inside one task with numpy. Batches too large for that go to `forest_mllib`.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirewood.functions.features import class_weight
-from hirewood.limits import task_count
-from hirewood.operators.forest_score import feature_matrix, predict_table
+from hirewood.operators.forest_score import PREDICTION, feature_matrix, with_predictions
+from hirewood.operators.joins import apply_in_parts
 from hirewood.schemas import TABLES, FeatureLayout
 
-FITTED_NODES = f"{TABLES['model_nodes']}, accuracy double"
+# One row per batch. The last three are null where no forest could be fitted.
+FITS = (
+    "save_id bigint, training_rows bigint, widest_count bigint, accuracy double, "
+    f"nodes array<struct<{TABLES['model_nodes']}>>, "
+    f"categories array<struct<{TABLES['model_categories']}>>"
+)
 
 _MIN_GAIN = 1e-12
 
@@ -39,25 +46,73 @@ class ForestSettings:
             raise ValueError("A forest needs a tree, a depth of at least 0 and two bins.")
 
 
-def fit_in_tasks(rows: DataFrame, layout: FeatureLayout, settings: ForestSettings) -> DataFrame:
-    """Fit one forest per `save_id` on its `features` and `label`.
+def fit_in_tasks(
+    rows: DataFrame, key: str, layout: FeatureLayout, settings: ForestSettings
+) -> DataFrame:
+    """Index, fit and evaluate each batch, the rows of one `key`; returns `FITS`.
 
-    Returns rows of `model_nodes`, each with its forest's `accuracy` on the training rows.
+    A row has its batch's `save_id`, the layout's leading slots as `quantities`, its category
+    cells, and a `label` if it is fit for training. Rows without one still count in the indexes.
     """
-    schema = to_arrow_schema(StructType.fromDDL(TABLES["model_nodes"]))
+    schema = to_arrow_schema(StructType.fromDDL(FITS))
+    node_schema = pa.schema(schema.field("nodes").type.value_type)
 
     def fit(batch: pa.Table) -> pa.Table:
-        nodes = pa.Table.from_pylist(_grow_forest(batch, layout, settings), schema)
-        predicted = predict_table(batch, nodes).field("predicted_class").to_numpy()
-        share = np.mean(predicted == batch["label"].to_numpy())
-        return nodes.append_column("accuracy", pa.repeat(share, nodes.num_rows))
+        save = {"save_id": batch["save_id"][0].as_py()}
+        kept = batch.filter(batch["label"].is_valid())
+        lists = {cell: _by_frequency(batch[cell]) for cell in layout.category_cells}
+        widest = max(map(len, lists.values()), default=0)
+        result = {**save, "training_rows": kept.num_rows, "widest_count": widest}
+        if kept.num_rows and widest <= min(kept.num_rows, settings.max_bins):
+            matrix, labels = _encode(kept, lists), kept["label"].to_numpy()
+            nodes = [save | node for node in _grow_forest(matrix, labels, layout, settings)]
+            scored = with_predictions(kept, matrix, pa.Table.from_pylist(nodes, node_schema))
+            result["accuracy"] = np.mean(scored["predicted_class"].to_numpy() == labels)
+            result["nodes"] = nodes
+            result["categories"] = [
+                {**save, "field_name": cell, "known_values": known.to_pylist()}
+                for cell, known in lists.items()
+            ]
+        return pa.Table.from_pylist([result], schema)
+
+    needed = rows.select(key, "save_id", "quantities", *layout.category_cells, "label")
+    return needed.groupBy(key).applyInArrow(fit, FITS)
+
+
+def score_in_tasks(
+    rows: DataFrame, fits: DataFrame, key: str, layout: FeatureLayout, columns: Sequence[str]
+) -> DataFrame:
+    """The `columns` of rows like those of `fit_in_tasks`, scored by the fit that has their `key`.
+
+    A row is left out if there is no such fit, or if the fit doesn't know one of its categories.
+    """
+
+    def score(part: pa.Table, fit: pa.Table) -> pa.Table:
+        if not part.num_rows or not fit.num_rows:
+            return pa.table({})
+        nodes = pa.Table.from_struct_array(pc.list_flatten(fit["nodes"]))
+        known = {
+            entry["field_name"].as_py(): entry["known_values"].values
+            for entry in pc.list_flatten(fit["categories"])
+        }
+        matrix = _encode(part, {cell: known[cell] for cell in layout.category_cells})
+        is_known = ~np.isnan(matrix).any(axis=1)
+        return with_predictions(part.select(columns).filter(is_known), matrix[is_known], nodes)
+
+    needed = rows.select(*dict.fromkeys([key, *columns]), "quantities", *layout.category_cells)
+    schema = f"{rows.select(*columns).schema.toNullable().toDDL()}, {PREDICTION}"
+    return apply_in_parts(needed, fits.select(key, "nodes", "categories"), key, score, schema)
+
 
-    return (
-        rows.select("save_id", "features", "label")
-        .repartition(task_count(rows.sparkSession), "save_id")
-        .groupBy("save_id")
-        .applyInArrow(fit, FITTED_NODES)
-    )
+def _by_frequency(cells: pa.ChunkedArray) -> pa.ChunkedArray:
+    counts = pa.Table.from_struct_array(pc.value_counts(cells.drop_null()))
+    return counts.sort_by([("counts", "descending"), ("values", "ascending")])["values"]
+
+
+def _encode(rows: pa.Table, lists: dict[str, pa.Array]) -> np.ndarray:
+    """The feature matrix; an index is NaN where its list lacks the row's value."""
+    indexes = (pc.index_in(rows[cell], known).to_numpy() for cell, known in lists.items())
+    return np.column_stack([feature_matrix(rows["quantities"]), *indexes])
 
 
 class _Feature(NamedTuple):
@@ -76,8 +131,9 @@ class _Split(NamedTuple):
     split_values: list[float]
 
 
-def _grow_forest(batch: pa.Table, layout: FeatureLayout, settings: ForestSettings) -> list[dict]:
-    matrix, labels = feature_matrix(batch["features"]), batch["label"].to_numpy()
+def _grow_forest(
+    matrix: np.ndarray, labels: np.ndarray, layout: FeatureLayout, settings: ForestSettings
+) -> list[dict]:
     # A shuffle delivers rows in any order; sorted, a retried task grows the same forest.
     order = np.lexsort([labels, *matrix.T])
     matrix, labels, count = matrix[order], labels[order], len(labels)
@@ -86,12 +142,11 @@ def _grow_forest(batch: pa.Table, layout: FeatureLayout, settings: ForestSetting
         for slot, column in enumerate(matrix.T)
     ]
     weights = class_weight(count, np.bincount(labels)[labels])
-    random = np.random.default_rng(settings.seed)
-    save_id, forest = batch["save_id"][0].as_py(), []
+    random, forest = np.random.default_rng(settings.seed), []
     for tree_no in range(settings.trees):
         draws = np.bincount(random.integers(count, size=count), minlength=count)
         tree = _grow_tree(features, labels, weights * draws, settings.max_depth, random)
-        forest += [{"save_id": save_id, "tree_no": tree_no, **node} for node in tree]
+        forest += [{"tree_no": tree_no, **node} for node in tree]
     return forest
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.features import class_weight
 from hirewood.limits import group_rows
-from hirewood.operators.forest_fit import FITTED_NODES, ForestSettings
+from hirewood.operators.forest_fit import FITS, ForestSettings
 from hirewood.operators.forest_score import ForestScorer, accuracy, hit_counts
 from hirewood.schemas import FeatureLayout
 from hirewood.workspace import job_folder
@@ -29,7 +29,7 @@ _MIN_FIT_PARTITIONS = 8
 def fit_each_large_forest(
     rows: DataFrame, layout: FeatureLayout, settings: ForestSettings
 ) -> DataFrame:
-    """`fit_in_tasks` for oversized batches: the nodes and `accuracy` of a forest per `save_id`."""
+    """Per `save_id` of `rows`, a forest's `nodes` and its `accuracy` on them."""
     spark = rows.sparkSession
     scratch = job_folder(spark, "large-batches")
     rows = rows.select("features", "label", "save_id")
@@ -40,12 +40,14 @@ def fit_each_large_forest(
         batch = stored.where(F.col("save_id") == save_id)
         nodes = fit_large_forest(batch, F.lit(save_id), layout, settings)
         share = ForestScorer(nodes).score(batch).agg(*hit_counts()).select(accuracy()).first()[0]
-        nodes.withColumn("accuracy", F.lit(share)).write.parquet(f"{scratch}/forests/{save_id}")
+        forest = nodes.groupBy("save_id").agg(F.collect_list(F.struct("*")).alias("nodes"))
+        forest.withColumn("accuracy", F.lit(share)).write.parquet(f"{scratch}/forests/{save_id}")
 
     save_ids = (row.save_id for row in stored.select("save_id").distinct().toLocalIterator())
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         list(pool.map(fit, save_ids))
-    return spark.read.schema(FITTED_NODES).parquet(f"{scratch}/forests", recursiveFileLookup=True)
+    forests = spark.read.schema(FITS).parquet(f"{scratch}/forests", recursiveFileLookup=True)
+    return forests.select("save_id", "nodes", "accuracy")
 
 
 def fit_large_forest(

@@ -10,15 +10,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewood.limits import broadcast_bytes
-from hirewood.operators.joins import every_salt, fits_broadcast, lookup_join, row_salt, salts_needed
+from hirewood.operators.joins import apply_in_parts
 from hirewood.operators.parsing import fence
 from hirewood.workspace import materialize
 
-_PREDICTION = "predicted_class int, employed_probability double"
+PREDICTION = "predicted_class int, employed_probability double"
+
 _FIXED_NODE_BYTES = 64
 
 
@@ -41,39 +42,22 @@ class ForestScorer:
         """Add `predicted_class` and `employed_probability`; null where `save_id` has no forest."""
         shared = self._shared
         if shared is None:
-            rows = materialize(rows)
-            asked = rows.select("save_id").distinct()
-            return score_by_shuffle(rows, self._nodes.join(asked, "save_id", "left_semi"))
+            return self._score_by_shuffle(materialize(rows))
 
-        @F.arrow_udf(_PREDICTION)
+        @F.arrow_udf(PREDICTION)
         def predict(save_ids: pa.Array, features: pa.Array) -> pa.Array:
-            return _predict(_Forests(*shared.value), save_ids, features)
+            return _predict(_Forests(*shared.value), save_ids, feature_matrix(features))
 
         scored = fence(rows.withColumn("_scored", predict("save_id", "features")), "_scored")
         return scored.select(*rows.columns, "_scored.*")
 
+    def _score_by_shuffle(self, rows: DataFrame) -> DataFrame:
+        def score_part(part: pa.Table, nodes: pa.Table) -> pa.Table:
+            return with_predictions(part, feature_matrix(part["features"]), nodes)
 
-def score_by_shuffle(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`ForestScorer.score` for any number of forests. `rows` is read twice.
-
-    The rows of a much-used forest are split into parts, each with its own copy of the nodes.
-    """
-    # A null id is a key like any other here, since it may well be the most frequent one.
-    key = F.coalesce(F.col("save_id").cast("string"), F.lit("")).alias("_forest")
-    busy = materialize(salts_needed(rows, key))
-    small, salts = fits_broadcast(busy), F.col("_salts")
-
-    def in_parts(side: DataFrame, salt: Column) -> GroupedData:
-        marked = lookup_join(side.select("*", key), busy, ["_forest"], "left", small)
-        parts = marked.select(*side.columns, "_forest", salt.alias("_part"))
-        return parts.groupBy("_forest", "_part")
-
-    fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema]
-    return (
-        in_parts(rows, row_salt(rows, salts))
-        .cogroup(in_parts(nodes, every_salt(salts)))
-        .applyInArrow(_score_part, ", ".join([*fields, _PREDICTION]))
-    )
+        asked = self._nodes.join(rows.select("save_id").distinct(), "save_id", "left_semi")
+        schema = f"{rows.schema.toNullable().toDDL()}, {PREDICTION}"
+        return apply_in_parts(rows, asked, "save_id", score_part, schema)
 
 
 def hit_counts() -> list[Column]:
@@ -89,9 +73,13 @@ def accuracy() -> Column:
     return F.try_divide("correct_rows", "scored_rows").alias("accuracy")
 
 
-def predict_table(rows: pa.Table, nodes: pa.Table) -> pa.StructArray:
-    """Inside a task: the prediction for each row's `features` by the forest of its `save_id`."""
-    return _predict(_link(nodes), rows["save_id"], rows["features"])
+def with_predictions(rows: pa.Table, matrix: np.ndarray, nodes: pa.Table) -> pa.Table:
+    """Inside a task: `rows` with what one forest predicts for their features; null without one."""
+    save_id = nodes["save_id"][0] if nodes.num_rows else pa.scalar(None, pa.int64())
+    prediction = _predict(_link(nodes), pa.repeat(save_id, len(matrix)), matrix)
+    for field, values in zip(prediction.type, prediction.flatten(), strict=True):
+        rows = rows.append_column(field, values)
+    return rows
 
 
 def feature_matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
@@ -103,12 +91,15 @@ def feature_matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.
 
 
 class _Forests(NamedTuple):
-    """The nodes of many forests in flat arrays. Children are positions; a leaf is its own."""
+    """The nodes of many forests in flat arrays.
+
+    The node at position p has its left and right child in `children[2p]` and `children[2p + 1]`.
+    A leaf is its own child.
+    """
 
     tree_saves: np.ndarray
     roots: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
+    children: np.ndarray
     slot: np.ndarray
     threshold: np.ndarray
     by_category: np.ndarray
@@ -129,10 +120,11 @@ def _link(nodes: pa.Table) -> _Forests:
     starts_tree[1:] = (saves[1:] != saves[:-1]) | (trees[1:] != trees[:-1])
     tree, position = starts_tree.cumsum(), np.arange(len(saves))
     addresses = _pair(tree, numbers)
-    left, right = (
+    sides = [
         np.where(slot < 0, position, addresses.searchsorted(_pair(tree, nodes[side].to_numpy())))
         for side in ("left_child", "right_child")
-    )
+    ]
+    children = np.column_stack(sides).ravel()
 
     by_category = (nodes["num_categories"].to_numpy() > 0) & (slot >= 0)
     owner = position.repeat(pc.list_value_length(nodes["split_values"]).to_numpy())
@@ -148,23 +140,22 @@ def _link(nodes: pa.Table) -> _Forests:
     # On very few rows MLlib may draw an empty sample for a tree. Such a tree has no vote.
     roots = position[(numbers == 0) & (weight[:, 0] > 0)]
     return _Forests(
-        saves[roots], roots, left, right, slot, threshold, by_category, left_categories, shares
+        saves[roots], roots, children, slot, threshold, by_category, left_categories, shares
     )
 
 
-def _predict(forests: _Forests, save_ids: pa.Array, features: pa.Array) -> pa.StructArray:
+def _predict(forests: _Forests, save_ids: pa.Array, matrix: np.ndarray) -> pa.StructArray:
     ids = pc.fill_null(save_ids, 0).to_numpy()
     first_tree = forests.tree_saves.searchsorted(ids)
     trees = forests.tree_saves.searchsorted(ids, side="right") - first_tree
     trees[pc.is_null(save_ids).to_numpy(zero_copy_only=False)] = 0
 
-    matrix = feature_matrix(features)
-    votes = np.zeros((len(ids), forests.shares.shape[1]))
-    for tree in range(trees.max(initial=0)):
-        rows = np.flatnonzero(trees > tree)
-        leaves = _descend(forests, forests.roots[first_tree[rows] + tree], matrix, rows)
-        votes[rows] += forests.shares[leaves]
-    probabilities = votes / np.maximum(trees, 1)[:, None]
+    probabilities = np.zeros((len(ids), forests.shares.shape[1]))
+    for size in np.unique(trees[trees > 0]):
+        rows = np.flatnonzero(trees == size)
+        roots = (forests.roots[first_tree[rows] + tree] for tree in range(size))
+        votes = (forests.shares.take(_descend(forests, at, matrix, rows), axis=0) for at in roots)
+        probabilities[rows] = sum(votes) / size
     return pa.StructArray.from_arrays(
         [
             pa.array(probabilities.argmax(axis=1), pa.int32(), mask=trees == 0),
@@ -175,19 +166,12 @@ def _predict(forests: _Forests, save_ids: pa.Array, features: pa.Array) -> pa.St
 
 
 def _descend(forests: _Forests, at: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    while ((slots := forests.slot[at]) >= 0).any():
-        values = matrix[rows, slots]
-        goes_left = values <= forests.threshold[at]
-        if (listed := forests.by_category[at]).any():
+    cells, row_starts = matrix.ravel(), rows * matrix.shape[1]
+    while (slots := forests.slot.take(at)).max() >= 0:
+        values = cells.take(row_starts + slots)
+        goes_right = values > forests.threshold.take(at)
+        if (listed := forests.by_category.take(at)).any():
             wanted, known = _pair(at[listed], values[listed]), forests.left_categories
-            goes_left[listed] = known[known.searchsorted(wanted)] == wanted
-        at = np.where(goes_left, forests.left[at], forests.right[at])
+            goes_right[listed] = known[known.searchsorted(wanted)] != wanted
+        at = forests.children.take(2 * at + goes_right)
     return at
-
-
-def _score_part(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-    scored = rows.drop_columns(["_forest", "_part"])
-    prediction = predict_table(rows, nodes)
-    for field, values in zip(prediction.type, prediction.flatten(), strict=True):
-        scored = scored.append_column(field, values)
-    return scored

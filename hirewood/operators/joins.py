@@ -1,11 +1,12 @@
 """Joins whose large side may have hot keys: broadcast after a size check, salted beyond it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hirewood.limits import broadcast_bytes, group_rows
+from hirewood.limits import broadcast_bytes, group_rows, task_count
 from hirewood.workspace import materialize
 
 # A key outside the heaviest 65,536 holds under 1/65,536 of the rows and is joined unsalted.
@@ -39,6 +40,51 @@ def lookup_join(
     return _salted_join(rows, table, on, how)
 
 
+def split_by_size(
+    batches: DataFrame, rows: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Join `rows` to their materialized `batches`, which have a `row_count`, in two lots.
+
+    The first holds the batches that fit a task, partitioned by `key`. The second holds the
+    oversized ones, still spread over the cluster; it is `None` if there are none.
+    """
+    spark, oversized = rows.sparkSession, None
+    large = batches.where(F.col("row_count") > group_rows(spark))
+    if not large.isEmpty():
+        small = fits_broadcast(large)
+        oversized = lookup_join(rows, large, [key], small=small)
+        rows = lookup_join(rows, large, [key], "left_anti", small)
+    return rows.repartition(task_count(spark), key).join(batches, key), oversized
+
+
+def apply_in_parts(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call `function` with the `rows` and the `table` rows of each key. `rows` is read twice.
+
+    The rows of a hot key are split into parts, and each part gets its own copy of the table's.
+    """
+    # Null is a key like any other here, since it may well be the most frequent one.
+    group = F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_group")
+    hot = materialize(_salts_needed(rows, group).withColumnRenamed("_salts", "_parts"))
+    small, salts = fits_broadcast(hot), F.col("_parts")
+
+    def in_parts(side: DataFrame, salt: Column) -> GroupedData:
+        marked = lookup_join(side.select("*", group), hot, ["_group"], "left", small)
+        parts = marked.select(*side.columns, "_group", salt.alias("_part"))
+        return parts.groupBy("_group", "_part")
+
+    def apply(part: pa.Table, copy: pa.Table) -> pa.Table:
+        return function(part.drop_columns(["_group", "_part"]), copy)
+
+    pairs = in_parts(rows, _row_salt(rows, salts)).cogroup(in_parts(table, _every_salt(salts)))
+    return pairs.applyInArrow(apply, schema)
+
+
 def repeat_for_each(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Give every row once per model, for jobs that ask each model about each row.
 
@@ -46,22 +92,22 @@ def repeat_for_each(rows: DataFrame, models: DataFrame) -> DataFrame:
     """
     models = materialize(models)
     slots = max(models.count(), 1)
-    placed = models.withColumn("_slot", row_salt(models, F.lit(slots)))
-    visits = rows.withColumn("_slot", every_salt(F.lit(slots)))
+    placed = models.withColumn("_slot", _row_salt(models, F.lit(slots)))
+    visits = rows.withColumn("_slot", _every_salt(F.lit(slots)))
     return lookup_join(visits, placed, ["_slot"], small=fits_broadcast(models)).drop("_slot")
 
 
-def row_salt(rows: DataFrame, salts: Column) -> Column:
+def _row_salt(rows: DataFrame, salts: Column) -> Column:
     """A number below `salts` from the row's content, so that a retried task repeats it."""
     return F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0).cast("int")
 
 
-def every_salt(salts: Column) -> Column:
-    """Generates each value that `row_salt` can give."""
+def _every_salt(salts: Column) -> Column:
+    """Generates each value that `_row_salt` can give."""
     return F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)).cast("int") - 1))
 
 
-def salts_needed(rows: DataFrame, key: Column) -> DataFrame:
+def _salts_needed(rows: DataFrame, key: Column) -> DataFrame:
     """The keys with more rows than one task should take, and `_salts`, their number of parts."""
     parts = F.ceil(F.count("*") / group_rows(rows.sparkSession))
     return rows.groupBy(key).agg(parts.alias("_salts")).where(F.col("_salts") > 1)
@@ -70,7 +116,7 @@ def salts_needed(rows: DataFrame, key: Column) -> DataFrame:
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     # Hashing the keys as text gives both sides one hash even if their integer widths differ.
     key = F.xxhash64(*(F.col(name).cast("string") for name in on)).alias("_key")
-    hot = materialize(salts_needed(rows, key).orderBy(F.desc("_salts"), "_key").limit(SALTED_KEYS))
+    hot = materialize(_salts_needed(rows, key).orderBy(F.desc("_salts"), "_key").limit(SALTED_KEYS))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key).join(F.broadcast(hot), "_key", "left")
@@ -78,7 +124,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
     salts = F.col("_salts")
     return (
-        salted(rows, row_salt(rows, salts))
-        .join(salted(table, every_salt(salts)).hint("merge"), [*on, "_salt"], how)
+        salted(rows, _row_salt(rows, salts))
+        .join(salted(table, _every_salt(salts)).hint("merge"), [*on, "_salt"], how)
         .drop("_salt")
     )

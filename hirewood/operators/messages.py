@@ -69,6 +69,11 @@ def good_records(checked: DataFrame, *columns: str) -> DataFrame:
     return decode_payloads(good_messages(checked, *columns, "payload"))
 
 
+def with_payloads(placed: DataFrame, good: DataFrame) -> DataFrame:
+    """Give messages their `payload` back, after they were sorted and batched without it."""
+    return placed.join(good.select(*MESSAGE_KEY, "payload").hint("merge"), MESSAGE_KEY)
+
+
 def _unknown_keys(payload: Column) -> Column:
     keys = F.map_keys(parse_checked(payload, "map<string, string>"))
     return F.array_except(keys, F.lit(list(FIELDS)))

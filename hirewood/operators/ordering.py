@@ -11,52 +11,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirewood.limits import task_count
-from hirewood.operators.joins import fits_broadcast
+from hirewood.operators.joins import lookup_join
 from hirewood.workspace import materialize
 
 Order = Sequence[str | Column]
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, total: str | None = None
-) -> DataFrame:
-    """Add the bigint `name`: each row's place, from 1, in `order` among rows of equal `keys`.
-
-    If `total` is given, a column of that name holds the number of those rows.
-    """
-    sliced = materialize(
-        _slice(rows, keys, order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn("_id", F.monotonically_increasing_id())
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows stored in `order`, one `_slice` per partition; `_place` counts up within each."""
+    # Range bounds come from a sample, so the slices are checkpointed before being read twice.
+    return materialize(
+        _slice(rows, order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
     )
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add the bigint `name`: each row's place, from 1, in `order` among rows of equal `keys`."""
+    return number_slices(sorted_slices(rows, [*keys, *order]), keys, name)
+
+
+def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` for rows that already lie in order: by `_slice`, then by a gapless `_place`."""
     earlier_rows = F.coalesce(F.sum("_rows").over(_earlier_slices(keys)), F.lit(0))
     shifts = (
         sliced.groupBy("_slice", *keys)
-        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-        .select(
-            "_slice",
-            *keys,
-            (earlier_rows - F.col("_first") + 1).alias("_shift"),
-            F.sum("_rows").over(Window.partitionBy(*keys)).alias("_total"),
-        )
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .select("_slice", *keys, (earlier_rows - F.col("_first") + 1).alias("_shift"))
     )
-    # Without keys there is one shift per slice. With keys they are measured; should they need a
-    # shuffle, the slice number in the join key keeps a large group spread out.
-    if keys:
-        shifts = materialize(shifts)
-    if not keys or fits_broadcast(shifts):
-        shifts = F.broadcast(shifts)
-    added = [(F.col("_id") + F.col("_shift")).alias(name)]
-    if total:
-        added.append(F.col("_total").alias(total))
-    return sliced.join(shifts, ["_slice", *keys]).select(*rows.columns, *added)
+    # Without keys there is one shift per slice, which needs no measuring.
+    shifted = lookup_join(sliced, shifts, ["_slice", *keys], small=None if keys else True)
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return shifted.select(*sliced.drop("_slice", "_place").columns, number)
 
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, str]
 ) -> DataFrame:
     """Add each name in `totals`: the sum of its column up to and including the row."""
-    sliced = materialize(_slice(rows, keys, order))
+    sliced = materialize(_slice(rows, [*keys, *order]))
     earlier = _earlier_slices(keys)
     # Only the first group of a slice can have begun before it: at most one row per slice.
     carried = (
@@ -86,9 +80,8 @@ def running_totals(
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    # Range bounds come from a sample, so callers checkpoint the slices before reading them twice.
-    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+def _slice(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:

@@ -3,37 +3,44 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import utc_now
-from hirewood.functions.features import pack_features
+from hirewood.functions.features import class_weight, pack_features
 from hirewood.functions.names import model_name
-from hirewood.limits import group_rows
-from hirewood.operators.categories import category_lists, index_by_table, index_in_place
-from hirewood.operators.features import check_fit, encode_as_requests, prepare_records
-from hirewood.operators.forest_fit import ForestSettings, fit_in_tasks
+from hirewood.operators.categories import (
+    apply_indexes,
+    category_lists,
+    index_by_table,
+    index_in_place,
+    listed_categories,
+)
+from hirewood.operators.features import (
+    check_fit,
+    count_classes,
+    encode_as_requests,
+    fit_status,
+    prepare_records,
+)
+from hirewood.operators.forest_fit import ForestSettings, fit_in_tasks, score_in_tasks
 from hirewood.operators.forest_mllib import FOREST_CLASS, fit_each_large_forest
-from hirewood.operators.forest_score import score_by_shuffle
-from hirewood.operators.joins import fits_broadcast, lookup_join
+from hirewood.operators.joins import lookup_join, split_by_size
 from hirewood.operators.registry import SavedModels
-from hirewood.schemas import TABLES, TRAINER_LAYOUT, FeatureLayout
-from hirewood.workspace import empty_frame, materialize
+from hirewood.schemas import NUMBER_CELLS, TRAINER_LAYOUT, FeatureLayout
+from hirewood.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
 class FittedBatches:
     """The outcome of `fit_batches`.
 
-    `batches` holds every batch with its `save_id`, `training_rows` and `status`. The other frames
-    hold the training rows, the forests and the category lists of the `ready` ones; a row of
-    `forests` is a node, with its forest's `accuracy` on the training rows.
+    `batches` holds every batch with its `save_id`, `training_rows`, `status` and the `accuracy` of
+    its forest on those rows. `forests` holds the `nodes` and `categories` of the `ready` ones.
     """
 
     batches: DataFrame
-    rows: DataFrame
     forests: DataFrame
-    categories: DataFrame
     layout: FeatureLayout
     settings: ForestSettings
 
@@ -41,29 +48,19 @@ class FittedBatches:
     def ready(self) -> DataFrame:
         return self.batches.where(F.col("status") == "ready")
 
-    @property
-    def nodes(self) -> DataFrame:
-        return self.forests.drop("accuracy")
-
-    def predictions(self) -> DataFrame:
-        """The training rows, each scored by its own batch's forest."""
-        return score_by_shuffle(self.rows, self.nodes)
-
-    def accuracies(self) -> DataFrame:
-        """Per `save_id`, the forest's `accuracy` on its training rows."""
-        is_first = (F.col("tree_no") == 0) & (F.col("node_no") == 0)
-        return self.forests.where(is_first).select("save_id", "accuracy")
-
     def report(self, model_id: str) -> DataFrame:
-        """`batches` with `model_name` and `accuracy`, both null where nothing was fitted."""
-        name = F.when(F.col("status") == "ready", model_name(F.col(model_id)))
-        named = self.batches.withColumn("model_name", name)
-        return named.join(self.accuracies(), "save_id", "left").drop("save_id")
+        """`batches` with `model_name`; that and `accuracy` are null where nothing was fitted."""
+        name = F.when(F.col("status") == "ready", model_name(F.col(model_id))).alias("model_name")
+        leading = self.batches.drop("save_id", "accuracy").columns
+        return self.batches.select(*leading, name, "accuracy")
 
     def as_models(self, model_id: str) -> SavedModels:
         """The forests as saves, named after the column `model_id` of `batches`."""
-        saves = describe_saves(self.ready, F.col(model_id), self.layout, self.settings)
-        return SavedModels(saves, self.nodes, self.categories)
+        return SavedModels(
+            describe_saves(self.ready, F.col(model_id), self.layout, self.settings),
+            self.forests.select(F.inline("nodes")),
+            self.forests.select(F.inline("categories")),
+        )
 
 
 def fit_batches(
@@ -72,45 +69,63 @@ def fit_batches(
     key: str,
     layout: FeatureLayout = TRAINER_LAYOUT,
     settings: ForestSettings = ForestSettings(),
-    keep_rows: bool = False,
 ) -> FittedBatches:
-    """Fit a forest for each row of `batches` on the `records` (15 cells) with its `key`.
+    """Fit a forest for each of `batches` (`key`, `row_count`) on its `records` (15 cells).
 
     A batch that cannot be fitted is skipped, and its status says why. A batch of ordinary size is
     indexed, fitted and evaluated after a single shuffle; an oversized one is spread over the
-    cluster for each step. `keep_rows` stores the training rows for a caller who reads them again.
+    cluster for each step.
     """
-    spark, has_categories = records.sparkSession, bool(layout.category_slots)
-    if has_categories:
-        prepared = materialize(prepare_records(records))
-        checked = check_fit(batches, prepared, key, settings.max_bins)
-    else:
-        prepared = materialize(encode_as_requests(records))
-        checked = _check_rows(batches, prepared, key)
-    is_oversized = (F.col("total_rows") > group_rows(spark)).alias("is_oversized")
-    checked = materialize(checked.select("*", new_save_id(F.col(key)), is_oversized))
-    ready = checked.where(F.col("status") == "ready").select(key, "save_id", "is_oversized")
-    prepared = lookup_join(prepared, ready, [key], small=fits_broadcast(ready))
-
-    rows = prepared.where(~F.col("is_oversized"))
-    categories = empty_frame(spark, TABLES["model_categories"])
-    if has_categories:
-        rows = trainer_rows(index_in_place(rows, "save_id"))
-        categories = category_lists(prepared, "save_id")
-    if keep_rows:
-        rows = materialize(rows)
-    forests = fit_in_tasks(rows, layout, settings)
-
-    if not ready.where("is_oversized").isEmpty():
-        large = prepared.where("is_oversized")
-        if has_categories:
-            large = trainer_rows(index_by_table(large, "save_id"))
-        rows = rows.unionByName(large)
-        forests = forests.unionByName(fit_each_large_forest(large, layout, settings))
-
-    training_rows = F.col("kept_rows").alias("training_rows")
-    summary = checked.select(*batches.columns, "save_id", training_rows, "status")
-    return FittedBatches(summary, rows, materialize(forests), categories, layout, settings)
+    batches = materialize(batches.select("*", new_save_id(F.col(key))))
+    ordinary, oversized = split_by_size(batches.select(key, "row_count", "save_id"), records, key)
+    fits = fit_in_tasks(_task_rows(ordinary, layout), key, layout, settings)
+    if oversized is not None:
+        large = _fit_oversized(oversized, layout, settings)
+        fits = fits.unionByName(large, allowMissingColumns=True)
+    fits, sizes = stage(fits, "fits"), ["training_rows", "widest_count"]
+    status = fit_status(F.col("row_count"), *map(F.col, sizes), settings.max_bins)
+    judged = (
+        batches.join(fits, "save_id", "left")
+        .fillna(0, sizes)
+        .select(*batches.columns, "training_rows", status, "accuracy")
+    )
+    forests = fits.where(F.col("accuracy").isNotNull()).select("save_id", "nodes", "categories")
+    return FittedBatches(judged, forests, layout, settings)
+
+
+def score_batches(records: DataFrame, fits: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Score the records that training would keep, each by the nine-feature fit with its `key`.
+
+    Returns their `key`, `columns` and `label` with the prediction, except for records that have
+    no such fit or a category which it doesn't know.
+    """
+    rows = _task_rows(records, TRAINER_LAYOUT).where("kept")
+    return score_in_tasks(rows, fits, key, TRAINER_LAYOUT, [key, *columns, "label"])
+
+
+def indexed_rows(batches: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The records that training keeps, joined to their `batches`, prepared and indexed in each."""
+    ordinary, oversized = split_by_size(materialize(batches), records, key)
+    rows = index_in_place(prepare_records(ordinary), key)
+    if oversized is None:
+        return rows
+    return rows.unionByName(index_by_table(prepare_records(oversized), key))
+
+
+def weighted_rows(batches: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """`indexed_rows` with the `class_count` and the balancing `weight` of their label."""
+    ordinary, oversized = split_by_size(materialize(batches), records, key)
+    total_count = F.count("*").over(Window.partitionBy(key))
+    employed = F.sum("label").over(Window.partitionBy(key))
+    class_count = F.when(F.col("label") == 1, employed).otherwise(total_count - employed)
+    rows = index_in_place(prepare_records(ordinary), key).withColumns(
+        {"class_count": class_count, "weight": class_weight(total_count, class_count)}
+    )
+    if oversized is None:
+        return rows
+    prepared = prepare_records(oversized)
+    weights = count_classes(prepared.where("kept"), [key]).drop("total_count")
+    return rows.unionByName(lookup_join(index_by_table(prepared, key), weights, [key, "label"]))
 
 
 def trainer_rows(indexed: DataFrame) -> DataFrame:
@@ -155,9 +170,36 @@ def describe_saves(
     )
 
 
-def _check_rows(batches: DataFrame, encoded: DataFrame, key: str) -> DataFrame:
-    """`check_fit` for a layout without categories, where one usable row is enough."""
-    counted = batches.join(encoded.groupBy(key).count(), key, "left").fillna(0, ["count"])
-    rows = F.col("count")
-    status = F.when(rows > 0, "ready").otherwise("no_usable_rows")
-    return counted.withColumns({"total_rows": rows, "kept_rows": rows, "status": status})
+def _task_rows(records: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The records in the form that `fit_in_tasks` takes."""
+    if layout != TRAINER_LAYOUT:
+        return encode_as_requests(records).withColumnRenamed("features", "quantities")
+    quantities, label = F.array("age_numeric", *NUMBER_CELLS), F.when(F.col("kept"), F.col("label"))
+    return prepare_records(records).withColumns({"quantities": quantities, "label": label})
+
+
+def _fit_oversized(
+    records: DataFrame, layout: FeatureLayout, settings: ForestSettings
+) -> DataFrame:
+    """The `FITS` of batches that no task could hold, without the columns that stay null."""
+    if layout == TRAINER_LAYOUT:
+        fits, rows = _index_oversized(records, settings.max_bins)
+    else:
+        rows = materialize(encode_as_requests(records))
+        fits = rows.groupBy("save_id").agg(F.count("*").alias("training_rows"))
+    if rows.isEmpty():
+        return fits
+    return fits.join(fit_each_large_forest(rows, layout, settings), "save_id", "left")
+
+
+def _index_oversized(records: DataFrame, max_bins: int) -> tuple[DataFrame, DataFrame]:
+    """Each batch's sizes and `categories`, and the training rows of those that can be fitted."""
+    prepared = materialize(prepare_records(records))
+    saves = prepared.select("save_id").distinct()
+    checked = materialize(check_fit(saves, prepared, "save_id", max_bins))
+    ready = checked.where(F.col("status") == "ready").select("save_id")
+    lists = materialize(category_lists(lookup_join(prepared, ready, ["save_id"]), "save_id"))
+    categories = lists.groupBy("save_id").agg(F.collect_list(F.struct("*")).alias("categories"))
+    sizes = checked.select("save_id", F.col("kept_rows").alias("training_rows"), "widest_count")
+    rows = apply_indexes(prepared.where("kept"), listed_categories(lists), ["save_id"])
+    return sizes.join(categories, "save_id", "left"), trainer_rows(rows)

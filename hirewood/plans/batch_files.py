@@ -22,18 +22,18 @@ def number_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = BatchFolder(spark, data_dir)
     numbers = number_models(folder.files().select("file_name"))
     batch_no = batch_no_in(F.col("file_name")).alias("batch_no")
-    entries = folder.row_counts().join(numbers, "file_name", "left")
+    entries = folder.with_row_counts(folder.entries()).join(numbers, "file_name", "left")
     return entries.select("file_name", "model_no", batch_no, "row_count")
 
 
 def infer_batch_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference would give each column of each file; one word makes it text."""
     folder = BatchFolder(spark, data_dir)
-    column = ["file_name", "field_name"]
+    column = ["file_id", "field_name"]
     text = WIDENING_TYPES.index("string")
     seen = (
-        folder.records()
-        .unpivot("file_name", list(CELLS), "field_name", "cell")
+        folder.rows()
+        .unpivot("file_id", list(CELLS), "field_name", "cell")
         .select(*column, narrowest_type(F.col("cell")).alias("type"))
         .groupBy(*column)
         .agg(
@@ -43,12 +43,12 @@ def infer_batch_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        folder.files()
-        .select("file_name", F.explode(F.lit(list(CELLS))).alias("field_name"))
+        folder.names()
+        .withColumn("field_name", F.explode(F.lit(list(CELLS))))
         .join(seen, column, "left")
         .fillna({"filled_cells": 0, "text_cells": 0, "widest": text})
         .withColumn("inferred_type", F.get(F.lit(list(WIDENING_TYPES)), "widest"))
-        .drop("widest")
+        .select("file_name", "field_name", "filled_cells", "text_cells", "inferred_type")
     )
 
 
@@ -82,6 +82,7 @@ def load_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_batches(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of every batch file, unchanged."""
     # Spark applies a limit on a row number before the shuffle, so a large file sends few rows.
-    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    records = BatchFolder(spark, data_dir).numbered_records()
-    return records.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    folder = BatchFolder(spark, data_dir)
+    first = folder.numbered_rows().withColumn("place", place).where(F.col("place") <= rows)
+    return folder.names().join(first, "file_id").select("file_name", "line_no", *CELLS)

@@ -1,6 +1,7 @@
 """Cutting the recorded messages into batches. The running consumer is in `streaming.consumer`."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +9,24 @@ from pyspark.sql import functions as F
 from hirewood.functions.clock import window_start
 from hirewood.functions.csv_text import join_record
 from hirewood.functions.names import is_batch_file
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.batching import (
-    BatchLimits,
     as_file_rows,
     assign_batches,
-    cut_batches,
+    cut_slices,
     offset_range,
     summarize_batches,
 )
-from hirewood.operators.joins import lookup_join
+from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.messages import (
     ARRIVAL_ORDER,
     MESSAGE_KEY,
     decode_payloads,
     good_messages,
     once_each,
+    with_payloads,
 )
-from hirewood.operators.ordering import number_rows
+from hirewood.operators.ordering import number_rows, sorted_slices
 from hirewood.schemas import CELLS, FIELDS
 from hirewood.sources.batch_folder import (
     BatchFolder,
@@ -32,6 +34,7 @@ from hirewood.sources.batch_folder import (
     stored_name,
     write_batch_files,
     write_empty_batch_files,
+    write_message_batches,
 )
 from hirewood.sources.topics import read_checked_messages
 from hirewood.workspace import job_folder, materialize
@@ -45,7 +48,7 @@ LIMITS_TO_COMPARE = tuple(
 def topic_batches(good: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
     """The key and arrival of each good message with its batch, each topic in offset order."""
     arrivals = good.select(*MESSAGE_KEY, "arrived_at")
-    return assign_batches(arrivals, ["topic"], ["msg_offset"], limits)
+    return assign_batches(arrivals, "topic", ["msg_offset"], limits)
 
 
 def batch_csv_lines(
@@ -54,7 +57,7 @@ def batch_csv_lines(
     """The exact lines of the consumer's CSV files, per topic and batch; line 1 is the header."""
     checked = read_checked_messages(spark, data_dir)
     assigned = topic_batches(good_messages(checked, "arrived_at"), limits)
-    records = decode_payloads(assigned.join(good_messages(checked, "payload"), MESSAGE_KEY))
+    records = decode_payloads(with_payloads(assigned, good_messages(checked, "payload")))
     header = F.struct(
         F.lit(1).cast("bigint").alias("line_no"),
         F.lit(None).cast("bigint").alias("msg_offset"),
@@ -75,7 +78,7 @@ def single_consumer_batches(
     """The batches of one consumer that reads all topics as a single sequence, by arrival."""
     good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
     return summarize_batches(
-        assign_batches(good, [], ARRIVAL_ORDER, limits),
+        assign_batches(good, None, ARRIVAL_ORDER, limits),
         [],
         F.count_distinct("topic").alias("topic_count"),
         F.min("arrived_at").alias("first_arrival"),
@@ -110,23 +113,25 @@ def compare_batch_limits(
 ) -> DataFrame:
     """What batches the recorded traffic would give under each pair of limits, to choose one."""
     good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
-    numbered = number_rows(good, ["topic"], ["msg_offset"], "row_no", total="row_total")
-    setting = ["size_limit", "age_seconds"]
-    pairs = (F.struct(F.lit(limits.size), F.lit(limits.age_seconds)) for limits in candidates)
-    each_setting = F.inline(F.array(*pairs)).alias(*setting)
-    keys = [*setting, "topic"]
-    trials = numbered.select(each_setting, "topic", "row_no", "row_total", "arrived_at")
-    assigned = cut_batches(trials, keys, F.col("size_limit"), F.col("age_seconds"))
+    sliced = sorted_slices(good, MESSAGE_KEY).drop("msg_offset")
     closed_by, rows = F.col("closed_by"), F.col("row_count")
-    outcomes = summarize_batches(assigned, keys).groupBy(*setting).agg(
+    figures = [
         F.count_if(closed_by == "size").alias("size_closed"),
         F.count_if(closed_by == "age").alias("age_closed"),
         F.count_if(closed_by == "end").alias("tails"),
         F.count_if(rows == 1).alias("one_row_batches"),
-        F.max(rows).alias("largest_batch"),
-        F.sum(rows).alias("total_rows"),
-    )
-    return spark.range(1).select(each_setting).join(outcomes, setting, "left").fillna(0)
+        F.coalesce(F.max(rows), F.lit(0)).alias("largest_batch"),
+        F.coalesce(F.sum(rows), F.lit(0)).alias("total_rows"),
+    ]
+
+    def trial(limits: BatchLimits) -> DataFrame:
+        return summarize_batches(cut_slices(sliced, "topic", limits), ["topic"]).agg(
+            F.lit(limits.size).alias("size_limit"),
+            F.lit(limits.age_seconds).alias("age_seconds"),
+            *figures,
+        )
+
+    return reduce(DataFrame.unionByName, map(trial, candidates))
 
 
 def ingest_progress(
@@ -185,8 +190,8 @@ def ingest_strictly(
 
     to_write = lookup_join(assigned, report.select("topic", "rows_written"), ["topic"])
     to_write = to_write.where(F.col("row_no") <= F.col("rows_written"))
-    records = decode_payloads(to_write.join(messages.where(was_read), MESSAGE_KEY))
-    write_batch_files(as_file_rows(records), folder, ["topic", "file_name"])
+    to_write = with_payloads(to_write, messages.where(was_read))
+    write_message_batches(as_file_rows(to_write), folder, ["topic", "file_name"])
     return report
 
 
@@ -204,9 +209,8 @@ def rerun_consumer(
     Files with those names are replaced, and any other file stays.
     """
     good = materialize(good_messages(checked, "arrived_at", "payload"))
-    assigned = materialize(assign_batches(good.select(*ARRIVAL_ORDER), [], ARRIVAL_ORDER, limits))
-    records = decode_payloads(assigned.join(good, MESSAGE_KEY))
-    write_batch_files(as_file_rows(records), folder, ["file_name"])
+    assigned = materialize(assign_batches(good.drop("payload"), None, ARRIVAL_ORDER, limits))
+    write_message_batches(as_file_rows(with_payloads(assigned, good)), folder, ["file_name"])
     return as_file_rows(assigned.where(F.col("batch_pos") == 1)).select("file_name")
 
 
@@ -217,8 +221,10 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     run keep their place in the trainer's numbering, which is what this report is there to show.
     """
     older, folder = BatchFolder(spark, data_dir), job_folder(spark, "rerun")
-    before = materialize(older.row_counts().withColumnRenamed("row_count", "rows_before"))
-    write_batch_files(older.numbered_records(batches_only=False), folder, ["file_name"])
+    counted = older.with_row_counts(older.entries().drop("modified_at"))
+    before = materialize(counted.withColumnRenamed("row_count", "rows_before"))
+    records = lookup_join(older.numbered_rows(), before, ["file_id"], small=fits_broadcast(before))
+    write_batch_files(records, folder, ["file_name"])
     write_empty_batch_files(before.where(F.col("rows_before") == 0), folder, ["file_name"])
 
     written = rerun_consumer(read_checked_messages(spark, data_dir), folder)
@@ -229,7 +235,10 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("replaced")
     )
     entries = materialize(before.join(written, "file_name", "full"))
-    after = BatchFolder(spark, folder).row_counts().toDF("stored_as", "rows_after")
+    newer = BatchFolder(spark, folder)
+    after = newer.with_row_counts(newer.entries()).select(
+        F.col("file_name").alias("stored_as"), F.col("row_count").alias("rows_after")
+    )
     numbers = number_models(entries.select("file_name").where(is_batch_file(F.col("file_name"))))
     return (
         entries.join(after, stored_name(F.col("file_name")) == F.col("stored_as"))

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.names import batch_file_name, batch_no_in, status_counts
-from hirewood.operators.batching import BatchLimits
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.forest_fit import ForestSettings
-from hirewood.operators.messages import decode_payloads, good_messages
+from hirewood.operators.messages import good_messages
 from hirewood.operators.ordering import number_rows
 from hirewood.operators.training import fit_batches
 from hirewood.plans.messages import set_aside
 from hirewood.plans.producer import publish
 from hirewood.plans.serving import answer_requests
 from hirewood.schemas import REQUEST_LAYOUT
-from hirewood.sources.batch_folder import BatchFolder, write_batch_files
+from hirewood.sources.batch_folder import BatchFolder, write_message_batches
 from hirewood.sources.folders import child_names
 from hirewood.sources.history_table import log_answers, read_history
 from hirewood.sources.model_folder import load_models, save_models
@@ -48,12 +48,12 @@ def run_chain(
     set_aside(checked, f"{folder}/dead_letters")
     numbered = number_rows(good_messages(checked, "payload"), [], ["msg_offset"], "line_no")
     file_name = batch_file_name(F.ceil(F.col("line_no") / batch_size))
-    records = decode_payloads(numbered).withColumn("file_name", file_name)
-    write_batch_files(records, batches, ["file_name"])
+    write_message_batches(numbered.withColumn("file_name", file_name), batches, ["file_name"])
 
     written = BatchFolder(spark, batches)
-    files = written.row_counts().withColumn("batch_no", batch_no_in(F.col("file_name")))
-    fitted = fit_batches(files, written.records(), "file_name", REQUEST_LAYOUT, settings)
+    batch_no = batch_no_in(F.col("file_name")).alias("batch_no")
+    files = written.with_row_counts(written.names().select("file_id", batch_no))
+    fitted = fit_batches(files, written.rows(), "file_id", REQUEST_LAYOUT, settings)
     save_models(fitted.as_models("batch_no"), models)
 
     log_answers(answer_requests(requests, load_models(spark, models)), history)

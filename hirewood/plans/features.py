@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.features import pack_features, unpack_features
 from hirewood.limits import task_count
-from hirewood.operators.categories import count_categories, index_records, rank_categories
+from hirewood.operators.categories import count_categories, rank_categories
 from hirewood.operators.features import (
     check_fit,
     count_classes,
@@ -14,8 +14,7 @@ from hirewood.operators.features import (
 )
 from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.forest_mllib import feature_vector
-from hirewood.operators.joins import lookup_join
-from hirewood.operators.training import trainer_rows
+from hirewood.operators.training import indexed_rows, trainer_rows, weighted_rows
 from hirewood.schemas import CATEGORY_INDEXES, NUMBER_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder
 
@@ -47,8 +46,9 @@ def pooled_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainer's nine features and the label of every complete row, indexed per file."""
-    indexed = index_records(BatchFolder(spark, data_dir).numbered_records(), "file_name")
-    return indexed.select("file_name", "line_no", *TRAINER_LAYOUT.names, "label")
+    folder = BatchFolder(spark, data_dir)
+    rows = indexed_rows(folder.with_row_counts(folder.names()), folder.numbered_rows(), "file_id")
+    return rows.select("file_name", "line_no", *TRAINER_LAYOUT.names, "label")
 
 
 def training_vectors(features: DataFrame) -> DataFrame:
@@ -63,28 +63,28 @@ def training_vectors(features: DataFrame) -> DataFrame:
 def dropped_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file, the rows that training drops, by first cause, and those it keeps."""
     folder, kept = BatchFolder(spark, data_dir), F.col("kept")
-    counts = prepare_records(folder.records()).groupBy("file_name").agg(
+    counts = prepare_records(folder.rows()).groupBy("file_id").agg(
         F.count("*").alias("total_rows"),
         *(F.count_if(F.col("drop_cause") == cause).alias(cause) for cause in DROP_CAUSES),
         F.count_if(kept).alias("kept_rows"),
         F.count_if(kept & F.col("age_defaulted")).alias("age_defaulted"),
     )
-    return folder.files().select("file_name").join(counts, "file_name", "left").fillna(0)
+    return folder.names().join(counts, "file_id", "left").drop("file_id").fillna(0)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file and label, its training rows and the weight that balances the labels."""
-    return count_classes(_kept_rows(spark, data_dir), ["file_name"])
+    folder = BatchFolder(spark, data_dir)
+    weights = count_classes(prepare_records(folder.rows()).where("kept"), ["file_id"])
+    return folder.names().join(weights, "file_id").drop("file_id")
 
 
 def weighted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forests are fitted on: feature array, label and class weight of each row."""
-    records = BatchFolder(spark, data_dir).numbered_records()
-    rows = trainer_rows(index_records(records, "file_name"))
-    weights = count_classes(prepare_records(records).where("kept"), ["file_name"])
-    return lookup_join(rows, weights, ["file_name", "label"]).select(
-        "file_name", "line_no", "features", "label", "class_count", "weight"
-    )
+    folder = BatchFolder(spark, data_dir)
+    rows = weighted_rows(folder.with_row_counts(folder.names()), folder.numbered_rows(), "file_id")
+    packed = trainer_rows(rows)
+    return packed.select("file_name", "line_no", "features", "label", "class_count", "weight")
 
 
 def batch_fit_check(
@@ -92,8 +92,8 @@ def batch_fit_check(
 ) -> DataFrame:
     """Per batch file, whether a forest can be fitted on it and if not, why."""
     folder = BatchFolder(spark, data_dir)
-    files, prepared = folder.files().select("file_name"), prepare_records(folder.records())
-    return check_fit(files, prepared, "file_name", max_bins).drop("employed_rows")
+    checked = check_fit(folder.names(), prepare_records(folder.rows()), "file_id", max_bins)
+    return checked.drop("file_id", "employed_rows")
 
 
 def serving_features_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +105,11 @@ def serving_features_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles 1 to 99 of the four numeric features over all training rows."""
     shares = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
+    kept = prepare_records(BatchFolder(spark, data_dir).records()).where("kept")
     # Each task leaves one sketch per feature, so their number is kept from growing with the input.
-    kept = _kept_rows(spark, data_dir).coalesce(task_count(spark))
     return (
-        kept.unpivot([], list(NUMBER_CELLS), "feature_name", "value")
+        kept.coalesce(task_count(spark))
+        .unpivot([], list(NUMBER_CELLS), "feature_name", "value")
         .groupBy("feature_name")
         .agg(
             F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
@@ -121,7 +122,3 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("percentile_no", F.col("percentile_no") + 1)
     )
-
-
-def _kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_records(BatchFolder(spark, data_dir).records()).where("kept")

@@ -59,7 +59,7 @@ def match_models(files: DataFrame, models: SavedModels) -> DataFrame:
     return (
         files.withColumn("model_name", model_name(F.col("model_no")))
         .join(models.registry, "model_name", "left")
-        .select("file_name", "model_no", "model_name", "save_id", decision.alias("decision"))
+        .select(*files.columns, "model_name", "save_id", decision.alias("decision"))
     )
 
 
@@ -70,8 +70,7 @@ def retrain_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         match_models(files, load_models(spark, data_dir))
         .join(batch_fit_check(spark, data_dir).select("file_name", "status"), "file_name")
-        .withColumn("decision", decision)
-        .drop("status")
+        .select("file_name", "model_no", "model_name", "save_id", decision.alias("decision"))
     )
 
 
@@ -100,11 +99,12 @@ def score_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and confusion counts of every saved nine-feature model on every batch file."""
-    scored = score_records(BatchFolder(spark, data_dir).records(), load_models(spark, data_dir))
+    folder = BatchFolder(spark, data_dir)
     predicted, label = F.col("predicted_class"), F.col("label")
-    return (
-        scored.where(label.isNotNull())
-        .groupBy("model_id", "file_name")
+    counts = (
+        score_records(folder.rows(), load_models(spark, data_dir))
+        .where(label.isNotNull())
+        .groupBy("model_id", "file_id")
         .agg(
             *hit_counts(),
             F.count_if((predicted == 1) & (label == 1)).alias("true_employed"),
@@ -113,9 +113,10 @@ def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if((predicted == 0) & (label == 1)).alias("false_unemployed"),
             F.count_if(predicted > 1).alias("predicted_other"),
         )
-        .select("*", accuracy())
-        .drop("correct_rows")
     )
+    kinds = counts.drop("model_id", "file_id", "correct_rows").columns
+    named = folder.names().join(counts, "file_id")
+    return named.select("model_id", "file_name", *kinds, accuracy())
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +156,8 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, models = BatchFolder(spark, data_dir), load_models(spark, data_dir)
     usable = models.usable(TRAINER_LAYOUT)
-    column, value = ["file_name", "field_name"], ["field_name", "field_value"]
-    counts = materialize(count_categories(folder.records(), ["file_name"]))
+    column, value = ["file_id", "field_name"], ["field_name", "field_value"]
+    counts = materialize(count_categories(folder.rows(), ["file_id"]))
     known = listed_categories(models.categories.join(usable, "save_id")).select("model_id", *value)
 
     def sizes(kind: str) -> tuple[Column, Column]:
@@ -164,8 +165,8 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seen = lookup_join(counts, known, value).groupBy("model_id", *column).agg(*sizes("seen"))
     columns = (
-        folder.files()
-        .select("file_name", F.explode(F.lit(list(CATEGORY_CELLS))).alias("field_name"))
+        folder.names()
+        .withColumn("field_name", F.explode(F.lit(list(CATEGORY_CELLS))))
         .join(counts.groupBy(*column).agg(*sizes("filled")), column, "left")
     )
     return (
@@ -174,7 +175,8 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0)
         .select(
             "model_id",
-            *column,
+            "file_name",
+            "field_name",
             "filled_rows",
             (F.col("filled_rows") - F.col("seen_rows")).alias("unseen_rows"),
             (F.col("filled_values") - F.col("seen_values")).alias("unseen_values"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewood.operators.batching import BatchLimits
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.joins import lookup_join
 from hirewood.operators.messages import MESSAGE_KEY, good_messages, once_each
 from hirewood.operators.ordering import running_totals
@@ -110,7 +110,8 @@ def recover_lost_buffers(
 
 def _unread_messages(starts: DataFrame, messages: DataFrame) -> DataFrame:
     def is_unread(offset: str, arrival: str) -> Column:
-        return F.coalesce(F.col(offset) > F.col("resume_after"), F.col(arrival) > F.col("joined_at"))
+        after_commit = F.col(offset) > F.col("resume_after")
+        return F.coalesce(after_commit, F.col(arrival) > F.col("joined_at"))
 
     stretch = F.shiftright("msg_offset", STRETCH_BITS).alias("stretch")
     stretches = messages.groupBy("topic", stretch).agg(

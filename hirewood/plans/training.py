@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.names import employment_status
-from hirewood.operators.categories import apply_indexes, listed_categories
+from hirewood.operators.categories import apply_indexes
 from hirewood.operators.exact_tree import grow_exact_tree
 from hirewood.operators.features import encode_as_requests, prepare_records
 from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.forest_mllib import fit_large_forest
-from hirewood.operators.forest_score import accuracy, hit_counts, score_by_shuffle
-from hirewood.operators.joins import fits_broadcast, lookup_join
+from hirewood.operators.forest_score import accuracy, hit_counts
 from hirewood.operators.ordering import number_rows
 from hirewood.operators.registry import SavedModels
-from hirewood.operators.training import describe_saves, fit_batches, new_save_id, trainer_rows
+from hirewood.operators.training import (
+    describe_saves,
+    fit_batches,
+    new_save_id,
+    score_batches,
+    trainer_rows,
+)
 from hirewood.plans.features import pooled_indexes
 from hirewood.plans.models import match_models
 from hirewood.schemas import REQUEST_LAYOUT, TABLES, TRAINER_LAYOUT, FeatureLayout
@@ -44,16 +49,13 @@ def train_folder(
     date are left out altogether.
     """
     folder = BatchFolder(spark, batch_folder)
-    files, records = number_models(folder.files()), folder.records()
-    if existing is None:
-        files = files.select("file_name", "model_no")
-    else:
+    files = number_models(folder.files())
+    if existing is not None:
         outdated = match_models(files, existing).where(F.col("decision") != "keep")
-        files = materialize(outdated.select("file_name", "model_no", "decision"))
-        records = lookup_join(records, files, ["file_name"], "left_semi", fits_broadcast(files))
-    fitted = fit_batches(files, records, "file_name", layout, settings)
+        files = outdated.drop("model_name", "save_id")
+    fitted = fit_batches(folder.with_row_counts(files), folder.rows(), "file_id", layout, settings)
     save_models(fitted.as_models("model_no"), model_folder)
-    return fitted.report("model_no")
+    return fitted.report("model_no").drop("file_id", "modified_at", "row_count")
 
 
 def train_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +72,11 @@ def retrain_outdated_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the prediction of the forest fitted on its file."""
     folder = BatchFolder(spark, data_dir)
-    fitted = fit_batches(folder.files(), folder.numbered_records(), "file_name", keep_rows=True)
+    fitted = fit_batches(folder.with_row_counts(folder.names()), folder.rows(), "file_id")
+    forests = fitted.forests.join(fitted.ready, "save_id")
+    scored = score_batches(folder.numbered_records(), forests, "file_name", "line_no")
     word = employment_status(F.col("predicted_class"))
-    return _labelled_predictions(fitted.predictions()).withColumn("employment_label", word)
+    return _labelled_predictions(scored).withColumn("employment_label", word)
 
 
 def next_batch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,23 +86,19 @@ def next_batch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     a category that the training file lacks cannot be encoded and aren't scored.
     """
     folder = BatchFolder(spark, data_dir)
-    records = folder.records()
-    fitted = fit_batches(folder.files(), records, "file_name")
+    fitted = fit_batches(folder.with_row_counts(folder.files()), folder.rows(), "file_id")
     ready = number_rows(fitted.ready, [], ["modified_at", "file_name"], "place")
     following = ready.select(
         (F.col("place") - 1).alias("place"),
+        "file_id",
         F.col("file_name").alias("test_file"),
         F.col("training_rows").alias("test_rows"),
     )
-    pairs = materialize(ready.join(following, "place"))
-
-    testers = pairs.select(F.col("test_file").alias("file_name"), "save_id")
-    test_rows = lookup_join(prepare_records(records).where("kept"), testers, ["file_name"])
-    encoded = apply_indexes(test_rows, listed_categories(fitted.categories), ["save_id"])
-    scored = score_by_shuffle(materialize(trainer_rows(encoded)), fitted.nodes)
+    pairs = materialize(ready.drop("file_id").join(following, "place"))
+    scored = score_batches(folder.rows(), fitted.forests.join(pairs, "save_id"), "file_id")
+    hits = scored.groupBy("file_id").agg(*hit_counts())
     return (
-        pairs.join(fitted.accuracies(), "save_id")
-        .join(scored.groupBy("save_id").agg(*hit_counts()), "save_id", "left")
+        pairs.join(hits, "file_id", "left")
         .select(
             F.col("file_name").alias("train_file"),
             "test_file",

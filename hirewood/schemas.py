@@ -43,6 +43,11 @@ class FeatureLayout:
         """The slots that hold an unordered category index instead of a quantity."""
         return tuple(slot for slot, name in enumerate(self.names) if name in CATEGORY_INDEXES)
 
+    @property
+    def category_cells(self) -> tuple[str, ...]:
+        """The cells that those slots index. They come after all quantities."""
+        return tuple(self.names[slot].removesuffix("_index") for slot in self.category_slots)
+
 
 # What the batch trainer fits on.
 TRAINER_LAYOUT = FeatureLayout(("age_numeric", *NUMBER_CELLS, *CATEGORY_INDEXES))

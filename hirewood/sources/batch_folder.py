@@ -13,10 +13,12 @@ from hirewood.functions.clock import as_utc
 from hirewood.functions.names import is_batch_file, unescape_path
 from hirewood.limits import group_rows, task_count
 from hirewood.operators.joins import fits_broadcast, lookup_join
-from hirewood.operators.ordering import number_rows
+from hirewood.operators.messages import decode_payloads
+from hirewood.operators.ordering import number_rows, number_slices
 from hirewood.schemas import CELLS, CELLS_SCHEMA, FIELDS
 from hirewood.sources.folders import exists
 from hirewood.sources.tables import read_table, spread, table_path
+from hirewood.workspace import materialize
 
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
 _WRITE_OPTIONS = {
@@ -31,59 +33,80 @@ _WRITE_OPTIONS = {
 
 
 class BatchFolder:
-    """The trainer's input at `path`: the tables `batch_files` and `batch_rows`, or CSV batches."""
+    """The trainer's input at `path`: the tables `batch_files` and `batch_rows`, or CSV batches.
+
+    `file_id` ties rows to entries; in a folder of CSV batches it is the name.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
         self._has_tables = exists(spark, table_path(path, "batch_files"))
 
     def entries(self) -> DataFrame:
-        """`file_name` and `modified_at` of everything in the folder, batch file or not."""
+        """`file_id`, `file_name` and `modified_at` of everything in the folder."""
         if self._has_tables:
-            return self._table("batch_files").drop("file_id")
+            return self._table("batch_files")
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        parts = reader.load(self._path).select(_entry_name(), "modificationTime")
-        return parts.groupBy("file_name").agg(as_utc(F.max("modificationTime")).alias("modified_at"))
+        return (
+            reader.load(self._path)
+            .groupBy(_entry_name().alias("file_id"))
+            .agg(as_utc(F.max("modificationTime")).alias("modified_at"))
+            .select("file_id", F.col("file_id").alias("file_name"), "modified_at")
+        )
 
     def files(self) -> DataFrame:
         """The entries that are batch files: those whose name ends in `.csv`."""
         return self.entries().where(is_batch_file(F.col("file_name")))
 
-    def row_counts(self) -> DataFrame:
-        """`file_name` and `row_count` of every entry."""
+    def names(self) -> DataFrame:
+        """`file_id` and `file_name` of the batch files."""
+        return self.files().drop("modified_at")
+
+    def with_row_counts(self, entries: DataFrame) -> DataFrame:
+        """Add its `row_count` to each of these entries."""
+        rows = self._table("batch_rows") if self._has_tables else self._csv_rows()
+        counts = rows.groupBy("file_id").agg(F.count("*").alias("row_count"))
+        return entries.join(counts, "file_id", "left").fillna(0, ["row_count"])
+
+    def rows(self) -> DataFrame:
+        """`file_id` and the 15 cells, as text, of each row, possibly of other entries as well.
+
+        Jobs that work file by file start here and join `files` on afterwards, when there is less
+        to shuffle.
+        """
         if self._has_tables:
-            entries, rows, key = self._table("batch_files"), self._table("batch_rows"), "file_id"
-        else:
-            entries, rows, key = self.entries(), self._csv_rows(), "file_name"
-        counted = entries.join(rows.groupBy(key).count(), key, "left")
-        return counted.select("file_name", F.coalesce("count", F.lit(0)).alias("row_count"))
+            return self.numbered_rows().drop("line_no")
+        return self._csv_rows().where(is_batch_file(F.col("file_id"))).drop("part")
 
-    def records(self) -> DataFrame:
-        """`file_name` and the 15 cells, as text, of every row of a batch file."""
+    def numbered_rows(self) -> DataFrame:
+        """The rows of all entries with `line_no`, the place in the file; the header is 1."""
         if self._has_tables:
-            return self.numbered_records().drop("line_no")
-        return self._csv_rows().where(is_batch_file(F.col("file_name"))).drop("part")
+            return spread(self._table("batch_rows"), "file_id", "line_no")
+        rows = materialize(self._csv_rows().withColumn("_place", F.monotonically_increasing_id()))
+        numbered = number_slices(rows.withColumnRenamed("part", "_slice"), ["file_id"], "row_no")
+        return numbered.select("file_id", (F.col("row_no") + 1).alias("line_no"), *CELLS)
 
-    def numbered_records(self, batches_only: bool = True) -> DataFrame:
-        """`records` with `line_no`, the place in the file; the header is 1."""
-        is_batch = is_batch_file(F.col("file_name")) if batches_only else F.lit(True)
+    def records(self) -> DataFrame:
+        """`file_name` and the 15 cells of every row of a batch file."""
+        return self._named(self.rows()).select("file_name", *CELLS)
+
+    def numbered_records(self) -> DataFrame:
+        """`records` with their `line_no`."""
+        return self._named(self.numbered_rows()).select("file_name", "line_no", *CELLS)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
         if self._has_tables:
-            names = self._table("batch_files").where(is_batch).select("file_id", "file_name")
-            rows = spread(self._table("batch_rows"), "file_id", "line_no")
-            numbered = lookup_join(rows, names, ["file_id"], small=fits_broadcast(names))
-        else:
-            rows = self._csv_rows().where(is_batch)
-            rows = rows.withColumn("place", F.monotonically_increasing_id())
-            numbered = number_rows(rows, ["file_name"], ["part", "place"], "row_no")
-            numbered = numbered.withColumn("line_no", F.col("row_no") + 1)
-        return numbered.select("file_name", "line_no", *CELLS)
+            names = self.names()
+            return lookup_join(rows, names, ["file_id"], small=fits_broadcast(names))
+        return rows.where(is_batch_file(F.col("file_id"))).withColumnRenamed("file_id", "file_name")
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._path, name)
 
     def _csv_rows(self) -> DataFrame:
         rows = self._spark.read.schema(CELLS_SCHEMA).options(**_READ_OPTIONS).csv(self._path)
-        return rows.select(_entry_name(), F.col("_metadata.file_path").alias("part"), *CELLS)
+        part = F.col("_metadata.file_path").alias("part")
+        return rows.select(_entry_name().alias("file_id"), part, *CELLS)
 
 
 def number_models(files: DataFrame) -> DataFrame:
@@ -98,15 +121,12 @@ def write_batch_files(records: DataFrame, folder: str, names: Sequence[str]) ->
     `names` ends in `file_name`; a column before it, such as `topic`, makes a folder level.
     A file of the same name is replaced whole, and all others stay.
     """
-    spark = records.sparkSession
-    part = F.floor(F.col("line_no") / group_rows(spark))
-    cells = [F.col(cell).alias(field) for cell, field in zip(CELLS, FIELDS, strict=True)]
-    ordered = (
-        records.withColumns({name: stored_name(F.col(name)) for name in names})
-        .repartition(task_count(spark), *names, part)
-        .sortWithinPartitions(*names, "line_no")
-    )
-    _replace_files(ordered.select(*names, *cells), folder, names, header=True)
+    _write_records(_in_file_order(records, names), folder, names)
+
+
+def write_message_batches(good: DataFrame, folder: str, names: Sequence[str]) -> None:
+    """`write_batch_files` for messages, whose `payload` is decoded on the way out."""
+    _write_records(decode_payloads(_in_file_order(good, names)), folder, names)
 
 
 def write_empty_batch_files(files: DataFrame, folder: str, names: Sequence[str]) -> None:
@@ -122,6 +142,22 @@ def stored_name(name: Column) -> Column:
     return F.when(F.octet_length(name).between(1, 80), name).otherwise(shortened)
 
 
+def _in_file_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each file's rows together and in order; an oversized file is written in several parts."""
+    spark = rows.sparkSession
+    part = F.floor(F.col("line_no") / group_rows(spark))
+    return (
+        rows.withColumns({name: stored_name(F.col(name)) for name in names})
+        .repartition(task_count(spark), *names, part)
+        .sortWithinPartitions(*names, "line_no")
+    )
+
+
+def _write_records(records: DataFrame, folder: str, names: Sequence[str]) -> None:
+    cells = [F.col(cell).alias(field) for cell, field in zip(CELLS, FIELDS, strict=True)]
+    _replace_files(records.select(*names, *cells), folder, names, header=True)
+
+
 def _replace_files(rows: DataFrame, folder: str, names: Sequence[str], header: bool) -> None:
     writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.partitionBy(*names).csv(folder, header=header)
@@ -131,4 +167,4 @@ def _entry_name() -> Column:
     path = unescape_path(F.col("_metadata.file_path"))
     partition = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
     name = F.when(partition != "", unescape_path(partition))
-    return name.otherwise(F.substring_index(path, "/", -1)).alias("file_name")
+    return name.otherwise(F.substring_index(path, "/", -1))

@@ -6,7 +6,7 @@ In a JSON line, `body` may be the request's object itself or a string that holds
 from pyspark.sql import DataFrame, SparkSession
 
 from hirewood.schemas import TABLES
-from hirewood.sources.tables import read_table, stream_reader, stream_table
+from hirewood.sources.tables import read_table, spread, stream_reader, stream_table
 
 JSON_LINES = ".jsonl"
 
@@ -15,7 +15,7 @@ def read_requests(spark: SparkSession, source: str) -> DataFrame:
     """`source` is the folder that holds the table, or a path such as `calls/*.jsonl`."""
     if source.endswith(JSON_LINES):
         return spark.read.schema(TABLES["api_requests"]).json(source, mode="FAILFAST")
-    return read_table(spark, source, "api_requests")
+    return spread(read_table(spark, source, "api_requests"), "request_id")
 
 
 def stream_requests(spark: SparkSession, source: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hirewood.functions.csv_text import is_record
 from hirewood.functions.names import unescape_path
 from hirewood.operators.joins import fits_broadcast, lookup_join
-from hirewood.operators.ordering import number_rows, running_totals
+from hirewood.operators.ordering import number_rows, number_slices, running_totals
 from hirewood.sources.folders import exists
 from hirewood.sources.tables import read_table, spread, table_path
-from hirewood.workspace import materialize
+from hirewood.workspace import materialize, stage
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -21,7 +21,7 @@ def read_survey_lines(spark: SparkSession, source: str) -> DataFrame:
     """The `survey_lines` table in `source`, or else the records of the CSV files there."""
     if not source.endswith(".csv") and exists(spark, table_path(source, "survey_lines")):
         return spread(read_table(spark, source, "survey_lines"), *LINE_KEY)
-    return read_csv_records(spark, source)
+    return stage(read_csv_records(spark, source), "source-records")
 
 
 def read_csv_records(spark: SparkSession, source: str) -> DataFrame:
@@ -32,12 +32,11 @@ def read_csv_records(spark: SparkSession, source: str) -> DataFrame:
     """
     scanned = spark.read.text(source, lineSep="\n", pathGlobFilter="*.csv").select(
         unescape_path(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_block_start").alias("_slice"),
+        F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line_text"),
     )
-    lines = number_rows(scanned, ["file_name"], ["split", "place"], "line_no")
-    lines = lines.select(*LINE_KEY, "line_text")
+    lines = number_slices(scanned, ["file_name"], "line_no").select(*LINE_KEY, "line_text")
 
     continued = materialize(_lines_of_broken_records(lines))
     small = fits_broadcast(continued)

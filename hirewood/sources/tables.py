@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 from hirewood.limits import trigger_bytes
 from hirewood.schemas import TABLES
 
+_SPREAD_TASKS = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -28,9 +30,9 @@ def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
     return spark.readStream.schema(TABLES[name]).options(**options)
 
 
-def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core a share of a scan with too few splits; a large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Share out a scan of only a few splits, so that parsing it keeps more cores busy."""
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS)
+    if 2 * scan.rdd.getNumPartitions() > tasks:
         return scan
-    return scan.repartition(cores, *unique_key)
+    return scan.repartition(tasks, *key)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.functions.names import batch_file_name
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.batching import (
-    BatchLimits,
     as_file_rows,
     assign_batches,
     offset_range,
@@ -33,10 +33,10 @@ from hirewood.operators.messages import (
     MESSAGE_KEY,
     bad_messages,
     check_messages,
-    decode_payloads,
     once_each,
+    with_payloads,
 )
-from hirewood.sources.batch_folder import write_batch_files, write_empty_batch_files
+from hirewood.sources.batch_folder import write_empty_batch_files, write_message_batches
 from hirewood.sources.folders import exists, read_or_empty
 from hirewood.sources.sinks import KeyedTable, append_once, epoch_folder
 from hirewood.streaming.runner import await_all, start_stream
@@ -60,8 +60,8 @@ _SETTLED_COUNTS = ["batches_before", "own_batches"]
 class BatchSink(Protocol):
     """Where batches go. A batch may be delivered again and then replaces its earlier form."""
 
-    def write(self, records: DataFrame, batches: DataFrame) -> None:
-        """Take `batches` (`feed`, `batch_no`, `row_count`) and their records (`batch_pos`)."""
+    def write(self, messages: DataFrame, batches: DataFrame) -> None:
+        """Take `batches` (`feed`, `batch_no`, `row_count`) and their messages (`batch_pos`)."""
 
     def withdraw(self, batches: DataFrame) -> None:
         """Give up `batches`, whose messages a late arrival has moved into earlier ones."""
@@ -73,9 +73,9 @@ class CsvSink:
 
     folder: str
 
-    def write(self, records: DataFrame, batches: DataFrame) -> None:
-        rows = as_file_rows(records).withColumnRenamed("feed", "topic")
-        write_batch_files(rows, self.folder, ["topic", "file_name"])
+    def write(self, messages: DataFrame, batches: DataFrame) -> None:
+        rows = as_file_rows(messages).withColumnRenamed("feed", "topic")
+        write_message_batches(rows, self.folder, ["topic", "file_name"])
 
     def withdraw(self, batches: DataFrame) -> None:
         file_name = batch_file_name(F.col("batch_no")).alias("file_name")
@@ -182,13 +182,8 @@ class Consumer:
     def _cut(self) -> None:
         """Batch the messages that aren't settled, deliver the batches, then record them."""
         pending, reopened = self._unsettled()
-        assigned = assign_batches(
-            pending.select("feed", *ARRIVAL_ORDER, "epoch", *_SETTLED_COUNTS, "clock"),
-            ["feed"],
-            self._order,
-            self._limits,
-            start_clock=F.col("clock"),
-        )
+        arrivals = pending.select("feed", *ARRIVAL_ORDER, "epoch", *_SETTLED_COUNTS, "clock")
+        assigned = assign_batches(arrivals, "feed", self._order, self._limits, "clock")
         is_due = F.lit(True)
         if self._max_batches is not None:
             is_due = F.col("own_batches") + F.col("batch_no") <= self._max_batches
@@ -206,9 +201,9 @@ class Consumer:
             )
         )
 
-        due = assigned.where("is_due").join(pending.select(*MESSAGE_KEY, "payload"), MESSAGE_KEY)
+        due = with_payloads(assigned.where("is_due"), pending)
         self._sink.write(
-            decode_payloads(due.select(*_BATCH_KEY, "batch_pos", "payload")),
+            due.select(*_BATCH_KEY, "batch_pos", "payload"),
             batches.where(F.col("written_by").isNotNull()).select(*_BATCH_KEY, "row_count"),
         )
         vanished = reopened.join(batches, _BATCH_KEY, "left_anti").withColumn("row_count", F.lit(0))
@@ -225,8 +220,7 @@ class Consumer:
         ledger = self._ledger.read().where(F.col("row_count") > 0)
         last_epoch = None if self._ledger.is_new() else ledger.agg(F.max("last_epoch")).first()[0]
         if last_epoch is None:
-            start = dict.fromkeys(_SETTLED_COUNTS, F.lit(0))
-            start["clock"] = F.lit(None).cast("timestamp_ntz")
+            start = dict.fromkeys(_SETTLED_COUNTS, F.lit(0)) | {"clock": F.col("arrived_at")}
             return good.withColumns(start), ledger.select(*_BATCH_KEY)
 
         place, end = self._place(F.struct(*ARRIVAL_ORDER)), self._place(F.col("last_message"))
@@ -247,7 +241,7 @@ class Consumer:
         pending = (
             lookup_join(good.where(F.col("epoch") >= first_epoch), settled, ["feed"], "left")
             .where(F.col("last_message").isNull() | (place > end))
-            .withColumn("clock", F.col("last_message.arrived_at"))
+            .withColumn("clock", F.coalesce("last_message.arrived_at", "arrived_at"))
             .fillna(0, _SETTLED_COUNTS)
         )
         return pending, reopened.select(*_BATCH_KEY)

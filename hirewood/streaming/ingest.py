@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import utc_now
-from hirewood.operators.batching import BatchLimits
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.sources.topics import FolderTopic, Topic
 from hirewood.streaming.consumer import Consumer
 from hirewood.workspace import job_folder

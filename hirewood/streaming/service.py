@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.operators.answers import ModelService
-from hirewood.operators.batching import BatchLimits
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.requests import SCORING_ROUTES, model_calls, parse_requests, rejections
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.history_table import log_answers, read_history
@@ -63,13 +63,16 @@ def start_retraining_service(
     """Run the trainer in `folder/trainer` and the service in `folder/service`, side by side.
 
     Each scoring request is answered once, by the model that was saved last, whichever models it
-    names. Requests wait in their stream until the trainer has saved its first model.
+    names. Requests wait in their stream until the trainer has saved its first model or, in a run
+    that only catches up, until it has worked off the backlog.
     """
     spark = messages.sparkSession
     trainer = StreamTrainer(spark, f"{folder}/trainer", limits, REQUEST_LAYOUT)
     training = trainer.start(messages, trigger_seconds)
 
     def answer_with_newest(parsed: DataFrame) -> DataFrame:
+        if trigger_seconds is None:
+            training.awaitTermination()
         while True:
             may_follow = training.isActive
             models = load_models(spark, trainer.model_folder)

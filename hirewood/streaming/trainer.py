@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirewood.operators.batching import BatchLimits
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.messages import decode_payloads
 from hirewood.operators.training import fit_batches
 from hirewood.schemas import TRAINER_LAYOUT, FeatureLayout
 from hirewood.sources.model_folder import retire_models, save_models
@@ -49,8 +50,8 @@ class StreamTrainer:
         """Per batch: its sizes, whether it could be fitted, its model and that one's accuracy."""
         return self._report.read().where(F.col("row_count") > 0)
 
-    def write(self, records: DataFrame, batches: DataFrame) -> None:
-        records = records.drop("feed", "batch_pos")
+    def write(self, messages: DataFrame, batches: DataFrame) -> None:
+        records = decode_payloads(messages.select("batch_no", "payload"))
         fitted = fit_batches(batches, records, "batch_no", self._layout, self._settings)
         save_models(fitted.as_models("batch_no"), self.model_folder)
         self._retire_models(fitted.batches.where(F.col("status") != "ready"))

@@ -33,6 +33,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, name: str) -> DataFrame:
+    """`materialize` as a Parquet table, for a wide frame whose readers each need few columns."""
+    folder = job_folder(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, in a form that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from hirewood import limits
 from hirewood.session import build_session
 from tests import odd_rows
-from tests.helpers import settings, write_tables
+from tests.helpers import CRAMPED, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -46,14 +46,6 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def cramped(spark):
-    """Limits so low that small tables take the routes meant for huge ones."""
-    tight = {
-        limits.BROADCAST_BYTES: "0",
-        limits.GROUP_ROWS: "50",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, tight):
-        yield
+    return session_with(spark, CRAMPED)

@@ -2,7 +2,7 @@
 
 import csv
 import math
-from contextlib import contextmanager
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import unquote
@@ -11,8 +11,18 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from hirewood import limits
 from hirewood.schemas import CELLS, TABLES
 
+# Limits so low that small tables take the routes meant for huge ones.
+CRAMPED = {
+    limits.BROADCAST_BYTES: "0",
+    limits.GROUP_ROWS: "50",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+}
+
 # The test session's time zone skips the hour that follows this one.
 START = datetime(2025, 3, 9, 1, 59, 30)
 
@@ -55,6 +65,27 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def read_rows(folder, table):
+    """The rows of an input table as tuples."""
+    names = [column.split(" ")[0] for column in TABLES[table].split(", ")]
+    return tuples(pq.read_table(Path(folder) / f"{table}.parquet", columns=names))
+
+
+def forget_last_commit(folder):
+    """Leave a stream's checkpoint as a crash would: the last micro-batch done but not noted."""
+    commits = Path(folder) / "checkpoint" / "commits"
+    last = max((path.name for path in commits.glob("[0-9]*")), key=int)
+    (commits / last).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -67,14 +98,13 @@ def run_sql(sql, data_dir):
 
 def tuples(result):
     """The rows of a DataFrame or an Arrow table as tuples, in an order that ignores float noise."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True)
     return sorted(rows, key=_sort_key)
 
 
-def assert_same(frame, expected):
-    """Check that a DataFrame has the columns, types and rows of an Arrow table."""
-    actual = frame.toArrow()
+def assert_same(actual, expected):
+    """Check that two DataFrames or Arrow tables have the same columns, types and rows."""
+    actual, expected = _as_table(actual), _as_table(expected)
     assert _described(actual) == _described(expected)
     assert actual.num_rows == expected.num_rows
     for row, wanted in zip(tuples(actual), tuples(expected), strict=True):
@@ -92,19 +122,21 @@ def read_csv_batches(folder):
     return batches
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def applicant_ids(folder):
+    """`read_csv_batches`, with just the first cell of each record."""
+    return {name: [row[0] for row in rows[1:]] for name, rows in read_csv_batches(folder).items()}
+
+
+def session_with(spark, settings):
+    """A session of its own, so that the settings reach no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _as_table(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _described(table):

@@ -125,7 +125,7 @@ ODD_MODEL_LISTS = [
     "1",
     "{}",
 ]
-ODD_MODEL_REFS = ["1", "2", "3", "4", "5", "6", "7", "8", "03", "0", "best", "1\n", "9" * 18, "9" * 19]
+ODD_MODEL_REFS = [*"12345678", "03", "0", "best", "1\n", "9" * 18, "9" * 19]
 
 
 def payload(**changes):
@@ -210,7 +210,8 @@ def _messages_and_commits():
         for number in range(40)
         for topic, offset, *_ in chance.sample(messages, 3)
     ]
-    commits += [("early", "clean", at(0), 0), ("done", "clean", at(0), 10**9), ("lost", "?", at(0), 5)]
+    commits += [("early", "clean", at(0), 0), ("done", "clean", at(0), 10**9)]
+    commits += [("lost", "?", at(0), 5)]
     messages += chance.sample(messages, 40)
     chance.shuffle(messages)
     return {"topic_messages": messages, "consumer_commits": commits + commits[:5]}

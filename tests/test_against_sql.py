@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hirewood.plans import (
@@ -25,7 +27,7 @@ from hirewood.plans import (
     serving_sql,
 )
 from hirewood.streaming import ingest, ingest_sql, monitors, monitors_sql, service, service_sql
-from tests.helpers import assert_same, run_sql
+from tests.helpers import CRAMPED, assert_same, run_sql, session_with
 
 SQL_OF = {
     producer.publish_survey_messages: producer_sql.PUBLISHED_MESSAGES,
@@ -85,24 +87,33 @@ SQL_OF = {
     service.stream_score_requests: service_sql.LOGGED_ANSWERS,
 }
 
-pytestmark = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+# `cramped` is the odd rows again, with groups split and nothing broadcast.
+INPUTS = ("recorded", "odd", "cramped", "empty")
 
 
-def test_recorded_tables(spark, data_dir, job):
-    expected = run_sql(SQL_OF[job], data_dir)
-    assert expected.num_rows
-    assert_same(job(spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir, empty_dir):
+    return {"recorded": data_dir, "odd": odd_dir, "cramped": odd_dir, "empty": empty_dir}
 
 
-def test_odd_rows(spark, odd_dir, job):
-    expected = run_sql(SQL_OF[job], odd_dir)
-    assert expected.num_rows
-    assert_same(job(spark, odd_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases a few at a time; on small tables one job leaves most cores idle."""
 
+    def run(job, tables):
+        session = session_with(spark, CRAMPED if tables == "cramped" else {})
+        return job(session, folders[tables]).toArrow()
 
-def test_odd_rows_with_split_groups_and_no_broadcast(spark, odd_dir, cramped, job):
-    assert_same(job(spark, odd_dir), run_sql(SQL_OF[job], odd_dir))
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_dir, job):
-    assert_same(job(spark, empty_dir), run_sql(SQL_OF[job], empty_dir))
+@pytest.mark.parametrize("tables", INPUTS)
+@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+def test_job_equals_its_sql(results, folders, job, tables):
+    expected = run_sql(SQL_OF[job], folders[tables])
+    assert expected.num_rows or tables == "empty"
+    assert_same(results[job, tables].result(), expected)
