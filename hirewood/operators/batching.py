@@ -27,7 +27,7 @@ from hirewood.functions.names import batch_file_name
 from hirewood.limits import broadcast_bytes
 from hirewood.operators import batch_rule
 from hirewood.operators.batch_rule import BatchLimits, State, Stretch
-from hirewood.operators.ordering import Order, sorted_slices
+from hirewood.operators.ordering import Order, slice_count, sorted_slices
 from hirewood.workspace import materialize
 
 _PIECE = ["_feed", "_slice"]
@@ -67,13 +67,14 @@ def cut_slices(
         epoch_micros(F.col("arrived_at")).alias("_time"),
         epoch_micros(F.col(start_clock)).alias("_start"),
     )
-    slices, entries = sliced.rdd.getNumPartitions(), None
+    slices, entries = slice_count(sliced), None
     if slices > 1:
         times = timed.select(*_PIECE, "_start", "_time")
         stretches = times.mapInArrow(partial(_tabulate_edges, limits=limits), _STRETCHES)
         entries = _entry_states(stretches, slices, limits)
     kept = sliced.drop("_slice", "_place").schema
-    return _with_entry_state(timed, entries).mapInArrow(
+    entered = _with_entry_state(timed, entries).select(*kept.names, "_feed", "_time", "_entry")
+    return entered.mapInArrow(
         partial(_cut_slice, columns=kept.names, limits=limits), f"{kept.toDDL()}, {_ASSIGNMENT}"
     )
 
@@ -121,15 +122,13 @@ def _entry_states(stretches: DataFrame, slices: int, limits: BatchLimits) -> Dat
 
 
 def _with_entry_state(pieces: DataFrame, entries: DataFrame | None) -> DataFrame:
-    if entries is None:
-        return pieces.withColumn("_entry", F.lit(None).cast("array<bigint>"))
-    # There are at most two states per slice, however many rows and feeds it holds.
-    return pieces.join(F.broadcast(entries), _PIECE, "left")
-
-
-def _entry_state(first_row: Mapping) -> State:
-    entry = first_row["_entry"]
-    return State(first_row["_start"]) if entry is None else State(*entry)
+    """Add `_entry`, the fields of a `State`. A feed that begins here has only its clock."""
+    entry = F.array("_start")
+    if entries is not None:
+        # There are at most two states per slice, however many rows and feeds it holds.
+        pieces = pieces.join(F.broadcast(entries), _PIECE, "left")
+        entry = F.coalesce("_entry", entry)
+    return pieces.withColumn("_entry", entry)
 
 
 def _feeds(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
@@ -163,7 +162,7 @@ def _concatenate_children(children: pd.DataFrame, limits: BatchLimits) -> pd.Dat
 
 def _enter_children(children: pd.DataFrame, limits: BatchLimits) -> pd.DataFrame:
     children = children.sort_values("_child")
-    state, entries = _entry_state(children.iloc[0]), []
+    state, entries = State(*children["_entry"].iloc[0]), []
     for stretch in _stretches(children):
         entries.append([int(number) for number in state])
         state = batch_rule.advance(state, stretch, limits)
@@ -183,7 +182,7 @@ def _cut_slice(
     batches: Iterable[pa.RecordBatch], columns: list[str], limits: BatchLimits
 ) -> Iterator[pa.RecordBatch]:
     for first_row, runs in _feeds(batches):
-        state = _entry_state(first_row)
+        state = State(*first_row["_entry"])
         for run in runs:
             closes, after = batch_rule.closing_rows(run["_time"].to_numpy(), state, limits)
             places = np.arange(run.num_rows)

@@ -5,14 +5,15 @@ value, and running totals over the values give the two sides of every candidate
 winning split of each node leaves the cluster.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirewood.functions.features import class_weight
 from hirewood.operators.ordering import running_totals
-from hirewood.workspace import materialize
+from hirewood.workspace import empty_frame, materialize
 
 TIE_MARGIN = 1e-12
 MIN_GAIN = 1e-9
@@ -42,7 +43,7 @@ def grow_exact_tree(rows: DataFrame, max_depth: int = 5) -> DataFrame:
     points = materialize(rows.groupBy("features").agg(*label_counts))
     totals = points.agg(F.sum("rows0"), F.sum("rows1")).first()
     if totals[0] is None:
-        return rows.sparkSession.createDataFrame([], _SCHEMA)
+        return empty_frame(rows.sparkSession, _SCHEMA)
 
     weights = [class_weight(sum(totals), max(count, 1)) for count in totals]
     tree = {1: _Node(1, 0, None, None, *totals)}
@@ -62,7 +63,8 @@ def grow_exact_tree(rows: DataFrame, max_depth: int = 5) -> DataFrame:
             right = (node.unemployed_rows - split.left0, node.employed_rows - split.left1)
             for child, counts in enumerate((left, right), start=2 * node.node_no):
                 tree[child] = _Node(child, depth + 1, None, None, *counts)
-    return rows.sparkSession.createDataFrame([astuple(node) for node in tree.values()], _SCHEMA)
+    nodes = pa.Table.from_pylist([asdict(node) for node in tree.values()])
+    return rows.sparkSession.createDataFrame(nodes, _SCHEMA)
 
 
 def _node_of(tree: dict[int, _Node], node_no: int) -> Column:

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hirewood.limits import task_count
 from hirewood.operators.joins import lookup_join
 from hirewood.workspace import materialize
 
@@ -27,9 +26,18 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def slice_count(sliced: DataFrame) -> int:
+    """The number of stored slices. Spark merges small ones, so few rows make a single slice."""
+    return sliced.rdd.getNumPartitions()
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add the bigint `name`: each row's place, from 1, in `order` among rows of equal `keys`."""
-    return number_slices(sorted_slices(rows, [*keys, *order]), keys, name)
+    sliced = sorted_slices(rows, [*keys, *order])
+    if slice_count(sliced) > 1:
+        return number_slices(sliced, keys, name)
+    first = F.min("_place").over(Window.partitionBy(*keys)) if keys else 0
+    return sliced.select(*rows.columns, (F.col("_place") - first + 1).alias(name))
 
 
 def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -51,9 +59,25 @@ def running_totals(
 ) -> DataFrame:
     """Add each name in `totals`: the sum of its column up to and including the row."""
     sliced = materialize(_slice(rows, [*keys, *order]))
+    within = (
+        Window.partitionBy("_slice", *keys)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {name: F.sum(amount).over(within) for name, amount in totals.items()}
+    slices = slice_count(sliced)
+    placed = sliced.repartitionById(max(slices, 1), "_slice")
+    if slices > 1:
+        # Only the first group of a slice can have begun before it: at most one row per slice.
+        placed = placed.join(F.broadcast(_carried(sliced, keys, totals)), ["_slice", *keys], "left")
+        sums = {name: own + F.coalesce(f"_carry.{name}", F.lit(0)) for name, own in sums.items()}
+    return placed.select(*rows.columns, *(total.alias(name) for name, total in sums.items()))
+
+
+def _carried(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """For each slice that continues a group, `_carry`: the group's totals before it."""
     earlier = _earlier_slices(keys)
-    # Only the first group of a slice can have begun before it: at most one row per slice.
-    carried = (
+    return (
         sliced.groupBy("_slice", *keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
         .select(
@@ -64,20 +88,6 @@ def running_totals(
         )
         .where(F.col("_earlier") > 0)
     )
-    within = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = [
-        (F.sum(amount).over(within) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
-        for name, amount in totals.items()
-    ]
-    return (
-        sliced.repartitionById(task_count(rows.sparkSession), "_slice")
-        .join(F.broadcast(carried), ["_slice", *keys], "left")
-        .select(*rows.columns, *sums)
-    )
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:

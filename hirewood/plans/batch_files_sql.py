@@ -7,7 +7,8 @@ from hirewood.schemas import CELLS, NUMBER_CELLS
 BATCH_FILES = "SELECT * FROM batch_files WHERE file_name LIKE '%.csv'"
 
 BATCH_RECORDS = f"""
-SELECT file_name, line_no, {", ".join(CELLS)} FROM ({BATCH_FILES}) JOIN batch_rows USING (file_id)"""
+SELECT file_name, line_no, {", ".join(CELLS)}
+FROM ({BATCH_FILES}) JOIN batch_rows USING (file_id)"""
 
 FILE_NUMBERS = rf"""
 WITH numbers AS (
@@ -38,7 +39,9 @@ _TYPED = (
     | {cell: number(cell) for cell in NUMBER_CELLS}
     | {cell: whole_number(cell, kind) for cell, kind in WHOLE_NUMBER_CELLS.items()}
 )
-_BAD_CELLS = [f"(coalesce({cell}, '') <> '' AND {sql} IS NULL)::INT" for cell, sql in _TYPED.items()]
+_BAD_CELLS = [
+    f"(coalesce({cell}, '') <> '' AND {sql} IS NULL)::INT" for cell, sql in _TYPED.items()
+]
 
 TYPED_BATCHES = f"""
 SELECT file_name, line_no, {", ".join(f"{sql} AS {cell}" for cell, sql in _TYPED.items())},

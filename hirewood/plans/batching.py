@@ -235,13 +235,11 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("replaced")
     )
     entries = materialize(before.join(written, "file_name", "full"))
-    newer = BatchFolder(spark, folder)
-    after = newer.with_row_counts(newer.entries()).select(
-        F.col("file_name").alias("stored_as"), F.col("row_count").alias("rows_after")
-    )
+    after = BatchFolder(spark, folder).row_counts().toDF("stored_as", "rows_after")
     numbers = number_models(entries.select("file_name").where(is_batch_file(F.col("file_name"))))
     return (
-        entries.join(after, stored_name(F.col("file_name")) == F.col("stored_as"))
+        entries.join(after, stored_name(F.col("file_name")) == F.col("stored_as"), "left")
+        .fillna(0, ["rows_after"])
         .join(numbers, "file_name", "left")
         .select("file_name", state.alias("file_state"), "rows_before", "rows_after", "model_no")
     )

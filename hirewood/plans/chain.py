@@ -51,8 +51,7 @@ def run_chain(
     write_message_batches(numbered.withColumn("file_name", file_name), batches, ["file_name"])
 
     written = BatchFolder(spark, batches)
-    batch_no = batch_no_in(F.col("file_name")).alias("batch_no")
-    files = written.with_row_counts(written.names().select("file_id", batch_no))
+    files = written.row_counts().withColumn("batch_no", batch_no_in(F.col("file_id")))
     fitted = fit_batches(files, written.rows(), "file_id", REQUEST_LAYOUT, settings)
     save_models(fitted.as_models("batch_no"), models)
 

@@ -52,7 +52,8 @@ FROM ({category_values(BATCH_RECORDS)}) WHERE field_value IS NOT NULL
 GROUP BY file_name, field_name, field_value"""
 
 POOLED_CATEGORY_INDEXES = f"""
-SELECT *, least(frequency_rank, 9999)::INT AS category_index FROM ({ranked_values(BATCH_RECORDS)})"""
+SELECT *, least(frequency_rank, 9999)::INT AS category_index
+FROM ({ranked_values(BATCH_RECORDS)})"""
 
 _OWN_INDEX = """(SELECT category_index FROM indexes WHERE indexes.file_name = records.file_name
     AND field_name = '@' AND field_value = @) AS @_index"""

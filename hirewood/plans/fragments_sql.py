@@ -20,7 +20,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 def number(text: str) -> str:
     pattern = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value})
+        THEN {value} END"""
 
 
 def whole_number(text: str, data_type: str) -> str:

@@ -18,6 +18,9 @@ HLL_LOG_REGISTERS = 15
 FREQUENT_ONE_IN = 1_000
 FREQUENT_COUNTERS = 10_000
 
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+_MERGE_GROUPS = 128
+
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good message once, as an applicant record of 15 text cells."""
@@ -66,12 +69,18 @@ def approx_frequent_tool_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     These deserve a category of their own. A sketch finds them without grouping the long tail.
     """
     tools = F.col("haveworkedwith")
-    sizes = (F.lit(2 * FREQUENT_ONE_IN), F.lit(FREQUENT_COUNTERS))
-    frequent = F.call_function("approx_top_k", tools, *sizes)
+    sketch = F.call_function("approx_top_k_accumulate", tools, F.lit(FREQUENT_COUNTERS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(FREQUENT_COUNTERS))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(2 * FREQUENT_ONE_IN))
     return (
         fence(good_records(read_checked_messages(spark, data_dir)), "haveworkedwith")
         .where(tools.isNotNull())
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_count"))
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("records"))
+        # With a key, no records give no row instead of a sketch of no type.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("records").alias("total_count"))
         .select(F.inline("frequent").alias("haveworkedwith", "approx_count"), "total_count")
         .where(F.col("approx_count") * FREQUENT_ONE_IN >= F.col("total_count"))
     )

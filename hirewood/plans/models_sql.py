@@ -29,7 +29,8 @@ _SIZE = f"try_cast({digits(member('@') + '::VARCHAR', '[1-9][0-9]*')} AS INT)"
 CHECKED_SAVES = f"""
 WITH parsed AS (SELECT *, {strict_json("metadata_json")} AS document FROM saved_models),
 opened AS (SELECT *, {members("document")} FROM parsed),
-stated AS (SELECT *, [{each(_SIZE, ("numFeatures", "numClasses", "numTrees"))}] AS given FROM opened),
+stated AS (
+    SELECT *, [{each(_SIZE, ("numFeatures", "numClasses", "numTrees"))}] AS given FROM opened),
 sized AS (SELECT *, if(list_count(given) = 3, given, NULL) AS sizes FROM stated)
 SELECT model_name, save_id, saved_at,
     if(starts_with(model_name, 'rf_employment_model_'), {model_id("model_name[21:]")}, NULL)
@@ -38,7 +39,8 @@ SELECT model_name, save_id, saved_at,
     coalesce(trees, 0)::INT AS trees_found,
     CASE WHEN model_id IS NULL THEN 'bad_name' WHEN sizes IS NULL THEN 'bad_metadata'
         WHEN trees_found <> num_trees THEN 'missing_trees' ELSE 'ok' END AS status
-FROM sized LEFT JOIN (SELECT save_id, count(DISTINCT tree_no) AS trees FROM model_nodes GROUP BY ALL)
+FROM sized
+LEFT JOIN (SELECT save_id, count(DISTINCT tree_no) AS trees FROM model_nodes GROUP BY ALL)
     USING (save_id)"""
 
 MODEL_REGISTRY = f"""

@@ -85,7 +85,8 @@ SELECT request_id, model_ref, matched_save AS save_id, outcome, employment_statu
 FROM ({_answered_by_save(_SAVES_IN_FORCE)})"""
 
 _VOTES = f"""
-SELECT DISTINCT request_id, model_id, employment_status FROM ({GOOD_ANSWERS}) WHERE route = 'multi'"""
+SELECT DISTINCT request_id, model_id, employment_status
+FROM ({GOOD_ANSWERS}) WHERE route = 'multi'"""
 
 MULTI_MODEL_VOTES = f"""
 WITH tallies AS (

@@ -5,6 +5,7 @@ also take plain files such as `output3.csv`, and the tables `batch_files` and `b
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,7 @@ class BatchFolder:
 
     def entries(self) -> DataFrame:
         """`file_id`, `file_name` and `modified_at` of everything in the folder."""
-        if self._has_tables:
-            return self._table("batch_files")
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return (
-            reader.load(self._path)
-            .groupBy(_entry_name().alias("file_id"))
-            .agg(as_utc(F.max("modificationTime")).alias("modified_at"))
-            .select("file_id", F.col("file_id").alias("file_name"), "modified_at")
-        )
+        return self._table("batch_files") if self._has_tables else self._csv_entries
 
     def files(self) -> DataFrame:
         """The entries that are batch files: those whose name ends in `.csv`."""
@@ -62,11 +55,14 @@ class BatchFolder:
         """`file_id` and `file_name` of the batch files."""
         return self.files().drop("modified_at")
 
+    def row_counts(self) -> DataFrame:
+        """The `row_count` of each `file_id` that has rows."""
+        rows = self._table("batch_rows") if self._has_tables else self._csv_rows
+        return rows.groupBy("file_id").agg(F.count("*").alias("row_count"))
+
     def with_row_counts(self, entries: DataFrame) -> DataFrame:
         """Add its `row_count` to each of these entries."""
-        rows = self._table("batch_rows") if self._has_tables else self._csv_rows()
-        counts = rows.groupBy("file_id").agg(F.count("*").alias("row_count"))
-        return entries.join(counts, "file_id", "left").fillna(0, ["row_count"])
+        return entries.join(self.row_counts(), "file_id", "left").fillna(0, ["row_count"])
 
     def rows(self) -> DataFrame:
         """`file_id` and the 15 cells, as text, of each row, possibly of other entries as well.
@@ -76,13 +72,13 @@ class BatchFolder:
         """
         if self._has_tables:
             return self.numbered_rows().drop("line_no")
-        return self._csv_rows().where(is_batch_file(F.col("file_id"))).drop("part")
+        return self._csv_rows.where(is_batch_file(F.col("file_id"))).drop("part")
 
     def numbered_rows(self) -> DataFrame:
         """The rows of all entries with `line_no`, the place in the file; the header is 1."""
         if self._has_tables:
             return spread(self._table("batch_rows"), "file_id", "line_no")
-        rows = materialize(self._csv_rows().withColumn("_place", F.monotonically_increasing_id()))
+        rows = materialize(self._csv_rows.withColumn("_place", F.monotonically_increasing_id()))
         numbered = number_slices(rows.withColumnRenamed("part", "_slice"), ["file_id"], "row_no")
         return numbered.select("file_id", (F.col("row_no") + 1).alias("line_no"), *CELLS)
 
@@ -103,6 +99,18 @@ class BatchFolder:
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._path, name)
 
+    # Making a reader lists the folder, so each is made once.
+    @cached_property
+    def _csv_entries(self) -> DataFrame:
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return (
+            reader.load(self._path)
+            .groupBy(_entry_name().alias("file_id"))
+            .agg(as_utc(F.max("modificationTime")).alias("modified_at"))
+            .select("file_id", F.col("file_id").alias("file_name"), "modified_at")
+        )
+
+    @cached_property
     def _csv_rows(self) -> DataFrame:
         rows = self._spark.read.schema(CELLS_SCHEMA).options(**_READ_OPTIONS).csv(self._path)
         part = F.col("_metadata.file_path").alias("part")
@@ -133,7 +141,8 @@ def write_empty_batch_files(files: DataFrame, folder: str, names: Sequence[str])
     """Like `write_batch_files`, for files that hold only the header."""
     stored = [stored_name(F.col(name)).alias(name) for name in names]
     headers = files.select(*stored, *(F.lit(field).alias(field) for field in FIELDS))
-    _replace_files(headers, folder, names, header=False)
+    shared_out = headers.repartition(task_count(files.sparkSession), *names)
+    _replace_files(shared_out, folder, names, header=False)
 
 
 def stored_name(name: Column) -> Column:

@@ -42,6 +42,7 @@ class KeyedTable:
     ) -> None:
         self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
         self._snapshot_every = snapshot_every
+        self._written: list[str] = []
 
     def is_new(self) -> bool:
         return not self._live_folders()
@@ -56,11 +57,17 @@ class KeyedTable:
         version = _version(folders[-1]) + 1 if folders else 0
         rows = rows.to(empty_frame(self._spark, self._schema).schema)
         if version % self._snapshot_every == 0:
-            rows = self._newest_rows([*map(self._read_folder, folders), rows])
+            rows, folders = self._newest_rows([*map(self._read_folder, folders), rows]), []
+        name = f"{version:012d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{version:012d}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self._path}/{name}")
+        self._written = [*folders, name]
 
     def _live_folders(self) -> list[str]:
+        # The writer knows them, which spares a long-running stream an ever longer listing.
+        return self._written or self._listed_folders()
+
+    def _listed_folders(self) -> list[str]:
         live = []
         for name in reversed(child_names(self._spark, self._path)):
             if exists(self._spark, f"{self._path}/{name}/_SUCCESS"):

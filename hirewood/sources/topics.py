@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import as_utc, utc_now
-from hirewood.operators.messages import MESSAGE_KEY, check_messages
+from hirewood.operators.messages import check_messages
 from hirewood.operators.parsing import fence
 from hirewood.schemas import TABLES
 from hirewood.sources.folders import read_or_empty
 from hirewood.sources.sinks import KeyedTable
-from hirewood.sources.tables import read_table, spread, stream_table, table_path
+from hirewood.sources.tables import read_table, stream_table, table_path
 
 KAFKA_SCHEME = "kafka://"
 
 
 def read_checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded `topic_messages` with their `reason`; repeated deliveries are still in it."""
-    messages = spread(read_table(spark, data_dir, "topic_messages"), *MESSAGE_KEY)
-    return fence(check_messages(messages), "reason")
+    return fence(check_messages(read_table(spark, data_dir, "topic_messages")), "reason")
 
 
 @dataclass(frozen=True)

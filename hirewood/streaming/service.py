@@ -31,10 +31,14 @@ def start_service(
     Under `folder`, answers are appended to the table `history`, and refused requests and failed
     calls to the table `errors`. Each micro-batch uses the saves that are current by then.
     """
+    service, loaded_files = None, None
 
     def answer(parsed: DataFrame) -> DataFrame:
+        nonlocal service, loaded_files
         models = load_models(requests.sparkSession, model_folder)
-        return ModelService(models).answer(model_calls(parsed))
+        if (files := set(models.saves.inputFiles())) != loaded_files:
+            service, loaded_files = ModelService(models), files
+        return service.answer(model_calls(parsed))
 
     return _start(requests, folder, answer, trigger_seconds)
 

@@ -99,10 +99,11 @@ def test_dead_letters_are_not_added_twice(spark, odd_dir, tmp_path):
 
 def test_resumed_groups_read_each_message_once(spark, tmp_path):
     commits = [("old", "a", at(0), 1), ("new", "a", at(5), None)]
-    source = write_tables(tmp_path / "in", topic_messages=messages("a", 4), consumer_commits=commits)
+    rows = {"consumer_commits": commits, "topic_messages": messages("a", 4)}
+    source = write_tables(tmp_path / "in", **rows)
 
     def run():
-        tables = [read_table(spark, source, name) for name in ("consumer_commits", "topic_messages")]
+        tables = [read_table(spark, source, name) for name in rows]
         report = recovery.resume_groups(*tables, str(tmp_path / "out"))
         return dict(tuples(report.select("group_name", "messages_read")))
 

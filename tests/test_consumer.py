@@ -130,6 +130,6 @@ def test_the_live_consumer_skips_the_past_and_goes_by_the_wall_clock(spark, topi
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_replayed_live_traffic_is_batched_completely(request, spark, tables):
     source = request.getfixturevalue(tables)
-    good = run_sql(f"SELECT topic, count(*) FROM ({messages_sql.DECODED_MESSAGES}) GROUP BY 1", source)
+    good = f"SELECT topic, count(*) FROM ({messages_sql.DECODED_MESSAGES}) GROUP BY topic"
     batched = ingest.live_clock_ingest(spark, source).groupBy("topic").sum("row_count")
-    assert tuples(batched) == tuples(good)
+    assert tuples(batched) == tuples(run_sql(good, source))

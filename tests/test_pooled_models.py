@@ -75,8 +75,8 @@ def test_tied_splits_go_to_the_lowest_feature_and_threshold(cramped):
 
 def assert_same_predictions(scored, forest):
     compared = forest.transform(scored.withColumn("features", array_to_vector("features")))
-    probability = vector_to_array("probability")[1]
-    pairs = tuples(compared.select("predicted_class", "employed_probability", "prediction", probability))
+    theirs = ["prediction", vector_to_array("probability")[1]]
+    pairs = tuples(compared.select("predicted_class", "employed_probability", *theirs))
     assert pairs and all(pair[:2] == pytest.approx(pair[2:]) for pair in pairs)
 
 
@@ -86,8 +86,9 @@ def test_mllib_loads_an_exported_forest_and_agrees_with_it(spark, small_dir, tmp
     saved = load_models(spark, str(tmp_path / "models"))
     write_mllib_model(saved, largest.model_no, str(tmp_path / "exported"))
     rows = features.weighted_training_rows(spark, small_dir)
+    own_rows = rows.where(F.col("file_name") == largest.file_name)
     assert_same_predictions(
-        saved.score(largest.model_no, rows.where(rows.file_name == largest.file_name), TRAINER_LAYOUT),
+        saved.score(largest.model_no, own_rows, TRAINER_LAYOUT),
         RandomForestClassificationModel.load(str(tmp_path / "exported")),
     )
 

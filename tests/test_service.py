@@ -129,7 +129,8 @@ def test_the_model_saved_last_answers_beside_the_trainer(spark, tmp_path):
         add_rows(source, "topic_messages", rows)
         add_rows(source, "api_requests", [(step, at(0), *ASK_FIRST_MODEL)])
         messages = stream_table(spark, source, "topic_messages")
-        await_all(*service.start_retraining_service(messages, stream_requests(spark, source), folder))
+        requests = stream_requests(spark, source)
+        await_all(*service.start_retraining_service(messages, requests, folder))
     answers = service.logged_answers(spark, f"{folder}/service")
     assert tuples(answers.select("request_id", "model_id", "employment_status")) == [
         (0, 1, "Employed"),
@@ -156,7 +157,8 @@ def test_the_chain_accounts_for_every_record_and_call(request, spark, tmp_path,
     report = sorted(chain.run_chain(lines, requests, str(tmp_path), size).collect())
 
     payloads = [row[-1] for row in tuples(run_sql(producer_sql.PUBLISHED_MESSAGES, source))]
-    ids = [json.loads(text).get("id") or "" for text in payloads if not brute_force.message_reason(text)]
+    good = [json.loads(text) for text in payloads if not brute_force.message_reason(text)]
+    ids = [record.get("id") or "" for record in good]
     batches = {n + 1: ids[n * size :][:size] for n in range(math.ceil(len(ids) / size))}
     files = {(f"output{n}.csv",): batch for n, batch in batches.items()}
     assert applicant_ids(tmp_path / "batches") == files

@@ -58,7 +58,7 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
 def test_later_messages_get_greater_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for texts in ("ab", "cd"):
-        topic.publish(spark.createDataFrame(enumerate(texts, 1), "sequence_no long, payload string"))
+        topic.publish(spark.createDataFrame(enumerate(texts, 1), ["sequence_no", "payload"]))
     sent = read_table(spark, str(tmp_path), "topic_messages").select("msg_offset", "payload")
     assert tuples(sent) == list(enumerate("abcd"))
 

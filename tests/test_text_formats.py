@@ -69,7 +69,8 @@ def test_numeric_text(spark):
 
 def test_every_short_record_is_split_like_python_does_or_refused(spark):
     texts = ["".join(marks) for size in range(1, 7) for marks in product('a,"\n', repeat=size)]
-    for text, cells in tuples(column(spark, "text", texts).select("*", split_record(F.col("text")))):
+    records = column(spark, "text", texts)
+    for text, cells in tuples(records.select("text", split_record(F.col("text")))):
         lenient = next(csv.reader(io.StringIO(text, newline="")))
         spellings = [
             ['"' + cell.replace('"', '""') + '"'] + ([] if set(cell) & set(',"\n') else [cell])

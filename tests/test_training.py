@@ -45,6 +45,10 @@ def write_batches(folder, *batches):
     )
 
 
+def share_right():
+    return F.avg((F.col("predicted_class") == F.col("label")).cast("int"))
+
+
 def fit_checks(folder):
     return {row["file_name"]: row for row in run_sql(features_sql.FIT_CHECK, folder).to_pylist()}
 
@@ -99,9 +103,8 @@ def test_saved_models_hold_their_category_lists(trained):
 
 def test_loaded_models_repeat_the_reported_accuracy(spark, trained):
     folder, report, saved = trained
-    is_right = (F.col("predicted_class") == F.col("label")).cast("int")
     scored = models.score_records(BatchFolder(spark, folder).records(), saved)
-    shares = scored.groupBy("model_id", "file_name").agg(F.avg(is_right))
+    shares = scored.groupBy("model_id", "file_name").agg(share_right())
     share_of = {(model_id, name): share for model_id, name, share in tuples(shares)}
     for row in report:
         assert share_of.get((row.model_no, row.file_name)) == pytest.approx(row.accuracy)
@@ -112,8 +115,9 @@ def test_predictions_cover_the_training_rows_and_repeat_the_accuracy(spark, data
         report = training.train_batch_models(spark, folder).where("status = 'ready'")
         accuracies = dict(tuples(report.select("file_name", "accuracy")))
         kept = run_sql(features_sql.TRAINING_FEATURES, folder).select([0, 1, "label"])
-        predictions, hits = tuples(training.batch_model_predictions(spark, folder)), defaultdict(list)
+        predictions = tuples(training.batch_model_predictions(spark, folder))
         assert [row[:3] for row in predictions] == [r for r in tuples(kept) if r[0] in accuracies]
+        hits = defaultdict(list)
         for name, _, label, probability, predicted, word in predictions:
             assert 0 <= probability <= 1 and predicted == (probability > 0.5)
             assert word == ["Unemployed", "Employed"][predicted]
@@ -165,7 +169,7 @@ def test_forests_grown_in_tasks_are_as_good_as_those_of_mllib(spark, data_dir):
         fitted = fit_batches(batches, records.where(~is_held_out), "file_id", settings=settings)
         forests = fitted.forests.join(fitted.ready, "save_id")
         scored = score_batches(records.where(is_held_out), forests, "file_id")
-        return scored.agg(F.avg((F.col("predicted_class") == F.col("label")).cast("int"))).first()[0]
+        return scored.agg(share_right()).first()[0]
 
     assert held_out_accuracy(1) == pytest.approx(held_out_accuracy(10**9), abs=0.02)
 
@@ -201,9 +205,10 @@ def test_oversized_batches_that_cannot_be_fitted_are_reported(spark, tmp_path):
     folder = write_batches(tmp_path / "in", unlabelled, too_varied)
     session = session_with(spark, {limits.GROUP_ROWS: "10"})
     report = training.train_folder(session, folder, str(tmp_path / "models"))
-    assert [row[2:4] for row in tuples(report)] == [(0, "no_usable_rows"), (1, "too_many_categories")]
+    outcomes = tuples(report.select("training_rows", "status"))
+    assert outcomes == [(0, "no_usable_rows"), (1, "too_many_categories")]
     report = training.train_folder(session, folder, str(tmp_path / "models"), REQUEST_LAYOUT)
-    assert [(row[3], row[5]) for row in tuples(report)] == [("no_usable_rows", None), ("ready", 1.0)]
+    assert tuples(report.select("status", "accuracy")) == [("no_usable_rows", None), ("ready", 1.0)]
 
 
 def test_a_new_save_replaces_the_model_of_that_name(spark, tmp_path):
@@ -218,10 +223,11 @@ def test_a_new_save_replaces_the_model_of_that_name(spark, tmp_path):
 
 
 def test_retraining_follows_the_plan(spark, small_dir):
-    plan = run_sql(models_sql.RETRAIN_PLAN, small_dir).select(["file_name", "model_name", "decision"])
+    columns = ["file_name", "model_name", "decision"]
+    plan = run_sql(models_sql.RETRAIN_PLAN, small_dir).select(columns)
     report = training.retrain_outdated_models(spark, small_dir).where("accuracy IS NOT NULL")
     expected = [row for row in tuples(plan) if row[2] not in ("keep", "skip")]
-    assert expected and tuples(report.select(*plan.column_names)) == expected
+    assert expected and tuples(report.select(*columns)) == expected
 
 
 @pytest.mark.parametrize(
