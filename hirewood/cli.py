@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin
@@ -18,6 +19,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, and show or store the table that it reports."""
     options = vars(build_parser().parse_args(arguments))
     command, master, output = options.pop("command"), options.pop("master"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hirewood").setLevel(logging.INFO)
     try:
         report: DataFrame | None = command(spark or build_session(master), **options)
     except (FileExistsError, LookupError, ValueError) as error:

@@ -23,7 +23,7 @@ from hirewood.sources.model_folder import load_models
 from hirewood.sources.request_log import read_requests, stream_requests
 from hirewood.sources.survey_files import read_survey_lines
 from hirewood.sources.tables import read_table, stream_table
-from hirewood.sources.topics import open_topic, read_checked_messages
+from hirewood.sources.topics import open_topic, read_checked_messages, read_messages
 from hirewood.streaming import monitors
 from hirewood.streaming.ingest import ingest_backlog, ingest_live
 from hirewood.streaming.runner import await_all
@@ -77,8 +77,8 @@ def ingest_strictly(
     age_seconds: float = BatchLimits.age_seconds,
 ) -> DataFrame:
     """Write each recorded topic's batches to FOLDER, up to its first bad message."""
-    checked = read_checked_messages(spark, topic_folder)
-    return batching.ingest_strictly(checked, folder, BatchLimits(size, age_seconds))
+    messages = read_messages(spark, topic_folder)
+    return batching.ingest_strictly(messages, folder, BatchLimits(size, age_seconds))
 
 
 def rerun(
@@ -89,8 +89,8 @@ def rerun(
     age_seconds: float = BatchLimits.age_seconds,
 ) -> DataFrame:
     """Batch all recorded topics as one, replacing the batches of the same number in FOLDER."""
-    checked = read_checked_messages(spark, topic_folder)
-    return batching.rerun_consumer(checked, folder, BatchLimits(size, age_seconds))
+    messages = read_messages(spark, topic_folder)
+    return batching.rerun_consumer(messages, folder, BatchLimits(size, age_seconds))
 
 
 def dead_letters(spark: SparkSession, topic_folder: str, table: str) -> DataFrame:
@@ -104,7 +104,7 @@ def resume_groups(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     DATA_DIR holds the tables consumer_commits and topic_messages.
     """
     commits = read_table(spark, data_dir, "consumer_commits")
-    return recovery.resume_groups(commits, read_table(spark, data_dir, "topic_messages"), folder)
+    return recovery.resume_groups(commits, read_messages(spark, data_dir), folder)
 
 
 def load_batches(spark: SparkSession, batches: str, table: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Strict (RFC 8259) JSON parsing with `from_json`.
 
-`from_json` stops after the first value and ignores whatever follows it. To notice trailing text,
-a document is parsed as the middle of the list `[seal, document, seal]`. The seal holds the
-document's own hash, so only one whole JSON value can leave that list intact.
+`from_json` ignores whatever follows the first value, and reads `1` and `"1"` as the same text.
+One step solves both. A space is put after every quote, which leaves valid JSON valid and broken
+JSON broken, but makes every key and string begin with that mark:
+
+- a value is a string exactly if it is marked;
+- the text is parsed as the list `[text, end]`. `end` is unmarked, so no text can imitate it, and
+  only one whole JSON value leaves the list intact.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 STRING_PATTERN = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 
+_MARK = " "
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -23,55 +28,63 @@ _OPTIONS = {
 }
 
 
+def parse_checked(text: Column, schema: str) -> Column:
+    """Parse text that is known to be JSON."""
+    return F.from_json(text, schema, _OPTIONS)
+
+
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value, of any type."""
-    return _sealed_list(text, "string", lambda end: end == _seal(text)).isNotNull()
-
+    parsed = _parse_before(text, '"end"', "string")
+    # As the argument of a lambda, the parse runs once however often its result is used.
+    return F.exists(F.array(parsed), lambda once: _is_intact(once, F.get(once["items"], 1)))
 
-def strict_object(text: Column, members: Mapping[str, str]) -> Column:
-    """A struct of these members and types; null unless `text` is exactly one JSON object."""
-    fields = ", ".join(f"{name}: {kind}" for name, kind in {**members, "seal": "string"}.items())
-    return F.get(_sealed_list(text, f"struct<{fields}>", lambda end: end["seal"] == _hash(text)), 1)
 
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """Parse `text` for these keys. Only `object_members` can read the result."""
+    # A member that is JSON null would look absent. As `false` it is present and equals nothing.
+    no_nulls = F.when(text.contains("null"), F.regexp_replace(text, r"(:\s*)null", "$1false"))
+    return _parse_before(F.coalesce(no_nulls, text), '{"end":"end"}', _object_type(keys, _MARK))
 
-def parse_checked(text: Column, schema: str) -> Column:
-    """Parse text that is known to be JSON."""
-    return F.from_json(text, schema, _OPTIONS)
 
+def object_members(parsed: Column, keys: Sequence[str]) -> Column:
+    """A struct of the members for `keys`; null unless the text was exactly one JSON object.
 
-def member_text(member: Column) -> Column:
-    """A variant as text: a string's content, else JSON text. Null only for an absent member."""
-    return F.when(member.isNotNull(), F.coalesce(member.try_cast("string"), F.lit("null")))
+    A member is null if absent, the marked content of a string, or else compact JSON text in which
+    all strings are marked.
+    """
+    members, last = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+    return F.when(_is_intact(parsed, last["end"]), members.cast(_object_type(keys)))
 
 
 def is_string(member: Column) -> Column:
-    """Whether a variant is a JSON string."""
-    return F.schema_of_variant(member) == "STRING"
+    return member.startswith(_MARK)
 
 
-def is_integer(member: Column) -> Column:
-    """Whether a variant was written as a 64-bit integer, without fraction or exponent."""
-    return F.schema_of_variant(member) == "BIGINT"
+def is_list(member: Column) -> Column:
+    return member.startswith("[")
 
 
-def _sealed_list(text: Column, element_type: str, is_seal: Callable[[Column], Column]) -> Column:
-    """The parsed list `[seal, text, seal]`, or null if `text` has broken it."""
+def member_text(member: Column) -> Column:
+    """The member without its leading mark, to compare with text that holds no quote."""
+    return F.when(is_string(member), F.substr(member, F.lit(2))).otherwise(member)
 
-    def if_intact(parsed: Column) -> Column:
-        items = parsed["sealed"]
-        has_seals = is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
-        return F.when(parsed["corrupt"].isNull() & (F.size(items) == 3) & has_seals, items)
 
-    seal, comma = _seal(text), F.lit(",")
-    envelope = F.concat(F.lit('{"sealed":['), seal, comma, text, comma, seal, F.lit("]}"))
-    parsed = F.from_json(envelope, f"sealed array<{element_type}>, corrupt string", _OPTIONS)
-    # As the argument of a lambda, the parse runs once however often its result is used.
-    return F.get(F.transform(F.array(parsed), if_intact), 0)
+def list_members(member: Column) -> Column:
+    """The elements of a list, each like a member; null for anything but a list."""
+    return F.when(is_list(member), parse_checked(member, "array<string>"))
+
+
+def _object_type(keys: Sequence[str], mark: str = "") -> str:
+    fields = "".join(f"`{mark}{key}`: string, " for key in keys)
+    return f"struct<{fields}end: string>"
 
 
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit('{"seal":"'), _hash(text), F.lit('"}'))
+def _parse_before(text: Column, end: str, item_type: str) -> Column:
+    marked = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(f",{end}]}}"))
+    return F.from_json(envelope, f"items array<{item_type}>, corrupt string", _OPTIONS)
 
 
-def _hash(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _is_intact(parsed: Column, end: Column) -> Column:
+    return parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 2) & end.eqNullSafe("end")

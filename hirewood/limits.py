@@ -20,7 +20,7 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def trigger_bytes(spark: SparkSession) -> int:
-    """The most input that a file stream takes into one micro-batch; the rest follows in others."""
+    """The most input that a stream takes into one micro-batch; the rest follows in others."""
     share_of_cores = 256 * _MEGABYTE * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(TRIGGER_BYTES, str(share_of_cores)))
 

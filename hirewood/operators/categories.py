@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirewood.operators.joins import fits_broadcast, lookup_join
+from hirewood.operators.joins import fits_broadcast, lookup_join, split_by_size
 from hirewood.operators.ordering import number_rows
 from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES
 from hirewood.workspace import materialize
@@ -23,11 +23,18 @@ def count_categories(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rank_categories(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `category_index`, from 0 per key and field: most frequent first, ties by value."""
-    order = [F.desc("value_count"), "field_value"]
-    ranked = number_rows(counts, [*keys, "field_name"], order, "category_index")
+    ranked = number_rows(counts, [*keys, "field_name"], _by_frequency(), "category_index")
     return ranked.withColumn("category_index", F.col("category_index") - 1)
 
 
+def rank_in_batches(batches: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """`rank_categories` joined to `batches`, with a plain window wherever a batch fits a task."""
+    ordinary, oversized = split_by_size(materialize(batches), counts, key)
+    place = F.row_number().over(Window.partitionBy(key, "field_name").orderBy(*_by_frequency()))
+    ranked = ordinary.withColumn("category_index", place - 1)
+    return ranked if oversized is None else ranked.unionByName(rank_categories(oversized, [key]))
+
+
 def category_lists(rows: DataFrame, key: str) -> DataFrame:
     """Per key and field, `known_values` in index order.
 
@@ -47,14 +54,17 @@ def listed_categories(lists: DataFrame) -> DataFrame:
     return lists.select("*", entries).drop("known_values")
 
 
-def apply_indexes(rows: DataFrame, indexes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the four `*_index` columns from a table of indexes; skip rows with an unlisted value.
+def apply_indexes(
+    rows: DataFrame, indexes: DataFrame, keys: Sequence[str], unlisted: int | None = None
+) -> DataFrame:
+    """Replace the category cells by the four `*_index` columns, from a table of indexes.
 
+    A value that the table lacks gets the index `unlisted`; without one, its row is skipped.
     `keys` say whose index a table row belongs to. Rows that lack them are encoded once for every
     owner that knows all four of their values.
     """
     indexes = materialize(indexes.select(*keys, "field_name", "field_value", "category_index"))
-    small = fits_broadcast(indexes)
+    all_small, how = fits_broadcast(indexes), "inner" if unlisted is None else "left"
     # The tool list goes first: it is the widest column and the most selective.
     for cell in reversed(CATEGORY_CELLS):
         known = indexes.where(F.col("field_name") == cell).select(
@@ -63,11 +73,12 @@ def apply_indexes(rows: DataFrame, indexes: DataFrame, keys: Sequence[str]) -> D
             F.col("category_index").cast("int").alias(f"{cell}_index"),
         )
         on = [*(key for key in keys if key in rows.columns), cell]
-        rows = lookup_join(rows, known, on, small=small).drop(cell)
+        small = all_small or fits_broadcast(known)
+        rows = lookup_join(rows, known, on, how, small).drop(cell)
         if not small:
             # A salted join reads its input twice, which must not repeat the joins before it.
             rows = materialize(rows)
-    return rows
+    return rows if unlisted is None else rows.fillna(unlisted, list(CATEGORY_INDEXES))
 
 
 def index_in_place(rows: DataFrame, key: str) -> DataFrame:
@@ -91,3 +102,7 @@ def index_by_table(rows: DataFrame, key: str) -> DataFrame:
     """`index_in_place` for batches of any size, through a distributed table of indexes."""
     indexes = rank_categories(count_categories(rows, [key]), [key])
     return apply_indexes(rows.where("kept"), indexes, [key])
+
+
+def _by_frequency() -> list[Column]:
+    return [F.desc("value_count"), F.asc("field_value")]

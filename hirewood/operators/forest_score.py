@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewood.limits import broadcast_bytes
-from hirewood.operators.joins import apply_in_parts
+from hirewood.operators.joins import apply_in_parts, repeat_for_each
 from hirewood.operators.parsing import fence
 from hirewood.workspace import materialize
 
@@ -51,6 +51,19 @@ class ForestScorer:
         scored = fence(rows.withColumn("_scored", predict("save_id", "features")), "_scored")
         return scored.select(*rows.columns, "_scored.*")
 
+    def score_with_each(self, rows: DataFrame) -> DataFrame:
+        """Every row once per forest, with that forest's `save_id` and `predicted_class`."""
+        shared = self._shared
+        if shared is None:
+            addressed = repeat_for_each(rows, self._nodes.select("save_id").distinct())
+            return self.score(addressed).drop("employed_probability")
+
+        @F.arrow_udf("array<struct<save_id: bigint, predicted_class: int>>")
+        def predict(features: pa.Array) -> pa.Array:
+            return _predict_with_each(_Forests(*shared.value), feature_matrix(features))
+
+        return rows.select("*", F.inline(predict("features")))
+
     def _score_by_shuffle(self, rows: DataFrame) -> DataFrame:
         def score_part(part: pa.Table, nodes: pa.Table) -> pa.Table:
             return with_predictions(part, feature_matrix(part["features"]), nodes)
@@ -165,6 +178,18 @@ def _predict(forests: _Forests, save_ids: pa.Array, matrix: np.ndarray) -> pa.St
     )
 
 
+def _predict_with_each(forests: _Forests, matrix: np.ndarray) -> pa.ListArray:
+    save_ids, count = np.unique(forests.tree_saves), len(matrix)
+    classes = np.empty((count, len(save_ids)), np.int32)
+    for place, save_id in enumerate(save_ids):
+        prediction = _predict(forests, pa.repeat(save_id, count), matrix)
+        classes[:, place] = prediction.field("predicted_class")
+    answers = pa.StructArray.from_arrays(
+        [np.tile(save_ids, count), classes.ravel()], ["save_id", "predicted_class"]
+    )
+    return pa.ListArray.from_arrays(np.arange(count + 1) * len(save_ids), answers)
+
+
 def _descend(forests: _Forests, at: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     cells, row_starts = matrix.ravel(), rows * matrix.shape[1]
     while (slots := forests.slot.take(at)).max() >= 0:

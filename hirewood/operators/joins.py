@@ -81,8 +81,9 @@ def apply_in_parts(
     def apply(part: pa.Table, copy: pa.Table) -> pa.Table:
         return function(part.drop_columns(["_group", "_part"]), copy)
 
-    pairs = in_parts(rows, _row_salt(rows, salts)).cogroup(in_parts(table, _every_salt(salts)))
-    return pairs.applyInArrow(apply, schema)
+    # Renaming gives the table's columns their own identity, in case `rows` derives from it.
+    copies = in_parts(table.toDF(*table.columns), _every_salt(salts))
+    return in_parts(rows, _row_salt(rows, salts)).cogroup(copies).applyInArrow(apply, schema)
 
 
 def repeat_for_each(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.cells import filled
 from hirewood.functions.json_text import STRING_PATTERN, is_json, parse_checked
+from hirewood.operators.parsing import fence
 from hirewood.schemas import CELLS, FIELDS
 
 MESSAGE_KEY = ["topic", "msg_offset"]
@@ -30,7 +31,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         .when(~payload.rlike(r"\A\s*\x7b"), "not_object")
         .when(F.size(_unknown_keys(payload)) > 0, "unknown_field")
     )
-    return messages.withColumn("reason", reason)
+    return fence(messages.withColumn("reason", reason), "reason")
 
 
 def once_each(messages: DataFrame) -> DataFrame:
@@ -69,9 +70,9 @@ def good_records(checked: DataFrame, *columns: str) -> DataFrame:
     return decode_payloads(good_messages(checked, *columns, "payload"))
 
 
-def with_payloads(placed: DataFrame, good: DataFrame) -> DataFrame:
-    """Give messages their `payload` back, after they were sorted and batched without it."""
-    return placed.join(good.select(*MESSAGE_KEY, "payload").hint("merge"), MESSAGE_KEY)
+def with_payloads(placed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the `payload` to rows that were batched without it; `messages` has each one once."""
+    return placed.join(messages.select(*MESSAGE_KEY, "payload").hint("merge"), MESSAGE_KEY)
 
 
 def _unknown_keys(payload: Column) -> Column:

@@ -1,11 +1,11 @@
 """Parsing steps that run once per row, however many columns and filters build on them."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirewood.functions.json_text import is_json, strict_object
+from hirewood.functions.json_text import is_json, object_members, parse_object
 
 
 def fence(rows: DataFrame, name: str) -> DataFrame:
@@ -17,15 +17,16 @@ def fence(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def with_json_object(rows: DataFrame, source: str, members: Mapping[str, str]) -> DataFrame:
-    """Parse the text column `source` strictly, for the given members and their types.
+def with_json_object(rows: DataFrame, source: str, keys: Sequence[str]) -> DataFrame:
+    """Parse the text column `source` strictly, for the members with these keys.
 
     Adds the struct `document`, null unless the text is a JSON object, and `json_error`, which
     then says why: `not_json` or `not_object`.
     """
-    # JSON allows a key twice, and for variant members Spark offers this choice per session only.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col(source)
-    parsed = fence(rows.withColumn("document", strict_object(text, members)), "document")
+    text, document = F.col(source), F.col("document")
     error = F.when(is_json(text), "not_object").otherwise("not_json")
-    return parsed.withColumn("json_error", F.when(F.col("document").isNull(), error))
+    return (
+        fence(rows.withColumn("document", parse_object(text, keys)), "document")
+        .withColumn("document", object_members(document, keys))
+        .withColumn("json_error", F.when(document.isNull(), error))
+    )

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirewood.functions.json_text import is_integer
 from hirewood.functions.names import model_id_in, model_name
 from hirewood.operators.forest_score import ForestScorer
 from hirewood.operators.parsing import with_json_object
@@ -41,20 +40,14 @@ class SavedModels:
 
         The status is the first of `bad_name`, `bad_metadata` and `missing_trees`, else `ok`.
         """
-        stated = {name: F.col("document")[key] for key, name in _SIZES.items()}
-        is_stated = F.least(
-            *(
-                F.coalesce(is_integer(size) & (size.try_cast("int") > 0), F.lit(False))
-                for size in stated.values()
-            )
-        )
-        members = dict.fromkeys(_SIZES, "variant")
-        described = with_json_object(self.saves, "metadata_json", members).select(
+        stated = {name: _positive_int(F.col("document")[key]) for key, name in _SIZES.items()}
+        is_stated = F.least(*(size.isNotNull() for size in stated.values()))
+        described = with_json_object(self.saves, "metadata_json", list(_SIZES)).select(
             "model_name",
             "save_id",
             "saved_at",
             model_id_in(F.col("model_name")).alias("model_id"),
-            *(F.when(is_stated, size.try_cast("int")).alias(name) for name, size in stated.items()),
+            *(F.when(is_stated, size).alias(name) for name, size in stated.items()),
         )
         roots = self.nodes.where(F.col("node_no") == 0)
         trees = roots.groupBy("save_id").agg(F.count("*").cast("int").alias("trees_found"))
@@ -126,6 +119,10 @@ def current_saves(saves: DataFrame) -> DataFrame:
     )
 
 
+def _positive_int(member: Column) -> Column:
+    return F.when(member.rlike(r"\A[1-9][0-9]*\z"), member.try_cast("int"))
+
+
 def _is_whole() -> Column:
     return F.col("status") == "ok"
 

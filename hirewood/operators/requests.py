@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.cells import whole_number
 from hirewood.functions.features import REQUEST_KEYS, request_flags, request_number, request_vector
-from hirewood.functions.json_text import is_integer, is_string, member_text, parse_checked
+from hirewood.functions.json_text import is_list, is_string, list_members, member_text
 from hirewood.functions.names import written_model_id
 from hirewood.operators.parsing import fence, with_json_object
 from hirewood.schemas import NUMBER_CELLS
@@ -19,10 +19,6 @@ FIXED_PATHS = {
 }
 SCORING_ROUTES = ("single", "multi")
 
-# Most members are read as text. Variants are slower, but they tell 1 from "1" and [1] from "[1]".
-_TYPED_MEMBERS = dict.fromkeys(("employment", "haveworkedwith", "model_ids"), "variant")
-_MEMBERS = dict.fromkeys(REQUEST_KEYS, "string") | _TYPED_MEMBERS
-
 # Each reading of `model_ids` is worked out only on the route that uses it.
 _LISTS = {"listed_ids": "multi", "recap_ids": "recap"}
 
@@ -34,20 +30,26 @@ def read_bodies(rows: DataFrame, body: str) -> DataFrame:
     - `flags`: a struct of the seven 0/1 features.
     - `bad_feature_keys`: numbers that aren't numeric, and a tool list that isn't a string.
     - `features`: the twelve request features; null unless it is an object without such keys.
-    - `model_list`: `model_ids` as text, and `bad_model_list`: whether it is present but no list.
+    - `bad_model_list`: whether `model_ids` is present but no list.
     - `listed_ids`: per list element the model it names (3 or "3"), else null.
     - `recap_ids`: the distinct whole numbers in the list (3 or 3.0, but no strings).
     """
     document = F.col("document")
-    tools, model_list = document["haveworkedwith"], document["model_ids"]
-    elements = model_list.try_cast("array<variant>")
+    model_list, employment = document["model_ids"], document["employment"]
+    values = {key: member_text(document[key]) for key in REQUEST_KEYS}
+    values |= {key: request_number(values[key]) for key in NUMBER_CELLS}
+    # JSON true counts as the number 1, while the string "1" doesn't.
+    values["employment"] = (
+        F.when(employment == "true", "1").when(is_string(employment), "0").otherwise(employment)
+    )
     is_bad = {key: F.col(key).isNull() for key in NUMBER_CELLS}
-    is_bad["haveworkedwith"] = tools.isNotNull() & ~is_string(tools)
+    is_bad["haveworkedwith"] = ~is_string(document["haveworkedwith"])
     bad_keys = F.array(*(F.when(bad, key).otherwise("") for key, bad in is_bad.items()))
     is_valid = document.isNotNull() & (F.size("bad_feature_keys") == 0)
+    elements = list_members(model_list)
     return (
-        _with_member_texts(with_json_object(rows, body, _MEMBERS), body)
-        .withColumns({key: request_number(F.col(key)) for key in NUMBER_CELLS})
+        with_json_object(rows, body, [*REQUEST_KEYS, "model_ids"])
+        .withColumns(values)
         .withColumn("bad_feature_keys", F.array_remove(bad_keys, ""))
         .select(
             *rows.columns,
@@ -55,8 +57,7 @@ def read_bodies(rows: DataFrame, body: str) -> DataFrame:
             F.struct(*(flag.alias(name) for name, flag in request_flags().items())).alias("flags"),
             "bad_feature_keys",
             F.when(is_valid, request_vector()).alias("features"),
-            member_text(model_list).alias("model_list"),
-            (model_list.isNotNull() & elements.isNull()).alias("bad_model_list"),
+            (model_list.isNotNull() & ~is_list(model_list)).alias("bad_model_list"),
             F.transform(elements, _listed_id).alias("listed_ids"),
             F.array_distinct(F.array_compact(F.transform(elements, _recap_id))).alias("recap_ids"),
         )
@@ -137,28 +138,9 @@ def model_calls(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_member_texts(parsed: DataFrame, body: str) -> DataFrame:
-    """Add a text column for each request key, null only where the key is absent."""
-    document, employment = F.col("document"), F.col("document")["employment"]
-    texts = {
-        key: F.coalesce(document[key], F.when(F.array_contains("_given", key), "null"))
-        for key in REQUEST_KEYS
-        if key not in _TYPED_MEMBERS
-    }
-    texts["haveworkedwith"] = member_text(document["haveworkedwith"])
-    # JSON true counts as the number 1, while the string "1" doesn't.
-    true_as_one = F.replace(member_text(employment), F.lit("true"), F.lit("1"))
-    texts["employment"] = F.when(is_string(employment), "0").otherwise(true_as_one)
-
-    # A JSON null parses like an absent key, so a body that may hold one has its keys listed.
-    given = F.map_keys(parse_checked(F.col(body), "map<string, string>"))
-    may_hold_null = document.isNotNull() & F.col(body).contains("null")
-    return parsed.withColumn("_given", F.when(may_hold_null, given)).withColumns(texts)
-
-
 def _listed_id(element: Column) -> Column:
-    return F.when(is_integer(element) | is_string(element), written_model_id(member_text(element)))
+    return written_model_id(member_text(element))
 
 
 def _recap_id(element: Column) -> Column:
-    return F.when(~is_string(element), whole_number(element.try_cast("string")))
+    return F.when(~is_string(element), whole_number(element))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirewood.functions.json_text import parse_checked
+
 # The HTTP status of each outcome.
 HTTP_STATUS = {
     "ok": 200,
@@ -28,7 +30,8 @@ def answers_by_request(answers: DataFrame) -> DataFrame:
 def with_responses(handled: DataFrame) -> DataFrame:
     """Add `outcome`, `http_status` and `response` to parsed requests.
 
-    They must carry their `answers`, their recap counts and the `history_size` after them.
+    They must carry their `answers` and the `history_size` after them, and recaps their
+    `recap_body` and counts.
     """
     route, outcome, only = F.col("route"), F.col("outcome"), F.get("answers", 0)
     outcome_of = (
@@ -39,7 +42,7 @@ def with_responses(handled: DataFrame) -> DataFrame:
     )
     recap = F.format_string(
         '{"model_ids":%s,"employed_count":%d,"unemployed_count":%d}',
-        F.coalesce("model_list", F.lit("[]")),
+        F.coalesce(parse_checked(F.col("recap_body"), "model_ids string").model_ids, F.lit("[]")),
         "employed_count",
         "unemployed_count",
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import window_start
@@ -21,6 +21,7 @@ from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.messages import (
     ARRIVAL_ORDER,
     MESSAGE_KEY,
+    check_messages,
     decode_payloads,
     good_messages,
     once_each,
@@ -36,7 +37,7 @@ from hirewood.sources.batch_folder import (
     write_empty_batch_files,
     write_message_batches,
 )
-from hirewood.sources.topics import read_checked_messages
+from hirewood.sources.topics import read_checked_messages, read_messages
 from hirewood.workspace import job_folder, materialize
 
 PROGRESS_EVERY = 100
@@ -55,9 +56,9 @@ def batch_csv_lines(
     spark: SparkSession, data_dir: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """The exact lines of the consumer's CSV files, per topic and batch; line 1 is the header."""
-    checked = read_checked_messages(spark, data_dir)
-    assigned = topic_batches(good_messages(checked, "arrived_at"), limits)
-    records = decode_payloads(with_payloads(assigned, good_messages(checked, "payload")))
+    messages = read_messages(spark, data_dir)
+    assigned = topic_batches(good_messages(check_messages(messages), "arrived_at"), limits)
+    records = decode_payloads(with_payloads(assigned, once_each(messages)))
     header = F.struct(
         F.lit(1).cast("bigint").alias("line_no"),
         F.lit(None).cast("bigint").alias("msg_offset"),
@@ -155,63 +156,40 @@ def ingest_progress(
 
 
 def ingest_strictly(
-    checked: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
+    messages: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """Write each topic's batches up to its first bad message; account for all of its messages."""
-    is_bad = F.col("reason").isNotNull()
-    messages = materialize(once_each(checked.select(*ARRIVAL_ORDER, "reason", "payload")))
-    stops = messages.where(is_bad).groupBy("topic").agg(F.min("msg_offset").alias("stop_offset"))
-    messages = lookup_join(messages, stops, ["topic"], "left")
-    stop = F.col("stop_offset")
-    was_read = stop.isNull() | (F.col("msg_offset") < stop)
-
-    assigned = materialize(topic_batches(messages.where(was_read), limits))
-    closed = assigned.where(F.col("closed_by").isNotNull())
-    totals = messages.groupBy("topic", "stop_offset").agg(
-        F.count_if(was_read).alias("rows_read"),
-        F.count_if(F.col("msg_offset") > stop).alias("messages_unread"),
-    )
-    # A topic that ran to its end also writes its tail; one that stopped leaves it in the buffer.
-    last = F.max(F.struct("row_no", "batch_no"))
-    written = F.when(stop.isNull(), F.col("last_read")).otherwise(F.col("last_closed"))
-    rows_written = F.coalesce(written["row_no"], F.lit(0))
-    report = materialize(
-        totals.join(assigned.groupBy("topic").agg(last.alias("last_read")), "topic", "left")
-        .join(closed.groupBy("topic").agg(last.alias("last_closed")), "topic", "left")
-        .select(
-            "topic",
-            "stop_offset",
-            F.coalesce(written["batch_no"], F.lit(0)).alias("batches_written"),
-            rows_written.alias("rows_written"),
-            (F.col("rows_read") - rows_written).alias("rows_buffered"),
-            "messages_unread",
-        )
-    )
+    checked = materialize(once_each(check_messages(messages).select(*ARRIVAL_ORDER, "reason")))
+    bad = checked.where(F.col("reason").isNotNull())
+    stops = materialize(bad.groupBy("topic").agg(F.min("msg_offset").alias("stop_offset")))
+    small = fits_broadcast(stops)
+    checked = lookup_join(checked, stops, ["topic"], "left", small)
+    assigned = materialize(topic_batches(checked.where(_is_before_stop()), limits))
+    report = materialize(_account_for(checked, assigned))
 
     to_write = lookup_join(assigned, report.select("topic", "rows_written"), ["topic"])
-    to_write = to_write.where(F.col("row_no") <= F.col("rows_written"))
-    to_write = with_payloads(to_write, messages.where(was_read))
-    write_message_batches(as_file_rows(to_write), folder, ["topic", "file_name"])
+    to_write = as_file_rows(to_write.where(F.col("row_no") <= F.col("rows_written")))
+    read = lookup_join(messages, stops, ["topic"], "left", small).where(_is_before_stop())
+    write_message_batches(with_payloads(to_write, once_each(read)), folder, ["topic", "file_name"])
     return report
 
 
 def ingest_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict ingest: per topic, where it stopped and what was written, buffered and never read."""
-    checked = read_checked_messages(spark, data_dir)
-    return ingest_strictly(checked, job_folder(spark, "strict-ingest"))
+    return ingest_strictly(read_messages(spark, data_dir), job_folder(spark, "strict-ingest"))
 
 
 def rerun_consumer(
-    checked: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
+    messages: DataFrame, folder: str, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """Write one consumer's batches of all topics into `folder`, from 1; return their names.
 
     Files with those names are replaced, and any other file stays.
     """
-    good = materialize(good_messages(checked, "arrived_at", "payload"))
-    assigned = materialize(assign_batches(good.drop("payload"), None, ARRIVAL_ORDER, limits))
-    write_message_batches(as_file_rows(with_payloads(assigned, good)), folder, ["file_name"])
-    return as_file_rows(assigned.where(F.col("batch_pos") == 1)).select("file_name")
+    good = good_messages(check_messages(messages), "arrived_at")
+    placed = as_file_rows(materialize(assign_batches(good, None, ARRIVAL_ORDER, limits)))
+    write_message_batches(with_payloads(placed, once_each(messages)), folder, ["file_name"])
+    return placed.where(F.col("batch_pos") == 1).select("file_name")
 
 
 def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +205,7 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     write_batch_files(records, folder, ["file_name"])
     write_empty_batch_files(before.where(F.col("rows_before") == 0), folder, ["file_name"])
 
-    written = rerun_consumer(read_checked_messages(spark, data_dir), folder)
+    written = rerun_consumer(read_messages(spark, data_dir), folder)
     written = written.withColumn("is_new", F.lit(True))
     state = (
         F.when(F.col("is_new").isNull(), "kept")
@@ -243,3 +221,31 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(numbers, "file_name", "left")
         .select("file_name", state.alias("file_state"), "rows_before", "rows_after", "model_no")
     )
+
+
+def _is_before_stop() -> Column:
+    return F.col("stop_offset").isNull() | (F.col("msg_offset") < F.col("stop_offset"))
+
+
+def _account_for(checked: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per topic, how its messages divide into written, buffered and unread ones."""
+    stop, place = F.col("stop_offset"), F.struct("row_no", "batch_no")
+    totals = checked.groupBy("topic", "stop_offset").agg(
+        F.count_if(_is_before_stop()).alias("rows_read"),
+        F.count_if(F.col("msg_offset") > stop).alias("messages_unread"),
+    )
+    ends = assigned.groupBy("topic").agg(
+        F.max(place).alias("last_read"),
+        F.max(F.when(F.col("closed_by").isNotNull(), place)).alias("last_closed"),
+    )
+    # A topic that ran to its end also writes its tail; one that stopped leaves it in the buffer.
+    written = F.when(stop.isNull(), F.col("last_read")).otherwise(F.col("last_closed"))
+    rows_written = F.coalesce(written["row_no"], F.lit(0))
+    return totals.join(ends, "topic", "left").select(
+        "topic",
+        "stop_offset",
+        F.coalesce(written["batch_no"], F.lit(0)).alias("batches_written"),
+        rows_written.alias("rows_written"),
+        (F.col("rows_read") - rows_written).alias("rows_buffered"),
+        "messages_unread",
+    )

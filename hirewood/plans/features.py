@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.features import pack_features, unpack_features
 from hirewood.limits import task_count
-from hirewood.operators.categories import count_categories, rank_categories
+from hirewood.operators.categories import count_categories, rank_categories, rank_in_batches
 from hirewood.operators.features import (
     check_fit,
     count_classes,
@@ -26,9 +26,11 @@ QUANTILE_ACCURACY = 5_000
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file and category field, its values ranked by frequency, ties by value."""
-    counts = count_categories(BatchFolder(spark, data_dir).records(), ["file_name"])
-    ranked = rank_categories(counts, ["file_name"])
-    return ranked.withColumn("category_index", F.col("category_index").cast("int"))
+    folder = BatchFolder(spark, data_dir)
+    counts = count_categories(folder.rows(), ["file_id"])
+    ranked = rank_in_batches(folder.with_row_counts(folder.names()), counts, "file_id")
+    index = F.col("category_index").cast("int")
+    return ranked.select("file_name", "field_name", "field_value", "value_count", index)
 
 
 def pooled_indexes(records: DataFrame, max_bins: int = ForestSettings.max_bins) -> DataFrame:

@@ -7,7 +7,7 @@ from hirewood.functions.names import employment_status, model_name
 from hirewood.operators.categories import apply_indexes, count_categories, listed_categories
 from hirewood.operators.features import encode_as_requests, prepare_records
 from hirewood.operators.forest_score import accuracy, hit_counts
-from hirewood.operators.joins import lookup_join, repeat_for_each
+from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.training import trainer_rows
@@ -124,17 +124,17 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     models = load_models(spark, data_dir)
     usable = models.usable(REQUEST_LAYOUT)
     rows = encode_as_requests(BatchFolder(spark, data_dir).records()).select("features", "label")
-    scored = models.scorer(usable).score(repeat_for_each(rows, usable))
+    scored = models.scorer(usable).score_with_each(rows)
 
     def recall(label: int) -> Column:
         is_right = F.col("predicted_class") == label
         return F.avg(F.when(F.col("label") == label, is_right.cast("int")))
 
-    results = scored.groupBy("model_id").agg(
+    results = scored.groupBy("save_id").agg(
         *hit_counts(), recall(1).alias("employed_recall"), recall(0).alias("unemployed_recall")
     )
     board = materialize(
-        usable.join(results, "model_id", "left").fillna(0, ["scored_rows", "correct_rows"])
+        usable.join(results, "save_id", "left").fillna(0, ["scored_rows", "correct_rows"])
     )
     tied = board.groupBy("correct_rows").count()
     places = running_totals(tied, [], [F.desc("correct_rows")], {"as_good": "count"})
@@ -164,13 +164,10 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum("value_count").alias(f"{kind}_rows"), F.count("*").alias(f"{kind}_values")
 
     seen = lookup_join(counts, known, value).groupBy("model_id", *column).agg(*sizes("seen"))
-    columns = (
-        folder.names()
-        .withColumn("field_name", F.explode(F.lit(list(CATEGORY_CELLS))))
-        .join(counts.groupBy(*column).agg(*sizes("filled")), column, "left")
-    )
+    filled = counts.groupBy(*column).agg(*sizes("filled"))
+    columns = _per_field(folder.names()).join(filled, column, "left")
     return (
-        repeat_for_each(columns, usable.select("model_id"))
+        lookup_join(columns, _per_field(usable.select("model_id")), ["field_name"])
         .join(seen, ["model_id", *column], "left")
         .fillna(0)
         .select(
@@ -182,3 +179,7 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("filled_values") - F.col("seen_values")).alias("unseen_values"),
         )
     )
+
+
+def _per_field(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("field_name", F.explode(F.lit(list(CATEGORY_CELLS))))

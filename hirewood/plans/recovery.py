@@ -11,7 +11,7 @@ from hirewood.plans.batching import topic_batches
 from hirewood.schemas import TABLES
 from hirewood.sources.sinks import KeyedTable, append_once
 from hirewood.sources.tables import read_table
-from hirewood.sources.topics import read_checked_messages
+from hirewood.sources.topics import read_checked_messages, read_messages
 from hirewood.workspace import job_folder, materialize
 
 READER = ["group_name", "topic"]
@@ -69,7 +69,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart every consumer group: where it resumes, how much it reads, and where it ends."""
     return resume_groups(
         read_table(spark, data_dir, "consumer_commits"),
-        read_table(spark, data_dir, "topic_messages"),
+        read_messages(spark, data_dir),
         job_folder(spark, "resume"),
     )
 
@@ -103,7 +103,7 @@ def recover_lost_buffers(
         .where(F.col("msg_offset") <= F.col("resume_after"))
         .select("group_name", *MESSAGE_KEY, F.col("batch_no").cast("int"))
     )
-    log = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_KEY, "payload")
+    log = read_messages(spark, data_dir).select(*MESSAGE_KEY, "payload")
     payloads = lookup_join(log, lost.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
     return lost.join(once_each(payloads), MESSAGE_KEY).select(*lost.columns, "payload")
 

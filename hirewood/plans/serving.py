@@ -83,10 +83,11 @@ def replay_service(requests: DataFrame, models: SavedModels, folder: str) -> Dat
     log_answers(answers, f"{folder}/history")
 
     is_recap = (F.col("route") == "recap") & F.col("reason").isNull()
+    recap_body = F.when(is_recap, F.col("body")).alias("recap_body")
     entries = answers.where(F.col("outcome") == "ok")
     handled = with_responses(
         running_totals(
-            parsed.select(*REPLAY_ORDER, "route", "model_ref", "model_list", "reason")
+            parsed.select(*REPLAY_ORDER, "route", "model_ref", "reason", recap_body)
             .join(answers_by_request(answers), "request_id", "left")
             .join(recap_counts(parsed.where(is_recap), entries, REPLAY_ORDER), "request_id", "left")
             .fillna(0, ["entries_added", *RECAP_COUNTS]),

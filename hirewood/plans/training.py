@@ -125,9 +125,8 @@ def train_pooled(
     """
     spark, save_id = records.sparkSession, new_save_id(F.lit(model_id))
     if layout == TRAINER_LAYOUT:
-        indexes = pooled_indexes(records, settings.max_bins)
-        rows = trainer_rows(apply_indexes(prepare_records(records).where("kept"), indexes, []))
-        categories = _pooled_lists(indexes).select(save_id, "field_name", "known_values")
+        rows, lists = _index_pooled(records, settings.max_bins)
+        categories = lists.select(save_id, "field_name", "known_values")
     else:
         rows = encode_as_requests(records)
         categories = empty_frame(spark, TABLES["model_categories"])
@@ -160,14 +159,14 @@ def grow_reproducible_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return grow_exact_tree(encode_as_requests(BatchFolder(spark, data_dir).records()))
 
 
-def _pooled_lists(indexes: DataFrame) -> DataFrame:
-    # A list names one value per bin; the rarer values that shared the last bin stay unlisted.
+def _index_pooled(records: DataFrame, max_bins: int) -> tuple[DataFrame, DataFrame]:
+    """The training rows under the pooled indexes, and each field's `known_values`."""
+    # A list names one value per bin; the rarer values that share the last bin stay unlisted.
+    listed = pooled_indexes(records, max_bins).where(F.col("frequency_rank") < max_bins)
+    rows = apply_indexes(prepare_records(records).where("kept"), listed, [], unlisted=max_bins - 1)
     entries = F.sort_array(F.collect_list(F.struct("category_index", "field_value")))
-    return (
-        indexes.where(F.col("frequency_rank") == F.col("category_index"))
-        .groupBy("field_name")
-        .agg(entries["field_value"].alias("known_values"))
-    )
+    lists = listed.groupBy("field_name").agg(entries["field_value"].alias("known_values"))
+    return trainer_rows(rows), lists
 
 
 def _labelled_predictions(scored: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
 }
 
+# Escaping may triple a name's length, paths refuse control characters, and Spark's listings skip
+# what looks like an unfinished upload.
+_NAME_BYTES = 80
+_UNSAFE_NAME = r"\p{Cntrl}|\._COPYING_\z"
+
 
 class BatchFolder:
     """The trainer's input at `path`: the tables `batch_files` and `batch_rows`, or CSV batches.
@@ -83,18 +88,21 @@ class BatchFolder:
         return numbered.select("file_id", (F.col("row_no") + 1).alias("line_no"), *CELLS)
 
     def records(self) -> DataFrame:
-        """`file_name` and the 15 cells of every row of a batch file."""
-        return self._named(self.rows()).select("file_name", *CELLS)
+        """The `rows` of the batch files alone."""
+        if not self._has_tables:
+            return self.rows()
+        wanted = self.files().select("file_id")
+        if fits_broadcast(wanted):
+            return self.rows().join(F.broadcast(wanted), "file_id", "left_semi")
+        # Of very many files, few have rows without being a batch.
+        unwanted = self.row_counts().join(wanted, "file_id", "left_anti")
+        return lookup_join(self.rows(), unwanted, ["file_id"], "left_anti")
 
     def numbered_records(self) -> DataFrame:
-        """`records` with their `line_no`."""
-        return self._named(self.numbered_rows()).select("file_name", "line_no", *CELLS)
-
-    def _named(self, rows: DataFrame) -> DataFrame:
-        if self._has_tables:
-            names = self.names()
-            return lookup_join(rows, names, ["file_id"], small=fits_broadcast(names))
-        return rows.where(is_batch_file(F.col("file_id"))).withColumnRenamed("file_id", "file_name")
+        """`file_name`, `line_no` and the 15 cells of every row of a batch file."""
+        names = self.names()
+        named = lookup_join(self.numbered_rows(), names, ["file_id"], small=fits_broadcast(names))
+        return named.select("file_name", "line_no", *CELLS)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._path, name)
@@ -146,9 +154,10 @@ def write_empty_batch_files(files: DataFrame, folder: str, names: Sequence[str])
 
 
 def stored_name(name: Column) -> Column:
-    """The name itself, unless it is empty or too long to be part of a path once escaped."""
-    shortened = F.concat(F.sha1(name), F.lit("~"), F.right(name, F.lit(8)))
-    return F.when(F.octet_length(name).between(1, 80), name).otherwise(shortened)
+    """The name itself if a folder can have it; else its hash, with the ending kept."""
+    ending = F.regexp_extract(name, r"\.[a-zA-Z]{1,8}\z", 0)
+    is_safe = F.octet_length(name).between(1, _NAME_BYTES) & ~name.rlike(_UNSAFE_NAME)
+    return F.when(is_safe, name).otherwise(F.concat(F.sha1(name), ending))
 
 
 def _in_file_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:

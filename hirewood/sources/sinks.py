@@ -24,6 +24,12 @@ def epoch_folder(table: str, epoch: int) -> str:
     return f"{table}/epoch={epoch}"
 
 
+def stored_epochs(spark: SparkSession, table: str) -> frozenset[int]:
+    """The micro-batches that have an `epoch_folder` in the table."""
+    names = (name.partition("=") for name in child_names(spark, table))
+    return frozenset(int(value) for column, _, value in names if column == "epoch")
+
+
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 

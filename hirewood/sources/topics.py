@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import as_utc, utc_now
+from hirewood.limits import trigger_bytes
 from hirewood.operators.messages import check_messages
-from hirewood.operators.parsing import fence
 from hirewood.schemas import TABLES
 from hirewood.sources.folders import read_or_empty
 from hirewood.sources.sinks import KeyedTable
@@ -18,10 +18,18 @@ from hirewood.sources.tables import read_table, stream_table, table_path
 
 KAFKA_SCHEME = "kafka://"
 
+# Kafka bounds a micro-batch by its number of messages, so one is taken to be this large.
+_MESSAGE_BYTES = 512
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded `topic_messages`; repeated deliveries are still in it."""
+    return read_table(spark, data_dir, "topic_messages")
+
 
 def read_checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded `topic_messages` with their `reason`; repeated deliveries are still in it."""
-    return fence(check_messages(read_table(spark, data_dir, "topic_messages")), "reason")
+    """`read_messages` with the `reason` of each bad one."""
+    return check_messages(read_messages(spark, data_dir))
 
 
 @dataclass(frozen=True)
@@ -101,7 +109,8 @@ class KafkaTopic:
 
     def _stream(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.read_options(starting_offsets))
-        return from_kafka_records(reader.load())
+        most_messages = max(1, trigger_bytes(spark) // _MESSAGE_BYTES)
+        return from_kafka_records(reader.option("maxOffsetsPerTrigger", most_messages).load())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -11,6 +11,7 @@ comes far out of order, the batches from its place on. The outcome is therefore
 the stream is split or restarted.
 """
 
+import logging
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
@@ -28,24 +29,16 @@ from hirewood.operators.batching import (
     summarize_batches,
 )
 from hirewood.operators.joins import lookup_join
-from hirewood.operators.messages import (
-    ARRIVAL_ORDER,
-    MESSAGE_KEY,
-    bad_messages,
-    check_messages,
-    once_each,
-    with_payloads,
-)
+from hirewood.operators.messages import ARRIVAL_ORDER, with_payloads
 from hirewood.sources.batch_folder import write_empty_batch_files, write_message_batches
-from hirewood.sources.folders import exists, read_or_empty
-from hirewood.sources.sinks import KeyedTable, append_once, epoch_folder
+from hirewood.sources.sinks import KeyedTable
+from hirewood.streaming.inbox import Inbox, check_once
 from hirewood.streaming.runner import await_all, start_stream
 from hirewood.workspace import materialize
 
-_INBOX = (
-    "topic string, msg_offset bigint, arrived_at timestamp_ntz, payload string, reason string, "
-    "epoch bigint"
-)
+_log = logging.getLogger(__name__)
+
+# `written_by` names the run that delivered a batch; it is null while the batch waits its turn.
 _LEDGER = (
     "feed string, batch_no int, row_count bigint, first_offset bigint, last_offset bigint, "
     "closed_by string, last_message struct<arrived_at: timestamp_ntz, topic: string, "
@@ -100,11 +93,11 @@ class Consumer:
         sink: BatchSink | None = None,
         merged: bool = False,
     ) -> None:
-        self._spark, self._folder = spark, folder
-        self._limits, self._max_batches = limits, max_batches
+        self._folder, self._limits, self._max_batches = folder, limits, max_batches
         self._sink = sink or CsvSink(f"{folder}/batches")
         self._feed = F.lit("all") if merged else F.col("topic")
         self._order = ARRIVAL_ORDER if merged else ["msg_offset"]
+        self._inbox = Inbox(spark, folder)
         self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, _BATCH_KEY)
         self._run_id = uuid.uuid4().hex
         self.has_finished = False
@@ -121,20 +114,20 @@ class Consumer:
                 self.has_finished = self._has_reached_limit()
 
         def consume(checked: DataFrame, epoch: int) -> None:
-            self._land(checked, epoch)
+            self._inbox.add(checked, epoch)
             deliver()
 
         # An earlier run may have left messages in the inbox.
-        if exists(self._spark, f"{self._folder}/inbox"):
+        if not self._inbox.is_empty():
             deliver()
-        return start_stream(_check_once(messages), self._folder, consume, trigger_seconds)
+        return start_stream(check_once(messages), self._folder, consume, trigger_seconds)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Consume what the stream holds now, and stop.
 
         A backlog's files come in any order, so all are landed first and each batch is cut once.
         """
-        await_all(start_stream(_check_once(messages), self._folder, self._land))
+        await_all(start_stream(check_once(messages), self._folder, self._inbox.add))
         self._cut()
 
     def batches(self) -> DataFrame:
@@ -158,9 +151,14 @@ class Consumer:
             F.max(F.when(~is_waiting, F.col("last_offset"))).alias("last_offset"),
             F.sum(F.when(is_waiting, F.col("row_count"))).alias("rows_waiting"),
         )
-        feeds = self._inbox().select("feed").distinct().join(totals, "feed", "left")
-        counted = feeds.fillna(0, ["batches_written", "rows_written", "rows_waiting"])
-        return counted.withColumnRenamed("feed", "topic")
+        return (
+            self._inbox.read()
+            .select(self._feed.alias("feed"))
+            .distinct()
+            .join(totals, "feed", "left")
+            .fillna(0, ["batches_written", "rows_written", "rows_waiting"])
+            .withColumnRenamed("feed", "topic")
+        )
 
     def _has_reached_limit(self) -> bool:
         if self._max_batches is None:
@@ -169,62 +167,63 @@ class Consumer:
         closed = self._ledger.read().groupBy("feed").agg(F.count_if(is_closed).alias("batches"))
         return (closed.agg(F.min("batches")).first()[0] or 0) >= self._max_batches
 
-    def _inbox(self) -> DataFrame:
-        inbox = read_or_empty(self._spark, f"{self._folder}/inbox", _INBOX)
-        return inbox.withColumn("feed", self._feed)
-
-    def _land(self, checked: DataFrame, epoch: int) -> None:
-        landing = epoch_folder(f"{self._folder}/inbox", epoch)
-        append_once(checked, landing, MESSAGE_KEY)
-        bad = bad_messages(read_or_empty(self._spark, landing, _INBOX))
-        append_once(bad, epoch_folder(f"{self._folder}/dead_letters", epoch), MESSAGE_KEY)
-
     def _cut(self) -> None:
         """Batch the messages that aren't settled, deliver the batches, then record them."""
         pending, reopened = self._unsettled()
+        assigned = materialize(self._assign(pending))
+        batches = materialize(self._ledger_rows(assigned))
+
+        messages = with_payloads(assigned.where("is_due"), pending)
+        due = batches.where(F.col("written_by").isNotNull()).select(*_BATCH_KEY, "row_count")
+        self._sink.write(messages.select(*_BATCH_KEY, "batch_pos", "payload"), due)
+        vanished = reopened.join(batches, _BATCH_KEY, "left_anti").withColumn("row_count", F.lit(0))
+        if not vanished.isEmpty():
+            self._sink.withdraw(vanished)
+        self._ledger.upsert(batches.unionByName(vanished, allowMissingColumns=True))
+
+        if _log.isEnabledFor(logging.INFO):
+            count, rows = due.agg(F.count("*"), F.sum("row_count")).first()
+            _log.info("Delivered %d batches with %d rows.", count, rows or 0)
+
+    def _assign(self, pending: DataFrame) -> DataFrame:
+        """Each message's batch, numbered on from the settled ones, and whether it `is_due`."""
         arrivals = pending.select("feed", *ARRIVAL_ORDER, "epoch", *_SETTLED_COUNTS, "clock")
         assigned = assign_batches(arrivals, "feed", self._order, self._limits, "clock")
         is_due = F.lit(True)
         if self._max_batches is not None:
             is_due = F.col("own_batches") + F.col("batch_no") <= self._max_batches
         batch_no = (F.col("batch_no") + F.col("batches_before")).cast("int")
-        assigned = materialize(assigned.withColumns({"is_due": is_due, "batch_no": batch_no}))
-        batches = materialize(
-            summarize_batches(
-                assigned,
-                ["feed"],
-                *offset_range(),
-                F.max_by(F.struct(*ARRIVAL_ORDER), "batch_pos").alias("last_message"),
-                F.min("epoch").alias("first_epoch"),
-                F.max("epoch").alias("last_epoch"),
-                F.when(F.bool_and("is_due"), self._run_id).alias("written_by"),
-            )
+        numbered = assigned.withColumns({"is_due": is_due, "batch_no": batch_no})
+        return numbered.drop(*_SETTLED_COUNTS, "clock", "row_no")
+
+    def _ledger_rows(self, assigned: DataFrame) -> DataFrame:
+        return summarize_batches(
+            assigned,
+            ["feed"],
+            *offset_range(),
+            F.max_by(F.struct(*ARRIVAL_ORDER), "batch_pos").alias("last_message"),
+            F.min("epoch").alias("first_epoch"),
+            F.max("epoch").alias("last_epoch"),
+            F.when(F.bool_and("is_due"), self._run_id).alias("written_by"),
         )
 
-        due = with_payloads(assigned.where("is_due"), pending)
-        self._sink.write(
-            due.select(*_BATCH_KEY, "batch_pos", "payload"),
-            batches.where(F.col("written_by").isNotNull()).select(*_BATCH_KEY, "row_count"),
-        )
-        vanished = reopened.join(batches, _BATCH_KEY, "left_anti").withColumn("row_count", F.lit(0))
-        if not vanished.isEmpty():
-            self._sink.withdraw(vanished)
-        self._ledger.upsert(batches.unionByName(vanished, allowMissingColumns=True))
+    def _good_messages(self, first_epoch: int) -> DataFrame:
+        good = self._inbox.read(first_epoch).where(F.col("reason").isNull())
+        return good.withColumn("feed", self._feed)
 
     def _unsettled(self) -> tuple[DataFrame, DataFrame]:
         """The messages to batch, and the keys of the recorded batches that they replace.
 
         Each message carries its feed's `_SETTLED_COUNTS` and `clock`.
         """
-        good = self._inbox().where(F.col("reason").isNull())
         ledger = self._ledger.read().where(F.col("row_count") > 0)
         last_epoch = None if self._ledger.is_new() else ledger.agg(F.max("last_epoch")).first()[0]
         if last_epoch is None:
             start = dict.fromkeys(_SETTLED_COUNTS, F.lit(0)) | {"clock": F.col("arrived_at")}
-            return good.withColumns(start), ledger.select(*_BATCH_KEY)
+            return self._good_messages(0).withColumns(start), ledger.select(*_BATCH_KEY)
 
         place, end = self._place(F.struct(*ARRIVAL_ORDER)), self._place(F.col("last_message"))
-        arrivals, new = good.where(F.col("epoch") > last_epoch), F.col("new")
+        arrivals, new = self._good_messages(last_epoch + 1), F.col("new")
         news = arrivals.groupBy("feed").agg(F.min(place).alias("new"))
         is_affected = new.isNotNull() & ((F.col("closed_by") == "end") | (end > new))
         is_reopened = is_affected | F.col("written_by").isNull()
@@ -239,7 +238,7 @@ class Consumer:
         oldest_needed = F.coalesce(F.min("first_epoch"), F.lit(last_epoch + 1))
         first_epoch = reopened.agg(oldest_needed).first()[0]
         pending = (
-            lookup_join(good.where(F.col("epoch") >= first_epoch), settled, ["feed"], "left")
+            lookup_join(self._good_messages(first_epoch), settled, ["feed"], "left")
             .where(F.col("last_message").isNull() | (place > end))
             .withColumn("clock", F.coalesce("last_message.arrived_at", "arrived_at"))
             .fillna(0, _SETTLED_COUNTS)
@@ -249,7 +248,3 @@ class Consumer:
     def _place(self, message: Column) -> Column:
         """A value that compares as the message's place in its feed."""
         return F.struct(*(message[name].alias(name) for name in self._order))
-
-
-def _check_once(messages: DataFrame) -> DataFrame:
-    return check_messages(once_each(messages.select(*ARRIVAL_ORDER, "payload")))

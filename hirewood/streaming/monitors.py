@@ -15,7 +15,7 @@ from hirewood.functions.names import counted_model, status_counts
 from hirewood.operators.categories import count_categories, rank_categories
 from hirewood.operators.features import count_classes, encode_as_requests, prepare_records
 from hirewood.operators.forest_score import accuracy, hit_counts
-from hirewood.operators.joins import lookup_join, repeat_for_each
+from hirewood.operators.joins import lookup_join
 from hirewood.operators.messages import MESSAGE_KEY, check_messages, good_records, once_each
 from hirewood.operators.registry import SavedModels
 from hirewood.schemas import REQUEST_LAYOUT
@@ -169,14 +169,13 @@ class LiveAccuracy(Monitor):
     def _store(self, changes: DataFrame, epoch: int) -> None:
         """Add the micro-batch's hits to the stored ones, unless a row already includes it."""
         minute = window_start(F.col("arrived_at"), MINUTE).alias("minute_start")
-        rows = materialize(changes.select(minute, "features", "label"))
-        scored = self._scorer.score(repeat_for_each(rows, self._served))
+        scored = self._scorer.score_with_each(changes.select(minute, "features", "label"))
+        hits = materialize(scored.groupBy("save_id", "minute_start").agg(*hit_counts()))
         counters = ["scored_rows", "correct_rows"]
         stored = self._table.read().select(*self.keys, F.struct(*counters, "epoch").alias("stored"))
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counters}
         self._table.upsert(
-            scored.groupBy(*self.keys)
-            .agg(*hit_counts())
+            hits.join(self._served, "save_id")
             .join(stored, list(self.keys), "left")
             .where(F.col("stored").isNull() | (F.col("stored.epoch") < epoch))
             .withColumns({**sums, "epoch": F.lit(epoch)})

@@ -195,6 +195,7 @@ def _messages_and_commits():
         "only-bad": bad[:3],
         "": good[:1],
         "x" * 300: good[:2],
+        "nul\0": good[:1],
     }
     messages = []
     for topic, payloads in feeds.items():
@@ -229,6 +230,8 @@ def _batches():
         "output6.CSV": [cells()],
         "output7.csv\n": [cells()],
         "../a+b %41=é.csv": [cells(yearscode=str(n), employed=str(n // 5)) for n in range(10)],
+        "nul\0.csv": [cells()],
+        "output8.csv._COPYING_": [cells()],
         ".csv": [cells()],
         "": [cells()],
     }

@@ -12,7 +12,7 @@ from hirewood.plans import batching, recovery
 from hirewood.plans.messages import set_aside
 from hirewood.schemas import FIELDS
 from hirewood.sources.tables import read_table
-from hirewood.sources.topics import read_checked_messages
+from hirewood.sources.topics import read_checked_messages, read_messages
 from tests import brute_force
 from tests.helpers import add_rows, applicant_ids, at, cells, read_csv_batches, tuples, write_tables
 from tests.odd_rows import payload
@@ -53,8 +53,8 @@ def test_strict_ingest_writes_only_the_batches_closed_before_the_stop(spark, tmp
     stopped = messages("stopped", 6)
     stopped[3] = ("stopped", 3, at(0), None, "no JSON")
     folder = write_tables(tmp_path / "in", topic_messages=stopped + messages("whole", 3))
-    checked = read_checked_messages(spark, folder)
-    report = batching.ingest_strictly(checked, str(tmp_path / "out"), BatchLimits(size=2))
+    recorded = read_messages(spark, folder)
+    report = batching.ingest_strictly(recorded, str(tmp_path / "out"), BatchLimits(size=2))
     assert tuples(report) == [("stopped", 3, 1, 2, 1, 2), ("whole", None, 2, 3, 0, 0)]
     assert applicant_ids(tmp_path / "out") == {
         ("stopped", "output1.csv"): ["0", "1"],
@@ -66,8 +66,8 @@ def test_strict_ingest_writes_only_the_batches_closed_before_the_stop(spark, tmp
 def test_a_rerun_replaces_files_of_the_same_number_and_keeps_the_rest(spark, tmp_path):
     def run(name, count, size):
         source = write_tables(tmp_path / name, topic_messages=messages("a", count))
-        checked = read_checked_messages(spark, source)
-        batching.rerun_consumer(checked, str(tmp_path / "out"), BatchLimits(size))
+        recorded = read_messages(spark, source)
+        batching.rerun_consumer(recorded, str(tmp_path / "out"), BatchLimits(size))
         return applicant_ids(tmp_path / "out")
 
     run("older", 3, 1)
@@ -83,7 +83,7 @@ def test_files_hold_exactly_the_announced_lines(spark, tmp_path):
         for n, text in enumerate(awkward)
     ]
     folder, out = write_tables(tmp_path / "in", topic_messages=rows), tmp_path / "out"
-    batching.rerun_consumer(read_checked_messages(spark, folder), str(out))
+    batching.rerun_consumer(read_messages(spark, folder), str(out))
     lines = [line for *_, line in tuples(batching.batch_csv_lines(spark, folder))]
     (part,) = out.rglob("part-*.csv")
     assert part.read_bytes().decode() == "".join(f"{line}\n" for line in lines)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirewood.operators.exact_tree import grow_exact_tree
 from hirewood.operators.features import encode_as_requests
+from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.registry import LayoutMismatch
 from hirewood.plans import features, features_sql, training
 from hirewood.plans.models import register_saves
@@ -17,7 +18,7 @@ from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.mllib_models import write_mllib_model
 from hirewood.sources.model_folder import load_models
 from tests import brute_force
-from tests.helpers import at, run_sql, tuples, write_tables
+from tests.helpers import at, cells, run_sql, tuples, write_tables
 from tests.odd_rows import metadata
 
 
@@ -50,6 +51,22 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
     assert first and first == second
 
 
+def test_rare_values_share_the_last_bin_and_are_still_predicted(cramped, tmp_path):
+    countries = ["Norland", "Sudland"] * 30 + [f"Isle {n}" for n in range(40)]
+    rows = [
+        (1, line_no, *cells(country=country, employed=str(int(country.startswith("Isle")))))
+        for line_no, country in enumerate(countries, 2)
+    ]
+    folder = write_tables(tmp_path / "in", batch_files=[(1, "a.csv", at(0))], batch_rows=rows)
+    records, model_folder = BatchFolder(cramped, folder).numbered_records(), str(tmp_path / "out")
+    settings = ForestSettings(trees=30, max_bins=3)
+    predictions = training.train_pooled(records, model_folder, settings=settings)
+    outcomes = predictions.groupBy("label", "predicted_class").count()
+    assert tuples(outcomes) == [(0, 0, 12), (1, 1, 8)]
+    lists = load_models(cramped, model_folder).categories.select("field_name", "known_values")
+    assert dict(tuples(lists))["country"] == ["Norland", "Sudland", "Isle 0"]
+
+
 def test_a_model_refuses_features_of_another_layout(spark, odd_dir):
     saved, rows = load_models(spark, odd_dir), features.weighted_training_rows(spark, odd_dir)
     with pytest.raises(LayoutMismatch):

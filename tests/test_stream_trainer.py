@@ -6,7 +6,7 @@ from hirewood.operators.batch_rule import BatchLimits
 from hirewood.plans import batching, batching_sql, training
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.tables import stream_table
-from hirewood.sources.topics import read_checked_messages
+from hirewood.sources.topics import read_messages
 from hirewood.streaming.trainer import StreamTrainer, stream_train_models
 from tests.helpers import add_rows, at, forget_last_commit, run_sql, tuples
 from tests.odd_rows import payload
@@ -19,7 +19,7 @@ def test_it_does_what_consumer_and_trainer_do_in_turn(request, spark, tmp_path,
     sizes = run_sql(batching_sql.SINGLE_CONSUMER_BATCHES, source).select(["batch_no", "row_count"])
     assert tuples(report.select("batch_no", "row_count")) == tuples(sizes)
 
-    batching.rerun_consumer(read_checked_messages(spark, source), batches)
+    batching.rerun_consumer(read_messages(spark, source), batches)
     outcome = ["training_rows", "status", "accuracy"]
     expected = training.train_batch_models(spark, batches).select("file_name", *outcome)
     assert tuples(report.selectExpr("'output' || batch_no || '.csv'", *outcome)) == tuples(expected)

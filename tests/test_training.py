@@ -103,7 +103,7 @@ def test_saved_models_hold_their_category_lists(trained):
 
 def test_loaded_models_repeat_the_reported_accuracy(spark, trained):
     folder, report, saved = trained
-    scored = models.score_records(BatchFolder(spark, folder).records(), saved)
+    scored = models.score_records(BatchFolder(spark, folder).numbered_records(), saved)
     shares = scored.groupBy("model_id", "file_name").agg(share_right())
     share_of = {(model_id, name): share for model_id, name, share in tuples(shares)}
     for row in report:
@@ -177,7 +177,7 @@ def test_forests_grown_in_tasks_are_as_good_as_those_of_mllib(spark, data_dir):
 def test_category_lists_are_ordered_like_those_of_mllib(spark, small_dir):
     expected = category_lists(small_dir)
     name = max(fit_checks(small_dir).values(), key=lambda row: row["total_rows"])["file_name"]
-    records = BatchFolder(spark, small_dir).records().where(F.col("file_name") == name)
+    records = BatchFolder(spark, small_dir).numbered_records().where(F.col("file_name") == name)
     indexer = StringIndexer(inputCols=CATEGORY_CELLS, outputCols=CATEGORY_INDEXES)
     lists = indexer.fit(records.replace("", None)).labelsArray
     assert list(map(list, lists)) == [expected[name, cell] for cell in CATEGORY_CELLS]
