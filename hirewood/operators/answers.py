@@ -43,7 +43,11 @@ def answer_matched(calls: DataFrame, scorer: ForestScorer) -> DataFrame:
     )
     is_ok = F.col("outcome") == "ok"
     addressed = calls.withColumn("outcome", outcome).withColumns(
-        {"_matched": F.col("save_id"), "save_id": F.when(is_ok, F.col("save_id"))}
+        {
+            "_matched": F.col("save_id"),
+            "save_id": F.when(is_ok, F.col("save_id")),
+            "features": F.when(is_ok, F.col("features")).otherwise(F.array()),
+        }
     )
     status = F.when(is_ok, employment_status(F.col("predicted_class")))
     return (

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirewood.operators.joins import fits_broadcast, lookup_join, split_by_size
+from hirewood.operators.batch_list import BatchList
+from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.ordering import number_rows
 from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES
 from hirewood.workspace import materialize
@@ -27,12 +28,14 @@ def rank_categories(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.withColumn("category_index", F.col("category_index") - 1)
 
 
-def rank_in_batches(batches: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """`rank_categories` joined to `batches`, with a plain window wherever a batch fits a task."""
-    ordinary, oversized = split_by_size(materialize(batches), counts, key)
-    place = F.row_number().over(Window.partitionBy(key, "field_name").orderBy(*_by_frequency()))
-    ranked = ordinary.withColumn("category_index", place - 1)
-    return ranked if oversized is None else ranked.unionByName(rank_categories(oversized, [key]))
+def rank_in_batches(listed: BatchList, counts: DataFrame) -> DataFrame:
+    """`rank_categories` in each listed batch, with a plain window wherever one fits a task."""
+    ordinary, oversized = listed.split(counts)
+    field = Window.partitionBy(listed.key, "field_name").orderBy(*_by_frequency())
+    ranked = ordinary.withColumn("category_index", F.row_number().over(field) - 1)
+    if oversized is None:
+        return ranked
+    return ranked.unionByName(rank_categories(oversized, [listed.key]))
 
 
 def category_lists(rows: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ winning split of each node leaves the cluster.
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hirewood.functions.features import class_weight
@@ -86,14 +86,17 @@ def _best_splits(placed: DataFrame, nodes: list[_Node], weights: list[float]) ->
     sides = running_totals(
         counts, ["node_no", "feature_index"], ["threshold"], {"left0": "rows0", "left1": "rows1"}
     )
-    candidates = materialize(
-        sides.withColumn("gain", _gain(nodes, weights)).where(F.col("gain") > MIN_GAIN - TIE_MARGIN)
-    )
-    # One row per node of the level, so the depth bounds this broadcast and the result.
-    best = candidates.groupBy("node_no").agg(F.max("gain").alias("best"))
+    gain, best, node = F.col("gain"), F.col("best"), Window.partitionBy("node_no")
+    # Whatever ties with the best gain lies in the top bands of that width. Spark applies this
+    # limit before the shuffle, so no task receives all candidates of a node.
+    band = F.dense_rank().over(node.orderBy(F.floor(gain / TIE_MARGIN).desc()))
     return (
-        candidates.join(F.broadcast(best), "node_no")
-        .where((F.col("best") > MIN_GAIN) & (F.col("gain") >= F.col("best") - TIE_MARGIN))
+        sides.withColumn("gain", _gain(nodes, weights))
+        .where(gain > MIN_GAIN - TIE_MARGIN)
+        .withColumn("band", band)
+        .where(F.col("band") <= 3)
+        .withColumn("best", F.max(gain).over(node))
+        .where((best > MIN_GAIN) & (gain >= best - TIE_MARGIN))
         .groupBy("node_no")
         .agg(F.min(F.struct("feature_index", "threshold", "left0", "left1")).alias("split"))
         .select("node_no", "split.*")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hirewood.limits import broadcast_bytes, group_rows, task_count
+from hirewood.limits import broadcast_bytes, group_rows
 from hirewood.workspace import materialize
 
 # A key outside the heaviest 65,536 holds under 1/65,536 of the rows and is joined unsalted.
@@ -40,23 +40,6 @@ def lookup_join(
     return _salted_join(rows, table, on, how)
 
 
-def split_by_size(
-    batches: DataFrame, rows: DataFrame, key: str
-) -> tuple[DataFrame, DataFrame | None]:
-    """Join `rows` to their materialized `batches`, which have a `row_count`, in two lots.
-
-    The first holds the batches that fit a task, partitioned by `key`. The second holds the
-    oversized ones, still spread over the cluster; it is `None` if there are none.
-    """
-    spark, oversized = rows.sparkSession, None
-    large = batches.where(F.col("row_count") > group_rows(spark))
-    if not large.isEmpty():
-        small = fits_broadcast(large)
-        oversized = lookup_join(rows, large, [key], small=small)
-        rows = lookup_join(rows, large, [key], "left_anti", small)
-    return rows.repartition(task_count(spark), key).join(batches, key), oversized
-
-
 def apply_in_parts(
     rows: DataFrame,
     table: DataFrame,
@@ -99,8 +82,12 @@ def repeat_for_each(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _row_salt(rows: DataFrame, salts: Column) -> Column:
-    """A number below `salts` from the row's content, so that a retried task repeats it."""
-    return F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0).cast("int")
+    """A number below `salts` that a retried task repeats, in whatever order it gets its rows.
+
+    The content spreads the rows of one partition, and the partition spreads copies of one row.
+    """
+    mixed = F.xxhash64(*rows.columns) % salts + F.spark_partition_id()
+    return F.when(salts > 1, F.pmod(mixed, salts)).otherwise(0).cast("int")
 
 
 def _every_salt(salts: Column) -> Column:

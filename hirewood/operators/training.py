@@ -1,7 +1,7 @@
 """From batches of applicant records to one fitted, savable forest per batch."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirewood.functions.clock import utc_now
 from hirewood.functions.features import class_weight, pack_features
 from hirewood.functions.names import model_name
+from hirewood.operators.batch_list import BatchList
 from hirewood.operators.categories import (
     apply_indexes,
     category_lists,
@@ -25,7 +26,7 @@ from hirewood.operators.features import (
 )
 from hirewood.operators.forest_fit import ForestSettings, fit_in_tasks, score_in_tasks
 from hirewood.operators.forest_mllib import FOREST_CLASS, fit_each_large_forest
-from hirewood.operators.joins import lookup_join, split_by_size
+from hirewood.operators.joins import lookup_join
 from hirewood.operators.registry import SavedModels
 from hirewood.schemas import NUMBER_CELLS, TRAINER_LAYOUT, FeatureLayout
 from hirewood.workspace import materialize, stage
@@ -35,8 +36,8 @@ from hirewood.workspace import materialize, stage
 class FittedBatches:
     """The outcome of `fit_batches`.
 
-    `batches` holds every batch with its `save_id`, `training_rows`, `status` and the `accuracy` of
-    its forest on those rows. `forests` holds the `nodes` and `categories` of the `ready` ones.
+    `batches` holds every batch with its `row_count`, `save_id`, `training_rows`, `status` and the
+    `accuracy` on those rows. `forests` holds the `nodes` and `categories` of the `ready` ones.
     """
 
     batches: DataFrame
@@ -64,21 +65,21 @@ class FittedBatches:
 
 
 def fit_batches(
-    batches: DataFrame,
+    listed: BatchList,
     records: DataFrame,
-    key: str,
     layout: FeatureLayout = TRAINER_LAYOUT,
     settings: ForestSettings = ForestSettings(),
 ) -> FittedBatches:
-    """Fit a forest for each of `batches` (`key`, `row_count`) on its `records` (15 cells).
+    """Fit a forest for each listed batch on its `records` (15 cells).
 
     A batch that cannot be fitted is skipped, and its status says why. A batch of ordinary size is
     indexed, fitted and evaluated after a single shuffle; an oversized one is spread over the
     cluster for each step.
     """
-    batches = materialize(batches.select("*", new_save_id(F.col(key))))
-    ordinary, oversized = split_by_size(batches.select(key, "row_count", "save_id"), records, key)
-    fits = fit_in_tasks(_task_rows(ordinary, layout), key, layout, settings)
+    batches = materialize(listed.with_row_counts().select("*", new_save_id(F.col(listed.key))))
+    saves = replace(listed, batches=batches.select(listed.key, "save_id"))
+    ordinary, oversized = saves.split(records)
+    fits = fit_in_tasks(_task_rows(ordinary, layout), listed.key, layout, settings)
     if oversized is not None:
         large = _fit_oversized(oversized, layout, settings)
         fits = fits.unionByName(large, allowMissingColumns=True)
@@ -103,29 +104,30 @@ def score_batches(records: DataFrame, fits: DataFrame, key: str, *columns: str)
     return score_in_tasks(rows, fits, key, TRAINER_LAYOUT, [key, *columns, "label"])
 
 
-def indexed_rows(batches: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The records that training keeps, joined to their `batches`, prepared and indexed in each."""
-    ordinary, oversized = split_by_size(materialize(batches), records, key)
-    rows = index_in_place(prepare_records(ordinary), key)
+def indexed_rows(listed: BatchList, records: DataFrame) -> DataFrame:
+    """The records that training keeps, joined to their batches, prepared and indexed in each."""
+    ordinary, oversized = listed.split(records)
+    rows = index_in_place(prepare_records(ordinary), listed.key)
     if oversized is None:
         return rows
-    return rows.unionByName(index_by_table(prepare_records(oversized), key))
+    return rows.unionByName(index_by_table(prepare_records(oversized), listed.key))
 
 
-def weighted_rows(batches: DataFrame, records: DataFrame, key: str) -> DataFrame:
+def weighted_rows(listed: BatchList, records: DataFrame) -> DataFrame:
     """`indexed_rows` with the `class_count` and the balancing `weight` of their label."""
-    ordinary, oversized = split_by_size(materialize(batches), records, key)
-    total_count = F.count("*").over(Window.partitionBy(key))
-    employed = F.sum("label").over(Window.partitionBy(key))
+    ordinary, oversized = listed.split(records)
+    total_count = F.count("*").over(Window.partitionBy(listed.key))
+    employed = F.sum("label").over(Window.partitionBy(listed.key))
     class_count = F.when(F.col("label") == 1, employed).otherwise(total_count - employed)
-    rows = index_in_place(prepare_records(ordinary), key).withColumns(
+    rows = index_in_place(prepare_records(ordinary), listed.key).withColumns(
         {"class_count": class_count, "weight": class_weight(total_count, class_count)}
     )
     if oversized is None:
         return rows
     prepared = prepare_records(oversized)
-    weights = count_classes(prepared.where("kept"), [key]).drop("total_count")
-    return rows.unionByName(lookup_join(index_by_table(prepared, key), weights, [key, "label"]))
+    weights = count_classes(prepared.where("kept"), [listed.key]).drop("total_count")
+    indexed = index_by_table(prepared, listed.key)
+    return rows.unionByName(lookup_join(indexed, weights, [listed.key, "label"]))
 
 
 def trainer_rows(indexed: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ from hirewood.sources.batch_folder import (
     write_empty_batch_files,
     write_message_batches,
 )
+from hirewood.sources.folders import has_match
 from hirewood.sources.topics import read_checked_messages, read_messages
 from hirewood.workspace import job_folder, materialize
 
@@ -184,8 +185,10 @@ def rerun_consumer(
 ) -> DataFrame:
     """Write one consumer's batches of all topics into `folder`, from 1; return their names.
 
-    Files with those names are replaced, and any other file stays.
+    Batches with those names are replaced, and anything else stays.
     """
+    if has_match(messages.sparkSession, f"{folder}/output*.csv"):
+        raise FileExistsError(f"{folder} holds plain batch files, which Spark cannot replace.")
     good = good_messages(check_messages(messages), "arrived_at")
     placed = as_file_rows(materialize(assign_batches(good, None, ARRIVAL_ORDER, limits)))
     write_message_batches(with_payloads(placed, once_each(messages)), folder, ["file_name"])

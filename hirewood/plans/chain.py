@@ -51,8 +51,8 @@ def run_chain(
     write_message_batches(numbered.withColumn("file_name", file_name), batches, ["file_name"])
 
     written = BatchFolder(spark, batches)
-    files = written.row_counts().withColumn("batch_no", batch_no_in(F.col("file_id")))
-    fitted = fit_batches(files, written.rows(), "file_id", REQUEST_LAYOUT, settings)
+    files = written.names().withColumn("batch_no", batch_no_in(F.col("file_name")))
+    fitted = fit_batches(written.listed(files), written.rows(), REQUEST_LAYOUT, settings)
     save_models(fitted.as_models("batch_no"), models)
 
     log_answers(answer_requests(requests, load_models(spark, models)), history)

@@ -28,7 +28,7 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file and category field, its values ranked by frequency, ties by value."""
     folder = BatchFolder(spark, data_dir)
     counts = count_categories(folder.rows(), ["file_id"])
-    ranked = rank_in_batches(folder.with_row_counts(folder.names()), counts, "file_id")
+    ranked = rank_in_batches(folder.listed(), counts)
     index = F.col("category_index").cast("int")
     return ranked.select("file_name", "field_name", "field_value", "value_count", index)
 
@@ -49,7 +49,7 @@ def pooled_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainer's nine features and the label of every complete row, indexed per file."""
     folder = BatchFolder(spark, data_dir)
-    rows = indexed_rows(folder.with_row_counts(folder.names()), folder.numbered_rows(), "file_id")
+    rows = indexed_rows(folder.listed(), folder.numbered_rows())
     return rows.select("file_name", "line_no", *TRAINER_LAYOUT.names, "label")
 
 
@@ -84,7 +84,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forests are fitted on: feature array, label and class weight of each row."""
     folder = BatchFolder(spark, data_dir)
-    rows = weighted_rows(folder.with_row_counts(folder.names()), folder.numbered_rows(), "file_id")
+    rows = weighted_rows(folder.listed(), folder.numbered_rows())
     packed = trainer_rows(rows)
     return packed.select("file_name", "line_no", "features", "label", "class_count", "weight")
 

@@ -53,7 +53,7 @@ def train_folder(
     if existing is not None:
         outdated = match_models(files, existing).where(F.col("decision") != "keep")
         files = outdated.drop("model_name", "save_id")
-    fitted = fit_batches(folder.with_row_counts(files), folder.rows(), "file_id", layout, settings)
+    fitted = fit_batches(folder.listed(files), folder.rows(), layout, settings)
     save_models(fitted.as_models("model_no"), model_folder)
     return fitted.report("model_no").drop("file_id", "modified_at", "row_count")
 
@@ -72,7 +72,7 @@ def retrain_outdated_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the prediction of the forest fitted on its file."""
     folder = BatchFolder(spark, data_dir)
-    fitted = fit_batches(folder.with_row_counts(folder.names()), folder.rows(), "file_id")
+    fitted = fit_batches(folder.listed(), folder.rows())
     forests = fitted.forests.join(fitted.ready, "save_id")
     scored = score_batches(folder.numbered_records(), forests, "file_name", "line_no")
     word = employment_status(F.col("predicted_class"))
@@ -86,7 +86,7 @@ def next_batch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     a category that the training file lacks cannot be encoded and aren't scored.
     """
     folder = BatchFolder(spark, data_dir)
-    fitted = fit_batches(folder.with_row_counts(folder.files()), folder.rows(), "file_id")
+    fitted = fit_batches(folder.listed(folder.files()), folder.rows())
     ready = number_rows(fitted.ready, [], ["modified_at", "file_name"], "place")
     following = ready.select(
         (F.col("place") - 1).alias("place"),

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from hirewood.functions.clock import as_utc
 from hirewood.functions.names import is_batch_file, unescape_path
 from hirewood.limits import group_rows, task_count
+from hirewood.operators.batch_list import BatchList
 from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.messages import decode_payloads
 from hirewood.operators.ordering import number_rows, number_slices
 from hirewood.schemas import CELLS, CELLS_SCHEMA, FIELDS
-from hirewood.sources.folders import exists
+from hirewood.sources.folders import exists, path_below
 from hirewood.sources.tables import read_table, spread, table_path
 from hirewood.workspace import materialize
 
@@ -32,6 +33,8 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
 }
 
+_PART_OF_BATCH = r"\bfile_name=([^/]+)/[^/]+\z"
+
 # Escaping may triple a name's length, paths refuse control characters, and Spark's listings skip
 # what looks like an unfinished upload.
 _NAME_BYTES = 80
@@ -41,7 +44,8 @@ _UNSAFE_NAME = r"\p{Cntrl}|\._COPYING_\z"
 class BatchFolder:
     """The trainer's input at `path`: the tables `batch_files` and `batch_rows`, or CSV batches.
 
-    `file_id` ties rows to entries; in a folder of CSV batches it is the name.
+    `file_id` ties rows to entries; in a folder of CSV batches it is the name. An entry in a
+    subfolder is named by its path, such as `topic=north/output3.csv`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -69,6 +73,11 @@ class BatchFolder:
         """Add its `row_count` to each of these entries."""
         return entries.join(self.row_counts(), "file_id", "left").fillna(0, ["row_count"])
 
+    def listed(self, files: DataFrame | None = None) -> BatchList:
+        """These `files`, or else all `names`, for operators that work batch by batch."""
+        batches = self.names() if files is None else files
+        return BatchList("file_id", batches, materialize(self.row_counts()))
+
     def rows(self) -> DataFrame:
         """`file_id` and the 15 cells, as text, of each row, possibly of other entries as well.
 
@@ -107,13 +116,19 @@ class BatchFolder:
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._path, name)
 
+    def _entry_name(self) -> Column:
+        path = path_below(self._spark, self._path)
+        batch = F.regexp_replace(path, _PART_OF_BATCH, "$1")
+        name = F.when(path.rlike(_PART_OF_BATCH), unescape_path(batch)).otherwise(path)
+        return name.alias("file_id")
+
     # Making a reader lists the folder, so each is made once.
     @cached_property
     def _csv_entries(self) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return (
             reader.load(self._path)
-            .groupBy(_entry_name().alias("file_id"))
+            .groupBy(self._entry_name())
             .agg(as_utc(F.max("modificationTime")).alias("modified_at"))
             .select("file_id", F.col("file_id").alias("file_name"), "modified_at")
         )
@@ -122,7 +137,7 @@ class BatchFolder:
     def _csv_rows(self) -> DataFrame:
         rows = self._spark.read.schema(CELLS_SCHEMA).options(**_READ_OPTIONS).csv(self._path)
         part = F.col("_metadata.file_path").alias("part")
-        return rows.select(_entry_name().alias("file_id"), part, *CELLS)
+        return rows.select(self._entry_name(), part, *CELLS)
 
 
 def number_models(files: DataFrame) -> DataFrame:
@@ -179,10 +194,3 @@ def _write_records(records: DataFrame, folder: str, names: Sequence[str]) -> Non
 def _replace_files(rows: DataFrame, folder: str, names: Sequence[str], header: bool) -> None:
     writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.partitionBy(*names).csv(folder, header=header)
-
-
-def _entry_name() -> Column:
-    path = unescape_path(F.col("_metadata.file_path"))
-    partition = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    name = F.when(partition != "", unescape_path(partition))
-    return name.otherwise(F.substring_index(path, "/", -1))

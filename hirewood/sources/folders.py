@@ -1,8 +1,10 @@
 """Looking at folders on whichever file system Spark is configured for."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirewood.functions.names import unescape_path
 from hirewood.workspace import empty_frame
 
 
@@ -31,6 +33,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty_frame(spark, schema)
 
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """For a row that was read from `folder`, its file's path from there on."""
+    file_system, location = _locate(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    # The scheme, a host if there is one, and the folders down to `folder`.
+    start = rf"\A[^/]*/(?:/[^/]*/)?(?:[^/]+/){{0,{depth}}}"
+    return unescape_path(F.regexp_replace("_metadata.file_path", start, ""))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

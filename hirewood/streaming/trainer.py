@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirewood.operators.batch_list import BatchList
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.messages import decode_payloads
@@ -52,7 +53,8 @@ class StreamTrainer:
 
     def write(self, messages: DataFrame, batches: DataFrame) -> None:
         records = decode_payloads(messages.select("batch_no", "payload"))
-        fitted = fit_batches(batches, records, "batch_no", self._layout, self._settings)
+        listed = BatchList("batch_no", batches.select("batch_no"), batches.drop("feed"))
+        fitted = fit_batches(listed, records, self._layout, self._settings)
         save_models(fitted.as_models("batch_no"), self.model_folder)
         self._retire_models(fitted.batches.where(F.col("status") != "ready"))
         self._report.upsert(fitted.report("batch_no"))

@@ -25,6 +25,8 @@ from hirewood.plans import (
     requests_sql,
     serving,
     serving_sql,
+    training,
+    training_sql,
 )
 from hirewood.streaming import ingest, ingest_sql, monitors, monitors_sql, service, service_sql
 from tests.helpers import CRAMPED, assert_same, run_sql, session_with
@@ -57,6 +59,7 @@ SQL_OF = {
     features.weighted_training_rows: features_sql.WEIGHTED_TRAINING_ROWS,
     features.batch_fit_check: features_sql.FIT_CHECK,
     features.serving_features_from_rows: features_sql.SERVING_FEATURES,
+    training.grow_reproducible_tree: training_sql.REPRODUCIBLE_TREE,
     models.model_registry: models_sql.MODEL_REGISTRY,
     models.retrain_plan: models_sql.RETRAIN_PLAN,
     models.score_batch_rows: models_sql.SCORED_BATCH_ROWS,

@@ -11,6 +11,7 @@ from hirewood.operators.batching import assign_batches
 from hirewood.plans import batching, recovery
 from hirewood.plans.messages import set_aside
 from hirewood.schemas import FIELDS
+from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.tables import read_table
 from hirewood.sources.topics import read_checked_messages, read_messages
 from tests import brute_force
@@ -61,6 +62,11 @@ def test_strict_ingest_writes_only_the_batches_closed_before_the_stop(spark, tmp
         ("whole", "output1.csv"): ["0", "1"],
         ("whole", "output2.csv"): ["2"],
     }
+    assert tuples(BatchFolder(spark, str(tmp_path / "out")).row_counts()) == [
+        ("topic=stopped/output1.csv", 2),
+        ("topic=whole/output1.csv", 2),
+        ("topic=whole/output2.csv", 1),
+    ]
 
 
 def test_a_rerun_replaces_files_of_the_same_number_and_keeps_the_rest(spark, tmp_path):
@@ -76,6 +82,12 @@ def test_a_rerun_replaces_files_of_the_same_number_and_keeps_the_rest(spark, tmp
     assert run("again", 4, 2) == expected
 
 
+def test_a_rerun_leaves_a_folder_of_plain_files_alone(spark, odd_dir, tmp_path):
+    (tmp_path / "output1.csv").write_text(",".join(FIELDS))
+    with pytest.raises(FileExistsError):
+        batching.rerun_consumer(read_messages(spark, odd_dir), str(tmp_path))
+
+
 def test_files_hold_exactly_the_announced_lines(spark, tmp_path):
     awkward = ["#1", " padded ", 'a "b"', "a,b", "a\rb", "a\r\nb", "a\\", "", "é🧰", '"']
     rows = [

@@ -40,7 +40,7 @@ def test_from_a_csv_file_to_the_recap(run, tmp_path):
     assert tuples(run("publish @/applicants.csv @/topic @/refused")) == [("applicants.csv", 5)]
     batches = run("ingest @/topic @/consumer --size 3")
     assert tuples(batches.select("batch_no", "row_count")) == [(1, 3), (2, 2)]
-    train = "train @/consumer/batches/topic=applicants @/models --layout request --only-outdated"
+    train = "train @/consumer/batches @/models --layout request --only-outdated"
     assert tuples(run(train).select("model_no", "accuracy")) == [(1, 1.0), (2, 1.0)]
     assert run(train).isEmpty()
     responses = run("serve @/calls.jsonl @/models @/service")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hirewood.operators.joins import apply_in_parts, lookup_join, repeat_for_each, split_by_size
+from hirewood.operators.batch_list import BatchList
+from hirewood.operators.joins import apply_in_parts, lookup_join, repeat_for_each
 from hirewood.operators.ordering import number_rows, running_totals
 from tests.helpers import assert_same, tuples
 
@@ -64,14 +65,34 @@ def test_every_part_of_a_hot_key_meets_the_whole_table_entry(cramped, rows):
     assert sum(size for size, _ in parts) == rows.count()
 
 
+def test_copies_of_one_row_are_split_too(cramped):
+    copies = cramped.range(HOT_ROWS, numPartitions=24).select(F.lit("hot").alias("key"))
+
+    def size(part, _):
+        return pa.table({"rows": [part.num_rows]})
+
+    sizes = apply_in_parts(copies, copies.limit(1), "key", size, "rows bigint")
+    total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
+    assert total == HOT_ROWS and largest <= HOT_ROWS / 4
+
+
 def test_only_oversized_batches_stay_spread_out(rows):
-    batches = rows.groupBy("key").agg(F.count("*").alias("row_count")).checkpoint()
-    ordinary, oversized = split_by_size(batches, rows, "key")
+    counts = rows.groupBy("key").agg(F.count("*").alias("row_count")).checkpoint()
+    ordinary, oversized = BatchList("key", counts.select("key"), counts).split(rows)
     assert tuples(oversized.groupBy("key").count()) == [("hot", HOT_ROWS)]
-    assert_same(ordinary.unionByName(oversized), rows.join(batches, "key"))
+    assert_same(ordinary.unionByName(oversized), rows)
     assert largest_task(oversized) < HOT_ROWS / 2
 
 
+def test_an_unlisted_key_is_in_neither_lot(rows):
+    counts = rows.groupBy("key").agg(F.count("*").alias("row_count")).checkpoint()
+    is_listed = ~F.col("key").isin("hot", "key 1")
+    listed = BatchList("key", counts.where(is_listed).select("key"), counts)
+    ordinary, oversized = listed.split(rows)
+    assert_same(ordinary, rows.where(is_listed))
+    assert oversized.isEmpty()
+
+
 @pytest.mark.parametrize("count", [0, 5])
 def test_each_model_gets_each_row_once(cramped, rows, count):
     repeated = repeat_for_each(rows, cramped.range(count))

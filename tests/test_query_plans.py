@@ -38,7 +38,7 @@ def test_one_shuffle_and_no_python(plan_of, job):
 @pytest.mark.parametrize("job", [features.training_features, features.weighted_training_rows])
 def test_batch_rows_are_shuffled_once_to_be_named_indexed_and_weighted(plan_of, job):
     plan = plan_of(job)
-    assert plan.count("FileScan ") == 1
+    assert plan.count("batch_rows.parquet") == 1
     # One exchange for the rows and one for the list of files.
     assert re.findall(r"Exchange \w+\((\w+)", plan) == ["file_id", "file_id"]
 

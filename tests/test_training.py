@@ -10,6 +10,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from hirewood import limits
+from hirewood.operators.batch_list import BatchList
 from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.training import fit_batches, score_batches
 from hirewood.plans import features, features_sql, models, models_sql, training
@@ -164,9 +165,9 @@ def test_forests_grown_in_tasks_are_as_good_as_those_of_mllib(spark, data_dir):
     is_held_out = F.col("line_no") % 3 == 0
 
     def held_out_accuracy(claimed_rows):
-        batches = spark.createDataFrame([(1, claimed_rows)], "file_id int, row_count bigint")
-        settings = ForestSettings(trees=40)
-        fitted = fit_batches(batches, records.where(~is_held_out), "file_id", settings=settings)
+        counts = spark.createDataFrame([(1, claimed_rows)], "file_id int, row_count bigint")
+        listed = BatchList("file_id", counts.select("file_id"), counts)
+        fitted = fit_batches(listed, records.where(~is_held_out), settings=ForestSettings(trees=40))
         forests = fitted.forests.join(fitted.ready, "save_id")
         scored = score_batches(records.where(is_held_out), forests, "file_id")
         return scored.agg(share_right()).first()[0]
