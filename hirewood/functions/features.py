@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirewood.functions.cells import number
 from hirewood.schemas import NUMBER_CELLS, REQUEST_LAYOUT, FeatureLayout
 
+# The two age groups, as records and requests spell them.
 YOUNGER, OLDER = "<35", ">35"
 
 # Request flags that test for one word: (the word, flag if equal, flag if the key is absent).

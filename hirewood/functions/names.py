@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A model's name is this prefix and its id. The three words are the service's possible answers.
 MODEL_PREFIX = "rf_employment_model_"
 EMPLOYED, UNEMPLOYED, OTHER = "Employed", "Unemployed", "Other"
 
-# Reports gather references that aren't a number under this id.
+# Reports gather every `model_ref` that isn't a number under this id.
 NO_MODEL_ID = -1
 
 _MODEL_ID = "[1-9][0-9]{0,17}"

@@ -216,7 +216,8 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("replaced")
     )
     entries = materialize(before.join(written, "file_name", "full"))
-    after = BatchFolder(spark, folder).row_counts().toDF("stored_as", "rows_after")
+    newer = BatchFolder(spark, folder)
+    after = newer.row_counts().select(newer.csv_name(), "row_count").toDF("stored_as", "rows_after")
     numbers = number_models(entries.select("file_name").where(is_batch_file(F.col("file_name"))))
     return (
         entries.join(after, stored_name(F.col("file_name")) == F.col("stored_as"), "left")

@@ -1,6 +1,6 @@
 """The producer: source CSV files become JSON messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.csv_text import is_record, split_record
@@ -103,7 +103,7 @@ def survey_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(text == "", 0).otherwise(F.array_size(split_record(text))).alias("width"),
     ).count()
 
-    def records(test):
+    def records(test: Column) -> Column:
         return F.sum(F.when(F.col("is_record") & test, F.col("count")).otherwise(0))
 
     fields, expected = F.lit(list(FIELDS)), F.array_size(names)

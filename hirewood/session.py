@@ -16,10 +16,17 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("hirewood").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    # On one machine, the default of 200 would give every stream that many state stores.
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

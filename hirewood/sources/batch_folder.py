@@ -30,10 +30,9 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     # The writer quotes a first cell that starts with the comment mark; this one is quoted anyway.
     "comment": '"',
-    "partitionOverwriteMode": "dynamic",
 }
 
-_PART_OF_BATCH = r"\bfile_name=([^/]+)/[^/]+\z"
+_BATCH_FOLDER = r"(?<![^/])file_name=([^/]+)\z"
 
 # Escaping may triple a name's length, paths refuse control characters, and Spark's listings skip
 # what looks like an unfinished upload.
@@ -44,8 +43,7 @@ _UNSAFE_NAME = r"\p{Cntrl}|\._COPYING_\z"
 class BatchFolder:
     """The trainer's input at `path`: the tables `batch_files` and `batch_rows`, or CSV batches.
 
-    `file_id` ties rows to entries; in a folder of CSV batches it is the name. An entry in a
-    subfolder is named by its path, such as `topic=north/output3.csv`.
+    `file_id` ties rows to entries; in a folder of CSV batches it is the entry's URI.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -113,31 +111,31 @@ class BatchFolder:
         named = lookup_join(self.numbered_rows(), names, ["file_id"], small=fits_broadcast(names))
         return named.select("file_name", "line_no", *CELLS)
 
+    def csv_name(self) -> Column:
+        """The name of the CSV entry `file_id`; in a subfolder, like `topic=north/output3.csv`."""
+        path = path_below(self._spark, self._path, F.col("file_id"))
+        batch = unescape_path(F.regexp_replace(path, _BATCH_FOLDER, "$1"))
+        return F.when(path.rlike(_BATCH_FOLDER), batch).otherwise(path)
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._path, name)
 
-    def _entry_name(self) -> Column:
-        path = path_below(self._spark, self._path)
-        batch = F.regexp_replace(path, _PART_OF_BATCH, "$1")
-        name = F.when(path.rlike(_PART_OF_BATCH), unescape_path(batch)).otherwise(path)
-        return name.alias("file_id")
-
     # Making a reader lists the folder, so each is made once.
     @cached_property
     def _csv_entries(self) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return (
             reader.load(self._path)
-            .groupBy(self._entry_name())
+            .groupBy(_entry_uri())
             .agg(as_utc(F.max("modificationTime")).alias("modified_at"))
-            .select("file_id", F.col("file_id").alias("file_name"), "modified_at")
+            .select("file_id", self.csv_name().alias("file_name"), "modified_at")
         )
 
     @cached_property
     def _csv_rows(self) -> DataFrame:
         rows = self._spark.read.schema(CELLS_SCHEMA).options(**_READ_OPTIONS).csv(self._path)
         part = F.col("_metadata.file_path").alias("part")
-        return rows.select(self._entry_name(), part, *CELLS)
+        return rows.select(_entry_uri(), part, *CELLS)
 
 
 def number_models(files: DataFrame) -> DataFrame:
@@ -192,5 +190,13 @@ def _write_records(records: DataFrame, folder: str, names: Sequence[str]) -> Non
 
 
 def _replace_files(rows: DataFrame, folder: str, names: Sequence[str], header: bool) -> None:
-    writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
-    writer.partitionBy(*names).csv(folder, header=header)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**_WRITE_OPTIONS).partitionBy(*names).csv(folder, header=header)
+
+
+def _entry_uri() -> Column:
+    """The `file_id` of a row: its file, or its batch's folder if the file is a part of one."""
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    parent = F.left(path, F.length(path) - F.length(name) - 1)
+    is_part = F.substring_index(path, "/", -2).startswith("file_name=")
+    return F.when(is_part, parent).otherwise(path).alias("file_id")

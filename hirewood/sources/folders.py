@@ -33,13 +33,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty_frame(spark, schema)
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """For a row that was read from `folder`, its file's path from there on."""
+def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The plain path from `folder` down to a `uri` that lies in it."""
     file_system, location = _locate(spark, folder)
     depth = file_system.makeQualified(location).depth()
     # The scheme, a host if there is one, and the folders down to `folder`.
     start = rf"\A[^/]*/(?:/[^/]*/)?(?:[^/]+/){{0,{depth}}}"
-    return unescape_path(F.regexp_replace("_metadata.file_path", start, ""))
+    return unescape_path(F.regexp_replace(uri, start, ""))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -36,7 +36,7 @@ def start_service(
     def answer(parsed: DataFrame) -> DataFrame:
         nonlocal service, loaded_files
         models = load_models(requests.sparkSession, model_folder)
-        if (files := set(models.saves.inputFiles())) != loaded_files:
+        if (files := {*models.saves.inputFiles(), *models.nodes.inputFiles()}) != loaded_files:
             service, loaded_files = ModelService(models), files
         return service.answer(model_calls(parsed))
 

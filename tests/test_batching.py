@@ -62,7 +62,8 @@ def test_strict_ingest_writes_only_the_batches_closed_before_the_stop(spark, tmp
         ("whole", "output1.csv"): ["0", "1"],
         ("whole", "output2.csv"): ["2"],
     }
-    assert tuples(BatchFolder(spark, str(tmp_path / "out")).row_counts()) == [
+    written = BatchFolder(spark, str(tmp_path / "out"))
+    assert tuples(written.with_row_counts(written.names()).drop("file_id")) == [
         ("topic=stopped/output1.csv", 2),
         ("topic=whole/output1.csv", 2),
         ("topic=whole/output2.csv", 1),

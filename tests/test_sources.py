@@ -1,4 +1,4 @@
-"""Readers, writers and the shared workspace."""
+"""Readers, writers and the shared workspace. All records, damaged ones too, are made up."""
 
 import csv
 import json
