@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirewood.functions.cells import filled
 from hirewood.functions.json_text import STRING_PATTERN, is_json, parse_checked
 from hirewood.operators.parsing import fence
+from hirewood.operators.repeats import drop_repeats
 from hirewood.schemas import CELLS, FIELDS
 
 MESSAGE_KEY = ["topic", "msg_offset"]
@@ -37,7 +38,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
 def once_each(messages: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a message. On a stream this holds however far apart they are."""
     # With the offset first, a sort seldom has to compare topic names.
-    return messages.dropDuplicates(["msg_offset", "topic"])
+    return drop_repeats(messages, ["msg_offset", "topic"])
 
 
 def good_messages(checked: DataFrame, *columns: str) -> DataFrame:

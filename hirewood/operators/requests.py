@@ -8,6 +8,7 @@ from hirewood.functions.features import REQUEST_KEYS, request_flags, request_num
 from hirewood.functions.json_text import is_list, is_string, list_members, member_text
 from hirewood.functions.names import written_model_id
 from hirewood.operators.parsing import fence, with_json_object
+from hirewood.operators.repeats import drop_repeats
 from hirewood.schemas import NUMBER_CELLS
 
 # The service's paths: one that ends in the model to ask, and three fixed ones.
@@ -95,7 +96,7 @@ def parse_requests(requests: DataFrame, *routes: str) -> DataFrame:
         .otherwise(F.col("json_error"))
     )
     checked = (
-        read_bodies(routed.dropDuplicates(["request_id"]), "body")
+        read_bodies(drop_repeats(routed, ["request_id"]), "body")
         .withColumn("bad_keys", F.sort_array(bad_keys))
         .withColumn("reason", reason)
         .withColumns({name: F.when(route == of, F.col(name)) for name, of in _LISTS.items()})

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from hirewood.operators.batch_list import BatchList
 from hirewood.operators.joins import apply_in_parts, lookup_join, repeat_for_each
 from hirewood.operators.ordering import number_rows, running_totals
-from tests.helpers import assert_same, tuples
+from hirewood.operators.repeats import drop_repeats, thin_out_copies
+from hirewood.sources.tables import stream_table
+from hirewood.streaming.runner import await_all, start_stream
+from tests.helpers import add_rows, assert_same, at, tuples
 
 HOT_ROWS = 1200
 
@@ -76,6 +79,24 @@ def test_copies_of_one_row_are_split_too(cramped):
     assert total == HOT_ROWS and largest <= HOT_ROWS / 4
 
 
+def test_thinning_out_keeps_every_key(spark):
+    keys = [("a", 1), ("a", None), (None, 1), (None, None), ("", 1), ("b", 1), ("a", 2)]
+    copies = spark.createDataFrame(keys * 5, "name string, number int").coalesce(1)
+    assert_same(thin_out_copies(copies, copies.columns), copies.distinct())
+
+
+def test_a_stream_shuffles_few_copies_of_one_message(cramped, tmp_path):
+    offsets = [offset for other in range(1, HOT_ROWS + 1) for offset in (0, other)]
+    add_rows(tmp_path, "topic_messages", [("a", offset, at(0), None, "{}") for offset in offsets])
+    messages = stream_table(cramped, str(tmp_path), "topic_messages")
+    once, seen = drop_repeats(messages, ["topic", "msg_offset"]).select("msg_offset"), []
+    query = start_stream(once, str(tmp_path / "job"), lambda new, _: seen.extend(tuples(new)))
+    await_all(query)
+    assert sorted(seen) == [(offset,) for offset in range(HOT_ROWS + 1)]
+    after_shuffle = query.recentProgress[0].stateOperators[0].customMetrics
+    assert after_shuffle["numDroppedDuplicateRows"] < HOT_ROWS / 4
+
+
 def test_only_oversized_batches_stay_spread_out(rows):
     counts = rows.groupBy("key").agg(F.count("*").alias("row_count")).checkpoint()
     ordinary, oversized = BatchList("key", counts.select("key"), counts).split(rows)
