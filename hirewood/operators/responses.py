@@ -27,11 +27,18 @@ def answers_by_request(answers: DataFrame) -> DataFrame:
     )
 
 
+def model_list() -> Column:
+    """The JSON text of `model_ids`, which is all that a response repeats of a request's body."""
+    has_list = F.col("route").isin("multi", "recap") & F.col("reason").isNull()
+    given = parse_checked(F.col("body"), "model_ids string").model_ids
+    return F.when(has_list, F.coalesce(given, F.lit("[]"))).alias("model_list")
+
+
 def with_responses(handled: DataFrame) -> DataFrame:
     """Add `outcome`, `http_status` and `response` to parsed requests.
 
-    They must carry their `answers` and the `history_size` after them, and recaps their
-    `recap_body` and counts.
+    They must carry their `model_list`, their `answers` and the `history_size` after them, and
+    recaps their counts.
     """
     route, outcome, only = F.col("route"), F.col("outcome"), F.get("answers", 0)
     outcome_of = (
@@ -42,17 +49,20 @@ def with_responses(handled: DataFrame) -> DataFrame:
     )
     recap = F.format_string(
         '{"model_ids":%s,"employed_count":%d,"unemployed_count":%d}',
-        F.coalesce(parse_checked(F.col("recap_body"), "model_ids string").model_ids, F.lit("[]")),
+        "model_list",
         "employed_count",
         "unemployed_count",
     )
+    # Each result names its model as the caller did, so that an error can be told from the others.
+    listed = F.coalesce(parse_checked(F.col("model_list"), "array<variant>"), F.array())
+    results = F.zip_with("answers", listed, _result)
     named_error = F.concat(F.lit("Model "), "model_ref", _model_error(outcome))
     response = (
         F.when(F.col("reason").isNotNull(), _json(F.struct(F.col("reason").alias("error"))))
-        .when(route == "multi", F.coalesce(_json(F.transform("answers", _result)), F.lit("[]")))
+        .when(route == "multi", F.coalesce(_json(results), F.lit("[]")))
         .when(route == "recap", recap)
         .when(route == "history", _json(F.struct("history_size")))
-        .when(outcome == "ok", _json(_result(only)))
+        .when(outcome == "ok", _json(_result(only, F.lit(None))))
         .otherwise(_json(F.struct(named_error.alias("error"))))
     )
     status = F.coalesce(*(F.when(outcome == name, code) for name, code in HTTP_STATUS.items()))
@@ -60,9 +70,9 @@ def with_responses(handled: DataFrame) -> DataFrame:
     return judged.withColumns({"http_status": status, "response": response})
 
 
-def _result(answer: Column) -> Column:
+def _result(answer: Column, listed_as: Column) -> Column:
     return F.struct(
-        answer["model_id"].alias("model_id"),
+        F.coalesce(listed_as, answer["model_id"].cast("variant")).alias("model_id"),
         answer["employment_status"].alias("employment_status"),
         F.concat(F.lit("Model"), _model_error(answer["outcome"])).alias("error"),
     )

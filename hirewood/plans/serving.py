@@ -10,7 +10,7 @@ from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.requests import SCORING_ROUTES, model_calls, parse_requests
-from hirewood.operators.responses import answers_by_request, with_responses
+from hirewood.operators.responses import answers_by_request, model_list, with_responses
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.history_table import as_entries, log_answers
 from hirewood.sources.model_folder import load_models
@@ -83,11 +83,10 @@ def replay_service(requests: DataFrame, models: SavedModels, folder: str) -> Dat
     log_answers(answers, f"{folder}/history")
 
     is_recap = (F.col("route") == "recap") & F.col("reason").isNull()
-    recap_body = F.when(is_recap, F.col("body")).alias("recap_body")
     entries = answers.where(F.col("outcome") == "ok")
     handled = with_responses(
         running_totals(
-            parsed.select(*REPLAY_ORDER, "route", "model_ref", "reason", recap_body)
+            parsed.select(*REPLAY_ORDER, "route", "model_ref", "reason", model_list())
             .join(answers_by_request(answers), "request_id", "left")
             .join(recap_counts(parsed.where(is_recap), entries, REPLAY_ORDER), "request_id", "left")
             .fillna(0, ["entries_added", *RECAP_COUNTS]),

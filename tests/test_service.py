@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,8 @@ def test_responses(spark, tmp_path):
     employed = {"model_id": 1, "employment_status": "Employed"}
     unemployed = {"model_id": 2, "employment_status": "Unemployed"}
     absent = {"model_id": 9, "error": "Model not found"}
+    strangers = ["best", "03", "9", 1.5, None, [1]]
+    not_found = [absent | {"model_id": stranger} for stranger in strangers]
     recap = {"model_ids": [1, 2], "employed_count": 2, "unemployed_count": 1}
     exchanges = [
         (*ASK_FIRST_MODEL, 200, employed),
@@ -57,6 +60,7 @@ def test_responses(spark, tmp_path):
         ("/predict-employed/1", "{", 400, {"error": "not_json"}),
         ("/predict-multi-models", '{"model_ids": [2, 9, 1]}', 200, [unemployed, absent, employed]),
         ("/predict-multi-models", "{}", 200, []),
+        ("/predict-multi-models", json.dumps({"model_ids": strangers}), 200, not_found),
         ("/aggregate-predict", '{"model_ids": [1, 2]}', 200, recap),
         ("/history", None, 200, {"history_size": 3}),
         ("/", None, 404, {"error": "unknown_route"}),
@@ -70,6 +74,14 @@ def test_responses(spark, tmp_path):
     assert [(code, json.loads(body)) for *_, code, body in responses] == [e[2:] for e in exchanges]
 
 
+def test_every_odd_request_gets_a_json_response(spark, odd_dir):
+    calls = Counter(call[0] for call in tuples(run_sql(serving_sql.MULTI_MODEL_ANSWERS, odd_dir)))
+    for request_id, route, code, body in tuples(serving.service_responses(spark, odd_dir)):
+        response = json.loads(body)
+        assert ("error" in response) == (code != 200)
+        assert (route, code) != ("multi", 200) or len(response) == calls[request_id]
+
+
 def test_serving_again_logs_only_what_is_missing(spark, odd_dir, tmp_path):
     requests, models = read_requests(spark, odd_dir), load_models(spark, odd_dir)
     for routes in (["multi"], [], []):
