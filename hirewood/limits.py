@@ -1,10 +1,11 @@
-"""Size limits that decide how work is spread. They never change which rows a job processes."""
+"""Limits on how work is spread and on what a stream remembers. None makes a job skip a row."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.hirewood.broadcastBytes"
 GROUP_ROWS = "spark.hirewood.groupRows"
 TRIGGER_BYTES = "spark.hirewood.triggerBytes"
+REPEAT_HORIZON = "spark.hirewood.repeatHorizon"
 
 _MEGABYTE = 1024 * 1024
 
@@ -25,6 +26,11 @@ def trigger_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TRIGGER_BYTES, str(share_of_cores)))
 
 
+def repeat_horizon(spark: SparkSession) -> str | None:
+    """How long after reading a row a stream knows its copies, like `7 days`; `None` is always."""
+    return spark.conf.get(REPEAT_HORIZON, None)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is computation, which Spark cannot judge from its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

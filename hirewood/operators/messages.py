@@ -36,7 +36,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message. On a stream this holds however far apart they are."""
+    """Drop repeated deliveries of a message, from a table or a stream."""
     # With the offset first, a sort seldom has to compare topic names.
     return drop_repeats(messages, ["msg_offset", "topic"])
 

@@ -7,16 +7,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirewood.limits import repeat_horizon
+
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, where rows of equal `keys` are copies; on a stream, however far apart.
+    """One row per key, where rows of equal `keys` are copies.
 
-    Spark merges a table's copies before it shuffles them. It doesn't do so for a stream, where a
-    sender stuck in a retry loop would otherwise load one task with all that it sends.
+    A stream remembers every key, unless a `repeat_horizon` bounds its state.
     """
-    if rows.isStreaming:
-        rows = thin_out_copies(rows, keys)
-    return rows.dropDuplicates(list(keys))
+    if not rows.isStreaming:
+        return rows.dropDuplicates(list(keys))
+    # Spark merges a table's copies before it shuffles them, but not a stream's, where a sender
+    # stuck in a retry loop would load one task with all that it sends.
+    thinned, horizon = thin_out_copies(rows, keys), repeat_horizon(rows.sparkSession)
+    if horizon is None:
+        return thinned.dropDuplicates(list(keys))
+    # The watermark follows the time of reading, so no row is ever too late for it.
+    stamped = thinned.withColumn("_read_at", F.current_timestamp())
+    once = stamped.withWatermark("_read_at", horizon).dropDuplicatesWithinWatermark(list(keys))
+    return once.drop("_read_at")
 
 
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

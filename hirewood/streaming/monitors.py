@@ -1,7 +1,7 @@
 """Tables that are kept current while a stream runs.
 
-No watermark is set: a late row counts where it belongs, and a repeat is recognised whenever it
-comes. A micro-batch writes only the table rows that it changed.
+No window is ever closed: a late row counts where it belongs, and a repeated one counts once.
+A micro-batch writes only the table rows that it changed.
 """
 
 from abc import ABC, abstractmethod

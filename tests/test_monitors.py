@@ -2,10 +2,20 @@
 
 import pytest
 
+from hirewood import limits
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.tables import stream_table
 from hirewood.streaming import monitors, monitors_sql
-from tests.helpers import add_rows, assert_same, forget_last_commit, read_rows, run_sql
+from tests.helpers import (
+    add_rows,
+    assert_same,
+    at,
+    forget_last_commit,
+    read_rows,
+    run_sql,
+    session_with,
+    tuples,
+)
 
 MONITORS = {
     monitors.WindowMetrics: ("topic_messages", monitors_sql.WINDOW_METRICS),
@@ -28,3 +38,16 @@ def test_nothing_is_counted_twice(spark, odd_dir, tmp_path, kind):
         result = kind(spark, folder, *models).catch_up(stream_table(spark, source, table))
         forget_last_commit(folder)
     assert_same(result, run_sql(sql, odd_dir))
+
+
+@pytest.mark.parametrize(("horizon", "counted"), [("1 day", 1), ("0 seconds", 2)])
+def test_a_horizon_forgets_old_keys_but_drops_no_late_row(spark, tmp_path, horizon, counted):
+    session = session_with(spark, {limits.REPEAT_HORIZON: horizon})
+    source, folder = str(tmp_path / "source"), str(tmp_path / "monitor")
+    late, first, second = (("a", n, at(n * 10**6), None, "{}") for n in (-9, 0, 9))
+    for part in ([first, first], [second], [first, late]):
+        add_rows(source, "topic_messages", part)
+        messages = stream_table(session, source, "topic_messages")
+        result = monitors.WindowMetrics(session, folder).catch_up(messages)
+    counts = tuples(result.select("window_start", "message_count"))
+    assert counts == [(late[2], 1), (first[2], counted), (second[2], 1)]
