@@ -26,18 +26,20 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     small: bool | None = None,
+    past_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key, without sending a hot key to one task.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Pass `small` if `table` derives from a
-    materialized frame that `fits_broadcast` has already measured.
+    materialized frame that `fits_broadcast` has already measured. A stream cannot be counted, so
+    its hot keys are taken to be those of `past_rows`.
     """
     if small is None:
         table = materialize(table)
         small = fits_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, on, how)
+    return _salted_join(rows, table, on, how, rows if past_rows is None else past_rows)
 
 
 def apply_in_parts(
@@ -101,10 +103,13 @@ def _salts_needed(rows: DataFrame, key: Column) -> DataFrame:
     return rows.groupBy(key).agg(parts.alias("_salts")).where(F.col("_salts") > 1)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, counted: DataFrame
+) -> DataFrame:
     # Hashing the keys as text gives both sides one hash even if their integer widths differ.
     key = F.xxhash64(*(F.col(name).cast("string") for name in on)).alias("_key")
-    hot = materialize(_salts_needed(rows, key).orderBy(F.desc("_salts"), "_key").limit(SALTED_KEYS))
+    heaviest_first = _salts_needed(counted, key).orderBy(F.desc("_salts"), "_key")
+    hot = materialize(heaviest_first.limit(SALTED_KEYS))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key).join(F.broadcast(hot), "_key", "left")

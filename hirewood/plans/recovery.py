@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirewood.limits import group_rows
 from hirewood.operators.batch_rule import BatchLimits
-from hirewood.operators.joins import lookup_join
+from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.messages import MESSAGE_KEY, good_messages, once_each
 from hirewood.operators.ordering import running_totals
 from hirewood.plans.batching import topic_batches
@@ -15,6 +16,7 @@ from hirewood.sources.topics import read_checked_messages, read_messages
 from hirewood.workspace import job_folder, materialize
 
 READER = ["group_name", "topic"]
+_BATCH = ["topic", "batch_no"]
 
 # Groups are matched with stretches of 2^16 offsets, so that a busy topic is no single join key.
 STRETCH_BITS = 16
@@ -80,32 +82,51 @@ def recover_lost_buffers(
     """The messages to replay after a crash: committed by a group, but in no closed batch yet."""
     good = good_messages(read_checked_messages(spark, data_dir), "arrived_at")
     assigned = materialize(topic_batches(good, limits))
+    buffers = materialize(_open_batches(read_table(spark, data_dir, "consumer_commits"), assigned))
+
+    # Any number of groups may have crashed in one batch. They are divided into parts whose
+    # messages fit a task, and each part gets its own copy of the batch.
+    groups, parts = F.count("*"), F.col("parts")
+    needed = buffers.groupBy(*_BATCH).agg(
+        F.max("resume_after").alias("furthest"),
+        F.least(groups, F.ceil(groups * limits.size / group_rows(spark))).alias("parts"),
+    )
+    lost = materialize(
+        assigned.join(needed, _BATCH)
+        .where(F.col("msg_offset") <= F.col("furthest"))
+        .select(*MESSAGE_KEY, "batch_no", "parts")
+    )
+    log = read_messages(spark, data_dir).select(*MESSAGE_KEY, "payload")
+    messages = once_each(lookup_join(log, lost, MESSAGE_KEY, small=fits_broadcast(lost)))
+    copies = messages.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return (
+        lookup_join(buffers, needed, _BATCH, small=fits_broadcast(needed))
+        .withColumn("part", F.pmod(F.xxhash64("group_name"), parts))
+        .join(copies.hint("merge"), [*_BATCH, "part"])
+        .where(F.col("msg_offset") <= F.col("resume_after"))
+        .select("group_name", *MESSAGE_KEY, F.col("batch_no").cast("int"), "payload")
+    )
+
+
+def _open_batches(commits: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per group and topic with a `resume_after`, the `batch_no` after those closed by then."""
     crashes = (
-        resume_points(read_table(spark, data_dir, "consumer_commits"))
+        resume_points(commits)
         .where(F.col("resume_after").isNotNull())
         .select(*READER, F.col("resume_after").alias("msg_offset"), F.lit(0).alias("closes"))
     )
     closings = assigned.where(F.col("closed_by").isNotNull()).select(
         *MESSAGE_KEY, F.lit(1).alias("closes")
     )
-    # The batch that was open at a crash is the one after those closed up to that offset.
     timeline = running_totals(
         crashes.unionByName(closings, allowMissingColumns=True),
         ["topic"],
         ["msg_offset", F.asc_nulls_first("group_name")],
         {"closed": "closes"},
     )
-    buffers = timeline.where(F.col("closes") == 0).select(
+    return timeline.where(F.col("closes") == 0).select(
         *READER, F.col("msg_offset").alias("resume_after"), (F.col("closed") + 1).alias("batch_no")
     )
-    lost = materialize(
-        buffers.join(assigned, ["topic", "batch_no"])
-        .where(F.col("msg_offset") <= F.col("resume_after"))
-        .select("group_name", *MESSAGE_KEY, F.col("batch_no").cast("int"))
-    )
-    log = read_messages(spark, data_dir).select(*MESSAGE_KEY, "payload")
-    payloads = lookup_join(log, lost.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
-    return lost.join(once_each(payloads), MESSAGE_KEY).select(*lost.columns, "payload")
 
 
 def _unread_messages(starts: DataFrame, messages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.clock import as_utc, utc_now
 from hirewood.limits import trigger_bytes
+from hirewood.operators.joins import lookup_join
 from hirewood.operators.messages import check_messages
 from hirewood.schemas import TABLES
 from hirewood.sources.folders import read_or_empty
@@ -57,13 +58,13 @@ class FolderTopic:
 
     def stream_new(self, spark: SparkSession, state_folder: str) -> DataFrame:
         """Only messages after those present when `state_folder` was first used."""
-        schema = "topic string, joined_after bigint"
+        log, schema = self._log(spark), "topic string, joined_after bigint"
         starts = KeyedTable(spark, f"{state_folder}/start_offsets", schema, ["topic"])
         if starts.is_new():
             newest = F.max("msg_offset").alias("joined_after")
-            starts.upsert(self._log(spark).groupBy("topic").agg(newest))
+            starts.upsert(log.groupBy("topic").agg(newest))
         is_new = F.coalesce(F.col("msg_offset") > F.col("joined_after"), F.lit(True))
-        marked = self.stream(spark).join(starts.read(), "topic", "left")
+        marked = lookup_join(self.stream(spark), starts.read(), ["topic"], "left", past_rows=log)
         return marked.where(is_new).drop("joined_after")
 
     def _log(self, spark: SparkSession) -> DataFrame:

@@ -1,6 +1,7 @@
 """The building blocks give plain results, and no task gets all the rows of a hot key."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,9 +12,11 @@ from hirewood.operators.batch_list import BatchList
 from hirewood.operators.joins import apply_in_parts, lookup_join, repeat_for_each
 from hirewood.operators.ordering import number_rows, running_totals
 from hirewood.operators.repeats import drop_repeats, thin_out_copies
+from hirewood.plans.recovery import recover_lost_buffers
 from hirewood.sources.tables import stream_table
+from hirewood.sources.topics import FolderTopic
 from hirewood.streaming.runner import await_all, start_stream
-from tests.helpers import add_rows, assert_same, at, tuples
+from tests.helpers import add_rows, assert_same, at, tuples, write_tables
 
 HOT_ROWS = 1200
 
@@ -31,6 +34,10 @@ def largest_task(frame):
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def empty_messages(topic, offsets):
+    return [(topic, offset, at(0), None, "{}") for offset in offsets]
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_row_numbers(rows, keys):
     numbered = number_rows(rows, keys, [F.desc("amount"), "place"], "number")
@@ -87,7 +94,7 @@ def test_thinning_out_keeps_every_key(spark):
 
 def test_a_stream_shuffles_few_copies_of_one_message(cramped, tmp_path):
     offsets = [offset for other in range(1, HOT_ROWS + 1) for offset in (0, other)]
-    add_rows(tmp_path, "topic_messages", [("a", offset, at(0), None, "{}") for offset in offsets])
+    add_rows(tmp_path, "topic_messages", empty_messages("a", offsets))
     messages = stream_table(cramped, str(tmp_path), "topic_messages")
     once, seen = drop_repeats(messages, ["topic", "msg_offset"]).select("msg_offset"), []
     query = start_stream(once, str(tmp_path / "job"), lambda new, _: seen.extend(tuples(new)))
@@ -97,6 +104,27 @@ def test_a_stream_shuffles_few_copies_of_one_message(cramped, tmp_path):
     assert after_shuffle["numDroppedDuplicateRows"] < HOT_ROWS / 4
 
 
+def test_a_busy_topic_that_is_joined_at_its_end_stays_spread_out(cramped, tmp_path):
+    add_rows(tmp_path, "topic_messages", empty_messages("hot", range(HOT_ROWS)))
+    stream = FolderTopic(str(tmp_path)).stream_new(cramped, str(tmp_path / "job"))
+    later = empty_messages("hot", range(HOT_ROWS, 2 * HOT_ROWS)) + empty_messages("new", [0])
+    add_rows(tmp_path, "topic_messages", later)
+    placed, seen = stream.select("*", F.spark_partition_id()), []
+    await_all(start_stream(placed, str(tmp_path / "job"), lambda new, _: seen.extend(tuples(new))))
+    assert [row[:-1] for row in seen] == later
+    assert max(Counter(row[-1] for row in seen).values()) < HOT_ROWS / 2
+
+
+def test_many_groups_that_crashed_in_one_batch_are_shared_out(cramped, tmp_path):
+    commits = [(f"group {n}", "a", at(0), n) for n in range(50)]
+    messages = empty_messages("a", range(60))
+    folder = write_tables(tmp_path, consumer_commits=commits, topic_messages=messages)
+    lost = recover_lost_buffers(cramped, folder)
+    expected = [(name, "a", n, 1, "{}") for name, _, _, last in commits for n in range(last + 1)]
+    assert tuples(lost) == sorted(expected)
+    assert largest_task(lost) < len(expected) / 2
+
+
 def test_only_oversized_batches_stay_spread_out(rows):
     counts = rows.groupBy("key").agg(F.count("*").alias("row_count")).checkpoint()
     ordinary, oversized = BatchList("key", counts.select("key"), counts).split(rows)
