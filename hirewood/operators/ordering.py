@@ -54,6 +54,13 @@ def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return shifted.select(*sliced.drop("_slice", "_place").columns, number)
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first few rows, in `order`, of each group of equal `keys`."""
+    # Spark applies a limit on a row number before the shuffle, so a large group sends few rows.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, str]
 ) -> DataFrame:

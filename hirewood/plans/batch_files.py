@@ -1,13 +1,15 @@
 """A first look at the trainer's input folder: numbering, types and previews."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.cells import WIDENING_TYPES, filled, narrowest_type, number, whole_number
 from hirewood.functions.names import batch_no_in
 from hirewood.limits import group_rows, task_count
+from hirewood.operators.ordering import first_rows
 from hirewood.schemas import CELLS, NUMBER_CELLS
 from hirewood.sources.batch_folder import BatchFolder, number_models, stored_name
+from hirewood.sources.folders import partition_writer
 from hirewood.workspace import job_folder
 
 WHOLE_NUMBER_CELLS = {"applicant_id": "bigint", "employment": "int", "employed": "int"}
@@ -68,8 +70,8 @@ def store_typed_batches(records: DataFrame, table: str) -> DataFrame:
     spark, typed = records.sparkSession, type_records(records)
     stored = typed.withColumn("batch", stored_name(F.col("file_name")))
     part = F.floor(F.col("line_no") / group_rows(spark))
-    writer = stored.repartition(task_count(spark), "batch", part).write.partitionBy("batch")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    shared_out = stored.repartition(task_count(spark), "batch", part)
+    partition_writer(shared_out, table, "batch").parquet(table)
     return spark.read.schema(stored.schema).parquet(table).drop("batch")
 
 
@@ -81,8 +83,6 @@ def load_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_batches(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of every batch file, unchanged."""
-    # Spark applies a limit on a row number before the shuffle, so a large file sends few rows.
-    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
     folder = BatchFolder(spark, data_dir)
-    first = folder.numbered_rows().withColumn("place", place).where(F.col("place") <= rows)
+    first = first_rows(folder.numbered_rows(), ["file_id"], ["line_no"], rows)
     return folder.names().join(first, "file_id").select("file_name", "line_no", *CELLS)

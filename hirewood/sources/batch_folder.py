@@ -18,7 +18,7 @@ from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.messages import decode_payloads
 from hirewood.operators.ordering import number_rows, number_slices
 from hirewood.schemas import CELLS, CELLS_SCHEMA, FIELDS
-from hirewood.sources.folders import exists, path_below
+from hirewood.sources.folders import exists, partition_writer, path_below
 from hirewood.sources.tables import read_table, spread, table_path
 from hirewood.workspace import materialize
 
@@ -190,8 +190,7 @@ def _write_records(records: DataFrame, folder: str, names: Sequence[str]) -> Non
 
 
 def _replace_files(rows: DataFrame, folder: str, names: Sequence[str], header: bool) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**_WRITE_OPTIONS).partitionBy(*names).csv(folder, header=header)
+    partition_writer(rows, folder, *names).options(**_WRITE_OPTIONS).csv(folder, header=header)
 
 
 def _entry_uri() -> Column:

@@ -1,7 +1,7 @@
-"""Looking at folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.names import unescape_path
@@ -33,6 +33,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty_frame(spark, schema)
 
 
+def partition_writer(rows: DataFrame, folder: str, *columns: str) -> DataFrameWriter:
+    """A writer that replaces the partitions which `rows` has in `folder`, and no others."""
+    writer = rows.write.partitionBy(*columns)
+    # Replacing moves every partition once more, one after another; a new folder is spared that.
+    if not exists(rows.sparkSession, folder):
+        return writer
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The plain path from `folder` down to a `uri` that lies in it."""
     file_system, location = _locate(spark, folder)
