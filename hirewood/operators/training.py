@@ -27,6 +27,7 @@ from hirewood.operators.features import (
 from hirewood.operators.forest_fit import ForestSettings, fit_in_tasks, score_in_tasks
 from hirewood.operators.forest_mllib import FOREST_CLASS, fit_each_large_forest
 from hirewood.operators.joins import lookup_join
+from hirewood.operators.ordering import first_rows
 from hirewood.operators.registry import SavedModels
 from hirewood.schemas import NUMBER_CELLS, TRAINER_LAYOUT, FeatureLayout
 from hirewood.workspace import materialize, stage
@@ -104,6 +105,13 @@ def score_batches(records: DataFrame, fits: DataFrame, key: str, *columns: str)
     return score_in_tasks(rows, fits, key, TRAINER_LAYOUT, [key, *columns, "label"])
 
 
+def score_first_lines(records: DataFrame, fits: DataFrame, key: str, count: int) -> DataFrame:
+    """`score_batches` for just the first `count` training records of each batch, by `line_no`."""
+    kept = _task_rows(records, TRAINER_LAYOUT).where("kept")
+    rows = materialize(first_rows(kept, [key], ["line_no"], count))
+    return score_in_tasks(rows, fits, key, TRAINER_LAYOUT, [key, "line_no", "label"])
+
+
 def indexed_rows(listed: BatchList, records: DataFrame) -> DataFrame:
     """The records that training keeps, joined to their batches, prepared and indexed in each."""
     ordinary, oversized = listed.split(records)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from hirewood.functions.names import employment_status, model_name
 from hirewood.operators.categories import apply_indexes, count_categories, listed_categories
 from hirewood.operators.features import encode_as_requests, prepare_records
+from hirewood.operators.forest_gain import feature_importances
 from hirewood.operators.forest_score import accuracy, hit_counts
 from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.training import trainer_rows
 from hirewood.plans.features import batch_fit_check
-from hirewood.schemas import CATEGORY_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
+from hirewood.schemas import CATEGORY_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT, FeatureLayout
 from hirewood.sources.batch_folder import BatchFolder, number_models
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.sinks import KeyedTable
@@ -149,6 +150,27 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each usable model relies on each of its features; a model's shares add up to 1.
+
+    It shows a forest that judges applicants by gender or age, or that has learnt its batch's tool
+    lists by heart. A forest without any split, such as that of a one-class batch, has only zeros.
+    """
+    models = load_models(spark, data_dir)
+
+    def features_of(layout: FeatureLayout) -> DataFrame:
+        names = F.posexplode(F.lit(list(layout.names))).alias("feature_index", "feature_name")
+        return models.usable(layout).select("*", names)
+
+    features = features_of(TRAINER_LAYOUT).unionByName(features_of(REQUEST_LAYOUT))
+    used = feature_importances(models.nodes.join(features, "save_id", "left_semi"))
+    return (
+        features.join(used, ["save_id", "feature_index"], "left")
+        .fillna(0, ["split_count", "importance"])
+        .select("model_id", "feature_index", "feature_name", "split_count", "importance")
+    )
+
+
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved nine-feature model, batch file and field: the rows and values it doesn't know.
 

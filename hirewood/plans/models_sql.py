@@ -22,7 +22,7 @@ from hirewood.plans.fragments_sql import (
     status_of,
     strict_json,
 )
-from hirewood.schemas import CATEGORY_CELLS
+from hirewood.schemas import CATEGORY_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
 
 _SIZE = f"try_cast({digits(member('@') + '::VARCHAR', '[1-9][0-9]*')} AS INT)"
 
@@ -115,6 +115,32 @@ SELECT model_id, count(hit) AS scored_rows, count(*) FILTER (hit = 1) AS correct
     (rank() OVER (ORDER BY correct_rows DESC))::INT AS accuracy_rank
 FROM ({SERVED_MODELS}) LEFT JOIN hits USING (model_id) GROUP BY model_id"""
 
+FEATURE_IMPORTANCES = f"""
+WITH models AS (
+    SELECT *, {list(TRAINER_LAYOUT.names)} AS names FROM ({NINE_FEATURE_MODELS})
+    UNION ALL SELECT *, {list(REQUEST_LAYOUT.names)} FROM ({SERVED_MODELS})),
+features AS (
+    SELECT model_id, save_id, (generate_subscripts(names, 1) - 1)::INT AS feature_index,
+        unnest(names) AS feature_name
+    FROM models),
+nodes AS (
+    SELECT *, list_sum(class_stats) AS weight,
+        1 - list_dot_product(class_stats, class_stats) / weight ** 2 AS gini
+    FROM model_nodes),
+splits AS (
+    SELECT node.save_id, node.tree_no, node.node_no, node.feature_index, node.weight,
+        any_value(node.gini) - sum(child.gini * child.weight) / sum(child.weight) AS gain
+    FROM nodes AS node JOIN nodes AS child USING (save_id, tree_no)
+    WHERE child.node_no IN (node.left_child, node.right_child) GROUP BY ALL),
+shares AS (
+    SELECT *, if(gain > 1e-12, gain * weight, NULL) AS counted,
+        counted / sum(counted) OVER (PARTITION BY save_id, tree_no) AS share
+    FROM splits)
+SELECT model_id, feature_index, feature_name, count(node_no) AS split_count,
+    coalesce(sum(share) / sum(sum(share)) OVER (PARTITION BY model_id), 0) AS importance
+FROM features LEFT JOIN shares USING (save_id, feature_index)
+GROUP BY model_id, feature_index, feature_name"""
+
 _ALL_FILES_AND_ROWS = f"SELECT * FROM ({BATCH_FILES}) LEFT JOIN batch_rows USING (file_id)"
 
 UNSEEN_CATEGORIES = f"""

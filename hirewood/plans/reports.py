@@ -40,12 +40,14 @@ REPORTS = {
         features.serving_features_from_rows,
         features.approx_feature_quantiles,
         training.batch_model_predictions,
+        training.preview_predictions,
         training.next_batch_accuracy,
         training.grow_reproducible_tree,
         models.retrain_plan,
         models.score_batch_rows,
         models.saved_model_accuracy,
         models.model_leaderboard,
+        models.model_feature_importances,
         models.unseen_category_report,
         requests.request_features,
         requests.train_serve_skew,

@@ -17,8 +17,10 @@ from hirewood.operators.training import (
     fit_batches,
     new_save_id,
     score_batches,
+    score_first_lines,
     trainer_rows,
 )
+from hirewood.plans.batch_files import PREVIEW_ROWS
 from hirewood.plans.features import pooled_indexes
 from hirewood.plans.models import match_models
 from hirewood.schemas import REQUEST_LAYOUT, TABLES, TRAINER_LAYOUT, FeatureLayout
@@ -72,11 +74,15 @@ def retrain_outdated_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the prediction of the forest fitted on its file."""
     folder = BatchFolder(spark, data_dir)
-    fitted = fit_batches(folder.listed(), folder.rows())
-    forests = fitted.forests.join(fitted.ready, "save_id")
-    scored = score_batches(folder.numbered_records(), forests, "file_name", "line_no")
-    word = employment_status(F.col("predicted_class"))
-    return _labelled_predictions(scored).withColumn("employment_label", word)
+    records, forests = folder.numbered_records(), _forest_of_each_file(folder)
+    return _worded_predictions(score_batches(records, forests, "file_name", "line_no"))
+
+
+def preview_predictions(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first `batch_model_predictions` of every file: a quick look at each fresh forest."""
+    folder = BatchFolder(spark, data_dir)
+    records, forests = folder.numbered_records(), _forest_of_each_file(folder)
+    return _worded_predictions(score_first_lines(records, forests, "file_name", rows))
 
 
 def next_batch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +165,11 @@ def grow_reproducible_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return grow_exact_tree(encode_as_requests(BatchFolder(spark, data_dir).records()))
 
 
+def _forest_of_each_file(folder: BatchFolder) -> DataFrame:
+    fitted = fit_batches(folder.listed(), folder.rows())
+    return fitted.forests.join(fitted.ready, "save_id")
+
+
 def _index_pooled(records: DataFrame, max_bins: int) -> tuple[DataFrame, DataFrame]:
     """The training rows under the pooled indexes, and each field's `known_values`."""
     # A list names one value per bin; the rarer values that share the last bin stay unlisted.
@@ -172,3 +183,8 @@ def _index_pooled(records: DataFrame, max_bins: int) -> tuple[DataFrame, DataFra
 def _labelled_predictions(scored: DataFrame) -> DataFrame:
     predicted = (F.col("employed_probability") > 0.5).cast("int").alias("predicted_class")
     return scored.select("file_name", "line_no", "label", "employed_probability", predicted)
+
+
+def _worded_predictions(scored: DataFrame) -> DataFrame:
+    word = employment_status(F.col("predicted_class"))
+    return _labelled_predictions(scored).withColumn("employment_label", word)

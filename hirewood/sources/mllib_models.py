@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.clock import as_utc
 from hirewood.functions.names import unescape_path
+from hirewood.operators.forest_gain import with_gains
 from hirewood.operators.forest_mllib import nodes_from_mllib
 from hirewood.operators.registry import SavedModels
 from hirewood.schemas import TABLES
@@ -56,7 +57,7 @@ def write_mllib_model(models: SavedModels, model_id: int, path: str) -> None:
         F.struct().alias("paramMap"),
         F.struct().alias("defaultParamMap"),
     )
-    nodes.select(tree_id, _node_data()).write.parquet(f"{path}/data")
+    with_gains(nodes).select(tree_id, _node_data()).write.parquet(f"{path}/data")
     nodes.where(F.col("node_no") == 0).select(
         tree_id, F.to_json(tree_metadata).alias("metadata"), F.lit(1.0).alias("weights")
     ).write.parquet(f"{path}/treesMetadata")
@@ -69,21 +70,19 @@ def _metadata_line(save: DataFrame) -> DataFrame:
 
 def _node_data() -> Column:
     stats = F.col("class_stats")
-    weight = F.aggregate(stats, F.lit(0.0), lambda total, stat: total + stat)
-    squares = F.aggregate(stats, F.lit(0.0), lambda total, stat: total + stat * stat)
     split = F.struct(
         F.col("feature_index").alias("featureIndex"),
         F.col("split_values").alias("leftCategoriesOrThreshold"),
         F.col("num_categories").alias("numCategories"),
     )
-    # Row counts and gains aren't stored. Predictions don't use them; feature importances do.
+    # Row counts aren't stored, so the weight stands in. MLlib marks a leaf by a gain of -1.
     return F.struct(
         F.col("node_no").alias("id"),
         (F.array_position(stats, F.array_max(stats)) - 1.0).alias("prediction"),
-        F.coalesce(1 - F.try_divide(squares, weight * weight), F.lit(0.0)).alias("impurity"),
+        "impurity",
         stats.alias("impurityStats"),
-        F.round(weight).cast("bigint").alias("rawCount"),
-        F.lit(0.0).alias("gain"),
+        F.round("weight").cast("bigint").alias("rawCount"),
+        F.coalesce("gain", F.lit(-1.0)).alias("gain"),
         F.col("left_child").alias("leftChild"),
         F.col("right_child").alias("rightChild"),
         split.alias("split"),

@@ -65,6 +65,7 @@ SQL_OF = {
     models.score_batch_rows: models_sql.SCORED_BATCH_ROWS,
     models.saved_model_accuracy: models_sql.SAVED_MODEL_ACCURACY,
     models.model_leaderboard: models_sql.MODEL_LEADERBOARD,
+    models.model_feature_importances: models_sql.FEATURE_IMPORTANCES,
     models.unseen_category_report: models_sql.UNSEEN_CATEGORIES,
     requests.request_features: requests_sql.REQUEST_FEATURES,
     requests.rejected_requests: requests_sql.REJECTED_REQUESTS,

@@ -12,7 +12,7 @@ from hirewood.operators.features import encode_as_requests
 from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.registry import LayoutMismatch
 from hirewood.plans import features, features_sql, training
-from hirewood.plans.models import register_saves
+from hirewood.plans.models import model_feature_importances, register_saves
 from hirewood.schemas import REQUEST_LAYOUT, TRAINER_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.mllib_models import write_mllib_model
@@ -123,6 +123,19 @@ def test_forests_that_mllib_saved_are_served_unless_broken(spark, small_dir, tmp
     assert_same_predictions(saved.score(1, rows, REQUEST_LAYOUT), forest)
 
 
+def test_importances_equal_those_of_mllib_and_survive_an_export(spark, small_dir, tmp_path):
+    rows = encode_as_requests(BatchFolder(spark, small_dir).records())
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    forest = RandomForestClassifier(numTrees=3, seed=1).fit(vectors)
+    expected = pytest.approx(list(forest.featureImportances.toArray()))
+    folder, exported = str(tmp_path / "models"), str(tmp_path / "exported")
+    forest.save(f"{folder}/rf_employment_model_1")
+    assert [row[-1] for row in tuples(model_feature_importances(spark, folder))] == expected
+    write_mllib_model(load_models(spark, folder), 1, exported)
+    loaded = RandomForestClassificationModel.load(exported)
+    assert list(loaded.featureImportances.toArray()) == expected
+
+
 def test_the_registry_ignores_repeated_and_older_saves(spark, tmp_path):
     def register(name, *saves):
         rows = [(save_id, model, at(time), None) for save_id, model, time in saves]

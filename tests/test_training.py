@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -127,6 +127,14 @@ def test_predictions_cover_the_training_rows_and_repeat_the_accuracy(spark, data
         assert shares == pytest.approx(accuracies)
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_the_preview_shows_the_first_predictions_of_each_file(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    files = groupby(tuples(training.batch_model_predictions(spark, folder)), lambda row: row[0])
+    expected = [row for _, rows in files for row in list(rows)[:20]]
+    assert expected and tuples(training.preview_predictions(spark, folder)) == expected
+
+
 def test_each_forest_is_tested_on_the_next_file_rows_that_it_can_read(spark, data_dir, odd_dir):
     for folder in (data_dir, odd_dir):
         checks, known = fit_checks(folder), category_lists(folder)
@@ -237,6 +245,7 @@ def test_retraining_follows_the_plan(spark, small_dir):
         training.train_batch_models,
         training.retrain_outdated_models,
         training.batch_model_predictions,
+        training.preview_predictions,
         training.next_batch_accuracy,
         training.train_pooled_forest,
         training.train_serving_forest,
