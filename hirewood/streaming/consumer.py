@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.functions.names import batch_file_name
+from hirewood.limits import repeat_horizon
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.batching import (
     as_file_rows,
@@ -29,7 +30,7 @@ from hirewood.operators.batching import (
     summarize_batches,
 )
 from hirewood.operators.joins import lookup_join
-from hirewood.operators.messages import ARRIVAL_ORDER, with_payloads
+from hirewood.operators.messages import ARRIVAL_ORDER, once_each, with_payloads
 from hirewood.sources.batch_folder import write_empty_batch_files, write_message_batches
 from hirewood.sources.sinks import KeyedTable
 from hirewood.streaming.inbox import Inbox, check_once
@@ -209,6 +210,9 @@ class Consumer:
 
     def _good_messages(self, first_epoch: int) -> DataFrame:
         good = self._inbox.read(first_epoch).where(F.col("reason").isNull())
+        if repeat_horizon(good.sparkSession) is not None:
+            # A copy that came after the stream had forgotten its key is in the inbox once more.
+            good = once_each(good)
         return good.withColumn("feed", self._feed)
 
     def _unsettled(self) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from hirewood import limits
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.plans import batching_sql, messages_sql
 from hirewood.sources.topics import FolderTopic
@@ -21,6 +22,7 @@ from tests.helpers import (
     read_csv_batches,
     read_rows,
     run_sql,
+    session_with,
     tuples,
     wait_until,
 )
@@ -110,6 +112,15 @@ def test_a_batch_that_a_late_message_makes_needless_is_emptied(spark, topic, fol
     assert written(folder) == [["0", "1", "2", "3"], []]
 
 
+def test_a_copy_beyond_the_repeat_horizon_is_still_batched_once(spark, topic, folder):
+    forgetful = session_with(spark, {limits.REPEAT_HORIZON: "0 seconds"})
+    for offsets in (range(3), range(5)):
+        send(topic, offsets)
+        await_all(Consumer(forgetful, folder, PAIRS).start(topic.stream(forgetful)))
+    assert spark.read.parquet(f"{folder}/inbox").count() == 8
+    assert written(folder) == [["0", "1"], ["2", "3"], ["4"]]
+
+
 def test_the_live_consumer_skips_the_past_and_goes_by_the_wall_clock(spark, topic, folder):
     send(topic, range(3))
     with ThreadPoolExecutor(1) as pool:
