@@ -101,3 +101,14 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     mixed *= np.uint64(0x94D049BB133111EB)
     mixed ^= mixed >> np.uint64(31)
     return mixed
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the half-open intervals, which may overlap."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(opened[:-1]) > 0
+
+
+def list_bounds(lists: pa.ListArray) -> np.ndarray:
+    """The bounds that go with `lists.flatten()`. A null list is an empty row."""
+    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())

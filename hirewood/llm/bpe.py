@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewood.llm.arrays import bounds_of, byte_values, chunks, list_array, take_rows
+from hirewood.llm.arrays import byte_values, chunks, list_array, list_bounds, take_rows
 from hirewood.llm.bpe_model import Merger, WordSplitter, token_texts
 from hirewood.llm.frames import map_texts, whole_text, wrapped
 from hirewood.llm.tokenizing import CHUNK_BYTES, cut_pieces
@@ -132,5 +132,4 @@ def _distribute(spark: SparkSession, lexicon: Transducer) -> str:
 
 
 def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-    return pc.binary_join(list_array(tokens.take(ids.flatten()), bounds), " ")
+    return pc.binary_join(list_array(tokens.take(ids.flatten()), list_bounds(ids)), " ")

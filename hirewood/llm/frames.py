@@ -13,9 +13,14 @@ from hirewood.workspace import job_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def columns_by_name(frame: DataFrame) -> dict[str, Column]:
+    """All columns, also those whose names have dots or backticks."""
+    return {name: F.col("`" + name.replace("`", "``") + "`") for name in frame.columns}
+
+
 def wrapped(docs: DataFrame, *extra: Column) -> DataFrame:
     """The `text`, never null, beside the struct `doc`, in which no other column's name clashes."""
-    others = [F.col(_quoted(name)) for name in docs.drop("text").columns]
+    others = [column for name, column in columns_by_name(docs).items() if name != "text"]
     return docs.select(F.struct(*others).alias("doc"), whole_text(), *extra)
 
 
@@ -36,7 +41,12 @@ def row_key() -> Column:
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to narrow findings, one for each `row` at most, without sorting the texts."""
-    return rows.join(findings.hint("shuffle_hash"), "row", how).drop("row")
+    return rows.join(findings.hint("shuffle_hash"), "row", how)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once per row, even if `body` uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def map_texts(
@@ -70,7 +80,3 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -98,7 +98,9 @@ def plan_packs(histogram: Mapping[int, int], sequence_length: int) -> list[Patte
     return sorted(patterns, reverse=True)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Join packed pieces into `sequence_id`, `n_tokens` and `ids`, filled up with `pad_id`.
 
     A sequence whose length is a power of two is left as it is.

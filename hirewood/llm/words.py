@@ -80,3 +80,10 @@ def run_starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     """Per text, the word numbers at which `length` of its words start, with their bounds."""
     counts = np.maximum(np.diff(bounds) - length + 1, 0)
     return ranges(bounds[:-1], counts), bounds_of(counts)
+
+
+def sequence_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each row of hashes, one that depends on their order; 0 for an empty row."""
+    lengths = np.diff(bounds)
+    places = ranges(np.zeros_like(lengths), lengths).view(np.uint64)
+    return row_sums(mix(hashes + places), bounds)

@@ -147,7 +147,7 @@ def test_boundaries_take_about_two_bits_more_than_the_mean_length():
 
 
 def test_token_files_give_back_every_document_in_id_order(spark, mixed_dir, mixed_rows):
-    stored = sorted(queries.token_file_round_trip(spark, mixed_dir).collect(), key=lambda r: r.start)
+    stored = queries.token_file_round_trip(spark, mixed_dir).orderBy("start").collect()
     encoded = [(doc_id, [*library_ids(WORD_TOKENIZER, text), 1]) for doc_id, text, _ in mixed_rows]
     expected = Counter((doc_id, len(ids), crc(ids)) for doc_id, ids in encoded)
     assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in stored) == expected
