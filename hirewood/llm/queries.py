@@ -6,11 +6,19 @@ compare two runs. Tokenizer files are read from the folder that TOKENIZER_DIR na
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.llm.bpe import encode_documents
+from hirewood.llm.chosen_path import near_duplicate_classes
+from hirewood.llm.embedding_dedup import near_duplicate_vectors
+from hirewood.llm.licenses import scan_licenses
+from hirewood.llm.line_templates import drop_template_lines
 from hirewood.llm.packing import pack_documents
+from hirewood.llm.pii import find_personal_data
+from hirewood.llm.pii_patterns import PATTERN_KINDS
+from hirewood.llm.quality import apply_quality_rules
+from hirewood.llm.substrings import remove_repeated_passages
 from hirewood.llm.token_files import read_token_files, write_token_files
 from hirewood.sources.tables import spread, table_path
 from hirewood.workspace import job_folder
@@ -27,6 +35,67 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at cosine 0.9 or more, and the group that they put it in."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return near_duplicate_vectors(embeddings, min_cosine=0.9)
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 over 5-grams."""
+    return near_duplicate_classes(spread(read_documents(spark, data_dir)))
+
+
+def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose template recurs across documents."""
+    return drop_template_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated 35-word windows, and a digest of the rest."""
+    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return remove_repeated_passages(docs, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the pattern spans, and all spans as kind:start:end."""
+    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(docs).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching licence with its Dice coefficient, and all that it declares."""
+    scanned = scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    names = F.array_join("licenses.license", ",").alias("licenses")
+    return scanned.select("doc_id", "license", "dice", names)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it survives its source's frequent lines."""
+    docs = spread(read_documents(spark, data_dir).select("doc_id", "text", "source"))
+    return apply_quality_rules(docs, host_column="source").select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "n_lines_removed", "n_words_removed"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""
     docs = spread(read_documents(spark, data_dir))
