@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from hirewood.operators.batch_rule import BatchLimits
-from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.requests import SCORING_ROUTES
 from hirewood.plans import batching, producer, recovery, serving, training
 from hirewood.plans.batch_files import store_typed_batches

@@ -2,13 +2,10 @@
 
 The number of batches grows with the data while each stays small, and an MLlib fit costs a dozen
 Spark jobs however few rows it has. So Spark groups the rows by batch, and each forest is grown
-inside one task with numpy. Batches too large for that go to `forest_mllib`.
+inside one task with numpy. Batches too large for that get the same forest from `forest_levels`.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,44 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirewood.functions.features import class_weight
+from hirewood.operators.forest_rule import Learner
 from hirewood.operators.forest_score import PREDICTION, feature_matrix, with_predictions
 from hirewood.operators.joins import apply_in_parts
 from hirewood.schemas import TABLES, FeatureLayout
 
+NODES = f"nodes array<struct<{TABLES['model_nodes']}>>"
+
 # One row per batch. The last three are null where no forest could be fitted.
 FITS = (
     "save_id bigint, training_rows bigint, widest_count bigint, accuracy double, "
-    f"nodes array<struct<{TABLES['model_nodes']}>>, "
-    f"categories array<struct<{TABLES['model_categories']}>>"
+    f"{NODES}, categories array<struct<{TABLES['model_categories']}>>"
 )
 
-_MIN_GAIN = 1e-12
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """Bootstrapped Gini trees; each node chooses among the square root of the features."""
-
-    trees: int = 10
-    max_depth: int = 5
-    max_bins: int = 10_000
-    seed: int = 42
 
-    def __post_init__(self) -> None:
-        if self.trees < 1 or self.max_depth < 0 or self.max_bins < 2:
-            raise ValueError("A forest needs a tree, a depth of at least 0 and two bins.")
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def fit_in_tasks(
-    rows: DataFrame, key: str, layout: FeatureLayout, settings: ForestSettings
-) -> DataFrame:
+def fit_in_tasks(rows: DataFrame, key: str, learner: Learner) -> DataFrame:
     """Index, fit and evaluate each batch, the rows of one `key`; returns `FITS`.
 
     A row has its batch's `save_id`, the layout's leading slots as `quantities`, its category
     cells, and a `label` if it is fit for training. Rows without one still count in the indexes.
     """
-    schema = to_arrow_schema(StructType.fromDDL(FITS))
+    layout, schema = learner.layout, arrow_schema(FITS)
     node_schema = pa.schema(schema.field("nodes").type.value_type)
 
     def fit(batch: pa.Table) -> pa.Table:
@@ -63,9 +47,9 @@ def fit_in_tasks(
         lists = {cell: _by_frequency(batch[cell]) for cell in layout.category_cells}
         widest = max(map(len, lists.values()), default=0)
         result = {**save, "training_rows": kept.num_rows, "widest_count": widest}
-        if kept.num_rows and widest <= min(kept.num_rows, settings.max_bins):
+        if kept.num_rows and widest <= min(kept.num_rows, learner.settings.max_bins):
             matrix, labels = _encode(kept, lists), kept["label"].to_numpy()
-            nodes = [save | node for node in _grow_forest(matrix, labels, layout, settings)]
+            nodes = [save | node for node in learner.grow(matrix, labels)]
             scored = with_predictions(kept, matrix, pa.Table.from_pylist(nodes, node_schema))
             result["accuracy"] = np.mean(scored["predicted_class"].to_numpy() == labels)
             result["nodes"] = nodes
@@ -113,101 +97,3 @@ def _encode(rows: pa.Table, lists: dict[str, pa.Array]) -> np.ndarray:
     """The feature matrix; an index is NaN where its list lacks the row's value."""
     indexes = (pc.index_in(rows[cell], known).to_numpy() for cell, known in lists.items())
     return np.column_stack([feature_matrix(rows["quantities"]), *indexes])
-
-
-class _Feature(NamedTuple):
-    """One slot of a batch: its sorted distinct values, and each row's place among them."""
-
-    slot: int
-    is_category: bool
-    values: np.ndarray
-    codes: np.ndarray
-
-
-class _Split(NamedTuple):
-    gain: float
-    feature: _Feature
-    left_codes: np.ndarray
-    split_values: list[float]
-
-
-def _grow_forest(
-    matrix: np.ndarray, labels: np.ndarray, layout: FeatureLayout, settings: ForestSettings
-) -> list[dict]:
-    # A shuffle delivers rows in any order; sorted, a retried task grows the same forest.
-    order = np.lexsort([labels, *matrix.T])
-    matrix, labels, count = matrix[order], labels[order], len(labels)
-    features = [
-        _Feature(slot, slot in layout.category_slots, *np.unique(column, return_inverse=True))
-        for slot, column in enumerate(matrix.T)
-    ]
-    weights = class_weight(count, np.bincount(labels)[labels])
-    random, forest = np.random.default_rng(settings.seed), []
-    for tree_no in range(settings.trees):
-        draws = np.bincount(random.integers(count, size=count), minlength=count)
-        tree = _grow_tree(features, labels, weights * draws, settings.max_depth, random)
-        forest += [{"tree_no": tree_no, **node} for node in tree]
-    return forest
-
-
-def _grow_tree(
-    features: list[_Feature],
-    labels: np.ndarray,
-    weights: np.ndarray,
-    max_depth: int,
-    random: np.random.Generator,
-) -> list[dict]:
-    nodes = []
-    offered = math.ceil(math.sqrt(len(features)))
-    leaf = dict.fromkeys(("left_child", "right_child", "feature_index", "num_categories"), -1)
-
-    def grow(rows: np.ndarray, depth: int) -> int:
-        row_labels, row_weights = labels[rows], weights[rows]
-        stats = np.bincount(row_labels, row_weights, minlength=2)
-        node = {"node_no": len(nodes), "class_stats": stats.tolist(), "split_values": [], **leaf}
-        nodes.append(node)
-        if depth < max_depth and stats.all():
-            slots = random.permutation(len(features))[:offered]
-            splits = (_best_split(features[slot], rows, row_labels, row_weights) for slot in slots)
-            if best := max(filter(None, splits), key=lambda split: split.gain, default=None):
-                feature = best.feature
-                goes_left = np.isin(feature.codes[rows], best.left_codes, kind="table")
-                node.update(
-                    feature_index=feature.slot,
-                    num_categories=int(feature.values[-1]) + 1 if feature.is_category else -1,
-                    split_values=best.split_values,
-                    left_child=grow(rows[goes_left], depth + 1),
-                    right_child=grow(rows[~goes_left], depth + 1),
-                )
-        return node["node_no"]
-
-    grow(np.flatnonzero(weights), 0)
-    return nodes
-
-
-def _best_split(
-    feature: _Feature, rows: np.ndarray, labels: np.ndarray, weights: np.ndarray
-) -> _Split | None:
-    codes = feature.codes[rows]
-    weight = np.bincount(codes, weights)
-    present = np.flatnonzero(weight)
-    if len(present) < 2:
-        return None
-    employed = np.bincount(codes, weights * labels)
-    if feature.is_category:
-        # With two classes, the best subset is a prefix of the categories ordered by class share.
-        present = present[np.argsort(employed[present] / weight[present], kind="stable")]
-    weight, employed = weight[present].cumsum(), employed[present].cumsum()
-    left, right = weight[:-1], weight[-1] - weight[:-1]
-    share_gap = employed[:-1] / left - (employed[-1] - employed[:-1]) / right
-    gini_gains = 2 * left * right * (share_gap / weight[-1]) ** 2
-    cut = gini_gains.argmax()
-    if gini_gains[cut] <= _MIN_GAIN:
-        return None
-    left_codes = present[: cut + 1]
-    if feature.is_category:
-        split_values = np.sort(feature.values[left_codes]).tolist()
-    else:
-        below, above = feature.values[present[cut : cut + 2]]
-        split_values = [min(below / 2 + above / 2, math.nextafter(above, below))]
-    return _Split(gini_gains[cut], feature, left_codes, split_values)

@@ -1,9 +1,8 @@
-"""Forests over more rows than one task should hold. MLlib spreads each fit over the cluster."""
+"""One forest over all batches together, which MLlib fits, and MLlib's forms of rows and trees."""
 
 import json
 import math
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -13,43 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewood.functions.features import class_weight
-from hirewood.limits import group_rows
-from hirewood.operators.forest_fit import FITS, ForestSettings
-from hirewood.operators.forest_score import ForestScorer, accuracy, hit_counts
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.schemas import FeatureLayout
 from hirewood.workspace import job_folder
 
 FOREST_CLASS = "org.apache.spark.ml.classification.RandomForestClassificationModel"
 
-# MLlib runs one short job per tree level, so a few fits at once keep the executors busy.
-_CONCURRENT_FITS = 4
+# MLlib's draws depend on the partitions, so their size is fixed and no session setting alters it.
+_PARTITION_ROWS = 125_000
 _MIN_FIT_PARTITIONS = 8
 
 
-def fit_each_large_forest(
-    rows: DataFrame, layout: FeatureLayout, settings: ForestSettings
-) -> DataFrame:
-    """Per `save_id` of `rows`, a forest's `nodes` and its `accuracy` on them."""
-    spark = rows.sparkSession
-    scratch = job_folder(spark, "large-batches")
-    rows = rows.select("features", "label", "save_id")
-    rows.write.partitionBy("save_id").parquet(f"{scratch}/rows")
-    stored = spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
-
-    def fit(save_id: int) -> None:
-        batch = stored.where(F.col("save_id") == save_id)
-        nodes = fit_large_forest(batch, F.lit(save_id), layout, settings)
-        share = ForestScorer(nodes).score(batch).agg(*hit_counts()).select(accuracy()).first()[0]
-        forest = nodes.groupBy("save_id").agg(F.collect_list(F.struct("*")).alias("nodes"))
-        forest.withColumn("accuracy", F.lit(share)).write.parquet(f"{scratch}/forests/{save_id}")
-
-    save_ids = (row.save_id for row in stored.select("save_id").distinct().toLocalIterator())
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        list(pool.map(fit, save_ids))
-    forests = spark.read.schema(FITS).parquet(f"{scratch}/forests", recursiveFileLookup=True)
-    return forests.select("save_id", "nodes", "accuracy")
-
-
 def fit_large_forest(
     rows: DataFrame, save_id: Column, layout: FeatureLayout, settings: ForestSettings
 ) -> DataFrame:
@@ -75,7 +48,7 @@ def fit_large_forest(
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
     # Bootstrap draws follow partition and row order; fixing both makes the fit repeatable.
-    partitions = max(_MIN_FIT_PARTITIONS, math.ceil(total / group_rows(spark)))
+    partitions = max(_MIN_FIT_PARTITIONS, math.ceil(total / _PARTITION_ROWS))
     training = _stable_layout(rows, partitions).select(
         feature_vector(F.array(*slots), layout, arities),
         F.col("label").cast("double").alias("label", metadata=two_classes),
@@ -130,7 +103,7 @@ def nodes_from_mllib(tree_data: DataFrame, save_id: Column) -> DataFrame:
 def _stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     """The rows in a layout that depends on their content alone, equal rows spread evenly."""
     copies, part = F.col("copies"), F.col("part")
-    parts = F.ceil(copies / group_rows(rows.sparkSession))
+    parts = F.ceil(copies / _PARTITION_ROWS)
     share = F.call_function("div", copies + part, parts).cast("int")
     return (
         rows.groupBy("features", "label")

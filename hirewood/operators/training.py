@@ -24,8 +24,10 @@ from hirewood.operators.features import (
     fit_status,
     prepare_records,
 )
-from hirewood.operators.forest_fit import ForestSettings, fit_in_tasks, score_in_tasks
-from hirewood.operators.forest_mllib import FOREST_CLASS, fit_each_large_forest
+from hirewood.operators.forest_fit import fit_in_tasks, score_in_tasks
+from hirewood.operators.forest_levels import fit_level_by_level
+from hirewood.operators.forest_mllib import FOREST_CLASS
+from hirewood.operators.forest_rule import ForestSettings, Learner
 from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import first_rows
 from hirewood.operators.registry import SavedModels
@@ -75,15 +77,15 @@ def fit_batches(
 
     A batch that cannot be fitted is skipped, and its status says why. A batch of ordinary size is
     indexed, fitted and evaluated after a single shuffle; an oversized one is spread over the
-    cluster for each step.
+    cluster for each step, and gets the same forest.
     """
     batches = materialize(listed.with_row_counts().select("*", new_save_id(F.col(listed.key))))
     saves = replace(listed, batches=batches.select(listed.key, "save_id"))
     ordinary, oversized = saves.split(records)
-    fits = fit_in_tasks(_task_rows(ordinary, layout), listed.key, layout, settings)
+    learner = Learner(layout, settings)
+    fits = fit_in_tasks(_task_rows(ordinary, layout), listed.key, learner)
     if oversized is not None:
-        large = _fit_oversized(oversized, layout, settings)
-        fits = fits.unionByName(large, allowMissingColumns=True)
+        fits = fits.unionByName(_fit_oversized(oversized, learner), allowMissingColumns=True)
     fits, sizes = stage(fits, "fits"), ["training_rows", "widest_count"]
     status = fit_status(F.col("row_count"), *map(F.col, sizes), settings.max_bins)
     judged = (
@@ -188,18 +190,16 @@ def _task_rows(records: DataFrame, layout: FeatureLayout) -> DataFrame:
     return prepare_records(records).withColumns({"quantities": quantities, "label": label})
 
 
-def _fit_oversized(
-    records: DataFrame, layout: FeatureLayout, settings: ForestSettings
-) -> DataFrame:
+def _fit_oversized(records: DataFrame, learner: Learner) -> DataFrame:
     """The `FITS` of batches that no task could hold, without the columns that stay null."""
-    if layout == TRAINER_LAYOUT:
-        fits, rows = _index_oversized(records, settings.max_bins)
+    if learner.layout == TRAINER_LAYOUT:
+        fits, rows = _index_oversized(records, learner.settings.max_bins)
     else:
         rows = materialize(encode_as_requests(records))
         fits = rows.groupBy("save_id").agg(F.count("*").alias("training_rows"))
     if rows.isEmpty():
         return fits
-    return fits.join(fit_each_large_forest(rows, layout, settings), "save_id", "left")
+    return fits.join(fit_level_by_level(rows, learner), "save_id", "left")
 
 
 def _index_oversized(records: DataFrame, max_bins: int) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirewood.functions.names import batch_file_name, batch_no_in, status_counts
 from hirewood.operators.batch_rule import BatchLimits
-from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.messages import good_messages
 from hirewood.operators.ordering import number_rows
 from hirewood.operators.training import fit_batches

@@ -12,8 +12,8 @@ from hirewood.operators.features import (
     encode_as_requests,
     prepare_records,
 )
-from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.forest_mllib import feature_vector
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.training import indexed_rows, trainer_rows, weighted_rows
 from hirewood.schemas import CATEGORY_INDEXES, NUMBER_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder

@@ -7,8 +7,8 @@ from hirewood.functions.names import employment_status
 from hirewood.operators.categories import apply_indexes
 from hirewood.operators.exact_tree import grow_exact_tree
 from hirewood.operators.features import encode_as_requests, prepare_records
-from hirewood.operators.forest_fit import ForestSettings
 from hirewood.operators.forest_mllib import fit_large_forest
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.forest_score import accuracy, hit_counts
 from hirewood.operators.ordering import number_rows
 from hirewood.operators.registry import SavedModels

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.operators.batch_list import BatchList
 from hirewood.operators.batch_rule import BatchLimits
-from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.messages import decode_payloads
 from hirewood.operators.training import fit_batches
 from hirewood.schemas import TRAINER_LAYOUT, FeatureLayout

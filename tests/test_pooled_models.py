@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirewood.operators.exact_tree import grow_exact_tree
 from hirewood.operators.features import encode_as_requests
-from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.registry import LayoutMismatch
 from hirewood.plans import features, features_sql, training
 from hirewood.plans.models import model_feature_importances, register_saves

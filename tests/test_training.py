@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hirewood import limits
 from hirewood.operators.batch_list import BatchList
-from hirewood.operators.forest_fit import ForestSettings
+from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.training import fit_batches, score_batches
 from hirewood.plans import features, features_sql, models, models_sql, training
-from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES, REQUEST_LAYOUT
+from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES, REQUEST_LAYOUT, TRAINER_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.model_folder import load_models
 from tests.helpers import at, cells, read_rows, run_sql, session_with, tuples, write_tables
@@ -167,20 +167,54 @@ def test_a_forest_learns_a_rule_that_holds_on_unseen_rows(spark, tmp_path, group
     assert result.scored_rows == 400 and result.test_accuracy >= 0.95
 
 
-def test_forests_grown_in_tasks_are_as_good_as_those_of_mllib(spark, data_dir):
+def test_the_forests_are_as_good_as_those_of_mllib(spark, data_dir, tmp_path):
     one_batch = {"file_id": F.lit(1), "haveworkedwith": F.lit("any")}
-    records = BatchFolder(spark, data_dir).numbered_rows().withColumns(one_batch)
-    is_held_out = F.col("line_no") % 3 == 0
-
-    def held_out_accuracy(claimed_rows):
-        counts = spark.createDataFrame([(1, claimed_rows)], "file_id int, row_count bigint")
-        listed = BatchList("file_id", counts.select("file_id"), counts)
-        fitted = fit_batches(listed, records.where(~is_held_out), settings=ForestSettings(trees=40))
-        forests = fitted.forests.join(fitted.ready, "save_id")
-        scored = score_batches(records.where(is_held_out), forests, "file_id")
-        return scored.agg(share_right()).first()[0]
-
-    assert held_out_accuracy(1) == pytest.approx(held_out_accuracy(10**9), abs=0.02)
+    records = BatchFolder(spark, data_dir).numbered_records().withColumns(one_batch)
+    is_held_out, settings = F.col("line_no") % training.HOLD_OUT_EVERY == 0, ForestSettings(40)
+    counts = spark.createDataFrame([(1, 1)], "file_id int, row_count bigint")
+    listed = BatchList("file_id", counts.select("file_id"), counts)
+    fitted = fit_batches(listed, records.where(~is_held_out), settings=settings)
+    forests = fitted.forests.join(fitted.ready, "save_id")
+    own = score_batches(records.where(is_held_out), forests, "file_id").agg(share_right())
+    mllib = training.train_pooled(records, str(tmp_path), settings=settings).agg(share_right())
+    assert own.first()[0] == pytest.approx(mllib.first()[0], abs=0.02)
+
+
+@pytest.mark.parametrize(
+    ("layout", "settings"),
+    [(TRAINER_LAYOUT, ForestSettings()), (REQUEST_LAYOUT, ForestSettings(max_depth=3, max_bins=4))],
+    ids=["trainer features", "request features in four bins"],
+)
+def test_the_size_of_a_task_changes_no_forest(spark, small_dir, tmp_path, layout, settings):
+    def fit(group_rows):
+        session, folder = session_with(spark, {limits.GROUP_ROWS: group_rows}), tmp_path / group_rows
+        report = training.train_folder(session, small_dir, str(folder), layout, settings)
+        saved = load_models(spark, str(folder))
+        nodes = saved.registry.select("save_id", "model_id").join(saved.nodes, "save_id")
+        return tuples(report), sorted(nodes.drop("save_id").collect())
+
+    report, nodes = fit("125000")
+    assert max(row[2] for row in report) > 100
+    assert (report, nodes) == fit("100")
+    thresholds = defaultdict(set)
+    for node in nodes:
+        if node.num_categories < 0:
+            thresholds[node.model_id, node.feature_index].update(node.split_values)
+    assert 1 < max(map(len, thresholds.values())) < settings.max_bins
+
+
+def test_more_oversized_batches_take_no_more_jobs(spark, tmp_path):
+    session, context = session_with(spark, {limits.GROUP_ROWS: "20"}), spark.sparkContext
+
+    def jobs(batches):
+        rows = [applicants(40, seed) for seed in range(batches)]
+        folder = BatchFolder(session, write_batches(tmp_path / str(batches), *rows))
+        context.setJobGroup(f"{batches} batches", "")
+        fit_batches(folder.listed(), folder.rows(), REQUEST_LAYOUT, ForestSettings(max_depth=1))
+        return len(context.statusTracker().getJobIdsForGroup(f"{batches} batches"))
+
+    # Adaptive execution may add or spare a broadcast, depending on which stage ends first.
+    assert jobs(30) <= jobs(2) + 5
 
 
 def test_category_lists_are_ordered_like_those_of_mllib(spark, small_dir):
