@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = _proper_edges(edges, F.col("id"), F.col("root"))
     while not remaining.isEmpty():
         ends = remaining.select(F.explode(F.array("low", "high")).alias("id"), "low")
-        least = ends.groupBy("id").agg(F.min("low").alias("component"))
+        least = store(ends.groupBy("id").agg(F.min("low").alias("component")), "merges")
         moved = remaining.join(least.toDF("high", "new_high"), "high")
         moved = moved.join(least.toDF("low", "new_low"), "low")
         remaining = _proper_edges(moved, F.col("new_low"), F.col("new_high"))

@@ -80,3 +80,12 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def with_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
+    """Join rows to an aggregate over their own `keys`, any of which may be hot.
+
+    Spark splits the oversized partitions of a join only if it shuffles both sides for it. It would
+    leave the aggregate where it lies, so that is stored first.
+    """
+    return rows.join(store(totals, "totals").hint("shuffle_hash"), list(keys))

@@ -16,6 +16,7 @@ from hirewood.llm.frames import (
     unwrapped,
     whole_text,
     with_findings,
+    with_totals,
     wrapped,
 )
 from hirewood.operators.joins import lookup_join
@@ -67,10 +68,11 @@ def parse_lines(
     lines = _leaf_lines(docs, leading_tokens)
     leaves = lines.groupBy("leaf").agg(_texts()).where(F.col("texts") >= min_texts)
     busy = store(lookup_join(lines, leaves.select("leaf"), ["leaf"], "left_semi"), "busy-lines")
-    templates = _generalised(busy.groupBy("leaf", "line").agg(_texts()), leading_tokens, similarity)
+    variants = store(busy.groupBy("leaf", "line").agg(_texts()), "line-variants")
+    templates = _generalised(variants, leading_tokens, similarity)
     places = busy.select("row", "position", F.xxhash64("line").alias("line_id"))
-    parsed = places.join(templates, "line_id").withColumn("template_id", F.xxhash64("template"))
-    return store(parsed.drop("line_id"), "parsed-lines")
+    parsed = with_totals(places, templates, "line_id").drop("line_id")
+    return store(parsed.withColumn("template_id", F.xxhash64("template")), "parsed-lines")
 
 
 def recurring_templates(parsed: DataFrame, min_texts: int = 10) -> DataFrame:
@@ -119,7 +121,7 @@ def _generalised(variants: DataFrame, leading_tokens: int, similarity: float) ->
     field = ["leaf", "place", "token"]
     supports = fields.groupBy(*field).agg(F.sum("texts").alias("support"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
-    lines = fields.join(supports, field).groupBy("line_id").agg(in_order.alias("fields"))
+    lines = with_totals(fields, supports, *field).groupBy("line_id").agg(in_order.alias("fields"))
 
     def template(weakest: Column) -> Column:
         def token(field: Column) -> Column:

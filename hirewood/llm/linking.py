@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hirewood.limits import task_count
 from hirewood.llm.arrays import run_bounds, whole_groups
 from hirewood.llm.components import connected_components, least_connected
-from hirewood.llm.frames import store
+from hirewood.llm.frames import store, with_totals
 
 
 class Similarity(NamedTuple):
@@ -74,7 +74,7 @@ def link_within_groups(members: DataFrame, items: DataFrame, similarity: Similar
         F.ceil(F.sum(load * (1 - core))).alias("rim_blocks"),
         F.sum(F.col("copies") * core).alias("core_copies"),
     )
-    shaped = crowds.join(shapes, "group")
+    shaped = with_totals(crowds, shapes, "group")
     tiles = members.join(large, "group", "left_anti").select(*whole).union(_tiles(shaped))
     within_cores = shaped.where("core").select("id", "pivot", F.expr("core_copies - copies"))
     return _compare_tiles(tiles, items, similarity).union(within_cores)
@@ -86,7 +86,8 @@ def classes(items: DataFrame, links: DataFrame) -> DataFrame:
     components = store(components, "classes")
     leaders = components.groupBy("component").agg(F.min("member").alias("leader"))
     degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
-    linked = components.join(leaders, "component").select("id", "leader").join(degrees, "id")
+    led = with_totals(components, leaders, "component").select("id", "leader")
+    linked = led.join(degrees, "id")
     return items.join(linked, "id", "left").select(
         "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
