@@ -56,7 +56,9 @@ def train_on_corpus(
     docs: DataFrame, sample_lines: int = 1024, line_bytes: int = 2000
 ) -> SkipChainCrf:
     """Fit a tagger on mentions planted among `sample_lines` lines of up to `line_bytes` each."""
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    # Documents are drawn first, as otherwise every partition would send a full sample of its own.
+    drawn = docs.where(F.xxhash64("doc_id", "text") % max(docs.count() // sample_lines, 1) == 0)
+    lines = drawn.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     short = lines.where(F.octet_length("line").between(1, line_bytes))
     sample = short.orderBy(F.xxhash64("doc_id", "line"), "line").limit(sample_lines)
     return train_tagger(planted_examples([row.line for row in sample.collect()], sample_lines))
