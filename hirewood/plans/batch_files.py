@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.cells import WIDENING_TYPES, filled, narrowest_type, number, whole_number
-from hirewood.functions.names import batch_no_in
+from hirewood.functions.names import batch_no_in, is_batch_file
 from hirewood.limits import group_rows, task_count
 from hirewood.operators.ordering import first_rows
 from hirewood.schemas import CELLS, NUMBER_CELLS
-from hirewood.sources.batch_folder import BatchFolder, number_models, stored_name
+from hirewood.sources.batch_folder import (
+    BatchFolder,
+    number_models,
+    stored_name,
+    write_batch_files,
+    write_empty_batch_files,
+)
 from hirewood.sources.folders import partition_writer
-from hirewood.workspace import job_folder
+from hirewood.sources.headers import cells_by_header, check_headers
+from hirewood.sources.sinks import append_once
+from hirewood.sources.survey_files import read_survey_lines
+from hirewood.workspace import job_folder, stage
 
 WHOLE_NUMBER_CELLS = {"applicant_id": "bigint", "employment": "int", "employed": "int"}
 PREVIEW_ROWS = 20
@@ -81,6 +90,31 @@ def load_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_typed_batches(records, job_folder(spark, "applicants"))
 
 
+def import_batches(lines: DataFrame, folder: str, skipped: str) -> DataFrame:
+    """Store the CSV files of `lines` as batches in `folder`, whatever the order of their columns.
+
+    A file that lacks a field which training needs is added to the table `skipped` instead, with
+    the reason. Returns every record with its `row_status` and cells.
+    """
+    lines = lines.where(is_batch_file(F.col("file_name")))
+    headers, is_readable = check_headers(lines), F.col("reason").isNull()
+    append_once(headers.where(~is_readable).drop("field_names"), skipped, ["file_name", "reason"])
+    rows = stage(cells_by_header(lines, headers), "imported-rows")
+    loaded = rows.where(F.col("row_status") == "loaded")
+    write_batch_files(loaded, folder, ["file_name"])
+    with_rows = loaded.select("file_name").distinct()
+    empty = headers.where(is_readable).join(with_rows, "file_name", "left_anti")
+    write_empty_batch_files(empty, folder, ["file_name"])
+    return rows
+
+
+def load_batches_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the source CSV files as the trainer's batches, finding each column by its name."""
+    folder = job_folder(spark, "imported-batches")
+    lines = read_survey_lines(spark, data_dir)
+    return import_batches(lines, f"{folder}/batches", f"{folder}/skipped")
+
+
 def preview_batches(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of every batch file, unchanged."""
     folder = BatchFolder(spark, data_dir)

@@ -2,7 +2,9 @@
 
 from hirewood.plans.batch_files import WHOLE_NUMBER_CELLS
 from hirewood.plans.fragments_sql import number, whole_number
-from hirewood.schemas import CELLS, NUMBER_CELLS
+from hirewood.plans.producer_sql import SPLIT_LINES
+from hirewood.schemas import CELLS, FIELDS, NUMBER_CELLS
+from hirewood.sources.headers import OPTIONAL_FIELDS
 
 BATCH_FILES = "SELECT * FROM batch_files WHERE file_name LIKE '%.csv'"
 
@@ -51,3 +53,16 @@ FROM ({BATCH_RECORDS})"""
 BATCH_PREVIEWS = f"""
 SELECT * FROM ({BATCH_RECORDS})
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) <= 20"""
+
+_NEEDED_FIELDS = [field for field in FIELDS if field not in OPTIONAL_FIELDS]
+_CELLS_BY_NAME = ", ".join(
+    f"if(row_status = 'loaded', nullif(cells[list_position(names, '{field}')], ''), NULL) AS {cell}"
+    for field, cell in zip(FIELDS, CELLS, strict=True)
+)
+
+ROWS_BY_HEADER = f"""
+SELECT file_name, line_no,
+    CASE WHEN names IS NULL OR NOT list_has_all(names, {_NEEDED_FIELDS}) THEN 'file_skipped'
+        WHEN cells IS NULL THEN 'malformed' ELSE 'loaded' END AS row_status,
+    {_CELLS_BY_NAME}
+FROM ({SPLIT_LINES}) WHERE ends_with(file_name, '.csv') AND line_no <> 1 AND line_text <> ''"""

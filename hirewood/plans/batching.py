@@ -31,8 +31,8 @@ from hirewood.operators.ordering import number_rows, sorted_slices
 from hirewood.schemas import CELLS, FIELDS
 from hirewood.sources.batch_folder import (
     BatchFolder,
+    keep_real_names,
     number_models,
-    stored_name,
     write_batch_files,
     write_empty_batch_files,
     write_message_batches,
@@ -171,6 +171,7 @@ def ingest_strictly(
     to_write = lookup_join(assigned, report.select("topic", "rows_written"), ["topic"])
     to_write = as_file_rows(to_write.where(F.col("row_no") <= F.col("rows_written")))
     read = lookup_join(messages, stops, ["topic"], "left", small).where(_is_before_stop())
+    keep_real_names(report, folder, ["topic"])
     write_message_batches(with_payloads(to_write, once_each(read)), folder, ["topic", "file_name"])
     return report
 
@@ -217,10 +218,10 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = materialize(before.join(written, "file_name", "full"))
     newer = BatchFolder(spark, folder)
-    after = newer.row_counts().select(newer.csv_name(), "row_count").toDF("stored_as", "rows_after")
+    after = newer.with_csv_names(newer.row_counts()).withColumnRenamed("row_count", "rows_after")
     numbers = number_models(entries.select("file_name").where(is_batch_file(F.col("file_name"))))
     return (
-        entries.join(after, stored_name(F.col("file_name")) == F.col("stored_as"), "left")
+        entries.join(after.drop("file_id"), "file_name", "left")
         .fillna(0, ["rows_after"])
         .join(numbers, "file_name", "left")
         .select("file_name", state.alias("file_state"), "rows_before", "rows_after", "model_no")

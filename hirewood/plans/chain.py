@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 from hirewood.functions.names import batch_file_name, batch_no_in, status_counts
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.forest_rule import ForestSettings
-from hirewood.operators.messages import good_messages
 from hirewood.operators.ordering import number_rows
 from hirewood.operators.training import fit_batches
 from hirewood.plans.messages import set_aside
 from hirewood.plans.producer import publish
 from hirewood.plans.serving import answer_requests
 from hirewood.schemas import REQUEST_LAYOUT
-from hirewood.sources.batch_folder import BatchFolder, write_message_batches
+from hirewood.sources.batch_folder import BatchFolder, write_sorted_messages
 from hirewood.sources.folders import child_names
 from hirewood.sources.history_table import log_answers, read_history
 from hirewood.sources.model_folder import load_models, save_models
 from hirewood.sources.request_log import read_requests
 from hirewood.sources.survey_files import read_survey_lines
 from hirewood.sources.topics import FolderTopic, read_checked_messages
-from hirewood.workspace import job_folder
+from hirewood.workspace import job_folder, stage
 
 
 def run_chain(
@@ -44,11 +43,13 @@ def run_chain(
 
     publish(lines, FolderTopic(topic), f"{folder}/quarantine")
 
-    checked = read_checked_messages(spark, topic)
+    # The topic is new and was written in one commit, so it holds no message twice.
+    checked = stage(read_checked_messages(spark, topic), "checked-messages")
     set_aside(checked, f"{folder}/dead_letters")
-    numbered = number_rows(good_messages(checked, "payload"), [], ["msg_offset"], "line_no")
+    good = checked.where(F.col("reason").isNull()).select("msg_offset", "payload")
+    numbered = number_rows(good, [], ["msg_offset"], "line_no")
     file_name = batch_file_name(F.ceil(F.col("line_no") / batch_size))
-    write_message_batches(numbered.withColumn("file_name", file_name), batches, ["file_name"])
+    write_sorted_messages(numbered.withColumn("file_name", file_name), batches, ["file_name"])
 
     written = BatchFolder(spark, batches)
     files = written.names().withColumn("batch_no", batch_no_in(F.col("file_name")))

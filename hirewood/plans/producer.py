@@ -8,22 +8,21 @@ from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.schemas import FIELDS
 from hirewood.sources.sinks import append_once
-from hirewood.sources.survey_files import LINE_KEY, read_survey_lines
+from hirewood.sources.survey_files import (
+    LINE_KEY,
+    SURPLUS_KEY,
+    first_line,
+    header_names,
+    read_survey_lines,
+)
 from hirewood.sources.topics import FolderTopic, Topic
-from hirewood.workspace import job_folder
-
-# Cells beyond the header's width are sent as a list under this key, so no header may use it.
-SURPLUS_KEY = "null"
+from hirewood.workspace import job_folder, materialize
 
 
 def usable_headers(lines: DataFrame) -> DataFrame:
     """`field_names` of each file whose first line is well-formed and names no field twice."""
-    text, names = F.col("line_text"), F.col("field_names")
-    return (
-        lines.where((F.col("line_no") == 1) & (text != ""))
-        .select("file_name", split_record(text).alias("field_names"))
-        .where((F.array_distinct(names) == names) & ~F.array_contains(names, SURPLUS_KEY))
-    )
+    names = header_names(F.col("line_text")).alias("field_names")
+    return lines.where(F.col("line_no") == 1).select("file_name", names).dropna()
 
 
 def check_records(lines: DataFrame) -> DataFrame:
@@ -32,11 +31,11 @@ def check_records(lines: DataFrame) -> DataFrame:
     `sequence_no` is its line in all files laid end to end by name. That orders the records
     without sorting them.
     """
-    lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("length"))
-    files = (
-        running_totals(lengths, [], ["file_name"], {"end": "length"})
-        .select("file_name", (F.col("end") - F.col("length")).alias("start"))
-        .join(usable_headers(lines), "file_name", "left")
+    lengths = lines.groupBy("file_name").agg(
+        F.max("line_no").alias("length"), header_names(first_line()).alias("field_names")
+    )
+    files = running_totals(lengths, [], ["file_name"], {"end": "length"}).select(
+        "file_name", (F.col("end") - F.col("length")).alias("start"), "field_names"
     )
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     reason = F.when(F.col("field_names").isNull(), "unusable_header").when(
@@ -73,7 +72,7 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 def publish(lines: DataFrame, topic: Topic, quarantine: str) -> DataFrame:
     """Send the records of `lines` to `topic`, put the others in `quarantine`; return those sent."""
-    records, is_refused = check_records(lines), F.col("reason").isNotNull()
+    records, is_refused = materialize(check_records(lines)), F.col("reason").isNotNull()
     refused = records.where(is_refused).select(*LINE_KEY, "reason", "line_text")
     append_once(refused, quarantine, LINE_KEY)
     messages = encode_records(records.where(~is_refused))

@@ -4,7 +4,7 @@ from hirewood.plans.fragments_sql import FIELD_LIST
 
 _CELL = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 
-_LINES = f"""
+SPLIT_LINES = f"""
 WITH split AS (
     SELECT *, CASE WHEN regexp_full_match(line_text, '{_CELL}(,{_CELL})*') THEN list_transform(
         regexp_extract_all(line_text || ',', '{_CELL},', 1),
@@ -20,14 +20,14 @@ PUBLISHED_MESSAGES = f"""
 WITH sent AS (
     SELECT file_name, line_no, names AS field_names, list_resize(cells, len(names)) AS field_values,
         CASE WHEN len(cells) > len(names) THEN cells[len(names) + 1:] END AS surplus
-    FROM ({_LINES})
+    FROM ({SPLIT_LINES})
     WHERE line_no > 1 AND line_text <> '' AND names IS NOT NULL AND cells IS NOT NULL)
 SELECT *, (to_json(map(field_names, field_values))::VARCHAR)[:-2]
     || if(surplus IS NULL, '', ',"null":' || to_json(surplus)::VARCHAR) || '}}' AS payload
 FROM sent"""
 
 FILE_AUDIT = f"""
-WITH lines AS (SELECT *, line_no <> 1 AND line_text <> '' AS is_record FROM ({_LINES}))
+WITH lines AS (SELECT *, line_no <> 1 AND line_text <> '' AS is_record FROM ({SPLIT_LINES}))
 SELECT file_name, names IS NOT NULL AS header_usable,
     if(names IS NULL, NULL, list_filter({FIELD_LIST}, lambda f: NOT list_contains(names, f)))
         AS missing_fields,

@@ -1,7 +1,8 @@
 """Folders of numbered CSV batches.
 
-Spark writes a batch as `file_name=output3.csv/part-*.csv`, with the 15-field header. The readers
-also take plain files such as `output3.csv`, and the tables `batch_files` and `batch_rows`.
+Spark writes a batch as `file_name=output3.csv/part-*.csv`, each part with the 15-field header. The
+readers also take plain files such as `output3.csv`, whose columns they find by the file's own
+header, and the tables `batch_files` and `batch_rows`.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,11 @@ from hirewood.operators.messages import decode_payloads
 from hirewood.operators.ordering import number_rows, number_slices
 from hirewood.schemas import CELLS, CELLS_SCHEMA, FIELDS
 from hirewood.sources.folders import exists, partition_writer, path_below
+from hirewood.sources.headers import cells_by_header, check_headers
+from hirewood.sources.sinks import append_once
+from hirewood.sources.survey_files import join_records, placed_lines
 from hirewood.sources.tables import read_table, spread, table_path
-from hirewood.workspace import materialize
+from hirewood.workspace import materialize, stage
 
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
 _WRITE_OPTIONS = {
@@ -35,7 +39,9 @@ _WRITE_OPTIONS = {
 _BATCH_FOLDER = r"(?<![^/])file_name=([^/]+)\z"
 
 # Escaping may triple a name's length, paths refuse control characters, and Spark's listings skip
-# what looks like an unfinished upload.
+# what looks like an unfinished upload. Such a name is stored as its hash, and kept in this table.
+_REAL_NAMES = "_hirewood/names"
+_HASHED_LEVEL = r"(?<==)[0-9a-f]{40}(?:\.[a-zA-Z]{1,8})?(?=/)"
 _NAME_BYTES = 80
 _UNSAFE_NAME = r"\p{Cntrl}|\._COPYING_\z"
 
@@ -84,14 +90,17 @@ class BatchFolder:
         """
         if self._has_tables:
             return self.numbered_rows().drop("line_no")
-        return self._csv_rows.where(is_batch_file(F.col("file_id"))).drop("part")
+        return self._csv_rows.where(is_batch_file(F.col("file_id"))).select("file_id", *CELLS)
 
     def numbered_rows(self) -> DataFrame:
         """The rows of all entries with `line_no`, the place in the file; the header is 1."""
         if self._has_tables:
             return spread(self._table("batch_rows"), "file_id", "line_no")
-        rows = materialize(self._csv_rows.withColumn("_place", F.monotonically_increasing_id()))
-        numbered = number_slices(rows.withColumnRenamed("part", "_slice"), ["file_id"], "row_no")
+        if self._foreign_records is None:
+            rows = materialize(self._csv_rows.withColumn("_place", F.monotonically_increasing_id()))
+            numbered = number_slices(rows.withColumn("_slice", rows.part), ["file_id"], "row_no")
+        else:
+            numbered = number_rows(self._csv_rows, ["file_id"], ["part", "line_no"], "row_no")
         return numbered.select("file_id", (F.col("row_no") + 1).alias("line_no"), *CELLS)
 
     def records(self) -> DataFrame:
@@ -111,11 +120,29 @@ class BatchFolder:
         named = lookup_join(self.numbered_rows(), names, ["file_id"], small=fits_broadcast(names))
         return named.select("file_name", "line_no", *CELLS)
 
-    def csv_name(self) -> Column:
-        """The name of the CSV entry `file_id`; in a subfolder, like `topic=north/output3.csv`."""
+    def with_csv_names(self, entries: DataFrame) -> DataFrame:
+        """Add the `file_name` of each `file_id`; in a subfolder, like `topic=north/output3.csv`."""
         path = path_below(self._spark, self._path, F.col("file_id"))
         batch = unescape_path(F.regexp_replace(path, _BATCH_FOLDER, "$1"))
-        return F.when(path.rlike(_BATCH_FOLDER), batch).otherwise(path)
+        name = F.when(path.rlike(_BATCH_FOLDER), batch).otherwise(path)
+        named, table = entries.withColumn("file_name", name), f"{self._path}/{_REAL_NAMES}"
+        if not exists(self._spark, table):
+            return named
+        real_names = self._spark.read.schema("stored string, real string").parquet(table)
+        restored = F.coalesce(F.replace("file_name", "stored", "real"), "file_name")
+        level = F.regexp_extract("file_name", _HASHED_LEVEL, 0)
+        for stored in (F.substring_index("file_name", "/", -1), level):
+            found = lookup_join(named.withColumn("stored", stored), real_names, ["stored"], "left")
+            named = found.select(*entries.columns, restored.alias("file_name"))
+        return named
+
+    def with_header_faults(self, files: DataFrame) -> DataFrame:
+        """Replace the `status` of each file whose header keeps its rows from being read."""
+        if self._has_tables or self._foreign_records is None:
+            return files
+        by_entry = self._headers.groupBy(_entry_uri(F.col("file_name")))
+        judged = files.join(by_entry.agg(F.max("reason").alias("fault")), "file_id", "left")
+        return judged.withColumn("status", F.coalesce("fault", "status")).select(*files.columns)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._path, name)
@@ -124,18 +151,39 @@ class BatchFolder:
     @cached_property
     def _csv_entries(self) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return (
-            reader.load(self._path)
-            .groupBy(_entry_uri())
-            .agg(as_utc(F.max("modificationTime")).alias("modified_at"))
-            .select("file_id", self.csv_name().alias("file_name"), "modified_at")
-        )
+        by_entry = reader.load(self._path).groupBy(_entry_uri(F.col("_metadata.file_path")))
+        entries = by_entry.agg(as_utc(F.max("modificationTime")).alias("modified_at"))
+        return self.with_csv_names(entries).select("file_id", "file_name", "modified_at")
 
     @cached_property
     def _csv_rows(self) -> DataFrame:
-        rows = self._spark.read.schema(CELLS_SCHEMA).options(**_READ_OPTIONS).csv(self._path)
-        part = F.col("_metadata.file_path").alias("part")
-        return rows.select(_entry_uri(), part, *CELLS)
+        """A malformed record, and each row of a file that cannot be read, has only null cells."""
+        if self._foreign_records is None:
+            rows = self._spark.read.schema(CELLS_SCHEMA).options(**_READ_OPTIONS).csv(self._path)
+            rows = rows.select(F.col("_metadata.file_path").alias("part"), *CELLS)
+        else:
+            rows = cells_by_header(self._foreign_records, self._headers).drop("row_status")
+            rows = rows.withColumnRenamed("file_name", "part")
+        return rows.select(_entry_uri(F.col("part")), "*")
+
+    @cached_property
+    def _foreign_records(self) -> DataFrame | None:
+        """The raw records of all files; `None` if they are all as this module writes them.
+
+        Those are well-formed and in field order, so Spark's own CSV reader gives the same rows.
+        """
+        text = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
+        lines = placed_lines(text, F.col("_metadata.file_path"))
+        header = F.min(F.when(F.col("line_text") == ",".join(FIELDS), F.col("_place")))
+        is_own = header.eqNullSafe(F.min("_place")) & _is_part(F.col("file_name"))
+        files = lines.where("_slice = 0").groupBy("file_name").agg(is_own.alias("is_own"))
+        if files.where("NOT is_own").isEmpty():
+            return None
+        return stage(join_records(lines), "batch-records")
+
+    @cached_property
+    def _headers(self) -> DataFrame:
+        return check_headers(self._foreign_records)
 
 
 def number_models(files: DataFrame) -> DataFrame:
@@ -150,16 +198,35 @@ def write_batch_files(records: DataFrame, folder: str, names: Sequence[str]) ->
     `names` ends in `file_name`; a column before it, such as `topic`, makes a folder level.
     A file of the same name is replaced whole, and all others stay.
     """
-    _write_records(_in_file_order(records, names), folder, names)
+    keep_real_names(records, folder, names)
+    _write_records(_by_file(records, names), folder, names)
 
 
 def write_message_batches(good: DataFrame, folder: str, names: Sequence[str]) -> None:
-    """`write_batch_files` for messages, whose `payload` is decoded on the way out."""
-    _write_records(decode_payloads(_in_file_order(good, names)), folder, names)
+    """`write_sorted_messages` for messages that lie anywhere, and are shuffled to their files."""
+    write_sorted_messages(_by_file(good, names), folder, names)
+
+
+def write_sorted_messages(good: DataFrame, folder: str, names: Sequence[str]) -> None:
+    """`write_batch_files` for messages whose partitions are in order, without a shuffle.
+
+    The `payload` is decoded on the way out. A batch gets one part per partition that it reaches.
+    If `names` may be unfit for a folder, call `keep_real_names` first.
+    """
+    _write_records(decode_payloads(good), folder, names)
+
+
+def keep_real_names(files: DataFrame, folder: str, names: Sequence[str]) -> None:
+    """Note the values of `names` that `stored_name` replaces, so that readers restore them."""
+    real = files.select(F.explode(F.array(*names)).alias("real"))
+    hashed = real.withColumn("stored", stored_name(F.col("real"))).where("stored != real")
+    if not hashed.isEmpty():
+        append_once(hashed.distinct(), f"{folder}/{_REAL_NAMES}", ["stored"])
 
 
 def write_empty_batch_files(files: DataFrame, folder: str, names: Sequence[str]) -> None:
     """Like `write_batch_files`, for files that hold only the header."""
+    keep_real_names(files, folder, names)
     stored = [stored_name(F.col(name)).alias(name) for name in names]
     headers = files.select(*stored, *(F.lit(field).alias(field) for field in FIELDS))
     shared_out = headers.repartition(task_count(files.sparkSession), *names)
@@ -173,29 +240,29 @@ def stored_name(name: Column) -> Column:
     return F.when(is_safe, name).otherwise(F.concat(F.sha1(name), ending))
 
 
-def _in_file_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each file's rows together and in order; an oversized file is written in several parts."""
+def _by_file(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each file's rows together. An oversized file is spread over neighbouring partitions."""
     spark = rows.sparkSession
     part = F.floor(F.col("line_no") / group_rows(spark))
-    return (
-        rows.withColumns({name: stored_name(F.col(name)) for name in names})
-        .repartition(task_count(spark), *names, part)
-        .sortWithinPartitions(*names, "line_no")
-    )
+    return rows.repartitionByRange(task_count(spark), F.xxhash64(*names), part)
 
 
 def _write_records(records: DataFrame, folder: str, names: Sequence[str]) -> None:
+    stored = records.withColumns({name: stored_name(F.col(name)) for name in names})
     cells = [F.col(cell).alias(field) for cell, field in zip(CELLS, FIELDS, strict=True)]
-    _replace_files(records.select(*names, *cells), folder, names, header=True)
+    lines = stored.sortWithinPartitions(*names, "line_no").select(*names, *cells)
+    _replace_files(lines, folder, names, header=True)
 
 
 def _replace_files(rows: DataFrame, folder: str, names: Sequence[str], header: bool) -> None:
     partition_writer(rows, folder, *names).options(**_WRITE_OPTIONS).csv(folder, header=header)
 
 
-def _entry_uri() -> Column:
-    """The `file_id` of a row: its file, or its batch's folder if the file is a part of one."""
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    parent = F.left(path, F.length(path) - F.length(name) - 1)
-    is_part = F.substring_index(path, "/", -2).startswith("file_name=")
-    return F.when(is_part, parent).otherwise(path).alias("file_id")
+def _is_part(path: Column) -> Column:
+    return F.substring_index(path, "/", -2).startswith("file_name=")
+
+
+def _entry_uri(path: Column) -> Column:
+    """The `file_id` of a file: itself, or its batch's folder if it is a part of one."""
+    parent = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+    return F.when(_is_part(path), parent).otherwise(path).alias("file_id")

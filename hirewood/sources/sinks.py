@@ -10,11 +10,18 @@ from hirewood.sources.folders import child_names, exists
 from hirewood.workspace import empty_frame
 
 
-def append_once(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose keys the table lacks, so a repeated or cut-off write doubles none."""
+def append_once(rows: DataFrame, path: str, keys: Sequence[str], time: str | None = None) -> None:
+    """Append the rows whose keys the table lacks, so a repeated or cut-off write doubles none.
+
+    If equal keys have an equal `time`, stored rows from before the earliest new one aren't read.
+    """
     spark = rows.sparkSession
     if exists(spark, path):
-        stored = spark.read.schema(rows.select(*keys).schema).parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        if time is not None:
+            earliest = F.lit(rows.agg(F.min(time).cast("string")).first()[0])
+            is_recent = F.col(time) >= earliest.cast(rows.schema[time].dataType)
+            stored = stored.where(is_recent | F.col(time).isNull())
         rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
     rows.write.mode("append").parquet(path)
 
@@ -24,10 +31,10 @@ def epoch_folder(table: str, epoch: int) -> str:
     return f"{table}/epoch={epoch}"
 
 
-def stored_epochs(spark: SparkSession, table: str) -> frozenset[int]:
-    """The micro-batches that have an `epoch_folder` in the table."""
+def last_epoch(spark: SparkSession, table: str) -> int:
+    """The latest micro-batch that has an `epoch_folder` in the table; -1 if none has."""
     names = (name.partition("=") for name in child_names(spark, table))
-    return frozenset(int(value) for column, _, value in names if column == "epoch")
+    return max((int(value) for column, _, value in names if column == "epoch"), default=-1)
 
 
 class KeyedTable:
@@ -55,15 +62,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts don't change the returned frame."""
-        return self._newest_rows([self._read_folder(name) for name in self._live_folders()])
+        folders = self._live_folders()
+        versions = self._read_versions(folders)
+        return self._newest_rows(versions) if len(folders) > 1 else versions.drop("_version")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold no key twice; all of them or, on failure, none."""
         folders = self._live_folders()
         version = _version(folders[-1]) + 1 if folders else 0
         rows = rows.to(empty_frame(self._spark, self._schema).schema)
-        if version % self._snapshot_every == 0:
-            rows, folders = self._newest_rows([*map(self._read_folder, folders), rows]), []
+        if folders and version % self._snapshot_every == 0:
+            newest = rows.withColumn("_version", F.lit(version))
+            rows, folders = self._newest_rows(self._read_versions(folders).union(newest)), []
         name = f"{version:012d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._path}/{name}")
@@ -82,17 +92,18 @@ class KeyedTable:
                     break
         return live[::-1]
 
-    def _read_folder(self, name: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
-
-    def _newest_rows(self, versions: list[DataFrame]) -> DataFrame:
-        if len(versions) < 2:
-            return versions[0] if versions else empty_frame(self._spark, self._schema)
-        stacked = versions[0].withColumn("_version", F.lit(0))
-        for version, rows in enumerate(versions[1:], start=1):
-            stacked = stacked.unionByName(rows.withColumn("_version", F.lit(version)))
-        newest = F.max_by(F.struct(*versions[0].columns), "_version").alias("row")
-        return stacked.groupBy(*self._keys).agg(newest).select("row.*")
+    def _read_versions(self, folders: list[str]) -> DataFrame:
+        """The rows of these folders in one scan, each with its folder's `_version`."""
+        if not folders:
+            return empty_frame(self._spark, f"{self._schema}, _version bigint")
+        paths = (f"{self._path}/{name}" for name in folders)
+        folder = F.substring_index("_metadata.file_path", "/", -2)
+        version = F.substring_index(folder, "-", 1).cast("bigint").alias("_version")
+        return self._spark.read.schema(self._schema).parquet(*paths).select("*", version)
+
+    def _newest_rows(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.drop("_version").columns), "_version").alias("row")
+        return versions.groupBy(*self._keys).agg(newest).select("row.*")
 
 
 def _version(folder_name: str) -> int:

@@ -1,20 +1,22 @@
 """Source CSV files as raw records, in the shape of the `survey_lines` table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewood.functions.csv_text import is_record
-from hirewood.functions.names import unescape_path
+from hirewood.functions.csv_text import is_record, split_record
 from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.ordering import number_rows, number_slices, running_totals
-from hirewood.sources.folders import exists
+from hirewood.sources.folders import exists, is_folder, path_below
 from hirewood.sources.tables import read_table, spread, table_path
 from hirewood.workspace import materialize, stage
 
 LINE_KEY = ["file_name", "line_no"]
 
-# Two quotes further apart than this are taken for strays, not for the ends of one record.
-MAX_LINE_BREAKS = 1_000_000
+# Cells beyond the header's width are sent as a list under this key, so no header may use it.
+SURPLUS_KEY = "null"
 
 
 def read_survey_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -25,17 +27,45 @@ def read_survey_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_csv_records(spark: SparkSession, source: str) -> DataFrame:
-    """One row per record of a CSV file or a folder of them, numbered by the line it starts on.
+    """One row per record of a CSV file, a folder or a pattern, numbered by the line it starts on.
 
-    Spark's multi-line CSV reader gives a whole file to one task. This reads splits of plain lines
-    in parallel and then rejoins the few records that have a line break inside quotes.
+    A file is named by its path below the source, so `*/x.csv` gives `a/x.csv` and `b/x.csv`.
     """
-    scanned = spark.read.text(source, lineSep="\n", pathGlobFilter="*.csv").select(
-        unescape_path(F.col("_metadata.file_name")).alias("file_name"),
+    text = spark.read.text(source, lineSep="\n", pathGlobFilter="*.csv")
+    fixed, *wildcards = re.split(r"[*?\[{]", source, maxsplit=1)
+    folder = source if not wildcards and is_folder(spark, source) else posixpath.dirname(fixed)
+    name = path_below(spark, folder or ".", F.col("_metadata.file_path"))
+    return join_records(placed_lines(text, name))
+
+
+def placed_lines(text: DataFrame, file_name: Column) -> DataFrame:
+    """A scan of text files as `file_name`, `line_text`, and where the line lies in its file."""
+    return text.select(
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("_slice"),
         F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line_text"),
     )
+
+
+def header_names(header: Column) -> Column:
+    """The names in a header; null unless it is well-formed and names no field twice."""
+    names = split_record(header)
+    is_usable = (F.array_distinct(names) == names) & ~F.array_contains(names, SURPLUS_KEY)
+    return F.when((header != "") & is_usable, names)
+
+
+def first_line() -> Column:
+    """An aggregate over a file's records."""
+    return F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
+
+
+def join_records(scanned: DataFrame) -> DataFrame:
+    """The records that `placed_lines` make up.
+
+    Spark's multi-line CSV reader gives a whole file to one task. This reads splits of plain lines
+    in parallel and then rejoins the few records that have a line break inside quotes.
+    """
     lines = number_slices(scanned, ["file_name"], "line_no").select(*LINE_KEY, "line_text")
 
     continued = materialize(_lines_of_broken_records(lines))
@@ -54,34 +84,31 @@ def read_csv_records(spark: SparkSession, source: str) -> DataFrame:
 def _lines_of_broken_records(lines: DataFrame) -> DataFrame:
     """The lines of each record that spans several, with its `first_line`.
 
-    Such a record begins and ends on a line with an odd number of quotes. A stray quote finds no
-    partner and spoils only its own line.
+    Such a record begins and ends on a line with an odd number of quotes, and every line between
+    can lie inside quotes. A stray quote finds no partner and spoils only its own line.
     """
     text, quote = F.regexp_replace("line_text", r"\r\z", ""), F.lit('"')
     can_open, can_close = F.col("can_open"), F.col("can_close")
-    ends = (
-        lines.where(F.regexp_count("line_text", quote) % 2 == 1)
-        .select(
-            *LINE_KEY,
-            is_record(F.concat(text, quote)).alias("can_open"),
-            is_record(F.concat(quote, text)).alias("can_close"),
-        )
-        .where(can_open | can_close)
+    is_odd = F.regexp_count("line_text", quote) % 2 == 1
+    ends = lines.where(text.contains(quote) & ~is_record(F.concat(quote, text, quote))).select(
+        *LINE_KEY,
+        (is_odd & is_record(F.concat(text, quote))).alias("can_open"),
+        (is_odd & is_record(F.concat(quote, text))).alias("can_close"),
     )
     # A chain breaks before a line that cannot close and after one that cannot open. Within a
     # chain, the lines take turns at opening and closing.
     breaks_before, breaks_after = (~can_close).cast("int"), (~can_open).cast("int")
-    chains = running_totals(
-        ends.withColumn("breaks", breaks_before + breaks_after),
-        ["file_name"],
-        ["line_no"],
-        {"chain": "breaks"},
-    ).select(*LINE_KEY, (F.col("chain") - breaks_after).alias("chain"))
+    counted = materialize(ends.withColumn("breaks", breaks_before + breaks_after))
+    chains = (
+        running_totals(counted, ["file_name"], ["line_no"], {"chain": "breaks"})
+        .where(can_open | can_close)
+        .select(*LINE_KEY, (F.col("chain") - breaks_after).alias("chain"))
+    )
     return (
         number_rows(chains, ["file_name", "chain"], ["line_no"], "turn")
         .groupBy("file_name", "chain", F.ceil(F.col("turn") / 2))
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where((F.col("last_line") - F.col("first_line")).between(1, MAX_LINE_BREAKS))
+        .where(F.col("last_line") > F.col("first_line"))
         .select(
             "file_name",
             "first_line",

@@ -9,10 +9,16 @@ Its folder holds, beside the stream's checkpoint:
 A cut reopens only the batches that new messages affect: a feed's unfinished tail and, if a message
 comes far out of order, the batches from its place on. The outcome is therefore the same however
 the stream is split or restarted.
+
+A run reads the ledger once, and from then on keeps each feed's head: its last closed batch and its
+tail. A micro-batch reads the heads, its own messages and those of the tails that it extends,
+however long the history is. Only a message from before a feed's head leads back to the ledger.
 """
 
 import logging
+import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -29,9 +35,13 @@ from hirewood.operators.batching import (
     offset_range,
     summarize_batches,
 )
-from hirewood.operators.joins import lookup_join
-from hirewood.operators.messages import ARRIVAL_ORDER, once_each, with_payloads
-from hirewood.sources.batch_folder import write_empty_batch_files, write_message_batches
+from hirewood.operators.joins import fits_broadcast, lookup_join
+from hirewood.operators.messages import ARRIVAL_ORDER, once_each
+from hirewood.sources.batch_folder import (
+    keep_real_names,
+    write_empty_batch_files,
+    write_sorted_messages,
+)
 from hirewood.sources.sinks import KeyedTable
 from hirewood.streaming.inbox import Inbox, check_once
 from hirewood.streaming.runner import await_all, start_stream
@@ -40,22 +50,28 @@ from hirewood.workspace import materialize
 _log = logging.getLogger(__name__)
 
 # `written_by` names the run that delivered a batch; it is null while the batch waits its turn.
+# `cut_by` names the run that cut it, as that run's batch `run_batch_no` of the feed.
 _LEDGER = (
     "feed string, batch_no int, row_count bigint, first_offset bigint, last_offset bigint, "
     "closed_by string, last_message struct<arrived_at: timestamp_ntz, topic: string, "
-    "msg_offset: bigint>, first_epoch bigint, last_epoch bigint, written_by string"
+    "msg_offset: bigint>, epochs array<bigint>, written_by string, cut_by string, "
+    "run_batch_no bigint"
 )
 _BATCH_KEY = ["feed", "batch_no"]
+_HEAD = ["batch_no", "last_message", "cut_by", "run_batch_no"]
 
-# A feed's batches that a cut leaves alone: all of them, and those of the present run.
-_SETTLED_COUNTS = ["batches_before", "own_batches"]
+# The ledger is seldom read, so it is seldom worth rewriting as a whole.
+_SNAPSHOT_EVERY = 1024
 
 
 class BatchSink(Protocol):
     """Where batches go. A batch may be delivered again and then replaces its earlier form."""
 
     def write(self, messages: DataFrame, batches: DataFrame) -> None:
-        """Take `batches` (`feed`, `batch_no`, `row_count`) and their messages (`batch_pos`)."""
+        """Take `batches` (`feed`, `batch_no`, `row_count`) and their messages (`batch_pos`).
+
+        The messages are partitioned by ranges of their order.
+        """
 
     def withdraw(self, batches: DataFrame) -> None:
         """Give up `batches`, whose messages a late arrival has moved into earlier ones."""
@@ -69,7 +85,8 @@ class CsvSink:
 
     def write(self, messages: DataFrame, batches: DataFrame) -> None:
         rows = as_file_rows(messages).withColumnRenamed("feed", "topic")
-        write_message_batches(rows, self.folder, ["topic", "file_name"])
+        keep_real_names(batches, self.folder, ["feed"])
+        write_sorted_messages(rows, self.folder, ["topic", "file_name"])
 
     def withdraw(self, batches: DataFrame) -> None:
         file_name = batch_file_name(F.col("batch_no")).alias("file_name")
@@ -81,8 +98,8 @@ class Consumer:
     """One run of the consumer. A later run on the same `folder` continues numbers and clocks.
 
     Each topic is a feed of its own, in offset order. With `merged`, all topics are one feed, in
-    order of arrival. The unfinished tail is delivered too, and again whenever it has grown.
-    A run delivers at most `max_batches` per feed; further messages wait in the inbox.
+    order of arrival. A batch is delivered when it closes, and the unfinished tail when the run
+    ends. A run delivers at most `max_batches` per feed; further messages wait in the inbox.
     """
 
     def __init__(
@@ -99,28 +116,31 @@ class Consumer:
         self._feed = F.lit("all") if merged else F.col("topic")
         self._order = ARRIVAL_ORDER if merged else ["msg_offset"]
         self._inbox = Inbox(spark, folder)
-        self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, _BATCH_KEY)
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, _BATCH_KEY, _SNAPSHOT_EVERY)
+        self._heads: DataFrame | None = None
+        self._cut_epoch = -1
+        self._busy = threading.Lock()
         self._run_id = uuid.uuid4().hex
         self.has_finished = False
 
     def start(self, messages: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
         """Consume the stream `messages`, delivering batches after every micro-batch.
 
-        `has_finished` turns true once every feed has closed its `max_batches`.
+        With `trigger_seconds` the query runs until it is stopped, and `finish` then delivers the
+        tails. Without, any micro-batch may be the last, so each delivers them. `has_finished` turns
+        true once all feeds of a micro-batch have closed their `max_batches`; idle ones don't count.
         """
-
-        def deliver() -> None:
-            if not self.has_finished:
-                self._cut()
-                self.has_finished = self._has_reached_limit()
+        with_tails = trigger_seconds is None
 
         def consume(checked: DataFrame, epoch: int) -> None:
-            self._inbox.add(checked, epoch)
-            deliver()
+            with self._busy:
+                self._inbox.add(checked, epoch)
+                if with_tails or not self.has_finished:
+                    self._cut(with_tails)
 
         # An earlier run may have left messages in the inbox.
-        if not self._inbox.is_empty():
-            deliver()
+        if self._inbox.last_epoch >= 0:
+            self._cut(with_tails)
         return start_stream(check_once(messages), self._folder, consume, trigger_seconds)
 
     def catch_up(self, messages: DataFrame) -> None:
@@ -129,7 +149,13 @@ class Consumer:
         A backlog's files come in any order, so all are landed first and each batch is cut once.
         """
         await_all(start_stream(check_once(messages), self._folder, self._inbox.add))
-        self._cut()
+        self.finish()
+
+    def finish(self) -> None:
+        """End the run, once its query has stopped: deliver what is still due, tails included."""
+        # Stopping a query doesn't wait for the Python side of its last micro-batch.
+        with self._busy:
+            self._cut(with_tails=True)
 
     def batches(self) -> DataFrame:
         """The batches delivered so far, with their true row counts."""
@@ -161,94 +187,132 @@ class Consumer:
             .withColumnRenamed("feed", "topic")
         )
 
-    def _has_reached_limit(self) -> bool:
-        if self._max_batches is None:
-            return False
-        is_closed = (F.col("written_by") == self._run_id) & (F.col("closed_by") != "end")
-        closed = self._ledger.read().groupBy("feed").agg(F.count_if(is_closed).alias("batches"))
-        return (closed.agg(F.min("batches")).first()[0] or 0) >= self._max_batches
-
-    def _cut(self) -> None:
+    def _cut(self, with_tails: bool) -> None:
         """Batch the messages that aren't settled, deliver the batches, then record them."""
-        pending, reopened = self._unsettled()
-        assigned = materialize(self._assign(pending))
-        batches = materialize(self._ledger_rows(assigned))
+        if self._ledger.is_new():
+            recorded = self._ledger.read().withColumn("is_reopened", F.lit(False))
+            no_head = recorded.select(*_HEAD).schema
+            pending = self._good_messages(None).withColumn("head", F.lit(None).cast(no_head))
+        else:
+            recorded, pending = self._unsettled(with_tails)
+
+        # One range shuffle places the payloads and readies them for the sink. Where most of them
+        # may have to wait, the batches are worked out first and only the due payloads move.
+        if self._max_batches is None:
+            assigned = materialize(self._assign(pending, "payload"))
+            batches = materialize(self._ledger_rows(assigned, with_tails))
+            messages = assigned if with_tails else self._only_due(assigned, batches)
+        else:
+            batches = materialize(self._ledger_rows(self._assign(pending), with_tails))
+            messages = self._assign(self._only_due(pending, batches), "payload")
+            self.has_finished |= self._has_reached_limit(batches)
 
-        messages = with_payloads(assigned.where("is_due"), pending)
         due = batches.where(F.col("written_by").isNotNull()).select(*_BATCH_KEY, "row_count")
-        self._sink.write(messages.select(*_BATCH_KEY, "batch_pos", "payload"), due)
+        count, rows = due.agg(F.count("*"), F.sum("row_count")).first()
+        if count:
+            self._sink.write(messages.select(*_BATCH_KEY, "batch_pos", "payload"), due)
+            _log.info("Delivered %d batches with %d rows.", count, rows)
+        self._record(recorded, batches)
+
+    def _record(self, recorded: DataFrame, batches: DataFrame) -> None:
+        """Put the new `batches` in place of the reopened ones, in the ledger and in the heads."""
+        reopened = recorded.where("is_reopened").select(*_BATCH_KEY)
         vanished = reopened.join(batches, _BATCH_KEY, "left_anti").withColumn("row_count", F.lit(0))
         if not vanished.isEmpty():
             self._sink.withdraw(vanished)
         self._ledger.upsert(batches.unionByName(vanished, allowMissingColumns=True))
 
-        if _log.isEnabledFor(logging.INFO):
-            count, rows = due.agg(F.count("*"), F.sum("row_count")).first()
-            _log.info("Delivered %d batches with %d rows.", count, rows or 0)
-
-    def _assign(self, pending: DataFrame) -> DataFrame:
-        """Each message's batch, numbered on from the settled ones, and whether it `is_due`."""
-        arrivals = pending.select("feed", *ARRIVAL_ORDER, "epoch", *_SETTLED_COUNTS, "clock")
+        current = recorded.where("NOT is_reopened").drop("is_reopened").unionByName(batches)
+        latest = F.max_by(F.struct(*current.columns), "batch_no").alias("batch")
+        self._heads = current.groupBy("feed", _is_tail()).agg(latest).select("batch.*")
+        self._cut_epoch = self._inbox.last_epoch
+
+    def _assign(self, pending: DataFrame, *columns: str) -> DataFrame:
+        """Each message's batch, numbered on from its feed's `head`, the last settled batch."""
+        head = F.col("head")
+        arrivals = pending.select(
+            *("feed", *ARRIVAL_ORDER, "epoch", *columns),
+            F.coalesce(head["last_message"]["arrived_at"], "arrived_at").alias("clock"),
+            F.coalesce(head["batch_no"], F.lit(0)).alias("before"),
+            F.when(head["cut_by"] == self._run_id, head["run_batch_no"]).otherwise(0).alias("own"),
+        )
         assigned = assign_batches(arrivals, "feed", self._order, self._limits, "clock")
-        is_due = F.lit(True)
-        if self._max_batches is not None:
-            is_due = F.col("own_batches") + F.col("batch_no") <= self._max_batches
-        batch_no = (F.col("batch_no") + F.col("batches_before")).cast("int")
-        numbered = assigned.withColumns({"is_due": is_due, "batch_no": batch_no})
-        return numbered.drop(*_SETTLED_COUNTS, "clock", "row_no")
-
-    def _ledger_rows(self, assigned: DataFrame) -> DataFrame:
-        return summarize_batches(
+        numbers = {
+            "run_batch_no": F.col("own") + F.col("batch_no"),
+            "batch_no": (F.col("before") + F.col("batch_no")).cast("int"),
+        }
+        return assigned.withColumns(numbers).drop("before", "own", "clock", "row_no")
+
+    def _ledger_rows(self, assigned: DataFrame, with_tails: bool) -> DataFrame:
+        batches = summarize_batches(
             assigned,
             ["feed"],
             *offset_range(),
             F.max_by(F.struct(*ARRIVAL_ORDER), "batch_pos").alias("last_message"),
-            F.min("epoch").alias("first_epoch"),
-            F.max("epoch").alias("last_epoch"),
-            F.when(F.bool_and("is_due"), self._run_id).alias("written_by"),
+            F.collect_set("epoch").alias("epochs"),
+            F.max("run_batch_no").alias("run_batch_no"),
         )
-
-    def _good_messages(self, first_epoch: int) -> DataFrame:
-        good = self._inbox.read(first_epoch).where(F.col("reason").isNull())
+        is_due, run = F.lit(with_tails) | ~_is_tail(), F.lit(self._run_id)
+        if self._max_batches is not None:
+            is_due &= F.col("run_batch_no") <= self._max_batches
+        return batches.withColumns({"written_by": F.when(is_due, run), "cut_by": run})
+
+    def _only_due(self, messages: DataFrame, batches: DataFrame) -> DataFrame:
+        due = batches.where(F.col("written_by").isNotNull())
+        ends = due.groupBy("feed").agg(F.max(self._place(F.col("last_message"))).alias("last_due"))
+        marked = lookup_join(messages, ends, ["feed"])
+        return marked.where(self._place(F.struct(*ARRIVAL_ORDER)) <= F.col("last_due"))
+
+    def _has_reached_limit(self, batches: DataFrame) -> bool:
+        closed = F.max(F.col("run_batch_no") - _is_tail().cast("int")).alias("closed")
+        fewest = batches.groupBy("feed").agg(closed).agg(F.min("closed")).first()[0]
+        return (fewest or 0) >= self._max_batches
+
+    def _good_messages(self, epochs: Sequence[int] | None) -> DataFrame:
+        good = self._inbox.read(epochs).where(F.col("reason").isNull())
         if repeat_horizon(good.sparkSession) is not None:
             # A copy that came after the stream had forgotten its key is in the inbox once more.
             good = once_each(good)
         return good.withColumn("feed", self._feed)
 
-    def _unsettled(self) -> tuple[DataFrame, DataFrame]:
-        """The messages to batch, and the keys of the recorded batches that they replace.
-
-        Each message carries its feed's `_SETTLED_COUNTS` and `clock`.
-        """
-        ledger = self._ledger.read().where(F.col("row_count") > 0)
-        last_epoch = None if self._ledger.is_new() else ledger.agg(F.max("last_epoch")).first()[0]
-        if last_epoch is None:
-            start = dict.fromkeys(_SETTLED_COUNTS, F.lit(0)) | {"clock": F.col("arrived_at")}
-            return self._good_messages(0).withColumns(start), ledger.select(*_BATCH_KEY)
+    def _unsettled(self, with_tails: bool) -> tuple[DataFrame, DataFrame]:
+        """Recorded batches, with every head, marked `is_reopened`; and the messages to batch."""
+        is_first_cut = self._heads is None
+        known = self._recorded() if is_first_cut else self._heads
+        if is_first_cut:
+            latest = F.coalesce(F.max(F.array_max("epochs")), F.lit(-1))
+            self._cut_epoch = known.agg(latest).first()[0]
+        new_epochs = range(self._cut_epoch + 1, self._inbox.last_epoch + 1)
 
         place, end = self._place(F.struct(*ARRIVAL_ORDER)), self._place(F.col("last_message"))
-        arrivals, new = self._good_messages(last_epoch + 1), F.col("new")
-        news = arrivals.groupBy("feed").agg(F.min(place).alias("new"))
-        is_affected = new.isNotNull() & ((F.col("closed_by") == "end") | (end > new))
-        is_reopened = is_affected | F.col("written_by").isNull()
-        ledger = materialize(lookup_join(ledger, news, ["feed"], "left"))
-        reopened = ledger.where(is_reopened)
-        settled = ledger.where(~is_reopened).groupBy("feed").agg(
-            F.max("batch_no").alias("batches_before"),
-            F.count_if(F.col("written_by") == self._run_id).alias("own_batches"),
-            F.max_by("last_message", "batch_no").alias("last_message"),
-        )
-
-        oldest_needed = F.coalesce(F.min("first_epoch"), F.lit(last_epoch + 1))
-        first_epoch = reopened.agg(oldest_needed).first()[0]
-        pending = (
-            lookup_join(self._good_messages(first_epoch), settled, ["feed"], "left")
-            .where(F.col("last_message").isNull() | (place > end))
-            .withColumn("clock", F.coalesce("last_message.arrived_at", "arrived_at"))
-            .fillna(0, _SETTLED_COUNTS)
-        )
-        return pending, reopened.select(*_BATCH_KEY)
+        arrivals = self._good_messages(new_epochs)
+        news = materialize(arrivals.groupBy("feed").agg(F.min(place).alias("new")))
+        small, new = fits_broadcast(news), F.col("new")
+        may_be_due = F.lit(is_first_cut) | (F.lit(with_tails) & _is_tail())
+        is_reopened = F.col("written_by").isNull() & may_be_due
+        is_reopened |= new.isNotNull() & (_is_tail() | (end > new))
+
+        def marked(batches: DataFrame) -> DataFrame:
+            joined = lookup_join(batches, news, ["feed"], "left", small)
+            return materialize(joined.select(*batches.columns, is_reopened.alias("is_reopened")))
+
+        recorded = marked(known)
+        if not (is_first_cut or recorded.where(F.col("is_reopened") & ~_is_tail()).isEmpty()):
+            recorded = marked(self._recorded())
+        needed = recorded.where("is_reopened").select(F.explode("epochs")).distinct()
+        messages = self._good_messages([*(epoch for (epoch,) in needed.collect()), *new_epochs])
+        head = F.max_by(F.struct(*_HEAD), "batch_no").alias("head")
+        heads = recorded.where("NOT is_reopened").groupBy("feed").agg(head)
+        is_pending = F.col("head").isNull() | (place > self._place(F.col("head.last_message")))
+        return recorded, lookup_join(messages, heads, ["feed"], "left").where(is_pending)
+
+    def _recorded(self) -> DataFrame:
+        return self._ledger.read().where(F.col("row_count") > 0)
 
     def _place(self, message: Column) -> Column:
         """A value that compares as the message's place in its feed."""
         return F.struct(*(message[name].alias(name) for name in self._order))
+
+
+def _is_tail() -> Column:
+    return F.col("closed_by") == "end"

@@ -1,5 +1,7 @@
 """Where the consumer keeps the messages that it has read, until and after they are batched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirewood.operators.messages import (
@@ -9,7 +11,7 @@ from hirewood.operators.messages import (
     check_messages,
     once_each,
 )
-from hirewood.sources.sinks import append_once, epoch_folder, stored_epochs
+from hirewood.sources.sinks import append_once, epoch_folder, last_epoch
 from hirewood.workspace import empty_frame
 
 _SCHEMA = (
@@ -29,22 +31,20 @@ class Inbox:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._messages, self._dead_letters = f"{folder}/inbox", f"{folder}/dead_letters"
-        self._epochs = stored_epochs(spark, self._messages)
-
-    def is_empty(self) -> bool:
-        return not self._epochs
+        self.last_epoch = last_epoch(spark, self._messages)
 
     def add(self, checked: DataFrame, epoch: int) -> None:
         """Store a micro-batch and set its bad messages aside. A replay adds nothing twice."""
         append_once(checked, epoch_folder(self._messages, epoch), MESSAGE_KEY)
-        self._epochs |= {epoch}
-        bad = bad_messages(self.read(first_epoch=epoch))
+        self.last_epoch = epoch
+        bad = bad_messages(self.read([epoch]))
         append_once(bad, epoch_folder(self._dead_letters, epoch), MESSAGE_KEY)
 
-    def read(self, first_epoch: int = 0) -> DataFrame:
-        """The messages from that micro-batch on; earlier partitions aren't even listed."""
-        epochs = sorted(epoch for epoch in self._epochs if epoch >= first_epoch)
+    def read(self, epochs: Sequence[int] | None = None) -> DataFrame:
+        """The messages of these micro-batches, or of all. Other partitions aren't even listed."""
+        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._messages)
+        if epochs is None and self.last_epoch >= 0:
+            return reader.parquet(self._messages)
         if not epochs:
             return empty_frame(self._spark, _SCHEMA)
-        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._messages)
         return reader.parquet(*(epoch_folder(self._messages, epoch) for epoch in epochs))

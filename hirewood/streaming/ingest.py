@@ -1,7 +1,10 @@
 """Runs of the consumer that write numbered CSV batches."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.functions.clock import utc_now
 from hirewood.operators.batch_rule import BatchLimits
@@ -44,33 +47,35 @@ def ingest_limited_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(1).unionByName(run(2))
 
 
-def ingest_live(
+def start_live(
     spark: SparkSession,
     topic: Topic,
     folder: str,
     limits: BatchLimits = BatchLimits(),
     max_batches: int | None = None,
-    replay: bool = False,
-) -> DataFrame:
+) -> tuple[Consumer, StreamingQuery]:
     """Join `topic` at its newest offset and cut what follows by the wall clock.
 
-    It runs until it is interrupted or every feed has closed `max_batches`. With `replay`, the
-    topic is a recording of the traffic: it is read from the start, and the run ends with it.
+    The messages of a micro-batch are read together, so they share one time.
     """
-    traffic = topic.stream(spark) if replay else topic.stream_new(spark, folder)
+    traffic = topic.stream_new(spark, folder).withColumn("arrived_at", utc_now())
     consumer = Consumer(spark, folder, limits, max_batches)
-    query = consumer.start(traffic.withColumn("arrived_at", utc_now()), LIVE_TRIGGER_SECONDS)
-    try:
-        if replay:
-            query.processAllAvailable()
-        while not (replay or consumer.has_finished or query.awaitTermination(timeout=1)):
-            continue
-    finally:
-        query.stop()
-    return consumer.batches()
+    return consumer, consumer.start(traffic, LIVE_TRIGGER_SECONDS)
 
 
-def live_clock_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches of the live consumer, closed by wall-clock time, over the recorded traffic."""
-    folder = job_folder(spark, "live-consumer")
-    return ingest_live(spark, FolderTopic(data_dir), folder, replay=True)
+def ingest_live(
+    spark: SparkSession,
+    topic: Topic,
+    folder: str,
+    limits: BatchLimits = BatchLimits(),
+    max_batches: int | None = None,
+) -> DataFrame:
+    """`start_live` until it is interrupted or the busy feeds have closed `max_batches`.
+
+    Then the tails are written too, and all batches are returned.
+    """
+    consumer, query = start_live(spark, topic, folder, limits, max_batches)
+    with suppress(KeyboardInterrupt):
+        await_all(query, until=lambda: consumer.has_finished)
+    consumer.finish()
+    return consumer.batches()

@@ -45,10 +45,10 @@ def start_stream(
             conf.unset(name)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the queries end. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
+    """Wait for the queries to end, or `until` to hold, and stop all. A failure is raised."""
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
+        while not (all([query.awaitTermination(timeout=1) for query in queries]) or until()):
             continue
     finally:
         for query in queries:

@@ -47,6 +47,10 @@ class StreamTrainer:
     def catch_up(self, messages: DataFrame) -> None:
         self._consumer.catch_up(messages)
 
+    def finish(self) -> None:
+        """Fit the unfinished tail too, after a query with a trigger has been stopped."""
+        self._consumer.finish()
+
     def report(self) -> DataFrame:
         """Per batch: its sizes, whether it could be fitted, its model and that one's accuracy."""
         return self._report.read().where(F.col("row_count") > 0)

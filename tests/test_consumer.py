@@ -9,9 +9,12 @@ import pytest
 from hirewood import limits
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.plans import batching_sql, messages_sql
+from hirewood.sources.batch_folder import BatchFolder
+from hirewood.sources.sinks import KeyedTable
 from hirewood.sources.topics import FolderTopic
 from hirewood.streaming import ingest, ingest_sql
 from hirewood.streaming.consumer import Consumer, CsvSink
+from hirewood.streaming.inbox import Inbox
 from hirewood.streaming.runner import await_all
 from tests.helpers import (
     add_rows,
@@ -41,8 +44,8 @@ def folder(tmp_path):
     return str(tmp_path / "consumer")
 
 
-def send(topic, offsets, seconds=0):
-    rows = [("a", n, at(seconds), None, payload(applicant_id=str(n))) for n in offsets]
+def send(topic, offsets, seconds=0, name="a"):
+    rows = [(name, n, at(seconds), None, payload(applicant_id=str(n))) for n in offsets]
     add_rows(topic.folder, "topic_messages", rows)
 
 
@@ -138,9 +141,57 @@ def test_the_live_consumer_skips_the_past_and_goes_by_the_wall_clock(spark, topi
     assert written(folder) == [["3", "4", "5"], ["6", "7"]]
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-def test_replayed_live_traffic_is_batched_completely(request, spark, tables):
-    source = request.getfixturevalue(tables)
-    good = f"SELECT topic, count(*) FROM ({messages_sql.DECODED_MESSAGES}) GROUP BY topic"
-    batched = ingest.live_clock_ingest(spark, source).groupBy("topic").sum("row_count")
-    assert tuples(batched) == tuples(run_sql(good, source))
+def test_an_idle_feed_does_not_keep_a_limited_run_going(spark, topic, folder):
+    send(topic, [0], name="idle")
+    consumer = Consumer(spark, folder, PAIRS, max_batches=1)
+    query = consumer.start(topic.stream(spark), 0.1)
+    try:
+        query.processAllAvailable()
+        assert not consumer.has_finished
+        send(topic, range(1, 4))
+        query.processAllAvailable()
+        assert consumer.has_finished
+    finally:
+        query.stop()
+    consumer.finish()
+    assert written(folder) == [["1", "2"], ["0"]]
+
+
+def test_a_micro_batch_reads_only_itself_and_the_tails_it_extends(
+    spark, topic, folder, monkeypatch
+):
+    epochs_read, ledger_reads = set(), []
+    read_inbox, read_ledger = Inbox.read, KeyedTable.read
+    monkeypatch.setattr(Inbox, "read", lambda *a: epochs_read.update(a[1] or []) or read_inbox(*a))
+    monkeypatch.setattr(KeyedTable, "read", lambda own: ledger_reads.append(1) or read_ledger(own))
+
+    def reads_for(offsets, name):
+        epochs_read.clear()
+        ledger_reads.clear()
+        send(topic, offsets, name=name)
+        query.processAllAvailable()
+        return sorted(epochs_read), len(ledger_reads)
+
+    consumer = Consumer(spark, folder, PAIRS)
+    query = consumer.start(topic.stream(spark), 0.1)
+    try:
+        reads_for([0], "idle")
+        assert written(folder) == []
+        assert reads_for([2, 3], "a") == ([1], 0)
+        assert reads_for([4, 6, 7], "a") == ([2], 0)
+        assert reads_for([1], "idle") == ([0, 3], 0)
+        assert reads_for([5], "a") == ([2, 4], 1)
+    finally:
+        query.stop()
+    consumer.finish()
+    assert written(folder) == [["2", "3"], ["4", "5"], ["6", "7"], ["0", "1"]]
+
+
+def test_batches_that_span_tasks_and_long_topic_names_read_back_whole(cramped, topic, folder):
+    name = "long " * 40
+    send(topic, range(90), name=name)
+    ingest.ingest_backlog(cramped, topic, folder, BatchLimits(size=50))
+    records = BatchFolder(cramped, f"{folder}/batches").numbered_records()
+    assert tuples(records.select("file_name", "line_no", "applicant_id")) == [
+        (f"topic={name}/output{n // 50 + 1}.csv", n % 50 + 2, str(n)) for n in range(90)
+    ]

@@ -11,8 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hirewood import workspace
-from hirewood.plans import batch_files, features
-from hirewood.plans.producer import publish
+from hirewood.plans import batch_files, features, training
+from hirewood.plans.producer import check_records, encode_records, publish
 from hirewood.schemas import FIELDS
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.request_log import read_requests
@@ -55,6 +55,29 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     assert tuples(refused) == [(2, "malformed_record"), (6, "malformed_record")]
 
 
+def test_records_between_two_stray_quotes_are_all_sent(spark, tmp_path):
+    lines = ["a,b", '1,"cut off', *(f'{n},"A, B"' for n in range(1000)), '5,disk of 6"', "7,8"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    records = check_records(read_survey_lines(spark, str(tmp_path)))
+    assert tuples(records.groupBy("reason").count()) == [(None, 1001), ("malformed_record", 2)]
+
+
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"' + "x\n" * 1_000_001 + '"\n2,3\n')
+    records = read_survey_lines(spark, str(tmp_path)).select("line_no", F.length("line_text"))
+    assert tuples(records) == [(1, 3), (2, 2_000_006), (1_000_004, 3)]
+
+
+def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path):
+    write_csv(tmp_path / "a/x.csv", [("id", "Age"), ("1", "<35")])
+    write_csv(tmp_path / "b/x.csv", [("Age", "id"), (">35", "2")])
+    sent = encode_records(check_records(read_survey_lines(spark, f"{tmp_path}/*/x.csv")))
+    assert tuples(sent.select("file_name", "line_no", "payload")) == [
+        ("a/x.csv", 2, '{"id":"1","Age":"<35"}'),
+        ("b/x.csv", 2, '{"Age":">35","id":"2"}'),
+    ]
+
+
 def test_later_messages_get_greater_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for texts in ("ab", "cd"):
@@ -87,6 +110,30 @@ def test_plain_csv_batches_give_what_their_tables_give(spark, tmp_path, job):
     assert_same(job(spark, str(tmp_path / "csv")), job(spark, tables))
 
 
+def test_batch_columns_are_found_by_name_and_a_lacking_one_is_reported(spark, tmp_path):
+    rows, folder = [FIELDS, cells(), cells(yearscode="7", employed="0")], str(tmp_path / "in")
+    write_csv(tmp_path / "in/a.csv", rows)
+    write_csv(tmp_path / "in/b.csv", [("Hobby", *row[:0:-1]) for row in rows])
+    write_csv(tmp_path / "in/c.csv", [row[:-1] for row in rows])
+    encoded = tuples(features.training_features(spark, folder))
+    assert len(encoded) == 4 and encoded[2:] == [("b.csv", *row[1:]) for row in encoded[:2]]
+    report = training.train_folder(spark, folder, str(tmp_path / "models"))
+    assert [row[3] for row in tuples(report)] == ["ready", "ready", "missing_fields"]
+
+
+def test_imported_batches_read_back_under_their_real_names(spark, tmp_path):
+    header, record, long_name = ",".join(FIELDS), ",".join(cells()), "z" * 196 + ".csv"
+    files = {long_name: [header, record], "a\tb.csv": [header], "m.csv": ["id", "1"]}
+    lines = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    source = read_survey_lines(spark, write_tables(tmp_path, survey_lines=lines))
+    folder, skipped = str(tmp_path / "batches"), str(tmp_path / "skipped")
+    batch_files.import_batches(source, folder, skipped)
+    numbered = batch_files.number_batch_files(spark, folder).drop("batch_no")
+    assert tuples(numbered) == [("a\tb.csv", 1, 0), (long_name, 2, 1)]
+    (report,) = spark.read.parquet(skipped).collect()
+    assert (report.file_name, len(report.missing_fields)) == ("m.csv", 10)
+
+
 def test_one_typed_batch_can_be_replaced_alone(spark, tmp_path):
     def load(name, **files):
         for file_name, years in files.items():
