@@ -1,5 +1,6 @@
 """What the command line can do. Each function's docstring is the help text of its command."""
 
+from contextlib import suppress
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,9 @@ from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.requests import SCORING_ROUTES
 from hirewood.plans import batching, producer, recovery, serving, training
-from hirewood.plans.batch_files import store_typed_batches
+from hirewood.plans.batch_files import import_batches, store_typed_batches
 from hirewood.plans.chain import run_chain
-from hirewood.plans.history import export_entries
+from hirewood.plans.history import deliver_history, export_entries
 from hirewood.plans.messages import set_aside
 from hirewood.plans.models import register_saves, score_records
 from hirewood.plans.reports import REPORTS
@@ -112,6 +113,15 @@ def load_batches(spark: SparkSession, batches: str, table: str) -> DataFrame:
     return store_typed_batches(BatchFolder(spark, batches).numbered_records(), table)
 
 
+def import_csv(spark: SparkSession, source: str, batches: str, skipped: str) -> DataFrame:
+    """Store the CSV files in SOURCE as batches in BATCHES, finding their columns by name.
+
+    Files that lack a field which training needs are added to the table SKIPPED instead.
+    """
+    rows = import_batches(read_survey_lines(spark, source), batches, skipped)
+    return rows.groupBy("file_name", "row_status").count()
+
+
 def train(
     spark: SparkSession,
     batches: str,
@@ -124,7 +134,7 @@ def train(
 ) -> DataFrame:
     """Fit a forest on each CSV batch in BATCHES and save it in the folder MODELS.
 
-    Only models with --layout request can answer scoring requests.
+    The service needs --layout request; trainer-layout models answer through score-by-name.
     --only-outdated leaves out the batches whose model is whole and up to date.
     """
     settings = ForestSettings(trees, max_depth, seed=seed)
@@ -158,7 +168,9 @@ def train_stream(
     if trigger_seconds is None:
         trainer.catch_up(messages)
     else:
-        await_all(trainer.start(messages, trigger_seconds))
+        with suppress(KeyboardInterrupt):
+            await_all(trainer.start(messages, trigger_seconds))
+        trainer.finish()
     return trainer.report()
 
 
@@ -191,6 +203,19 @@ def score(
     return serving.serve(calls, load_models(spark, models), history, *routes)
 
 
+def score_and_check(
+    spark: SparkSession, requests: str, models: str, history: str, broken: str
+) -> DataFrame:
+    """Like score, and add each model in MODELS that fails to load to the table BROKEN."""
+    return serving.serve_from_folder(read_requests(spark, requests), models, history, broken)
+
+
+def score_by_name(spark: SparkSession, requests: str, models: str, history: str) -> DataFrame:
+    """Answer the REQUESTS that name a trainer-layout model in MODELS, and log them in HISTORY."""
+    calls = read_requests(spark, requests)
+    return serving.serve_by_field_name(calls, load_models(spark, models), history)
+
+
 def recap(spark: SparkSession, requests: str, history: str) -> DataFrame:
     """Answer the recap requests in REQUESTS from the table HISTORY."""
     return serving.answer_recaps(read_requests(spark, requests), read_history(spark, history))
@@ -202,6 +227,14 @@ def serve(spark: SparkSession, requests: str, models: str, folder: str) -> DataF
     return serving.replay_service(calls, load_models(spark, models), folder)
 
 
+def fetch_history(spark: SparkSession, service: str, request_id: int, folder: str) -> DataFrame:
+    """Write the entries that the /history call REQUEST_ID gets to the new FOLDER, as JSON.
+
+    SERVICE is the folder that serve wrote.
+    """
+    return deliver_history(spark, service, request_id, folder)
+
+
 def serve_stream(
     spark: SparkSession,
     requests: str,
@@ -224,7 +257,7 @@ def retrain_and_serve(
     folder: str,
     trigger_seconds: float | None = None,
 ) -> DataFrame:
-    """Train on TOPIC and answer REQUESTS side by side, always with the model saved last."""
+    """Train on TOPIC and answer REQUESTS side by side, with each named model's newest save."""
     messages, calls = open_topic(topic).stream(spark), stream_requests(spark, requests)
     await_all(*start_retraining_service(messages, calls, folder, trigger_seconds=trigger_seconds))
     return logged_answers(spark, f"{folder}/service")
@@ -292,6 +325,7 @@ COMMANDS = (
     dead_letters,
     resume_groups,
     load_batches,
+    import_csv,
     train,
     train_pooled,
     train_stream,
@@ -299,8 +333,11 @@ COMMANDS = (
     export_model,
     score_batches,
     score,
+    score_and_check,
+    score_by_name,
     recap,
     serve,
+    fetch_history,
     serve_stream,
     retrain_and_serve,
     quarantine,

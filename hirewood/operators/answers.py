@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirewood.functions.features import pack_features
 from hirewood.functions.names import employment_status, status_counts
+from hirewood.operators.categories import apply_indexes, in_every_field, listed_categories
 from hirewood.operators.forest_score import ForestScorer
 from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
-from hirewood.schemas import REQUEST_LAYOUT
+from hirewood.operators.requests import with_trainer_cells
+from hirewood.schemas import CATEGORY_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
+
+_UNKNOWN_INDEX = -1
 
 
 class ModelService:
@@ -57,6 +62,35 @@ def answer_matched(calls: DataFrame, scorer: ForestScorer) -> DataFrame:
     )
 
 
+def answer_with_trainer_models(calls: DataFrame, models: SavedModels) -> DataFrame:
+    """Answer the valid calls to nine-feature models, each encoded by its model's category lists.
+
+    An absent country counts as the model's most frequent one. `unknown_fields` names the
+    categories whose value the model doesn't list; such a call has the `outcome`
+    `unknown_category` and no `employed_probability` or `employment_status`.
+    """
+    usable = models.usable(TRAINER_LAYOUT)
+    valid = calls.where(F.col("features").isNotNull())
+    cells = with_trainer_cells(lookup_join(valid, usable, ["model_id"]))
+    indexes = listed_categories(models.categories.join(usable, "save_id"))
+    encoded = apply_indexes(cells, indexes, ["save_id"], in_every_field(_UNKNOWN_INDEX))
+    unknown = (F.when(F.col(f"{cell}_index") == _UNKNOWN_INDEX, cell) for cell in CATEGORY_CELLS)
+    is_known = F.size("unknown_fields") == 0
+    addressed = (
+        encoded.withColumn("country_index", F.expr("if(no_country, 0, country_index)"))
+        .withColumn("unknown_fields", F.array_compact(F.array(*unknown)))
+        .withColumn("save_id", F.when(is_known, F.col("save_id")))
+        .withColumn("features", pack_features(TRAINER_LAYOUT))
+    )
+    return models.scorer(usable).score(addressed).select(
+        *calls.drop("features").columns,
+        "unknown_fields",
+        F.when(is_known, "ok").otherwise("unknown_category").alias("outcome"),
+        "employed_probability",
+        F.when(is_known, employment_status(F.col("predicted_class"))).alias("employment_status"),
+    )
+
+
 def recap_counts(recaps: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per recap request, its models' Employed and Unemployed entries at or before it in `order`.
 

@@ -58,13 +58,13 @@ def listed_categories(lists: DataFrame) -> DataFrame:
 
 
 def apply_indexes(
-    rows: DataFrame, indexes: DataFrame, keys: Sequence[str], unlisted: int | None = None
+    rows: DataFrame, indexes: DataFrame, keys: Sequence[str], unlisted: Column | None = None
 ) -> DataFrame:
     """Replace the category cells by the four `*_index` columns, from a table of indexes.
 
-    A value that the table lacks gets the index `unlisted`; without one, its row is skipped.
-    `keys` say whose index a table row belongs to. Rows that lack them are encoded once for every
-    owner that knows all four of their values.
+    A value that the table lacks gets its field's index in the map `unlisted`; without one, its row
+    is skipped. `keys` say whose index a table row belongs to. Rows that lack them are encoded once
+    for every owner that knows all four of their values.
     """
     indexes = materialize(indexes.select(*keys, "field_name", "field_value", "category_index"))
     all_small, how = fits_broadcast(indexes), "inner" if unlisted is None else "left"
@@ -81,7 +81,16 @@ def apply_indexes(
         if not small:
             # A salted join reads its input twice, which must not repeat the joins before it.
             rows = materialize(rows)
-    return rows if unlisted is None else rows.fillna(unlisted, list(CATEGORY_INDEXES))
+    if unlisted is None:
+        return rows
+    cells = zip(CATEGORY_CELLS, CATEGORY_INDEXES, strict=True)
+    filled = rows.withColumns({index: F.coalesce(index, unlisted[cell]) for cell, index in cells})
+    return filled.dropna(subset=list(CATEGORY_INDEXES))
+
+
+def in_every_field(index: int) -> Column:
+    """A map for `apply_indexes` that gives all unlisted values one index."""
+    return F.map_from_arrays(F.lit(list(CATEGORY_CELLS)), F.lit([index] * len(CATEGORY_CELLS)))
 
 
 def index_in_place(rows: DataFrame, key: str) -> DataFrame:

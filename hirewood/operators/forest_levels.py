@@ -65,8 +65,9 @@ def _histograms(distinct: DataFrame, growing: DataFrame, learner: Learner) -> Da
         counted = [np.zeros((len(_HISTOGRAM), 0), np.int64)]
         if part.num_rows:
             save_id, splits, bins, class_counts = _unpacked(forest.to_struct_array()[0])
-            rows = feature_matrix(part["features"]), np.array(part["label"]), np.array(part["count"])
-            for node, histograms in learner.histograms(*rows, bins, splits):
+            matrix, labels = feature_matrix(part["features"]), np.array(part["label"])
+            copies = np.array(part["count"])
+            for node, histograms in learner.histograms(matrix, labels, copies, bins, splits):
                 for slot, draws in histograms.items():
                     used = np.flatnonzero(draws.any(axis=1))
                     columns = save_id, *node, *class_counts, slot, used, *draws[used].T

@@ -76,7 +76,8 @@ class Learner:
 
     def grow(self, matrix: np.ndarray, labels: np.ndarray) -> list[dict]:
         """The `nodes` of the forest of rows that are all at hand."""
-        _, firsts, copies = np.unique(_hashes(matrix, labels), return_index=True, return_counts=True)
+        hashes = _hashes(matrix, labels)
+        _, firsts, copies = np.unique(hashes, return_index=True, return_counts=True)
         bins = [Bins.of(column, self.settings.max_bins) for column in matrix.T]
         class_counts, splits = np.bincount(labels, minlength=2), {}
         for node, counted in self.histograms(matrix[firsts], labels[firsts], copies, bins, splits):
@@ -156,7 +157,8 @@ class Learner:
             return node["node_no"]
 
         for tree in range(self.settings.trees):
-            add(tree, 1, splits[tree, 1].draws if (tree, 1) in splits else class_counts, len(forest))
+            drawn = splits[tree, 1].draws if (tree, 1) in splits else class_counts
+            add(tree, 1, drawn, len(forest))
         return forest
 
     def _draws(self, hashes: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -170,8 +172,8 @@ class Learner:
         return draws
 
     def _offered_slots(self, tree: int, path: int) -> list[int]:
-        slots = np.random.default_rng([self.settings.seed, tree, path]).permutation(self.layout.width)
-        return slots[: math.ceil(math.sqrt(len(slots)))].tolist()
+        chance, width = np.random.default_rng([self.settings.seed, tree, path]), self.layout.width
+        return chance.permutation(width)[: math.ceil(math.sqrt(width))].tolist()
 
     def _test_of(self, split: Split, bins: Bins) -> dict:
         test = {"feature_index": split.slot}

@@ -15,6 +15,10 @@ from hirewood.workspace import materialize
 # The sizes that a save's metadata must state, and their column names.
 _SIZES = {"numFeatures": "num_features", "numClasses": "num_classes", "numTrees": "num_trees"}
 
+# What a save's metadata may also state: the batch file that it was fitted on, and the index that
+# all values share for which a full category list had no room.
+SOURCE_FILE, SHARED_INDEX = "sourceFile", "sharedCategoryIndex"
+
 
 class LayoutMismatch(ValueError):
     """A model was asked to score features other than those it was fitted on."""
@@ -36,9 +40,10 @@ class SavedModels:
         )
 
     def checked_saves(self) -> DataFrame:
-        """Every save with its `model_id`, stated sizes, `trees_found` and `status`.
+        """Every save with its `model_id`, what its metadata states, `trees_found` and `status`.
 
         The status is the first of `bad_name`, `bad_metadata` and `missing_trees`, else `ok`.
+        Trees count as missing also if only a part of one is.
         """
         stated = {name: _positive_int(F.col("document")[key]) for key, name in _SIZES.items()}
         is_stated = F.least(*(size.isNotNull() for size in stated.values()))
@@ -48,17 +53,19 @@ class SavedModels:
             "saved_at",
             model_id_in(F.col("model_name")).alias("model_id"),
             *(F.when(is_stated, size).alias(name) for name, size in stated.items()),
+            _note(SOURCE_FILE).alias("source_file"),
+            _note(SHARED_INDEX).try_cast("int").alias("shared_index"),
         )
-        roots = self.nodes.where(F.col("node_no") == 0)
-        trees = roots.groupBy("save_id").agg(F.count("*").cast("int").alias("trees_found"))
+        roots = F.count_if(F.col("node_no") == 0).cast("int").alias("trees_found")
+        trees = self.nodes.groupBy("save_id").agg(roots, _has_loose_ends().alias("is_cut"))
         status = (
             F.when(F.col("model_id").isNull(), "bad_name")
             .when(F.col("num_trees").isNull(), "bad_metadata")
-            .when(F.col("trees_found") != F.col("num_trees"), "missing_trees")
+            .when((F.col("trees_found") != F.col("num_trees")) | F.col("is_cut"), "missing_trees")
             .otherwise("ok")
         )
         counted = described.join(trees, "save_id", "left").fillna(0, ["trees_found"])
-        return counted.withColumn("status", status)
+        return counted.withColumn("status", status).drop("is_cut")
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -69,19 +76,23 @@ class SavedModels:
         """`model_id` and `save_id` of the current, whole models that take this layout."""
         return _fitting(self.registry, layout).select("model_id", "save_id")
 
+    def broken(self) -> DataFrame:
+        """`model_name` and `status` of the models whose current save cannot be loaded."""
+        return self.registry.where(~_is_whole()).select("model_name", "status")
+
+    def shared_indexes(self) -> DataFrame:
+        """Per `save_id` that has any, `shared`: by field, the index of the values not listed."""
+        stated = self.registry.select("save_id", "shared_index").join(self.categories, "save_id")
+        full = stated.where(F.size("known_values") > F.col("shared_index"))
+        shared = F.map_from_entries(F.collect_list(F.struct("field_name", "shared_index")))
+        return full.groupBy("save_id").agg(shared.alias("shared"))
+
     def scorer(self, saves: DataFrame) -> ForestScorer:
         """A scorer that holds the forests of the given `save_id`s."""
         return ForestScorer(self.nodes.join(saves, "save_id", "left_semi"))
 
-    def newest_id(self, layout: FeatureLayout) -> int | None:
-        """The usable model that was saved last; of those saved together, the greatest id."""
-        if self.saves.isEmpty():
-            return None
-        newest = F.max(F.struct("saved_at", "model_id"))["model_id"]
-        return _fitting(self.registry, layout).agg(newest).first()[0]
-
-    def only(self, model_id: int | None) -> "SavedModels":
-        """The saves of one model; none for `None`."""
+    def only(self, model_id: int) -> "SavedModels":
+        """The saves of one model."""
         is_wanted = F.col("model_name") == model_name(F.lit(model_id))
         return replace(self, saves=self.saves.where(is_wanted))
 
@@ -119,6 +130,20 @@ def current_saves(saves: DataFrame) -> DataFrame:
     )
 
 
+def _note(key: str) -> Column:
+    return F.get_json_object("metadata_json", f"$.{key}")
+
+
+def _has_loose_ends() -> Column:
+    """An aggregate over nodes. In whole trees each child's hash cancels that of its mention."""
+
+    def mention(name: str) -> Column:
+        return F.when(F.col(name) > 0, F.xxhash64("tree_no", name)).otherwise(0)
+
+    children = mention("left_child").bitwiseXOR(mention("right_child"))
+    return F.bit_xor(children.bitwiseXOR(mention("node_no"))) != 0
+
+
 def _positive_int(member: Column) -> Column:
     return F.when(member.rlike(r"\A[1-9][0-9]*\z"), member.try_cast("int"))
 

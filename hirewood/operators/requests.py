@@ -4,12 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewood.functions.cells import whole_number
-from hirewood.functions.features import REQUEST_KEYS, request_flags, request_number, request_vector
-from hirewood.functions.json_text import is_list, is_string, list_members, member_text
+from hirewood.functions.features import (
+    OLDER,
+    REQUEST_KEYS,
+    request_flags,
+    request_number,
+    request_vector,
+)
+from hirewood.functions.json_text import (
+    is_list,
+    is_string,
+    list_members,
+    member_text,
+    parse_checked,
+)
 from hirewood.functions.names import written_model_id
 from hirewood.operators.parsing import fence, with_json_object
 from hirewood.operators.repeats import drop_repeats
-from hirewood.schemas import NUMBER_CELLS
+from hirewood.schemas import CATEGORY_CELLS, NUMBER_CELLS, REQUEST_LAYOUT
 
 # The service's paths: one that ends in the model to ask, and three fixed ones.
 SINGLE_PATH = r"\A/predict-employed/([^/]+)\z"
@@ -20,6 +32,12 @@ FIXED_PATHS = {
 }
 SCORING_ROUTES = ("single", "multi")
 
+# Stands for the path of a logged request that could not be read at all.
+UNREADABLE_PATH = "<unreadable line>"
+
+# What a nine-feature model takes a category to be that a request leaves out.
+_ABSENT_CATEGORIES = {"gender": "Man", "mainbranch": "Dev", "haveworkedwith": ""}
+
 # Each reading of `model_ids` is worked out only on the route that uses it.
 _LISTS = {"listed_ids": "multi", "recap_ids": "recap"}
 
@@ -91,6 +109,7 @@ def parse_requests(requests: DataFrame, *routes: str) -> DataFrame:
     )
     reason = (
         F.when(route == "history", None)
+        .when(path == UNREADABLE_PATH, "unreadable_line")
         .when(route == "unknown", "unknown_route")
         .when(F.size("bad_keys") > 0, "bad_value")
         .otherwise(F.col("json_error"))
@@ -139,6 +158,29 @@ def model_calls(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_trainer_cells(calls: DataFrame) -> DataFrame:
+    """Replace the request `features` of valid calls by the trainer's numbers and category cells.
+
+    A category that is no string is null. So is an absent country, which `no_country` marks.
+    """
+    member, text = F.col("document"), F.col("texts")
+    schema = ", ".join(f"{cell} string" for cell in CATEGORY_CELLS)
+    read = with_json_object(calls, "body", ["age", *CATEGORY_CELLS])
+    categories = (
+        F.when(is_string(member[cell]), text[cell])
+        .when(member[cell].isNull(), _ABSENT_CATEGORIES.get(cell))
+        .alias(cell)
+        for cell in CATEGORY_CELLS
+    )
+    return read.withColumn("texts", parse_checked(F.col("body"), schema)).select(
+        *calls.drop("features").columns,
+        member_text(member["age"]).eqNullSafe(OLDER).cast("int").alias("age_numeric"),
+        *(F.col("features")[REQUEST_LAYOUT.names.index(cell)].alias(cell) for cell in NUMBER_CELLS),
+        *categories,
+        member["country"].isNull().alias("no_country"),
+    )
+
+
 def _listed_id(element: Column) -> Column:
     return written_model_id(member_text(element))
 

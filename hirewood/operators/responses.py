@@ -38,7 +38,8 @@ def with_responses(handled: DataFrame) -> DataFrame:
     """Add `outcome`, `http_status` and `response` to parsed requests.
 
     They must carry their `model_list`, their `answers` and the `history_size` after them, and
-    recaps their counts.
+    recaps their counts. The history is too large for one row, so a call for it is answered with
+    the range of `history_pos` that holds its entries.
     """
     route, outcome, only = F.col("route"), F.col("outcome"), F.get("answers", 0)
     outcome_of = (
@@ -61,7 +62,7 @@ def with_responses(handled: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), _json(F.struct(F.col("reason").alias("error"))))
         .when(route == "multi", F.coalesce(_json(results), F.lit("[]")))
         .when(route == "recap", recap)
-        .when(route == "history", _json(F.struct("history_size")))
+        .when(route == "history", F.format_string('{"first_pos":1,"last_pos":%d}', "history_size"))
         .when(outcome == "ok", _json(_result(only, F.lit(None))))
         .otherwise(_json(F.struct(named_error.alias("error"))))
     )

@@ -58,10 +58,10 @@ class FittedBatches:
         leading = self.batches.drop("save_id", "accuracy").columns
         return self.batches.select(*leading, name, "accuracy")
 
-    def as_models(self, model_id: str) -> SavedModels:
+    def as_models(self, model_id: str, *notes: Column) -> SavedModels:
         """The forests as saves, named after the column `model_id` of `batches`."""
         return SavedModels(
-            describe_saves(self.ready, F.col(model_id), self.layout, self.settings),
+            describe_saves(self.ready, F.col(model_id), self.layout, self.settings, *notes),
             self.forests.select(F.inline("nodes")),
             self.forests.select(F.inline("categories")),
         )
@@ -152,9 +152,13 @@ def new_save_id(key: Column) -> Column:
 
 
 def describe_saves(
-    fitted: DataFrame, model_id: Column, layout: FeatureLayout, settings: ForestSettings
+    fitted: DataFrame,
+    model_id: Column,
+    layout: FeatureLayout,
+    settings: ForestSettings,
+    *notes: Column,
 ) -> DataFrame:
-    """Rows of `saved_models` for the `save_id`s in `fitted`, each stating its feature layout."""
+    """Rows of `saved_models` for the `save_id`s in `fitted`, stating their layout and `notes`."""
     parameters = F.struct(
         F.lit(settings.trees).alias("numTrees"),
         F.lit(settings.max_depth).alias("maxDepth"),
@@ -173,6 +177,7 @@ def describe_saves(
         F.lit(2).alias("numClasses"),
         F.lit(settings.trees).alias("numTrees"),
         F.lit(list(layout.names)).alias("featureLayout"),
+        *notes,
     )
     return fitted.select(
         "save_id",

@@ -110,7 +110,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = prepare_records(BatchFolder(spark, data_dir).records()).where("kept")
     # Each task leaves one sketch per feature, so their number is kept from growing with the input.
     return (
-        kept.coalesce(task_count(spark))
+        kept.select(*NUMBER_CELLS)
+        .repartition(task_count(spark))
         .unpivot([], list(NUMBER_CELLS), "feature_name", "value")
         .groupBy("feature_name")
         .agg(

@@ -12,24 +12,28 @@ from hirewood.functions.names import (
     written_model_id,
 )
 from hirewood.operators.answers import ModelService
-from hirewood.operators.ordering import number_rows
+from hirewood.operators.joins import lookup_join
+from hirewood.operators.ordering import number_rows, running_totals
 from hirewood.operators.requests import read_bodies
-from hirewood.plans.serving import answer_requests
+from hirewood.plans.serving import REPLAY_ORDER, replay_service, serve
 from hirewood.sources import history_table
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.request_log import read_requests
 from hirewood.sources.tables import read_table, spread
-from hirewood.workspace import job_folder
+from hirewood.workspace import job_folder, materialize
 
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# What a caller is told of each entry.
+_DELIVERED = ["model_id", "input_data", "employment_status"]
+
 
 def export_entries(history: DataFrame, folder: str) -> DataFrame:
     """Write history entries as JSON records to the new `folder`, and return them.
 
     Each carries its `history_pos`, from 1, by which a reader restores the order of logging.
     """
-    numbered = number_rows(history, [], history_table.ORDER, "history_pos")
+    numbered = number_rows(history.drop("history_pos"), [], history_table.ORDER, "history_pos")
     numbered.write.option("timestampNTZFormat", EXPORT_TIME_FORMAT).json(folder)
     return numbered
 
@@ -48,12 +52,53 @@ def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deliver_history(spark: SparkSession, service: str, request_id: int, folder: str) -> DataFrame:
+    """Write the whole answer to one `/history` call to the new `folder`, and return it.
+
+    `service` is the folder of `replay_service`. The entries are JSON records in the order of
+    logging, across the files in the order of their names.
+    """
+    calls = spark.read.parquet(f"{service}/responses").where(F.col("route") == "history")
+    call = calls.where(F.col("request_id") == request_id).first()
+    if call is None:
+        raise LookupError(f"Request {request_id} is no call for the history.")
+    history = history_table.read_history(spark, f"{service}/history")
+    entries = history.where(F.col("history_pos") <= call.history_size).orderBy("history_pos")
+    entries.select(*_DELIVERED).write.json(folder)
+    return entries.select("history_pos", *_DELIVERED)
+
+
+def serve_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that the `/history` calls get, each listed under the first call to get it.
+
+    Every answer extends the one before, so a call's own is the rows up to its `history_size`. A
+    call that gets nothing new has one row, at `history_pos` 0.
+    """
+    folder = job_folder(spark, "service")
+    responses = replay_service(read_requests(spark, data_dir), load_models(spark, data_dir), folder)
+    calls = responses.where(F.col("route") == "history")
+    first_caller = F.min(F.struct(*REPLAY_ORDER))["request_id"].alias("request_id")
+    firsts = materialize(calls.where("history_size > 0").groupBy("history_size").agg(first_caller))
+    history = history_table.read_history(spark, f"{folder}/history")
+    entries = history.select("history_pos", *_DELIVERED)
+
+    # Read backwards, an entry has counted as many calls as the first call that gets it.
+    marks = firsts.withColumns({"history_pos": F.col("history_size"), "calls": F.lit(1)})
+    merged = marks.unionByName(entries.withColumn("calls", F.lit(0)), allowMissingColumns=True)
+    backwards = [F.desc("history_pos"), F.desc("calls")]
+    timeline = materialize(running_totals(merged, [], backwards, {"call_no": "calls"}))
+    callers = timeline.where("calls = 1").select("call_no", *firsts.columns)
+    listed = lookup_join(timeline.where("calls = 0").drop(*firsts.columns), callers, ["call_no"])
+    call = ["request_id", "history_size"]
+    idle = calls.join(firsts, call, "left_anti").select(*call, F.lit(0).alias("history_pos"))
+    return listed.select(*call, *entries.columns).unionByName(idle, allowMissingColumns=True)
+
+
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the answers to the request log into the stored history; count it before and after."""
     table = job_folder(spark, "history")
     history_table.import_entries(read_table(spark, data_dir, "prediction_history"), table)
-    answers = answer_requests(read_requests(spark, data_dir), load_models(spark, data_dir))
-    history_table.log_answers(answers, table)
+    serve(read_requests(spark, data_dir), load_models(spark, data_dir), table)
     return (
         history_table.read_history(spark, table)
         .groupBy("model_ref", "employment_status")

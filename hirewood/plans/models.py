@@ -8,7 +8,7 @@ from hirewood.operators.categories import apply_indexes, count_categories, liste
 from hirewood.operators.features import encode_as_requests, prepare_records
 from hirewood.operators.forest_gain import feature_importances
 from hirewood.operators.forest_score import accuracy, hit_counts
-from hirewood.operators.joins import lookup_join
+from hirewood.operators.joins import lookup_join, repeat_for_each
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.training import trainer_rows
@@ -45,15 +45,17 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registered.join(replaced, "model_name").select(*leading, *rest)
 
 
-def match_models(files: DataFrame, models: SavedModels) -> DataFrame:
+def match_models(files: DataFrame, models: SavedModels, by_source: bool = False) -> DataFrame:
     """Per numbered batch file, the current save of its model and the `decision` about it.
 
     `train` a missing model, `repair` a broken one, `refresh` one that is older than its file, or
-    `keep` it.
+    `keep` it. `by_source` also decides to `replace` one that was fitted on another file, as
+    happens to the later numbers when a new name sorts in between.
     """
     decision = (
         F.when(F.col("save_id").isNull(), "train")
         .when(F.col("status") != "ok", "repair")
+        .when(F.lit(by_source) & (F.col("source_file") != F.col("file_name")), "replace")
         .when(F.col("saved_at") < F.col("modified_at"), "refresh")
         .otherwise("keep")
     )
@@ -76,12 +78,22 @@ def retrain_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_records(records: DataFrame, models: SavedModels) -> DataFrame:
-    """Score applicant records with each usable nine-feature model that knows their categories."""
-    usable = models.usable(TRAINER_LAYOUT)
+    """Score applicant records with each usable nine-feature model that knows their categories.
+
+    A model whose rare values shared the last index of a field takes any value there.
+    """
+    usable, owner = models.usable(TRAINER_LAYOUT), ["model_id", "save_id"]
     complete = prepare_records(records).where(F.col("kept") | (F.col("drop_cause") == "bad_label"))
     indexes = listed_categories(models.categories.join(usable, "save_id"))
-    encoded = trainer_rows(apply_indexes(complete, indexes, ["model_id", "save_id"]))
-    scored = models.scorer(usable).score(encoded).drop("save_id", "features")
+    if models.registry.where(F.col("shared_index").isNotNull()).isEmpty():
+        encoded = apply_indexes(complete, indexes, owner)
+    else:
+        sharing = usable.join(models.shared_indexes(), "save_id")
+        offered = repeat_for_each(complete, sharing)
+        encoded = apply_indexes(offered, indexes, owner, F.col("shared")).drop("shared")
+        others = indexes.join(sharing, "save_id", "left_anti")
+        encoded = encoded.unionByName(apply_indexes(complete, others, owner))
+    scored = models.scorer(usable).score(trainer_rows(encoded)).drop("save_id", "features")
     return scored.withColumn("employment_label", employment_status(F.col("predicted_class")))
 
 

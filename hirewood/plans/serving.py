@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewood.functions.names import EMPLOYED, OTHER, UNEMPLOYED, model_name
+from hirewood.functions.names import EMPLOYED, OTHER, UNEMPLOYED, model_name, or_no_model
 from hirewood.operators.agreement import count_agreement
-from hirewood.operators.answers import ModelService, answer_matched, recap_counts
+from hirewood.operators.answers import (
+    ModelService,
+    answer_matched,
+    answer_with_trainer_models,
+    recap_counts,
+)
 from hirewood.operators.joins import lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
@@ -51,6 +56,37 @@ def serve_multi_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "list_pos", "model_id", "outcome", "employment_status")
 
 
+def serve_from_folder(
+    requests: DataFrame, model_folder: str, history: str, broken: str
+) -> DataFrame:
+    """`serve` from any model folder, adding each model that fails to load to the table `broken`.
+
+    Such a model affects only the calls to it. Returns one row per call; its `model_id` is -1 if
+    it names none, and null if the request is invalid.
+    """
+    models = load_models(requests.sparkSession, model_folder)
+    append_once(models.broken(), broken, ["model_name", "status"])
+    called = F.when(F.col("outcome") != "invalid_request", or_no_model(F.col("model_id")))
+    return serve(requests, models, history).select(
+        "request_id", "list_pos", called.alias("model_id"), "outcome", "employment_status"
+    )
+
+
+def serve_by_field_name(requests: DataFrame, models: SavedModels, history: str) -> DataFrame:
+    """Answer the calls to nine-feature models, and log the answers in the table `history`."""
+    calls = model_calls(parse_requests(requests, *SCORING_ROUTES))
+    answers = materialize(answer_with_trainer_models(calls, models))
+    log_answers(answers, history)
+    call = ["request_id", "list_pos", "model_id"]
+    return answers.select(*call, "unknown_fields", "employed_probability", "employment_status")
+
+
+def serve_trainer_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the trainer's own models answer the requests that name them, read by field name."""
+    requests, models = read_requests(spark, data_dir), load_models(spark, data_dir)
+    return serve_by_field_name(requests, models, job_folder(spark, "history"))
+
+
 def answer_recaps(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Per recap request, its models' entries in `history` up to the time it was received."""
     recaps = materialize(
@@ -76,27 +112,34 @@ def replay_service(requests: DataFrame, models: SavedModels, folder: str) -> Dat
 
     Writes the tables `history` and `responses` under `folder` and returns the responses: per
     request its outcome, HTTP status and JSON body, and the size of the history after it. A call
-    to `/history` is answered with that size; it means that many first entries of the history.
+    to `/history` gets the entries up to that `history_pos`, which `deliver_history` hands out.
+    The folder belongs to one log; running it again after the log has grown adds what is new.
     """
     parsed = materialize(parse_requests(requests).drop("url_path", "bad_keys"))
-    answers = materialize(ModelService(models).answer(model_calls(parsed)))
-    log_answers(answers, f"{folder}/history")
-
+    answers = materialize(ModelService(models).answer(model_calls(parsed).drop("body")))
     is_recap = (F.col("route") == "recap") & F.col("reason").isNull()
     entries = answers.where(F.col("outcome") == "ok")
+
+    # Each request follows its own entries on the timeline, so one total numbers both.
+    steps = entries.select(*REPLAY_ORDER, "list_pos", F.lit(1).alias("added")).unionByName(
+        parsed.select(*REPLAY_ORDER, F.lit(0).alias("added")), allowMissingColumns=True
+    )
+    order = [*REPLAY_ORDER, F.asc_nulls_last("list_pos")]
+    timeline = materialize(running_totals(steps, [], order, {"history_size": "added"}))
+    places = timeline.select("request_id", "list_pos", F.col("history_size").alias("history_pos"))
+    placed = entries.join(places, ["request_id", "list_pos"])
+    log_answers(placed.join(parsed.select("request_id", "body"), "request_id"), f"{folder}/history")
+
     handled = with_responses(
-        running_totals(
-            parsed.select(*REPLAY_ORDER, "route", "model_ref", "reason", model_list())
-            .join(answers_by_request(answers), "request_id", "left")
-            .join(recap_counts(parsed.where(is_recap), entries, REPLAY_ORDER), "request_id", "left")
-            .fillna(0, ["entries_added", *RECAP_COUNTS]),
-            [],
-            REPLAY_ORDER,
-            {"history_size": "entries_added"},
-        )
+        parsed.select(*REPLAY_ORDER, "route", "model_ref", "reason", model_list())
+        .join(timeline.where("added = 0").select("request_id", "history_size"), "request_id")
+        .join(answers_by_request(answers), "request_id", "left")
+        .join(recap_counts(parsed.where(is_recap), entries, REPLAY_ORDER), "request_id", "left")
+        .fillna(0, ["entries_added", *RECAP_COUNTS])
     )
     responses = handled.select(
         "request_id",
+        "received_at",
         "route",
         "outcome",
         "entries_added",
@@ -111,7 +154,7 @@ def replay_service(requests: DataFrame, models: SavedModels, folder: str) -> Dat
 
 def serve_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole request log: each call's outcome, and how the history grew with it."""
-    return _replay(spark, data_dir).drop("http_status", "response")
+    return _replay(spark, data_dir).drop("received_at", "http_status", "response")
 
 
 def service_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,17 @@
 """The results of `serving` in DuckDB SQL."""
 
-from hirewood.plans.fragments_sql import STATUS_COUNTS, digits, scored, status_of, whole_number
-from hirewood.plans.models_sql import CHECKED_SAVES, MODEL_REGISTRY
+from hirewood.plans.fragments_sql import (
+    STATUS_COUNTS,
+    digits,
+    each,
+    member,
+    scored,
+    status_of,
+    whole_number,
+)
+from hirewood.plans.models_sql import CHECKED_SAVES, MODEL_REGISTRY, NINE_FEATURE_MODELS
 from hirewood.plans.requests_sql import MODEL_CALLS, PARSED_REQUESTS
+from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES, NUMBER_CELLS
 
 
 def _answered_by_save(matched: str) -> str:
@@ -108,3 +117,47 @@ SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS shared_requests
     agreed_requests / shared_requests AS agreement
 FROM votes AS a JOIN votes AS b ON a.request_id = b.request_id AND a.model_id < b.model_id
 GROUP BY model_a, model_b"""
+
+HISTORY_CALL_ENTRIES = f"""
+WITH calls AS (
+    SELECT request_id, history_size,
+        lag(history_size, 1, 0) OVER (ORDER BY received_at, request_id) AS size_before
+    FROM ({REPLAYED_REQUESTS}) JOIN (SELECT DISTINCT * FROM api_requests) USING (request_id)
+    WHERE route = 'history'),
+entries AS (
+    SELECT row_number() OVER (ORDER BY received_at, request_id, list_pos) AS place, model_id,
+        body AS input_data, employment_status
+    FROM ({GOOD_ANSWERS}))
+SELECT request_id, history_size, coalesce(place, 0) AS history_pos, model_id, input_data,
+    employment_status
+FROM calls LEFT JOIN entries ON place > size_before AND place <= history_size"""
+
+_LISTED_INDEX = """list_position(
+    (SELECT known_values FROM model_categories AS lists
+        WHERE lists.save_id = named.save_id AND field_name = '@'),
+    if(json_type(@_given) = 'VARCHAR', @_given ->> '$', NULL)) - 1 AS @_listed"""
+
+_ENCODED_BY_FIELD_NAME = f"""
+WITH named AS (
+    SELECT request_id, list_pos, model_id, save_id, {", ".join(NUMBER_CELLS)},
+        if(json_type(age_json) = 'VARCHAR' AND (age_json ->> '$') = '>35', 1, 0) AS age_numeric,
+        coalesce(gender_json, '"Man"') AS gender_given,
+        coalesce(mainbranch_json, '"Dev"') AS mainbranch_given,
+        {member("country")} AS country_given,
+        coalesce(haveworkedwith_json, '""') AS haveworkedwith_given
+    FROM ({MODEL_CALLS}) JOIN ({NINE_FEATURE_MODELS}) USING (model_id)
+    JOIN ({PARSED_REQUESTS}) USING (request_id) WHERE reason IS NULL),
+listed AS (SELECT *, {each(_LISTED_INDEX, CATEGORY_CELLS)} FROM named),
+indexed AS (
+    SELECT *, {each("if(@_given IS NULL, 0, @_listed) AS @_index", CATEGORY_CELLS)} FROM listed)
+SELECT request_id, list_pos, model_id,
+    list_filter([{each("if(@_index IS NULL, '@', NULL)", CATEGORY_CELLS)}],
+        lambda name: name IS NOT NULL) AS unknown_fields,
+    if(len(unknown_fields) = 0, save_id, NULL) AS save_id,
+    [age_numeric, {", ".join(NUMBER_CELLS + CATEGORY_INDEXES)}]::DOUBLE[] AS features
+FROM indexed"""
+
+TRAINER_MODEL_ANSWERS = f"""
+SELECT request_id, list_pos, model_id, unknown_fields, employed_probability,
+    {status_of("predicted_class")} AS employment_status
+FROM ({scored(_ENCODED_BY_FIELD_NAME)})"""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewood.functions.names import employment_status
-from hirewood.operators.categories import apply_indexes
+from hirewood.operators.categories import apply_indexes, in_every_field
 from hirewood.operators.exact_tree import grow_exact_tree
 from hirewood.operators.features import encode_as_requests, prepare_records
 from hirewood.operators.forest_mllib import fit_large_forest
 from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.forest_score import accuracy, hit_counts
 from hirewood.operators.ordering import number_rows
-from hirewood.operators.registry import SavedModels
+from hirewood.operators.registry import SHARED_INDEX, SOURCE_FILE, SavedModels
 from hirewood.operators.training import (
     describe_saves,
     fit_batches,
@@ -22,7 +22,7 @@ from hirewood.operators.training import (
 )
 from hirewood.plans.batch_files import PREVIEW_ROWS
 from hirewood.plans.features import pooled_indexes
-from hirewood.plans.models import match_models
+from hirewood.plans.models import match_models, score_records
 from hirewood.schemas import REQUEST_LAYOUT, TABLES, TRAINER_LAYOUT, FeatureLayout
 from hirewood.sources.batch_folder import BatchFolder, number_models
 from hirewood.sources.model_folder import load_models, save_models
@@ -47,17 +47,21 @@ def train_folder(
     """Fit a forest on each batch file, save it under the file's number, and report on each file.
 
     Files that cannot be fitted are skipped but use up their number. The service can answer only
-    with models fitted in `REQUEST_LAYOUT`. Files whose model in `existing` is whole and up to
-    date are left out altogether.
+    with models fitted in `REQUEST_LAYOUT`. Files whose model in `existing` is whole, their own and
+    up to date are left out altogether, and the others get their `decision`.
     """
     folder = BatchFolder(spark, batch_folder)
     files = number_models(folder.files())
     if existing is not None:
-        outdated = match_models(files, existing).where(F.col("decision") != "keep")
+        outdated = match_models(files, existing, by_source=True).where("decision != 'keep'")
         files = outdated.drop("model_name", "save_id")
     fitted = fit_batches(folder.listed(files), folder.rows(), layout, settings)
-    save_models(fitted.as_models("model_no"), model_folder)
-    return fitted.report("model_no").drop("file_id", "modified_at", "row_count")
+    save_models(fitted.as_models("model_no", F.col("file_name").alias(SOURCE_FILE)), model_folder)
+    report = folder.with_header_faults(fitted.report("model_no"))
+    report = report.drop("file_id", "modified_at", "row_count")
+    if existing is None:
+        return report
+    return report.withColumn("decision", F.expr("if(status = 'ready', decision, 'skip')"))
 
 
 def train_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +137,24 @@ def train_pooled(
     if layout == TRAINER_LAYOUT:
         rows, lists = _index_pooled(records, settings.max_bins)
         categories = lists.select(save_id, "field_name", "known_values")
+        notes = [F.lit(settings.max_bins - 1).alias(SHARED_INDEX)]
     else:
-        rows = encode_as_requests(records)
+        rows, notes = encode_as_requests(records), []
         categories = empty_frame(spark, TABLES["model_categories"])
 
-    rows, is_held_out = materialize(rows), F.col("line_no") % HOLD_OUT_EVERY == 0
-    training = rows.where(~is_held_out)
+    is_held_out = F.col("line_no") % HOLD_OUT_EVERY == 0
+    training = materialize(rows.where(~is_held_out))
     if training.isEmpty():
         return empty_frame(spark, _HELD_OUT_SCHEMA)
     nodes = fit_large_forest(training, save_id, layout, settings)
-    saves = describe_saves(spark.range(1).select(save_id), F.lit(model_id), layout, settings)
+    save = spark.range(1).select(save_id)
+    saves = describe_saves(save, F.lit(model_id), layout, settings, *notes)
     save_models(SavedModels(saves, nodes, categories), model_folder)
-    scored = load_models(spark, model_folder).score(model_id, rows.where(is_held_out), layout)
+    loaded = load_models(spark, model_folder).only(model_id)
+    if layout == TRAINER_LAYOUT:
+        scored = score_records(records.where(is_held_out), loaded).dropna(subset=["label"])
+    else:
+        scored = loaded.score(model_id, rows.where(is_held_out), layout)
     return _labelled_predictions(scored)
 
 
@@ -174,7 +184,8 @@ def _index_pooled(records: DataFrame, max_bins: int) -> tuple[DataFrame, DataFra
     """The training rows under the pooled indexes, and each field's `known_values`."""
     # A list names one value per bin; the rarer values that share the last bin stay unlisted.
     listed = pooled_indexes(records, max_bins).where(F.col("frequency_rank") < max_bins)
-    rows = apply_indexes(prepare_records(records).where("kept"), listed, [], unlisted=max_bins - 1)
+    kept = prepare_records(records).where("kept")
+    rows = apply_indexes(kept, listed, [], unlisted=in_every_field(max_bins - 1))
     entries = F.sort_array(F.collect_list(F.struct("category_index", "field_value")))
     lists = listed.groupBy("field_name").agg(entries["field_value"].alias("known_values"))
     return trainer_rows(rows), lists

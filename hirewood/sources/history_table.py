@@ -10,7 +10,8 @@ from hirewood.workspace import empty_frame
 
 SCHEMA = (
     "entry_id bigint, request_id bigint, list_pos int, logged_at timestamp_ntz, "
-    "model_ref string, model_id bigint, input_data string, employment_status string"
+    "model_ref string, model_id bigint, input_data string, employment_status string, "
+    "history_pos bigint"
 )
 
 # An entry taken over from another log has an `entry_id`; an answer has its request and list place.
@@ -23,7 +24,10 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def log_answers(answers: DataFrame, path: str) -> None:
-    """Append one entry for each `ok` answer that isn't in the history yet."""
+    """Append one entry for each `ok` answer that isn't in the history yet.
+
+    An answer's `history_pos` is stored with it, if it has one.
+    """
     entries = answers.where(F.col("outcome") == "ok").select(
         "request_id",
         "list_pos",
@@ -32,13 +36,14 @@ def log_answers(answers: DataFrame, path: str) -> None:
         "model_id",
         F.col("body").alias("input_data"),
         "employment_status",
+        *(name for name in answers.columns if name == "history_pos"),
     )
-    append_once(_conform(entries), path, KEY)
+    append_once(_conform(entries), path, KEY, "logged_at")
 
 
 def import_entries(prediction_history: DataFrame, path: str) -> None:
     """Append the rows of a `prediction_history` table that aren't in the history yet."""
-    append_once(as_entries(prediction_history), path, KEY)
+    append_once(as_entries(prediction_history), path, KEY, "logged_at")
 
 
 def as_entries(prediction_history: DataFrame) -> DataFrame:

@@ -9,12 +9,22 @@ from hirewood.operators.forest_gain import with_gains
 from hirewood.operators.forest_mllib import nodes_from_mllib
 from hirewood.operators.registry import SavedModels
 from hirewood.schemas import TABLES
+from hirewood.sources.batch_folder import stored_name
 from hirewood.sources.folders import has_match
 from hirewood.workspace import empty_frame
 
 _TREE_CLASS = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
-_METADATA_FILES = "*/metadata/part-*"
-_TREE_FILES = "*/data/part-*"
+
+# Spark names the directories of a partitioned write `column=value`, so both spellings count.
+_METADATA_FILES = "*/{metadata,content=metadata}/part-*"
+_TREE_FILES = "*/{data,content=data}/part-*"
+
+# The columns of MLlib's tree files that scoring needs.
+_TREE_DATA = (
+    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, "
+    "rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, "
+    "numCategories: int>>"
+)
 
 
 def has_mllib_models(spark: SparkSession, folder: str) -> bool:
@@ -24,23 +34,42 @@ def has_mllib_models(spark: SparkSession, folder: str) -> bool:
 def read_mllib_models(spark: SparkSession, folder: str) -> SavedModels:
     """The forests that MLlib saved under `folder`, one save per directory.
 
-    They are read as tables in one job, so a directory that has lost its trees is reported by the
-    registry instead of failing a load.
+    They are read as tables in one job. A file that cannot be read is passed over, so a damaged
+    directory is reported by the registry instead of failing the load.
     """
-    name = F.element_at(F.split(unescape_path(F.col("_metadata.file_path")), "/"), -3)
-    saves = spark.read.text(f"{folder}/{_METADATA_FILES}").select(
-        F.xxhash64(name).alias("save_id"),
-        name.alias("model_name"),
-        as_utc(F.col("_metadata.file_modification_time")).alias("saved_at"),
-        F.col("value").alias("metadata_json"),
-    )
-    if has_match(spark, f"{folder}/{_TREE_FILES}"):
-        nodes = nodes_from_mllib(spark.read.parquet(f"{folder}/{_TREE_FILES}"), F.xxhash64(name))
+    directory = F.element_at(F.split(unescape_path(F.col("_metadata.file_path")), "/"), -3)
+    name = F.regexp_replace(directory, r"\Amodel=", "")
+    metadata_files, tree_files = f"{folder}/{_METADATA_FILES}", f"{folder}/{_TREE_FILES}"
+    reader = spark.read.option("ignoreCorruptFiles", True)
+    texts = reader.text(metadata_files, wholetext=True).select(name, "value")
+    if has_match(spark, tree_files):
+        files = [metadata_files, tree_files]
+        nodes = nodes_from_mllib(reader.schema(_TREE_DATA).parquet(tree_files), F.xxhash64(name))
     else:
-        nodes = empty_frame(spark, TABLES["model_nodes"])
+        files, nodes = [metadata_files], empty_frame(spark, TABLES["model_nodes"])
+    saves = (
+        spark.read.load(files, "binaryFile")
+        .groupBy(F.xxhash64(name).alias("save_id"), name.alias("model_name"))
+        .agg(as_utc(F.max("modificationTime")).alias("saved_at"))
+        .join(texts.toDF("model_name", "metadata_json"), "model_name", "left")
+    )
     return SavedModels(saves, nodes, empty_frame(spark, TABLES["model_categories"]))
 
 
+def write_model_directories(models: SavedModels, folder: str) -> None:
+    """Write each name's current save to a directory of its own in the new `folder`, in one go.
+
+    A model can then be shipped or taken away alone. Category lists have no place in this form.
+    """
+    current = models.registry.select("save_id", stored_name(F.col("model_name")).alias("model"))
+    trees = with_gains(models.nodes.join(current, "save_id", "left_semi")).join(current, "save_id")
+    data = trees.select("model", F.col("tree_no").alias("treeID"), _node_data())
+    data.withColumn("content", F.lit("data")).write.partitionBy("model", "content").parquet(folder)
+    metadata = models.saves.join(current, "save_id").select("model", "metadata_json")
+    writer = metadata.withColumn("content", F.lit("metadata")).write.mode("append")
+    writer.partitionBy("model", "content").text(folder)
+
+
 def write_mllib_model(models: SavedModels, model_id: int, path: str) -> None:
     """Write a model to the new directory `path`, for `RandomForestClassificationModel.load`.
 

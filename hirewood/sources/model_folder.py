@@ -11,7 +11,7 @@ from hirewood.functions.clock import utc_now
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.training import new_save_id
 from hirewood.schemas import TABLES
-from hirewood.sources.folders import read_or_empty
+from hirewood.sources.folders import has_match, read_or_empty
 from hirewood.sources.mllib_models import has_mllib_models, read_mllib_models
 from hirewood.sources.tables import table_path
 
@@ -19,17 +19,25 @@ from hirewood.sources.tables import table_path
 def load_models(spark: SparkSession, folder: str) -> SavedModels:
     """The saves that are in the folder now; none if nothing was saved yet.
 
-    Forests that MLlib saved there, each in its own directory, count as saves too.
+    Forests that MLlib saved there, each in its own directory, count as saves too. A damaged file
+    of trees is passed over, which leaves the models in it broken and all others whole.
     """
-    names = ("saved_models", "model_nodes", "model_categories")
-    models = SavedModels(
-        *(read_or_empty(spark, table_path(folder, name), TABLES[name]) for name in names)
-    )
+
+    def table(name: str, **options: bool) -> DataFrame:
+        return read_or_empty(spark, table_path(folder, name), TABLES[name], **options)
+
+    nodes = table("model_nodes", ignoreCorruptFiles=True)
+    categories = table("model_categories", ignoreCorruptFiles=True)
+    models = SavedModels(table("saved_models"), nodes, categories)
     if has_mllib_models(spark, folder):
         return models.union(read_mllib_models(spark, folder))
     return models
 
 
+def has_saves(spark: SparkSession, folder: str) -> bool:
+    return has_match(spark, f"{table_path(folder, 'saved_models')}/part-*")
+
+
 def save_models(models: SavedModels, folder: str) -> None:
     """Add the saves. They are listed last, so an interrupted run leaves no incomplete model."""
     parts = {

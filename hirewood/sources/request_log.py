@@ -1,10 +1,16 @@
 """The service's requests: the table `api_requests`, or `.jsonl` files with the same columns.
 
-In a JSON line, `body` may be the request's object itself or a string that holds its text.
+In a JSON line, `body` may be the request's object itself or a string that holds its text. A line
+that is no JSON object with a `request_id` becomes a request to `UNREADABLE_PATH`, with the line as
+its body and a negative id of its own, and so is set aside like any other refused request.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirewood.functions.json_text import is_json, parse_checked
+from hirewood.operators.parsing import fence
+from hirewood.operators.requests import UNREADABLE_PATH
 from hirewood.schemas import TABLES
 from hirewood.sources.tables import read_table, spread, stream_reader, stream_table
 
@@ -14,7 +20,7 @@ JSON_LINES = ".jsonl"
 def read_requests(spark: SparkSession, source: str) -> DataFrame:
     """`source` is the folder that holds the table, or a path such as `calls/*.jsonl`."""
     if source.endswith(JSON_LINES):
-        return spark.read.schema(TABLES["api_requests"]).json(source, mode="FAILFAST")
+        return _from_lines(spark.read.text(source))
     return spread(read_table(spark, source, "api_requests"), "request_id")
 
 
@@ -23,5 +29,22 @@ def stream_requests(spark: SparkSession, source: str) -> DataFrame:
     if source.endswith(JSON_LINES):
         folder, _, name = source.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-        return stream_reader(spark, "api_requests").json(pattern, mode="FAILFAST")
+        return _from_lines(stream_reader(spark).text(pattern))
     return stream_table(spark, source, "api_requests")
+
+
+def _from_lines(lines: DataFrame) -> DataFrame:
+    line, request, is_whole = F.col("value"), F.col("request"), F.col("is_whole")
+    parsed = lines.where(F.trim(line) != "").select(
+        line,
+        F.xxhash64("_metadata.file_path", line).bitwiseOR(-(2**63)).alias("line_id"),
+        parse_checked(line, f"{TABLES['api_requests']}, corrupt string").alias("request"),
+    )
+    is_typed = request["corrupt"].isNull() & request["request_id"].isNotNull()
+    judged = fence(parsed.withColumn("is_whole", is_typed & is_json(line)), "is_whole")
+    return judged.select(
+        F.when(is_whole, request["request_id"]).otherwise(F.col("line_id")).alias("request_id"),
+        F.when(is_whole, request["received_at"]).alias("received_at"),
+        F.when(is_whole, request["url_path"]).otherwise(UNREADABLE_PATH).alias("url_path"),
+        F.when(is_whole, request["body"]).otherwise(line).alias("body"),
+    )

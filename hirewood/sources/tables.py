@@ -20,14 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream, which also picks up the files that are added to it later."""
     # A file stream takes a folder or a pattern, and only a pattern also matches a single file.
-    return stream_reader(spark, name).parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_reader(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
-    """A reader of files in the table's schema that takes a backlog in bounded micro-batches."""
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that takes a backlog in bounded micro-batches."""
     # Without a long maximum age it would skip files a week older than the newest it has seen.
     options = {"maxBytesPerTrigger": trigger_bytes(spark), "maxFileAge": "36500d"}
-    return spark.readStream.schema(TABLES[name]).options(**options)
+    return spark.readStream.options(**options)
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:

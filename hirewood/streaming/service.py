@@ -1,8 +1,5 @@
 """The scoring service as a stream, alone or side by side with the trainer."""
 
-import time
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +9,9 @@ from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.requests import SCORING_ROUTES, model_calls, parse_requests, rejections
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.history_table import log_answers, read_history
-from hirewood.sources.model_folder import load_models
+from hirewood.sources.model_folder import has_saves, load_models
 from hirewood.sources.request_log import stream_requests
 from hirewood.sources.sinks import append_once, epoch_folder
-from hirewood.sources.tables import stream_table
 from hirewood.streaming.runner import await_all, start_stream
 from hirewood.streaming.trainer import StreamTrainer
 from hirewood.workspace import job_folder, materialize
@@ -33,14 +29,19 @@ def start_service(
     """
     service, loaded_files = None, None
 
-    def answer(parsed: DataFrame) -> DataFrame:
+    def handle(parsed: DataFrame, epoch: int) -> None:
         nonlocal service, loaded_files
         models = load_models(requests.sparkSession, model_folder)
         if (files := {*models.saves.inputFiles(), *models.nodes.inputFiles()}) != loaded_files:
             service, loaded_files = ModelService(models), files
-        return service.answer(model_calls(parsed))
+        parsed = materialize(parsed)
+        answers = materialize(service.answer(model_calls(parsed)))
+        log_answers(answers, epoch_folder(f"{folder}/history", epoch))
+        errors = epoch_folder(f"{folder}/errors", epoch)
+        append_once(_errors(parsed, answers), errors, ["request_id", "list_pos"])
 
-    return _start(requests, folder, answer, trigger_seconds)
+    parsed = parse_requests(requests, *SCORING_ROUTES, "unknown")
+    return start_stream(parsed, folder, handle, trigger_seconds)
 
 
 def logged_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,58 +67,16 @@ def start_retraining_service(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Run the trainer in `folder/trainer` and the service in `folder/service`, side by side.
 
-    Each scoring request is answered once, by the model that was saved last, whichever models it
-    names. Requests wait in their stream until the trainer has saved its first model or, in a run
-    that only catches up, until it has worked off the backlog.
+    Each request is answered once per model that it names, by that model's newest save so far.
+    The service starts as soon as the trainer has saved a first model, or has ended without one.
     """
-    spark = messages.sparkSession
-    trainer = StreamTrainer(spark, f"{folder}/trainer", limits, REQUEST_LAYOUT)
+    trainer = StreamTrainer(messages.sparkSession, f"{folder}/trainer", limits, REQUEST_LAYOUT)
     training = trainer.start(messages, trigger_seconds)
-
-    def answer_with_newest(parsed: DataFrame) -> DataFrame:
-        if trigger_seconds is None:
-            training.awaitTermination()
-        while True:
-            may_follow = training.isActive
-            models = load_models(spark, trainer.model_folder)
-            model_id = models.newest_id(REQUEST_LAYOUT)
-            if model_id is not None or not may_follow:
-                break
-            time.sleep(MODEL_POLL_SECONDS)
-        redirected = parsed.withColumns(
-            {
-                "model_ref": F.lit(model_id).cast("string"),
-                "listed_ids": F.array(F.lit(model_id).cast("bigint")),
-            }
-        )
-        return ModelService(models.only(model_id)).answer(model_calls(redirected))
-
-    return training, _start(requests, f"{folder}/service", answer_with_newest, trigger_seconds)
-
-
-def live_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the recorded messages and requests have run through the live system."""
-    folder = job_folder(spark, "live")
-    messages = stream_table(spark, data_dir, "topic_messages")
-    await_all(*start_retraining_service(messages, stream_requests(spark, data_dir), folder))
-    return logged_answers(spark, f"{folder}/service")
-
-
-def _start(
-    requests: DataFrame,
-    folder: str,
-    answer: Callable[[DataFrame], DataFrame],
-    trigger_seconds: float | None,
-) -> StreamingQuery:
-    def handle(parsed: DataFrame, epoch: int) -> None:
-        parsed = materialize(parsed)
-        answers = materialize(answer(parsed))
-        log_answers(answers, epoch_folder(f"{folder}/history", epoch))
-        errors = epoch_folder(f"{folder}/errors", epoch)
-        append_once(_errors(parsed, answers), errors, ["request_id", "list_pos"])
-
-    parsed = parse_requests(requests, *SCORING_ROUTES, "unknown")
-    return start_stream(parsed, folder, handle, trigger_seconds)
+    while not has_saves(messages.sparkSession, trainer.model_folder):
+        if training.awaitTermination(MODEL_POLL_SECONDS):
+            break
+    serving = start_service(requests, trainer.model_folder, f"{folder}/service", trigger_seconds)
+    return training, serving
 
 
 def _errors(parsed: DataFrame, answers: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ SQL_OF = {
     batch_files.number_batch_files: batch_files_sql.FILE_NUMBERS,
     batch_files.infer_batch_schemas: batch_files_sql.INFERRED_SCHEMAS,
     batch_files.load_typed_batches: batch_files_sql.TYPED_BATCHES,
+    batch_files.load_batches_by_header: batch_files_sql.ROWS_BY_HEADER,
     batch_files.preview_batches: batch_files_sql.BATCH_PREVIEWS,
     features.category_indexes: features_sql.CATEGORY_INDEXES,
     features.pooled_category_indexes: features_sql.POOLED_CATEGORY_INDEXES,
@@ -73,6 +74,8 @@ SQL_OF = {
     requests.model_demand: requests_sql.MODEL_DEMAND,
     serving.serve_single_model: serving_sql.SINGLE_MODEL_ANSWERS,
     serving.serve_multi_model: serving_sql.MULTI_MODEL_ANSWERS,
+    serving.serve_trainer_models: serving_sql.TRAINER_MODEL_ANSWERS,
+    history.serve_history: serving_sql.HISTORY_CALL_ENTRIES,
     serving.serve_recap: serving_sql.RECAP_ANSWERS,
     serving.serve_all_routes: serving_sql.REPLAYED_REQUESTS,
     serving.serve_with_model_as_of: serving_sql.ANSWERS_AS_OF_RECEIPT,

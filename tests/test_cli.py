@@ -64,6 +64,9 @@ def test_from_a_csv_file_to_the_recap(run, tmp_path):
         "register DATA @/out",
         "export-model DATA 1 @/out",
         "score DATA DATA @/out --route single",
+        "score-and-check DATA DATA @/history @/out",
+        "score-by-name DATA DATA @/out",
+        "import-csv DATA @/out @/skipped",
         "quarantine DATA @/out",
         "import-history DATA @/out",
         "monitor windows DATA @/out",

@@ -12,7 +12,7 @@ from hirewood.operators.features import encode_as_requests
 from hirewood.operators.forest_rule import ForestSettings
 from hirewood.operators.registry import LayoutMismatch
 from hirewood.plans import features, features_sql, training
-from hirewood.plans.models import model_feature_importances, register_saves
+from hirewood.plans.models import model_feature_importances, register_saves, score_records
 from hirewood.schemas import REQUEST_LAYOUT, TRAINER_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.mllib_models import write_mllib_model
@@ -65,6 +65,8 @@ def test_rare_values_share_the_last_bin_and_are_still_predicted(cramped, tmp_pat
     assert tuples(outcomes) == [(0, 0, 12), (1, 1, 8)]
     lists = load_models(cramped, model_folder).categories.select("field_name", "known_values")
     assert dict(tuples(lists))["country"] == ["Norland", "Sudland", "Isle 0"]
+    reloaded = score_records(records.where("line_no % 5 = 0"), load_models(cramped, model_folder))
+    assert tuples(reloaded.select(*predictions.columns)) == tuples(predictions)
 
 
 def test_a_model_refuses_features_of_another_layout(spark, odd_dir):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from hirewood.operators.batch_rule import BatchLimits
 from hirewood.plans import (
     chain,
     history,
@@ -16,7 +17,9 @@ from hirewood.plans import (
     serving,
     serving_sql,
 )
+from hirewood.plans.requests import quarantine_requests
 from hirewood.sources import history_table
+from hirewood.sources.mllib_models import write_model_directories
 from hirewood.sources.model_folder import load_models
 from hirewood.sources.request_log import read_requests, stream_requests
 from hirewood.sources.survey_files import read_survey_lines
@@ -35,7 +38,7 @@ from tests.helpers import (
     tuples,
     write_tables,
 )
-from tests.odd_rows import metadata, payload
+from tests.odd_rows import metadata, payload, stump
 
 ASK_FIRST_MODEL = ("/predict-employed/1", "{}")
 
@@ -62,7 +65,7 @@ def test_responses(spark, tmp_path):
         ("/predict-multi-models", "{}", 200, []),
         ("/predict-multi-models", json.dumps({"model_ids": strangers}), 200, not_found),
         ("/aggregate-predict", '{"model_ids": [1, 2]}', 200, recap),
-        ("/history", None, 200, {"history_size": 3}),
+        ("/history", None, 200, {"first_pos": 1, "last_pos": 3}),
         ("/", None, 404, {"error": "unknown_route"}),
     ]
     requests = [(n, at(n), *exchange[:2]) for n, exchange in enumerate(exchanges)]
@@ -134,32 +137,104 @@ def test_a_running_service_picks_up_a_replaced_model(spark, tmp_path):
     assert tuples(answers) == [(0, "Employed"), (1, "Unemployed")]
 
 
-def test_the_model_saved_last_answers_beside_the_trainer(spark, tmp_path):
+def test_the_service_answers_beside_the_trainer_with_the_newest_saves(spark, tmp_path):
     source, folder = str(tmp_path / "source"), str(tmp_path / "live")
-    for step, label in enumerate("10"):
-        rows = [("a", n, at(10 * n), None, payload(employed=label)) for n in (2 * step, step + 1)]
+
+    def send(offsets, label):
+        rows = [("a", n, at(n), None, payload(employed=label)) for n in offsets]
         add_rows(source, "topic_messages", rows)
-        add_rows(source, "api_requests", [(step, at(0), *ASK_FIRST_MODEL)])
-        messages = stream_table(spark, source, "topic_messages")
-        requests = stream_requests(spark, source)
-        await_all(*service.start_retraining_service(messages, requests, folder))
+
+    def ask(request_id, model_ids):
+        body = json.dumps({"model_ids": model_ids})
+        add_rows(source, "api_requests", [(request_id, at(0), "/predict-multi-models", body)])
+
+    send([2, 3, 4, 5], "1")
+    streams = stream_table(spark, source, "topic_messages"), stream_requests(spark, source)
+    training, serving = service.start_retraining_service(*streams, folder, BatchLimits(2), 0.1)
+    try:
+        training.processAllAvailable()
+        ask(0, [1, 2, 1])
+        ask(1, [])
+        serving.processAllAvailable()
+        assert training.isActive and service.logged_answers(spark, f"{folder}/service").count() == 3
+        send([0, 1], "0")
+        training.processAllAvailable()
+        ask(2, [1, 3])
+        serving.processAllAvailable()
+    finally:
+        training.stop()
+        serving.stop()
     answers = service.logged_answers(spark, f"{folder}/service")
-    assert tuples(answers.select("request_id", "model_id", "employment_status")) == [
-        (0, 1, "Employed"),
-        (1, 2, "Unemployed"),
+    assert tuples(answers.select("request_id", "list_pos", "model_id", "employment_status")) == [
+        (0, 1, 1, "Employed"),
+        (0, 2, 2, "Employed"),
+        (0, 3, 1, "Employed"),
+        (2, 1, 1, "Unemployed"),
+        (2, 2, 3, "Employed"),
     ]
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-def test_the_live_system_answers_every_valid_scoring_request_once(request, spark, tables):
-    folder = request.getfixturevalue(tables)
-    valid = [
-        (call["request_id"],)
-        for call in run_sql(serving_sql.REPLAYED_REQUESTS, folder).to_pylist()
-        if call["route"] in ("single", "multi") and call["outcome"] != "invalid_request"
+def test_a_history_call_leads_to_the_entries_logged_before_it(cramped, tmp_path):
+    several = "/predict-multi-models", '{"model_ids": [2, 9, 1, 2]}'
+    calls = [("/history", None), ASK_FIRST_MODEL, several, ("/history", None), ASK_FIRST_MODEL]
+    source = write_tables(tmp_path, api_requests=[(9 - n, at(n), *c) for n, c in enumerate(calls)])
+    save_constant_model(source, 1, 1, [0.0, 1.0])
+    save_constant_model(source, 2, 2, [1.0, 0.0])
+    folder = str(tmp_path / "service")
+    serving.replay_service(read_requests(cramped, source), load_models(cramped, source), folder)
+
+    def delivered(request_id):
+        history.deliver_history(cramped, folder, request_id, str(tmp_path / str(request_id)))
+        parts = sorted((tmp_path / str(request_id)).glob("part-*"))
+        lines = b"".join(map(Path.read_bytes, parts)).splitlines()
+        return [tuple(json.loads(line).values()) for line in lines]
+
+    assert delivered(9) == []
+    assert delivered(6) == [
+        (1, "{}", "Employed"),
+        (2, several[1], "Unemployed"),
+        (1, several[1], "Employed"),
+        (2, several[1], "Unemployed"),
     ]
-    answered = service.live_retrain_and_serve(spark, folder).select("request_id")
-    assert tuples(answered) == sorted(valid)
+    with pytest.raises(LookupError):
+        delivered(8)
+
+
+def test_a_damaged_model_affects_only_the_calls_to_it(spark, tmp_path):
+    body = '{"model_ids": [1, 2, 3, 4]}'
+    source = write_tables(tmp_path, api_requests=[(0, at(0), "/predict-multi-models", body)])
+    for model_id in (1, 2, 3):
+        save_constant_model(source, model_id, model_id, [0.0, 1.0])
+    add_rows(source, "saved_models", [(4, "rf_employment_model_4", at(0), metadata(12, 1))])
+    add_rows(source, "model_nodes", stump(4, 0, 0, [0.5], [1.0, 0.0], [0.0, 1.0])[1:])
+    folder, broken = tmp_path / "models", str(tmp_path / "broken")
+    write_model_directories(load_models(spark, source), str(folder))
+    # The test cuts these files off on purpose.
+    for file in [*folder.glob("*_2/*=data/part-*"), *folder.glob("*_3/*=metadata/part-*")]:
+        file.write_bytes(file.read_bytes()[: file.stat().st_size // 2])
+    requests = read_requests(spark, source)
+    answers = serving.serve_from_folder(requests, str(folder), str(tmp_path / "history"), broken)
+    assert [row[3] for row in tuples(answers)] == ["ok", *["model_not_found"] * 3]
+    statuses = [status for _, status in tuples(spark.read.parquet(broken))]
+    assert statuses == ["missing_trees", "bad_metadata", "missing_trees"]
+
+
+def test_an_unreadable_request_line_is_set_aside_in_batch_and_stream(spark, tmp_path):
+    call = {"received_at": "2025-03-09T02:00:00", "url_path": "/predict-employed/1", "body": {}}
+    good = json.dumps({"request_id": 1, **call})
+    # Lines that the test damages on purpose.
+    bad = [good[:30], good + " trailing", json.dumps(call), "[]", good.replace("2025-03", "March")]
+    (tmp_path / "calls.jsonl").write_text("\n".join([*bad, "", good]))
+    log, models = str(tmp_path / "calls.jsonl"), write_tables(tmp_path / "models")
+    save_constant_model(models, 1, 1, [0.0, 1.0])
+    expected = sorted(("unreadable_line", line) for line in bad)
+
+    refused = quarantine_requests(read_requests(spark, log), str(tmp_path / "quarantine"))
+    assert tuples(refused.select("reason", "body")) == expected
+    folder = str(tmp_path / "service")
+    await_all(service.start_service(stream_requests(spark, log), models, folder))
+    assert tuples(spark.read.parquet(f"{folder}/errors").select("reason", "body")) == expected
+    assert tuples(service.logged_answers(spark, folder).select("request_id")) == [(1,)]
 
 
 @pytest.mark.parametrize(("tables", "size"), [("data_dir", 1000), ("odd_dir", 3), ("empty_dir", 3)])

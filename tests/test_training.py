@@ -17,7 +17,16 @@ from hirewood.plans import features, features_sql, models, models_sql, training
 from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES, REQUEST_LAYOUT, TRAINER_LAYOUT
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.model_folder import load_models
-from tests.helpers import at, cells, read_rows, run_sql, session_with, tuples, write_tables
+from tests.helpers import (
+    add_rows,
+    at,
+    cells,
+    read_rows,
+    run_sql,
+    session_with,
+    tuples,
+    write_tables,
+)
 
 
 def applicants(count, seed):
@@ -187,9 +196,10 @@ def test_the_forests_are_as_good_as_those_of_mllib(spark, data_dir, tmp_path):
 )
 def test_the_size_of_a_task_changes_no_forest(spark, small_dir, tmp_path, layout, settings):
     def fit(group_rows):
-        session, folder = session_with(spark, {limits.GROUP_ROWS: group_rows}), tmp_path / group_rows
-        report = training.train_folder(session, small_dir, str(folder), layout, settings)
-        saved = load_models(spark, str(folder))
+        session = session_with(spark, {limits.GROUP_ROWS: group_rows})
+        folder = str(tmp_path / group_rows)
+        report = training.train_folder(session, small_dir, folder, layout, settings)
+        saved = load_models(spark, folder)
         nodes = saved.registry.select("save_id", "model_id").join(saved.nodes, "save_id")
         return tuples(report), sorted(nodes.drop("save_id").collect())
 
@@ -268,9 +278,27 @@ def test_a_new_save_replaces_the_model_of_that_name(spark, tmp_path):
 def test_retraining_follows_the_plan(spark, small_dir):
     columns = ["file_name", "model_name", "decision"]
     plan = run_sql(models_sql.RETRAIN_PLAN, small_dir).select(columns)
-    report = training.retrain_outdated_models(spark, small_dir).where("accuracy IS NOT NULL")
+    report = training.retrain_outdated_models(spark, small_dir)
     expected = [row for row in tuples(plan) if row[2] not in ("keep", "skip")]
-    assert expected and tuples(report.select(*columns)) == expected
+    assert expected and tuples(report.where("decision != 'skip'").select(*columns)) == expected
+    assert set(tuples(report.select(columns[::2]))) <= set(tuples(plan.select(columns[::2])))
+
+
+def test_a_file_that_shifts_the_numbers_has_the_later_models_refitted(spark, tmp_path):
+    folder = write_batches(tmp_path / "in", *([cells(country=f"Land {n}")] for n in (1, 2, 3)))
+    model_folder = str(tmp_path / "models")
+    training.train_folder(spark, folder, model_folder)
+    add_rows(folder, "batch_files", [(10, "output10.csv", at(10))])
+    add_rows(folder, "batch_rows", [(10, 2, *cells(country="Land 10"))])
+    existing = load_models(spark, model_folder)
+    report = training.train_folder(spark, folder, model_folder, existing=existing)
+    decisions = tuples(report.select("model_no", "decision"))
+    assert decisions == [(2, "replace"), (3, "replace"), (4, "train")]
+    saved = load_models(spark, model_folder)
+    lands = saved.registry.join(saved.categories.where("field_name = 'country'"), "save_id")
+    assert tuples(lands.select("model_id", "known_values")) == [
+        (model_id, [f"Land {n}"]) for model_id, n in enumerate((1, 10, 2, 3), 1)
+    ]
 
 
 @pytest.mark.parametrize(
