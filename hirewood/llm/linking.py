@@ -19,6 +19,7 @@ from hirewood.limits import task_count
 from hirewood.llm.arrays import run_bounds, whole_groups
 from hirewood.llm.components import connected_components, least_connected
 from hirewood.llm.frames import store, with_totals
+from hirewood.operators.joins import lookup_join
 
 
 class Similarity(NamedTuple):
@@ -97,8 +98,9 @@ def classes(items: DataFrame, links: DataFrame) -> DataFrame:
 
 def _with_cores(members: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `copies`, and `core`: whether the item is that close to its group's `pivot`."""
-    pivots = items.select(F.col("id").alias("pivot"), F.col("item").alias("pivot_item"))
-    paired = members.join(items, "id").join(pivots, "pivot")
+    own = lookup_join(items, members, ["id"])
+    pivots = own.where("id = pivot").select("group", F.col("item").alias("pivot_item"))
+    paired = own.join(pivots, "group")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
