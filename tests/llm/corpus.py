@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -74,3 +75,9 @@ def write_documents(folder, rows):
 def recorded_rows(data_dir):
     table = pq.read_table(Path(data_dir) / "documents.parquet")
     return [(row["doc_id"], row["text"], row["source"]) for row in table.to_pylist()]
+
+
+def run_sql(sql, folder, table="documents"):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        return connection.sql(sql).to_arrow_table()

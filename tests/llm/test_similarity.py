@@ -9,13 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from hirewood.llm import queries
+from hirewood.llm import queries, queries_sql
 from hirewood.llm.chosen_path import ChosenPath, near_duplicate_classes
 from hirewood.llm.components import connected_components
 from hirewood.llm.embedding_dedup import HashTables, near_duplicate_vectors
 from hirewood.llm.shingles import TOKENS, minhash_tokens, shingles_of
 from tests.helpers import tuples
-from tests.llm.corpus import frame_of, prose, words_of, write_documents
+from tests.llm.corpus import frame_of, prose, run_sql, words_of, write_documents
 
 
 def classes_by_brute_force(ids, linked):
@@ -54,6 +54,7 @@ def test_document_classes_equal_brute_force(spark, mixed_rows, tmp_path):
     rows += [(2000 - n, " ".join(sliding[8 * n : 8 * n + 104])) for n in range(30)]
     found = tuples(queries.document_duplicates(spark, write_documents(tmp_path, rows)))
     assert Counter(row[:3] for row in found) == text_classes(rows)
+    assert found == tuples(run_sql(queries_sql.DOCUMENT_CLASSES, tmp_path))
     assert all(doc_id == class_id for doc_id, class_id, _, kept in found if kept)
     assert {row[1] for row in found} == {row[1] for row in found if row[3]}
 
@@ -106,6 +107,7 @@ def test_vector_groups_equal_brute_force(spark, tmp_path):
     pq.write_table(vector_table(rows), tmp_path / "embeddings.parquet")
     found = tuples(queries.embedding_duplicates(spark, str(tmp_path)))
     assert Counter((own, least, links) for own, links, least, _ in found) == vector_classes(rows)
+    assert found == tuples(run_sql(queries_sql.VECTOR_GROUPS, tmp_path, "embeddings"))
     assert all(kept == (own == least) for own, _, least, kept in found)
 
 

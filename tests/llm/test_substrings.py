@@ -9,12 +9,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hirewood.llm import queries, substrings
+from hirewood.llm import queries, queries_sql, substrings
 from hirewood.llm.arrays import bounds_of
 from hirewood.llm.fm_index import FMIndex
 from hirewood.llm.frames import row_key
 from tests.helpers import tuples
-from tests.llm.corpus import frame_of, prose, words_of, write_documents
+from tests.llm.corpus import frame_of, prose, run_sql, words_of, write_documents
 
 PASSAGES = st.lists(st.lists(st.integers(0, 3), max_size=25), min_size=1, max_size=8)
 
@@ -63,8 +63,9 @@ def test_the_digests_equal_brute_force(spark, mixed_rows, tmp_path):
         (doc_id, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, count, kept in kept_by_brute_force(rows, 35)
     )
-    digests = queries.without_repeated_passages(spark, write_documents(tmp_path, rows))
-    assert Counter(tuples(digests)) == expected
+    digests = tuples(queries.without_repeated_passages(spark, write_documents(tmp_path, rows)))
+    assert Counter(digests) == expected
+    assert digests == tuples(run_sql(queries_sql.WORDS_OUTSIDE_REPEATS, tmp_path))
 
 
 def test_crowded_anchors_are_split_and_lose_nothing(cramped):
