@@ -162,5 +162,5 @@ def _documents(file: TokenFile, first_token: int) -> Iterator[pa.RecordBatch]:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop leaves the path of a local file unescaped, which Arrow's URI parser would refuse.
-    return fs.FileSystem.from_uri(uri.removeprefix("file:"))
+    """Arrow's view of a Hadoop path, which leaves local names unescaped and calls S3 `s3a`."""
+    return fs.FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
