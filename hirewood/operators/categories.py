@@ -62,7 +62,7 @@ def apply_indexes(
 ) -> DataFrame:
     """Replace the category cells by the four `*_index` columns, from a table of indexes.
 
-    A value that the table lacks gets its field's index in the map `unlisted`; without one, its row
+    A value that the table lacks gets its field's index in `unlisted`; without one, its row
     is skipped. `keys` say whose index a table row belongs to. Rows that lack them are encoded once
     for every owner that knows all four of their values.
     """
@@ -89,8 +89,8 @@ def apply_indexes(
 
 
 def in_every_field(index: int) -> Column:
-    """A map for `apply_indexes` that gives all unlisted values one index."""
-    return F.map_from_arrays(F.lit(list(CATEGORY_CELLS)), F.lit([index] * len(CATEGORY_CELLS)))
+    """A struct for `apply_indexes` that gives all unlisted values one index."""
+    return F.struct(*(F.lit(index).alias(cell) for cell in CATEGORY_CELLS))
 
 
 def index_in_place(rows: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirewood.functions.names import model_id_in, model_name
 from hirewood.operators.forest_score import ForestScorer
 from hirewood.operators.parsing import with_json_object
-from hirewood.schemas import FeatureLayout
+from hirewood.schemas import CATEGORY_CELLS, FeatureLayout
 from hirewood.workspace import materialize
 
 # The sizes that a save's metadata must state, and their column names.
@@ -84,8 +84,9 @@ class SavedModels:
         """Per `save_id` that has any, `shared`: by field, the index of the values not listed."""
         stated = self.registry.select("save_id", "shared_index").join(self.categories, "save_id")
         full = stated.where(F.size("known_values") > F.col("shared_index"))
-        shared = F.map_from_entries(F.collect_list(F.struct("field_name", "shared_index")))
-        return full.groupBy("save_id").agg(shared.alias("shared"))
+        by_field = full.groupBy("save_id").pivot("field_name", list(CATEGORY_CELLS))
+        shared = F.struct(*CATEGORY_CELLS).alias("shared")
+        return by_field.max("shared_index").select("save_id", shared)
 
     def scorer(self, saves: DataFrame) -> ForestScorer:
         """A scorer that holds the forests of the given `save_id`s."""
