@@ -13,7 +13,7 @@ from hirewood.operators.joins import fits_broadcast, lookup_join
 from hirewood.operators.ordering import running_totals
 from hirewood.operators.registry import SavedModels
 from hirewood.operators.requests import with_trainer_cells
-from hirewood.schemas import CATEGORY_CELLS, REQUEST_LAYOUT, TRAINER_LAYOUT
+from hirewood.schemas import CATEGORY_CELLS, CATEGORY_INDEXES, REQUEST_LAYOUT, TRAINER_LAYOUT
 
 _UNKNOWN_INDEX = -1
 
@@ -75,16 +75,15 @@ def answer_with_trainer_models(calls: DataFrame, models: SavedModels) -> DataFra
     indexes = listed_categories(models.categories.join(usable, "save_id"))
     encoded = apply_indexes(cells, indexes, ["save_id"], in_every_field(_UNKNOWN_INDEX))
     unknown = (F.when(F.col(f"{cell}_index") == _UNKNOWN_INDEX, cell) for cell in CATEGORY_CELLS)
-    is_known = F.size("unknown_fields") == 0
+    is_known = F.least(*CATEGORY_INDEXES) > _UNKNOWN_INDEX
     addressed = (
         encoded.withColumn("country_index", F.expr("if(no_country, 0, country_index)"))
-        .withColumn("unknown_fields", F.array_compact(F.array(*unknown)))
         .withColumn("save_id", F.when(is_known, F.col("save_id")))
         .withColumn("features", pack_features(TRAINER_LAYOUT))
     )
     return models.scorer(usable).score(addressed).select(
         *calls.drop("features").columns,
-        "unknown_fields",
+        F.array_compact(F.array(*unknown)).alias("unknown_fields"),
         F.when(is_known, "ok").otherwise("unknown_category").alias("outcome"),
         "employed_probability",
         F.when(is_known, employment_status(F.col("predicted_class"))).alias("employment_status"),

@@ -9,15 +9,13 @@ from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.requests import SCORING_ROUTES, model_calls, parse_requests, rejections
 from hirewood.schemas import REQUEST_LAYOUT
 from hirewood.sources.history_table import log_answers, read_history
-from hirewood.sources.model_folder import has_saves, load_models
+from hirewood.sources.model_folder import load_models
 from hirewood.sources.request_log import stream_requests
 from hirewood.sources.sinks import append_once, epoch_folder
 from hirewood.streaming.runner import await_all, start_stream
 from hirewood.streaming.trainer import StreamTrainer
 from hirewood.workspace import job_folder, materialize
 
-MODEL_POLL_SECONDS = 0.5
-
 
 def start_service(
     requests: DataFrame, model_folder: str, folder: str, trigger_seconds: float | None = None
@@ -68,13 +66,12 @@ def start_retraining_service(
     """Run the trainer in `folder/trainer` and the service in `folder/service`, side by side.
 
     Each request is answered once per model that it names, by that model's newest save so far.
-    The service starts as soon as the trainer has saved a first model, or has ended without one.
+    The service starts after the trainer's first micro-batch, so that it finds the first models.
     """
     trainer = StreamTrainer(messages.sparkSession, f"{folder}/trainer", limits, REQUEST_LAYOUT)
     training = trainer.start(messages, trigger_seconds)
-    while not has_saves(messages.sparkSession, trainer.model_folder):
-        if training.awaitTermination(MODEL_POLL_SECONDS):
-            break
+    while training.lastProgress is None and not training.awaitTermination(timeout=1):
+        continue
     serving = start_service(requests, trainer.model_folder, f"{folder}/service", trigger_seconds)
     return training, serving
 
