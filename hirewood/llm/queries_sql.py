@@ -33,7 +33,8 @@ WITH RECURSIVE items AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, vec_id AS id,
         list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
             AND list_bool_or(list_transform(embedding, lambda x: x <> 0)) AS has_direction,
-        if(has_direction, embedding::DOUBLE[], NULL) AS vector
+        if(has_direction, list_transform(embedding, lambda x: coalesce(x, 0)::DOUBLE), NULL)
+            AS vector
     FROM embeddings),
 links AS MATERIALIZED (
     SELECT a.row_no AS one, b.row_no AS other FROM items AS a, items AS b
