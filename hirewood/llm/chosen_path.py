@@ -3,10 +3,11 @@
 Each set of shingles is embedded as MinHash tokens. A bucket samples about 1 / threshold of the
 token places, and for each splits into the sets that share their token there; so a similar pair
 expects to stay together in one child, and a dissimilar pair in fewer. Small buckets are searched
-by brute force, and large ones split again. All runs go down their trees side by side.
+by brute force, and large ones split again, unless they are a crowd of similar sets that splitting
+would only multiply. All runs go down their trees side by side.
 
-The pairs that the tokens do not rule out connect the sets into neighbourhoods. Only their
-documents are shingled again, and each neighbourhood is linked by exact Jaccard similarity.
+Crowds, and the pairs that the tokens do not rule out, connect the sets into neighbourhoods. Only
+their documents are shingled again, and each neighbourhood is linked by exact Jaccard similarity.
 """
 
 import math
@@ -32,8 +33,17 @@ from hirewood.llm.arrays import (
     whole_groups,
 )
 from hirewood.llm.components import connected_components, least_connected
-from hirewood.llm.frames import map_texts, row_key, store, unwrapped, with_findings, wrapped
+from hirewood.llm.frames import (
+    map_texts,
+    row_key,
+    store,
+    unwrapped,
+    with_findings,
+    with_totals,
+    wrapped,
+)
 from hirewood.llm.shingles import TOKENS, jaccard, minhash_tokens, shingle_sets, shingles_of
+from hirewood.operators.joins import lookup_join
 
 # The splits made before each count of the buckets. Most sets are alone after the first.
 _SPLITS = (3, 4, 5)
@@ -153,20 +163,48 @@ def _candidate_forest(sets: DataFrame, join: ChosenPath) -> DataFrame:
     tokens = sets.select("id", "tokens")
     roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(run)) for run in range(join.runs())))
     splitting = tokens.withColumn("paths", roots)
-    small, large = [], None
-    for splits in _SPLITS:
-        placed = store(_split(splitting, splits, join), "paths")
-        sizes = placed.groupBy("path").agg(F.count("*").alias("sets"), F.min("id").alias("root"))
-        shared = sizes.where("sets > 1").hint("shuffle_hash")
-        buckets = store(placed.join(shared, "path"), "buckets")
+    small, crowds = [], []
+    for level, splits in enumerate(_SPLITS, 1):
+        buckets = _shared_buckets(store(_split(splitting, splits, join), "paths"))
         small.append(buckets.where(F.col("sets") <= join.bucket_sets).select("path", "id"))
         large = buckets.where(F.col("sets") > join.bucket_sets)
-        if large.isEmpty():
+        if level == len(_SPLITS) or large.isEmpty():
+            crowds.append(large)
+            break
+        judged = store(_with_crowding(large, tokens, join), "large-buckets")
+        crowds.append(judged.where("is_crowd"))
+        mixed = judged.where("NOT is_crowd")
+        if mixed.isEmpty():
             break
-        splitting = tokens.join(large.groupBy("id").agg(F.collect_set("path").alias("paths")), "id")
+        splitting = tokens.join(mixed.groupBy("id").agg(F.collect_set("path").alias("paths")), "id")
     searched = _brute_force(reduce(DataFrame.union, small).join(tokens, "id"), join)
-    # A bucket that all those splits left large is a crowd of similar sets: one neighbourhood.
-    return searched.union(large.select("id", "root"))
+    return reduce(DataFrame.union, (crowd.select("id", "root") for crowd in crowds), searched)
+
+
+def _shared_buckets(placed: DataFrame) -> DataFrame:
+    """`path`, `id`, `sets` and least id `root` of buckets of several sets; equal ones only once."""
+    sizes = placed.groupBy("path").agg(
+        F.count("*").alias("sets"), F.min("id").alias("root"), F.bit_xor("id").alias("members")
+    )
+    distinct = sizes.where("sets > 1").groupBy("sets", "root", "members")
+    shared = distinct.agg(F.min("path").alias("path")).drop("members")
+    return store(placed.join(shared.hint("shuffle_hash"), "path"), "buckets")
+
+
+def _with_crowding(large: DataFrame, tokens: DataFrame, join: ChosenPath) -> DataFrame:
+    """Add `is_crowd`: whether most sets of the bucket may be similar to its root, a random one."""
+
+    @F.arrow_udf("int")
+    def alike(one: pa.Array, other: pa.Array) -> pa.Array:
+        equal = np.count_nonzero(_token_rows(one) == _token_rows(other), axis=1)
+        return pa.array(equal >= join.least_equal_tokens()).cast(pa.int32())
+
+    pairs = large.groupBy("id", "root").agg(F.collect_list("path").alias("paths"))
+    own = lookup_join(tokens, pairs, ["id"])
+    roots = own.where("id = root").select("root", F.col("tokens").alias("root_tokens"))
+    votes = own.join(roots, "root").select("paths", alike("tokens", "root_tokens").alias("alike"))
+    by_bucket = votes.withColumn("path", F.explode("paths")).groupBy("path")
+    return with_totals(large, by_bucket.agg((F.avg("alike") > 0.5).alias("is_crowd")), "path")
 
 
 def _split(sets: DataFrame, splits: int, join: ChosenPath) -> DataFrame:
@@ -175,7 +213,7 @@ def _split(sets: DataFrame, splits: int, join: ChosenPath) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, owner = _token_rows(batch), row_numbers(list_bounds(batch["paths"]))
+            tokens, owner = _token_rows(batch["tokens"]), row_numbers(list_bounds(batch["paths"]))
             paths = batch["paths"].flatten().to_numpy().view(np.uint64)
             for _ in range(splits):
                 counts = int(children) + (paths / 2.0**64 < one_more)
@@ -192,7 +230,7 @@ def _brute_force(buckets: DataFrame, join: ChosenPath) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "path"):
-            tokens, ids = _token_rows(batch), batch["id"].to_numpy()
+            tokens, ids = _token_rows(batch["tokens"]), batch["id"].to_numpy()
             bounds = run_bounds(batch["path"].to_numpy())
             ends, rows = np.repeat(bounds[1:], np.diff(bounds)), np.arange(len(ids))
             first, second = [], []
@@ -208,5 +246,5 @@ def _brute_force(buckets: DataFrame, join: ChosenPath) -> DataFrame:
     return by_bucket.sortWithinPartitions("path").mapInArrow(search, "id long, root long")
 
 
-def _token_rows(batch: pa.RecordBatch) -> np.ndarray:
-    return byte_values(batch["tokens"])[0].view(np.uint16).reshape(-1, TOKENS)
+def _token_rows(tokens: pa.Array) -> np.ndarray:
+    return byte_values(tokens)[0].view(np.uint16).reshape(-1, TOKENS)
