@@ -134,7 +134,8 @@ class Consumer:
 
         def consume(checked: DataFrame, epoch: int) -> None:
             with self._busy:
-                self._inbox.add(checked, epoch)
+                if self._inbox.add(checked, epoch):
+                    self._cut_epoch = min(self._cut_epoch, epoch - 1)
                 if with_tails or not self.has_finished:
                     self._cut(with_tails)
 
@@ -300,7 +301,8 @@ class Consumer:
         if not (is_first_cut or recorded.where(F.col("is_reopened") & ~_is_tail()).isEmpty()):
             recorded = marked(self._recorded())
         needed = recorded.where("is_reopened").select(F.explode("epochs")).distinct()
-        messages = self._good_messages([*(epoch for (epoch,) in needed.collect()), *new_epochs])
+        epochs = {epoch for (epoch,) in needed.collect()}.union(new_epochs)
+        messages = self._good_messages(sorted(epochs))
         head = F.max_by(F.struct(*_HEAD), "batch_no").alias("head")
         heads = recorded.where("NOT is_reopened").groupBy("feed").agg(head)
         is_pending = F.col("head").isNull() | (place > self._place(F.col("head.last_message")))

@@ -33,12 +33,17 @@ class Inbox:
         self._messages, self._dead_letters = f"{folder}/inbox", f"{folder}/dead_letters"
         self.last_epoch = last_epoch(spark, self._messages)
 
-    def add(self, checked: DataFrame, epoch: int) -> None:
-        """Store a micro-batch and set its bad messages aside. A replay adds nothing twice."""
+    def add(self, checked: DataFrame, epoch: int) -> bool:
+        """Store a micro-batch and set its bad messages aside.
+
+        A replay adds only what its first run left out, and returns false if that is nothing.
+        """
+        stored = self.read([epoch]).count() if epoch <= self.last_epoch else None
         append_once(checked, epoch_folder(self._messages, epoch), MESSAGE_KEY)
         self.last_epoch = epoch
         bad = bad_messages(self.read([epoch]))
         append_once(bad, epoch_folder(self._dead_letters, epoch), MESSAGE_KEY)
+        return stored is None or self.read([epoch]).count() > stored
 
     def read(self, epochs: Sequence[int] | None = None) -> DataFrame:
         """The messages of these micro-batches, or of all. Other partitions aren't even listed."""

@@ -3,6 +3,7 @@
 import csv
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -104,6 +105,13 @@ def test_a_crash_while_writing_loses_and_repeats_nothing(spark, topic, folder):
     assert written(folder) == [["0", "1"], ["2"]]
 
 
+def test_a_crash_while_landing_a_micro_batch_loses_nothing(spark, topic, folder):
+    Path(folder, "inbox/epoch=0/_temporary").mkdir(parents=True)
+    send(topic, range(3))
+    await_all(Consumer(spark, folder, PAIRS).start(topic.stream(spark)))
+    assert written(folder) == [["0", "1"], ["2"]]
+
+
 def test_a_batch_that_a_late_message_makes_needless_is_emptied(spark, topic, folder):
     send(topic, [1])
     send(topic, [2, 3], seconds=10)
