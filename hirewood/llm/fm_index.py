@@ -109,21 +109,21 @@ class FMIndex:
 def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, by prefix doubling, and how much each suffix shares with the one before.
 
-    Each 0 counts as a symbol of its own, so the rounds grow only with the longest passage. The
+    Each 0 counts as a symbol of its own, so the passes grow only with the longest passage. The
     shared lengths have one more entry, a 0 after the last suffix.
     """
     size, separators = len(text), np.cumsum(text == 0)
     keys = np.where(text == 0, separators, separators[-1] + text)
-    rounds = []
+    passes = []
     while True:
         suffixes = np.argsort(keys)
         ranks = np.empty(size, np.int32)
         ranks[suffixes] = bounds_of(np.diff(keys[suffixes]) != 0)
         if ranks[suffixes[-1]] == size - 1:
             break
-        keys = ranks.astype(np.int64) * size + np.roll(ranks, -(1 << len(rounds)))
-        rounds.append(ranks)
+        keys = ranks.astype(np.int64) * size + np.roll(ranks, -(1 << len(passes)))
+        passes.append(ranks)
     common = np.zeros(size - 1, np.int64)
-    for level, ranks in reversed(list(enumerate(rounds))):
+    for level, ranks in reversed(list(enumerate(passes))):
         common += (ranks[suffixes[:-1] + common] == ranks[suffixes[1:] + common]) * (1 << level)
     return suffixes, np.pad(common, 1).astype(np.min_scalar_type(common.max(initial=0)))
