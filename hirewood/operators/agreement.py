@@ -1,6 +1,7 @@
 """How often each two models were asked together, and agreed, without pairing their answers."""
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 _COLUMNS = ["model_a", "model_b", "shared_requests", "agreed_requests"]
 _PATTERNS_PER_PRODUCT = 256
+_MODELS_PER_PRODUCT = 1024
 
 
 def count_agreement(votes: DataFrame) -> DataFrame:
@@ -37,21 +39,29 @@ def count_agreement(votes: DataFrame) -> DataFrame:
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _PATTERNS_PER_PRODUCT):
-            yield _multiply(batch.slice(start, _PATTERNS_PER_PRODUCT))
+            yield from _multiply(batch.slice(start, _PATTERNS_PER_PRODUCT))
 
 
-def _multiply(patterns: pa.RecordBatch) -> pa.RecordBatch:
+def _multiply(patterns: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The counts, for one pair of model ranges at a time, so that no matrix grows with them."""
     requests = patterns["count"].to_numpy()
     pattern = np.arange(len(requests)).repeat(pc.list_value_length(patterns["answers"]).to_numpy())
     model_ids, statuses = pc.list_flatten(patterns["answers"]).flatten()
     models, model = np.unique(model_ids.to_numpy(), return_inverse=True)
     status = statuses.dictionary_encode().indices.to_numpy()
 
-    gave = np.zeros((status.max() + 1, len(requests), len(models)))
-    gave[status, pattern, model] = 1
-    asked = gave.sum(axis=0)
-    shared = (asked.T * requests) @ asked
-    agreed = sum((answer.T * requests) @ answer for answer in gave)
-    a, b = np.nonzero(np.triu(shared, 1))
-    counts = (shared[a, b].astype(np.int64), agreed[a, b].astype(np.int64))
-    return pa.record_batch([models[a], models[b], *counts], names=_COLUMNS)
+    def answers_from(first: int) -> np.ndarray:
+        width = min(_MODELS_PER_PRODUCT, len(models) - first)
+        own = (model >= first) & (model < first + width)
+        gave = np.zeros((status.max() + 1, len(requests), width))
+        gave[status[own], pattern[own], model[own] - first] = 1
+        return gave
+
+    ranges = range(0, len(models), _MODELS_PER_PRODUCT)
+    for first_a, first_b in combinations_with_replacement(ranges, 2):
+        left, right = answers_from(first_a), answers_from(first_b)
+        shared = (left.sum(axis=0).T * requests) @ right.sum(axis=0)
+        agreed = sum((one.T * requests) @ other for one, other in zip(left, right, strict=True))
+        a, b = np.nonzero(np.triu(shared, first_a - first_b + 1))
+        counts = (shared[a, b].astype(np.int64), agreed[a, b].astype(np.int64))
+        yield pa.record_batch([models[first_a + a], models[first_b + b], *counts], names=_COLUMNS)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hirewood.operators.agreement import count_agreement
 from hirewood.operators.batch_list import BatchList
 from hirewood.operators.joins import apply_in_parts, lookup_join, repeat_for_each
 from hirewood.operators.ordering import number_rows, running_totals
@@ -147,3 +148,11 @@ def test_each_model_gets_each_row_once(cramped, rows, count):
     repeated = repeat_for_each(rows, cramped.range(count))
     distinct = repeated.groupBy("id").agg(F.count("*"), F.count_distinct("place"))
     assert tuples(distinct) == [(model, rows.count(), rows.count()) for model in range(count)]
+
+
+def test_agreement_among_more_models_than_one_matrix_takes(spark):
+    votes = spark.range(2500).selectExpr(
+        "id % 250 AS request_id", "id AS model_id", "string(id < 500) AS employment_status"
+    )
+    pairs = [(a, b) for a in range(2500) for b in range(a + 250, 2500, 250)]
+    assert tuples(count_agreement(votes)) == [(a, b, 1, (a < 500) == (b < 500)) for a, b in pairs]
