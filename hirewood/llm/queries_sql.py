@@ -30,16 +30,19 @@ classes AS (SELECT * FROM items JOIN leaders USING (row_no) JOIN degrees USING (
 
 VECTOR_GROUPS = f"""
 WITH RECURSIVE items AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, vec_id AS id,
-        list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
-            AND list_bool_or(list_transform(embedding, lambda x: x <> 0)) AS has_direction,
-        if(has_direction, list_transform(embedding, lambda x: coalesce(x, 0)::DOUBLE), NULL)
-            AS vector
+    SELECT row_number() OVER () AS row_no, vec_id AS id, embedding::DOUBLE[] AS vector
     FROM embeddings),
+numbers AS MATERIALIZED (
+    SELECT row_no, len(vector) AS dimension, generate_subscripts(vector, 1) AS place,
+        unnest(vector) AS x
+    FROM items
+    WHERE list_bool_and(list_transform(vector, lambda x: coalesce(isfinite(x), false)))
+        AND list_bool_or(list_transform(vector, lambda x: x <> 0))),
 links AS MATERIALIZED (
-    SELECT a.row_no AS one, b.row_no AS other FROM items AS a, items AS b
-    WHERE a.row_no = b.row_no OR list_cosine_similarity(
-        a.vector, if(len(a.vector) = len(b.vector), b.vector, NULL)) >= 0.9),
+    SELECT a.row_no AS one, b.row_no AS other
+    FROM numbers AS a JOIN numbers AS b USING (dimension, place)
+    GROUP BY ALL HAVING sum(a.x * b.x) / (sqrt(sum(a.x * a.x)) * sqrt(sum(b.x * b.x))) >= 0.9
+    UNION SELECT row_no, row_no FROM items),
 {_CLASSES}
 SELECT id AS vec_id, n_links, least_id AS component_id, id IS NOT DISTINCT FROM least_id AS kept
 FROM classes"""
