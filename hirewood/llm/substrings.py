@@ -35,7 +35,7 @@ from hirewood.llm.arrays import (
     whole_groups,
 )
 from hirewood.llm.fm_index import FMIndex
-from hirewood.llm.frames import map_texts, row_key, store, with_findings, wrapped
+from hirewood.llm.frames import map_texts, row_key, store, with_findings, with_totals, wrapped
 from hirewood.llm.words import Words, run_hashes, run_starts, split_words
 
 _PASSAGES_PER_BATCH = 2048
@@ -120,7 +120,7 @@ def _sharing_an_anchor(anchored: DataFrame) -> DataFrame:
     crowded = (F.bit_or(F.expr("shiftleft(1L, variant)")) == -1).alias("crowded")
     shared = anchored.groupBy("anchor").agg(F.count("*").alias("uses"), crowded).where("uses > 1")
     passages = F.collect_set(F.struct("start", "windows", "anchor", "crowded")).alias("passages")
-    return anchored.join(shared.hint("shuffle_hash"), "anchor").groupBy("row").agg(passages)
+    return with_totals(anchored, shared, "anchor").groupBy("row").agg(passages)
 
 
 def _with_text(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
