@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirewood.llm.arrays import byte_values, chunks, list_array, list_bounds, take_rows
 from hirewood.llm.bpe_model import Merger, WordSplitter, token_texts
-from hirewood.llm.frames import map_texts, whole_text, wrapped
+from hirewood.llm.frames import map_texts, store, whole_text, wrapped
 from hirewood.llm.tokenizing import CHUNK_BYTES, cut_pieces
 from hirewood.llm.transducer import Transducer
 from hirewood.sources.folders import qualified, write_bytes
@@ -26,6 +26,8 @@ from hirewood.workspace import job_folder
 
 # With the number of words, this bounds the size of a lexicon.
 _LEXICON_WORD_BYTES = 48
+_MOST_CONTENDERS = 4_000_000
+
 _HELD_COUNTS = 500_000
 
 
@@ -116,8 +118,11 @@ def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
 
 
 def _compile_lexicon(counts: DataFrame, merger: Merger, size: int) -> Transducer:
-    short = counts.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
-    frequent = short.orderBy(F.desc("count"), "word").limit(size)
+    short = store(counts.where(F.octet_length("word") <= _LEXICON_WORD_BYTES), "word-counts")
+    (total,) = short.agg(F.coalesce(F.sum("count"), F.lit(0))).first()
+    # The partitions' best words meet in one task, so only those with a fair share may compete.
+    contenders = short.where(F.col("count") >= total / _MOST_CONTENDERS)
+    frequent = contenders.orderBy(F.desc("count"), "word").limit(size)
     words = frequent.toArrow()["word"].combine_chunks()
     ids = list_array(*merger.encode(words)).to_pylist()
     return Transducer.compile(dict(zip(words.cast(pa.binary()).to_pylist(), ids, strict=True)))
