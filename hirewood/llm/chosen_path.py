@@ -109,11 +109,13 @@ def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Da
     Of rows equal in id and text, the first by its other columns stays. A null text becomes empty.
     """
     _, classes = _classify(docs, join)
-    leaders = classes.select("leader.row").distinct()
-    once = wrapped(docs, row_key()).groupBy("row").agg(
+    leaders = store(classes.select("leader.row").distinct(), "leaders")
+    # With the very type of the stored key, one shuffle serves both the grouping and the join.
+    row = row_key().cast(leaders.schema["row"].dataType).alias("row")
+    once = wrapped(docs, row).groupBy("row").agg(
         F.min_by("doc", F.to_json("doc")).alias("doc"), F.first("text").alias("text")
     )
-    return unwrapped(with_findings(once, leaders, "left_semi"), "text")
+    return unwrapped(with_findings(once, leaders, "inner"), "text")
 
 
 def _classify(docs: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hirewood.llm import queries, queries_sql
-from hirewood.llm.chosen_path import ChosenPath, near_duplicate_classes
+from hirewood.llm.chosen_path import ChosenPath, drop_near_duplicates, near_duplicate_classes
 from hirewood.llm.components import connected_components
 from hirewood.llm.embedding_dedup import HashTables, near_duplicate_vectors
 from hirewood.llm.shingles import TOKENS, minhash_tokens, shingles_of
@@ -68,6 +68,14 @@ def test_a_crowd_of_near_copies_is_split_and_counted_exactly(cramped):
     assert Counter(row[:3] for row in found) == text_classes(rows)
 
 
+def test_dropping_duplicates_shuffles_the_documents_once(cramped, tmp_path):
+    rows = [(2, "a b"), (1, "a  b"), (1, "a  b"), (None, "a b"), (None, None), (None, "")]
+    kept = drop_near_duplicates(queries.read_documents(cramped, write_documents(tmp_path, rows)))
+    # One exchange for the documents and one for the list of those to keep.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert tuples(kept.select("doc_id", "text")) == [(None, ""), (1, "a  b")]
+
+
 def test_tokens_estimate_the_similarity_of_small_and_large_sets():
     for size in (10, 100, 1000):
         texts = [prose(n // 2, 4 + size * (5 - n % 2) // 5) for n in range(200)]
