@@ -2,11 +2,16 @@
 
 Unit vectors at cosine c lie sqrt(2 - 2c) apart. Each table projects them on random Gaussian
 directions and rounds to a grid; the cell is the bucket. Close vectors share a bucket in some table
-with a known probability, and the vectors of a bucket are compared exactly.
+with a known probability.
+
+What goes to the buckets is a sketch of 32 bytes, whatever the dimension: the signs of further
+projections, which differ in proportion to the angle (Charikar, 2002). Only vectors whose sketch
+leaves them a possible partner in a bucket are fetched, and those are compared exactly.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirewood.limits import task_count
 from hirewood.llm import linking
-from hirewood.llm.arrays import mix
-from hirewood.llm.components import connected_components
+from hirewood.llm.arrays import binary_array, byte_values, mix, run_bounds, whole_groups
+from hirewood.llm.components import connected_components, least_connected
 from hirewood.llm.frames import store
 
 # The grid width, in units of the greatest distance at which vectors link.
@@ -24,6 +30,10 @@ _WIDTH_IN_RADII = 4
 _PROJECTIONS_PER_STEP = 1 << 21
 _ROUNDING = 1e-9
 
+_SKETCH_BITS = 256
+# The chance that their sketches rule out two vectors at the least cosine that links.
+_SKETCH_LOSS = 1e-6
+
 
 class HashTables(NamedTuple):
     tables: int
@@ -54,6 +64,23 @@ class HashTables(NamedTuple):
         return salted.reshape(-1, self.tables, self.projections).sum(axis=2).view(np.int64)
 
 
+def sign_sketches(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """For each vector a row of 64-bit words, with its side of one random hyperplane per bit."""
+    chance = np.random.default_rng([seed, vectors.shape[1], _SKETCH_BITS])
+    normals = chance.standard_normal((vectors.shape[1], _SKETCH_BITS))
+    return np.packbits(vectors @ normals > 0, axis=1).view(np.uint64)
+
+
+def most_differing_bits(min_cosine: float) -> int:
+    """How far apart the sketches of linked vectors may be, by the binomial distribution."""
+    differs = math.acos(min_cosine) / math.pi
+    chances = (
+        math.comb(_SKETCH_BITS, bits) * differs**bits * (1 - differs) ** (_SKETCH_BITS - bits)
+        for bits in range(_SKETCH_BITS)
+    )
+    return sum(at_most < 1 - _SKETCH_LOSS for at_most in accumulate(chances))
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
@@ -64,9 +91,10 @@ def near_duplicate_vectors(
     """Group the rows of `vec_id` and `embedding` that chains of links connect.
 
     Two vectors link if their cosine, in double precision, is `min_cosine` or more. Hashing finds a
-    pair at exactly that cosine with probability `recall`, and closer ones more surely; within the
-    groups found, all links are counted. Vectors that are null, empty, zero or hold a null or
-    non-finite number link with nothing, and neither do vectors of different lengths.
+    pair at exactly that cosine with probability `recall`, less a millionth for the sketches, and
+    closer ones more surely; within the groups found, all links are counted. Vectors that are null,
+    empty, zero or hold a null or non-finite number link with nothing, and neither do vectors of
+    different lengths.
 
     Returns per row `vec_id`, `n_links` (other rows linked directly), `component_id` (the least
     `vec_id` of its group, null only if all are) and `kept` (whether that is its own). Rows with a
@@ -84,8 +112,9 @@ def near_duplicate_vectors(
     cosine = linking.Similarity(_cosines, min_cosine, half_angle + _ROUNDING)
     load = F.lit(1 / block_vectors).alias("load")
 
-    buckets = store(_bucket_members(items, tables), "buckets").select("*", load)
-    components = connected_components(linking.link_within_groups(buckets, items, cosine))
+    buckets = store(_bucket_members(items, tables), "buckets")
+    candidates = _candidate_groups(buckets, min_cosine, block_vectors).select("*", load)
+    components = connected_components(linking.link_within_groups(candidates, items, cosine))
     # A pair meets in many tables, so links are counted in a pass over the groups themselves.
     groups = store(components.select(F.col("component").alias("group"), "id", load), "groups")
     links = store(linking.link_within_groups(groups, items, cosine), "links")
@@ -124,10 +153,56 @@ def _bucket_members(items: DataFrame, tables: HashTables) -> DataFrame:
                     part = alike.slice(first, step)
                     vectors, norms = _matrix(part["item"])
                     buckets = tables.buckets(vectors / norms[:, None])
-                    ids = np.repeat(part["id"].to_numpy(), tables.tables)
-                    yield pa.record_batch({"group": buckets.ravel(), "id": ids})
+                    words = sign_sketches(vectors, tables.seed)
+                    bounds = words.shape[1] * np.arange(len(part) + 1)
+                    own = pa.record_batch({"id": part["id"], "sketch": binary_array(words, bounds)})
+                    placed = own.take(np.repeat(np.arange(len(part)), tables.tables))
+                    yield placed.append_column("group", pa.array(buckets.ravel()))
+
+    return items.select("id", "item").mapInArrow(hash_vectors, "id long, sketch binary, group long")
+
+
+def _candidate_groups(buckets: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """`group` and `id` of what is compared exactly. A bucket beyond one block goes on whole."""
+    sizes = buckets.groupBy("group").count()
+    large = store(sizes.where(F.col("count") > block_vectors).select("group"), "large-buckets")
+    screened = _screened(buckets.join(large, "group", "left_anti"), most_differing_bits(min_cosine))
+    crowds = buckets.join(large, "group", "left_semi").select("group", "id")
+    return store(screened.distinct().union(crowds), "candidates")
+
+
+def _screened(buckets: DataFrame, most_bits: int) -> DataFrame:
+    """The groups that close sketches connect within each bucket.
+
+    A group is named after its members, so one that many tables find has the same rows in each.
+    """
 
-    return items.select("id", "item").mapInArrow(hash_vectors, "group long, id long")
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "group"):
+            ids = batch["id"].to_numpy()
+            words = byte_values(batch["sketch"])[0].view(np.uint64).reshape(len(ids), -1).T.copy()
+            roots = np.arange(len(ids))
+            for first, stop in pairwise(run_bounds(batch["group"].to_numpy())):
+                if stop - first > 1:
+                    one, other = _close_sketches(words[:, first:stop], most_bits)
+                    if len(one):
+                        roots[first:stop] = least_connected(roots[first:stop], one, other)
+            names = np.zeros(len(ids), np.uint64)
+            np.add.at(names, roots, mix(ids))
+            groups = pa.record_batch({"group": names[roots].view(np.int64), "id": ids})
+            yield groups.filter(np.bincount(roots)[roots] > 1)
+
+    by_bucket = buckets.repartition(task_count(buckets.sparkSession), "group")
+    return by_bucket.sortWithinPartitions("group").mapInArrow(screen, "group long, id long")
+
+
+def _close_sketches(words: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of columns that differ in `most_bits` or fewer, each once."""
+    differing = np.zeros((words.shape[1], words.shape[1]), np.uint16)
+    for word in words:
+        differing += np.bitwise_count(word[:, None] ^ word)
+    one, other = np.divmod(np.flatnonzero(differing <= most_bits), len(differing))
+    return one[one < other], other[one < other]
 
 
 def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,10 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from hirewood.llm import queries, queries_sql
+from hirewood.llm import embedding_dedup, queries, queries_sql
 from hirewood.llm.chosen_path import ChosenPath, drop_near_duplicates, near_duplicate_classes
 from hirewood.llm.components import connected_components
-from hirewood.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from hirewood.llm.embedding_dedup import (
+    HashTables,
+    most_differing_bits,
+    near_duplicate_vectors,
+    sign_sketches,
+)
 from hirewood.llm.shingles import TOKENS, minhash_tokens, shingles_of
 from tests.helpers import tuples
 from tests.llm.corpus import frame_of, prose, run_sql, words_of, write_documents
@@ -130,12 +135,33 @@ def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame(vector_table([]))).isEmpty()
 
 
-def test_the_planned_tables_reach_their_recall_at_the_threshold():
+def pairs_at_the_threshold():
     first, across = np.random.default_rng(3).standard_normal((2, 2000, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     across -= first * np.sum(first * across, axis=1, keepdims=True)
     across /= np.linalg.norm(across, axis=1, keepdims=True)
-    second = 0.9 * first + math.sqrt(1 - 0.9**2) * across
+    return first, 0.9 * first + math.sqrt(1 - 0.9**2) * across
+
+
+def test_sketches_pass_pairs_at_the_threshold_and_rule_out_unrelated_ones():
+    first, second = (sign_sketches(vectors, seed=0) for vectors in pairs_at_the_threshold())
+    assert np.bitwise_count(first ^ second).sum(axis=1).max() <= most_differing_bits(0.9)
+    assert np.bitwise_count(first ^ second[::-1]).sum(axis=1).min() > most_differing_bits(0.9)
+    assert (most_differing_bits(1), most_differing_bits(-1)) == (0, 256)
+
+
+def test_only_vectors_with_a_possible_partner_are_fetched_and_only_once(spark):
+    vectors = np.random.default_rng(5).standard_normal((300, 256))
+    vectors[1] = vectors[0] + 0.1 * vectors[1]
+    items = spark.createDataFrame(vector_table(list(enumerate(vectors)))).toDF("id", "item")
+    tables = HashTables.planned(len(vectors), 0.9, 0.999, 16, seed=0)
+    buckets = embedding_dedup._bucket_members(items, tables)
+    candidates = embedding_dedup._candidate_groups(buckets, 0.9, block_vectors=1024)
+    assert tables.tables > 5 and tuples(candidates.select("id")) == [(0,), (1,)]
+
+
+def test_the_planned_tables_reach_their_recall_at_the_threshold():
+    first, second = pairs_at_the_threshold()
     for vectors in (1000, 10**7):
         tables = HashTables.planned(vectors, 0.9, 0.99, 128, seed=0)
         assert np.any(tables.buckets(first) == tables.buckets(second), axis=1).mean() > 0.975
