@@ -1,6 +1,8 @@
 """An FM-index over passages of integer symbols, and matching statistics by backward search.
 
-The Burrows-Wheeler transform is held in a wavelet tree of packed bits, stored level by level.
+The Burrows-Wheeler transform is held in a Huffman-shaped wavelet tree, stored level by level, whose
+bits per symbol are within one of the entropy (Claude, Navarro and Ordóñez, "The wavelet matrix").
+
 Neither the text nor the suffix array is kept. A match that cannot be extended falls back to its
 parent interval, found among the common-prefix lengths (Ohlebusch, Gog and Kügel, "Computing
 matching statistics and maximal exact matches on compressed full-text indexes", 2010).
@@ -14,25 +16,51 @@ _ONE = np.uint64(1)
 
 
 class WaveletTree:
-    """One bit vector with rank samples per bit of the symbols, the lowest bit first."""
+    """One bit vector with rank samples per bit of the symbols' Huffman codes, the lowest first.
+
+    Each level moves its zeros before its ones. The codes that end there come last, and drop out.
+    """
 
     def __init__(self, symbols: np.ndarray):
+        counts = np.bincount(symbols, minlength=2)
+        self._lengths = _huffman_lengths(counts)
+        self._codes = _codes_ending_last(self._lengths)
         self._levels = []
-        for level in range(int(symbols.max(initial=0)).bit_length()):
-            bits = (symbols >> level & 1).astype(bool)
+        codes = self._codes[symbols]
+        for level in range(self._lengths.max()):
+            codes = codes[: counts[self._lengths > level].sum()]
+            bits = (codes >> level & 1).astype(bool)
             packed = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little")
             blocks = packed.view("<u8")
             ones_before = bounds_of(np.bitwise_count(blocks)).astype(np.int32)
             self._levels.append((blocks, ones_before, len(bits) - ones_before[-1]))
-            symbols = np.concatenate([symbols[~bits], symbols[bits]])
+            codes = np.concatenate([codes[~bits], codes[bits]])
+        self._shifts = bounds_of(counts)[:-1] - self._descend(np.arange(len(counts)), 0 * counts)
+
+    def stored_bits(self) -> int:
+        """The size of the bit vectors, without their rank samples and the tables per symbol."""
+        return sum(64 * len(blocks) for blocks, _, _ in self._levels)
 
     def sorted_place(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before each place."""
-        for level, (blocks, ones_before, zeros) in enumerate(self._levels):
-            block, below = places >> 6, (_ONE << (places & 63).view(np.uint64)) - _ONE
+        known = symbols < len(self._codes)
+        symbols = np.where(known, symbols, 0)
+        return np.where(known, self._descend(symbols, places) + self._shifts[symbols], 0)
+
+    def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Follow each place down its symbol's code. The last axis of `places` is by symbol."""
+        lengths = self._lengths[symbols]
+        shortest_first = np.argsort(lengths, kind="stable")
+        codes, moved = self._codes[symbols[shortest_first]], places.take(shortest_first, axis=-1)
+        for level, ended in enumerate(np.cumsum(np.bincount(lengths))[:-1]):
+            blocks, ones_before, zeros = self._levels[level]
+            going = moved[..., ended:]
+            block, below = going >> 6, (_ONE << (going & 63).view(np.uint64)) - _ONE
             ones = ones_before[block] + np.bitwise_count(blocks[block] & below)
-            places = np.where(symbols >> level & 1, zeros + ones, places - ones)
-        return np.where(symbols >> len(self._levels), 0, places)
+            going[...] = np.where(codes[ended:] >> level & 1, zeros + ones, going - ones)
+        leaves = np.empty_like(moved)
+        leaves[..., shortest_first] = moved
+        return leaves
 
 
 class MinimumTree:
@@ -106,6 +134,30 @@ class FMIndex:
         return parents, depth
 
 
+def _huffman_lengths(counts: np.ndarray) -> np.ndarray:
+    """Optimal code lengths. A pass pairs all trees that are no heavier than the lightest pair."""
+    weights, trees, lengths = counts, np.arange(len(counts)), np.zeros(len(counts), np.uint8)
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights, ranks = weights[order], np.argsort(order)[trees]
+        pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        paired = ranks < 2 * pairs
+        lengths += paired
+        trees = np.where(paired, ranks // 2, ranks - pairs)
+        weights = np.append(weights[: 2 * pairs].reshape(-1, 2).sum(axis=1), weights[2 * pairs :])
+    return lengths
+
+
+def _codes_ending_last(lengths: np.ndarray) -> np.ndarray:
+    """A prefix code of these lengths, whose leaves are the last nodes of their level."""
+    codes, nodes = np.zeros(len(lengths), np.int64), np.zeros(1, np.int64)
+    for level in range(lengths.max()):
+        ending = lengths == level + 1
+        children = np.concatenate([nodes, nodes | 1 << level])
+        nodes, codes[ending] = np.split(children, [len(children) - np.count_nonzero(ending)])
+    return codes.astype(np.min_scalar_type(codes.max()))
+
+
 def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, by prefix doubling, and how much each suffix shares with the one before.
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from hirewood.llm import queries, queries_sql, substrings
 from hirewood.llm.arrays import bounds_of
-from hirewood.llm.fm_index import FMIndex
+from hirewood.llm.fm_index import FMIndex, WaveletTree
 from hirewood.llm.frames import row_key
 from tests.helpers import tuples
 from tests.llm.corpus import frame_of, prose, run_sql, words_of, write_documents
@@ -52,6 +52,22 @@ def test_matching_statistics_equal_brute_force(indexed, asked, occurrences):
     assert found.tolist() == expected
 
 
+def test_the_wavelet_tree_ranks_exactly_in_about_the_entropy_of_its_symbols():
+    chance = np.random.default_rng(2)
+    words = chance.zipf(1.3, 50_000)
+    _, symbols, counts = np.unique(words, return_inverse=True, return_counts=True)
+    tree = WaveletTree(symbols)
+    entropy = -np.sum(counts * np.log2(counts / len(symbols)))
+    assert entropy <= tree.stored_bits() < entropy + 0.2 * len(symbols)
+
+    asked, places = chance.integers(len(counts), size=500), chance.integers(50_001, size=500)
+    expected = [
+        np.sum(symbols < symbol) + np.sum(symbols[:place] == symbol)
+        for symbol, place in zip(asked, places, strict=True)
+    ]
+    assert tree.sorted_place(asked, places).tolist() == expected
+
+
 def test_the_digests_equal_brute_force(spark, mixed_rows, tmp_path):
     rows = list(mixed_rows)
     for length in (34, 35, 36, 90):
