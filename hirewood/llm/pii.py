@@ -1,8 +1,8 @@
 """Finding and redacting personal data with patterns and a skip-chain conditional random field.
 
-Patterns find what its form gives away. The tagger adds what only context shows: names, secrets,
-local phone numbers, and later mentions of any of them that come without a cue. Each document is
-handled where it lies, so nothing is shuffled.
+Patterns find what its form gives away. The tagger adds names, secrets, local phone numbers, numbers
+that run into each other, and later mentions of any of them that come without a cue. Each document
+is handled where it lies, so nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirewood.llm.arrays import byte_values
 from hirewood.llm.frames import map_texts, wrapped
 from hirewood.llm.pii_examples import Example, planted_examples
 from hirewood.llm.pii_features import LABELS, Tokens, feature_ceilings, may_have_cues
-from hirewood.llm.pii_patterns import TELLTALE_BYTES, Span, in_order, pattern_spans
+from hirewood.llm.pii_patterns import TELLTALE, Span, evidence, in_order
 from hirewood.llm.skip_chain import SkipChainCrf
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -70,24 +70,24 @@ def train_tagger(examples: Sequence[Example]) -> SkipChainCrf:
     for part in batched(examples, _EXAMPLES_PER_STEP):
         texts, truth = zip(*part, strict=True)
         tokens = Tokens(pa.array(texts, pa.string()))
-        graph = tokens.graph(tokens.labels([pattern_spans(text) for text in texts]))
+        graph = tokens.graph(tokens.labels([evidence(text) for text in texts]))
         batches.append((graph, tokens.labels(truth)))
     return SkipChainCrf.fit(batches, LABELS, feature_ceilings())
 
 
 def tag_texts(texts: pa.Array, tagger: SkipChainCrf) -> list[list[Span]]:
     """All spans of each text."""
-    spans: list[list[Span]] = [[] for _ in range(len(texts))]
-    data, bounds = byte_values(texts)
-    telltale = np.flatnonzero(np.logical_or.reduce([data == byte for byte in TELLTALE_BYTES]))
-    for text in np.unique(np.searchsorted(bounds, telltale, "right") - 1):
-        spans[text] = pattern_spans(texts[text].as_py())
-
-    # Without a cue or a pattern no token leans to an entity, so the best labelling is known.
-    open_texts = np.flatnonzero(may_have_cues(texts) | np.array([bool(own) for own in spans]))
+    marked: list[list[Span]] = [[] for _ in range(len(texts))]
+    for text in np.flatnonzero(pc.match_substring_regex(texts, TELLTALE)):
+        marked[text] = evidence(texts[text].as_py())
+    spans = [[span for span in own if span.by_pattern] for own in marked]
+
+    # Without a cue or evidence no token leans to an entity, so the best labelling is known.
+    open_texts = np.flatnonzero(may_have_cues(texts) | np.array([bool(own) for own in marked]))
     tokens = Tokens(texts.take(open_texts))
+    graph = tokens.graph(tokens.labels([marked[text] for text in open_texts]))
+    labels = tagger.marginals(graph).argmax(axis=0)
     by_pattern = tokens.labels([spans[text] for text in open_texts])
-    labels = tagger.marginals(tokens.graph(by_pattern)).argmax(axis=0)
     for text, added in zip(open_texts, tokens.spans(labels * (by_pattern == 0)), strict=True):
         spans[text] = in_order(spans[text] + added)
     return spans

@@ -8,7 +8,7 @@ import random
 import string
 from collections.abc import Sequence
 
-from hirewood.llm.pii_patterns import Span, luhn_sum, pattern_spans
+from hirewood.llm.pii_patterns import Span, evidence, luhn_sum
 
 Example = tuple[str, list[Span]]
 
@@ -22,9 +22,15 @@ CUES = {
     "card": ("card {}", "card number {}", "Visa: {}"),
     "email": ("mail {}", "Email: {}"),
     "ip": ("IP {}", "IP address {}"),
-    "secret": ('token = "{}"', "token: {}", "password: {}", "password is {}", "api_key = {}"),
+    "secret": (
+        *('token = "{}"', "token: {}", "password: {}", "password is {}", "api_key = {}"),
+        *("passwd={}", "secret={}", '"access_token": "{}"', "Bearer {}"),
+    ),
 }
 
+# What may stand around a word of a cue.
+CUE_MARKS = ":,\"'{"
+
 # Forms of values, with # for a digit.
 _PHONES = ("###-####", "###-###-####", "(###) ###-####", "0## #######", "+1 (###) ###-####")
 _NUMBERS = (
@@ -41,7 +47,7 @@ _DECOYS = (
 def cue_phrases() -> dict[tuple[str, ...], str]:
     """The last one or two words of each cue, as the tagger looks them up, and their kind."""
     return {
-        tuple(word.rstrip(":,") for word in cue.lower().split()[-3:-1]): kind
+        tuple(word.strip(CUE_MARKS) for word in cue.lower().replace("=", " ").split()[-3:-1]): kind
         for kind, cues in CUES.items()
         for cue in cues
     }
@@ -56,7 +62,7 @@ def planted_examples(lines: Sequence[str], count: int, seed: int = 0) -> list[Ex
 def _example(lines: Sequence[str], chance: random.Random) -> Example:
     kind, cue = chance.choice([(kind, cue) for kind, cues in CUES.items() for cue in cues])
     value, decoy = _value(kind, chance), _decoy(chance)
-    if pattern_spans(value) and chance.random() < 0.7:
+    if evidence(value) and chance.random() < 0.7:
         cue = "{}"
     short = value.split(" ")[-1] if kind in ("name", "phone") else value
     parts = [(cue, value), *[("{}", short)] * chance.choice([0, 0, 1, 2, 5])]
@@ -69,7 +75,7 @@ def _example(lines: Sequence[str], chance: random.Random) -> Example:
         text += f"{_filler(lines, chance)} {before}"
         spans += [Span(kind, len(text), len(text) + len(mention), False)] if mention else []
         text += mention + after + chance.choice([" ", " ", " ", ", ", ". "])
-    return text, spans + pattern_spans(text)
+    return text, spans + evidence(text)
 
 
 def _filler(lines: Sequence[str], chance: random.Random) -> str:
@@ -91,13 +97,23 @@ def _value(kind: str, chance: random.Random) -> str:
         return f"{_word(chance)}@{_word(chance)}{chance.choice(['.example', ''])}"
     if kind == "ip":
         return ".".join(str(chance.randrange(256)) for _ in range(4))
+    return _issued_key(chance) if chance.random() < 0.25 else _plain_key(chance)
+
+
+def _issued_key(chance: random.Random) -> str:
+    letters = chance.choice([string.ascii_letters, string.ascii_letters + string.digits])
+    body = "".join(chance.choices(letters, k=36))
+    return chance.choice([f"AKIA{body[:16].upper()}", f"ghp_{body}", f"xoxb-{body}", f"AIza{body}"])
+
+
+def _plain_key(chance: random.Random) -> str:
     alphabet = chance.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
     return "".join(chance.choices(alphabet, k=chance.choice([8, 12, 20, 32, 40]))) + "7"
 
 
 def _decoy(chance: random.Random) -> str:
     word = _word(chance)
-    number, key = _filled(chance.choice(_NUMBERS), chance), _value("secret", chance)
+    number, key = _filled(chance.choice(_NUMBERS), chance), _plain_key(chance)
     forms = {"word": _word(chance), "Word": word.title(), "WORD": _word(chance).upper()}
     return chance.choice(_DECOYS).format(number=number, key=key, **forms)
 

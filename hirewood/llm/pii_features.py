@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hirewood.llm.arrays import bounds_of, byte_values, row_numbers, run_bounds
-from hirewood.llm.pii_examples import cue_phrases
+from hirewood.llm.pii_examples import CUE_MARKS, cue_phrases
 from hirewood.llm.pii_patterns import KINDS, Span
 from hirewood.llm.skip_chain import Graph
 from hirewood.llm.words import split_words
@@ -55,16 +55,17 @@ def feature_ceilings() -> np.ndarray:
 
 
 def may_have_cues(texts: pa.Array) -> np.ndarray:
-    gap = r"[:,]*[\t-\r ]+"
+    space, marks = r"[\t-\r =]", f"[{CUE_MARKS}]*"
+    gap = f"{marks}{space}+{marks}"
     phrases = "|".join(gap.join(map(re.escape, phrase)) for phrase in _PHRASES)
-    return np.array(pc.match_substring_regex(texts, rf"(?i)(^|[\t-\r ])({phrases}){gap}"))
+    return np.array(pc.match_substring_regex(texts, f"(?i)(^|{space}){marks}({phrases}){gap}"))
 
 
 class Tokens:
-    """The white-space separated tokens of some texts. Attributes are worked out per spelling."""
+    """The tokens of some texts, between white space or `=`. Each spelling is examined once."""
 
     def __init__(self, texts: pa.Array):
-        self._words = split_words(texts)
+        self._words = split_words(pc.replace_substring(texts, "=", " "))
         self.bounds = self._words.bounds
         self.text_of = row_numbers(self.bounds)
         self._spelling, distinct = pd.factorize(self._words.hashes())
@@ -189,7 +190,7 @@ def _attributes(spellings: pa.Array, cores: pa.Array) -> dict[str, np.ndarray]:
     marks = dots > 0, dashes > 0, first == ord("(")
     shape = kind, digit_step, np.digitize(lengths, _LENGTH_STEPS), *marks
     endings = [np.isin(last, list(b".!?")), np.isin(last, list(b",;:"))]
-    cues = pc.index_in(pc.ascii_lower(pc.ascii_rtrim(spellings, ":,")), pa.array(_CUE_WORDS))
+    cues = pc.index_in(pc.ascii_lower(pc.ascii_trim(spellings, CUE_MARKS)), pa.array(_CUE_WORDS))
     return {
         "class": kind,
         "shape": np.ravel_multi_index(shape, _SHAPE),

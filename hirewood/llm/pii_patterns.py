@@ -29,8 +29,17 @@ _PATTERNS = {
 # A piece that every valid match of the kind contains, and that is much faster to look for.
 _HINTS = {"email": "@", "ip": r"\.[0-9]", "card": "", "phone": r"\+"}
 
-# No match is without one of these bytes.
-TELLTALE_BYTES = b"@0123456789"
+# Stricter forms that are evidence for the tagger. Where numbers stand side by side, the patterns
+# above run on into the next one and fail their check; these end where the value does. The secrets
+# are access keys, by the prefixes that their issuers publish.
+_FORMS = {
+    "card": r"[3-6](?<![\w-].)(?:[0-9]{13,18}|[0-9]{3}(?:[ -][0-9]{4}){3})\b",
+    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+    "secret": r"\b(?:A[KS]IA[0-9A-Z]{16}\b|(?:gh[opsu]_|xox[abp]-|sk_live_|AIza)[\w-]{20,})",
+}
+
+# A text without a match of this has no pattern and no form.
+TELLTALE = f"[@0-9]|{_FORMS['secret']}"
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -44,6 +53,21 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def form_spans(text: str) -> list[Span]:
+    """The valid matches of the stricter forms. The tagger decides whether they are reported."""
+    return [
+        Span(kind, *match.span(), False)
+        for kind, form in _FORMS.items()
+        for match in re.finditer(form, text, re.ASCII)
+        if _is_valid(kind, match[0])
+    ]
+
+
+def evidence(text: str) -> list[Span]:
+    """All that its form marks in a text. The pattern spans come last, and so prevail."""
+    return form_spans(text) + pattern_spans(text)
+
+
 def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 

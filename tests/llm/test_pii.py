@@ -110,6 +110,34 @@ def test_a_pattern_reaches_similar_tokens(tagger):
     assert mentions(text, tagger) == [("phone", "+1 (202) 555-0142"), ("phone", "555-0142")]
 
 
+@pytest.mark.parametrize(
+    "frame", ["password={}", "PASSWD = '{}'", '{{"password": "{}"}}', "api_key={};", "Bearer {}"]
+)
+def test_an_assigned_secret_is_found_and_followed(tagger, frame):
+    secret = "9f2c41d7e0ab55c3d1"
+    text = f"é we set {frame.format(secret)} last week, and {secret} still works"
+    assert mentions(text, tagger) == [("secret", secret)] * 2
+
+
+@pytest.mark.parametrize("key", ["AKIA" + "Z7" * 8, "AKIA" + "Z" * 16, "ghp_" + "x7" * 18])
+def test_an_issued_key_needs_no_cue(tagger, key):
+    assert mentions(f"we left {key} in the log.", tagger) == [("secret", key)]
+
+
+@pytest.mark.parametrize(
+    "second", [("card", "4111111111111111"), ("card", "4111 1111 1111 1111"), ("ip", "192.0.2.17")]
+)
+def test_numbers_that_run_into_each_other_are_told_apart(tagger, second):
+    phone = "+1 (202) 555-0142"
+    assert mentions(f"we have {phone} {second[1]} on file", tagger) == [("phone", phone), second]
+
+
+def test_other_assignments_and_numbers_stay(tagger):
+    text = "=== size=1024 commit=9f2c41d7e0ab55c3 a secret garden, 2001 2002 2003 2008 2009 AKIA ="
+    assert mentions(text, tagger) == []
+    assert mentions("password=", tagger) == []
+
+
 def test_the_digests_equal_brute_force_and_clean_texts_get_no_span(spark, mixed_dir, mixed_rows):
     expected, clean = Counter(), set()
     for doc_id, text, _ in mixed_rows:
