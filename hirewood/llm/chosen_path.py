@@ -42,7 +42,14 @@ from hirewood.llm.frames import (
     with_totals,
     wrapped,
 )
-from hirewood.llm.shingles import TOKENS, jaccard, minhash_tokens, shingle_sets, shingles_of
+from hirewood.llm.shingles import (
+    TOKENS,
+    consensus,
+    jaccard,
+    minhash_tokens,
+    shingle_sets,
+    shingles_of,
+)
 from hirewood.operators.joins import lookup_join
 
 # The splits made before each count of the buckets. Most sets are alone after the first.
@@ -84,6 +91,10 @@ class ChosenPath(NamedTuple):
         deviation = math.sqrt(TOKENS * self.threshold * (1 - self.threshold))
         return TOKENS * self.threshold - _TOKEN_MARGIN * deviation
 
+    def similarity(self) -> linking.Similarity:
+        half_distance = (1 + self.threshold) / 2 + _ROUNDING
+        return linking.Similarity(jaccard, self.threshold, half_distance, consensus, "array<long>")
+
 
 def near_duplicate_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """Per document: `doc_id`, `class_id`, `n_links` (other documents linked directly) and `kept`.
@@ -134,8 +145,8 @@ def _classify(docs: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
         "neighbourhoods",
     )
     items = store(_exact_sets(texts, members, join), "shingle-sets")
-    similarity = linking.Similarity(jaccard, join.threshold, (1 + join.threshold) / 2 + _ROUNDING)
-    links = linking.link_within_groups(members.select("group", "id", "load"), items, similarity)
+    groups = members.select("group", "id", "load")
+    links = linking.link_within_groups(groups, items, join.similarity())
     return rows, linking.classes(sets, store(links, "links"))
 
 

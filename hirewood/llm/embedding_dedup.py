@@ -81,6 +81,11 @@ def most_differing_bits(min_cosine: float) -> int:
     return sum(at_most < 1 - _SKETCH_LOSS for at_most in accumulate(chances))
 
 
+def cosine_similarity(min_cosine: float) -> linking.Similarity:
+    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    return linking.Similarity(_cosines, min_cosine, half_angle, _mean_direction, "array<double>")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
@@ -108,8 +113,7 @@ def near_duplicate_vectors(
     )
     items = linking.distinct_items(rows.where(F.col("digest").isNotNull()))
     tables = HashTables.planned(items.count(), min_cosine, recall, block_vectors // 8, seed)
-    half_angle = math.sqrt((1 + min_cosine) / 2)
-    cosine = linking.Similarity(_cosines, min_cosine, half_angle + _ROUNDING)
+    cosine = cosine_similarity(min_cosine)
     load = F.lit(1 / block_vectors).alias("load")
 
     buckets = store(_bucket_members(items, tables), "buckets")
@@ -213,6 +217,11 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
 
 
+def _mean_direction(vectors: pa.Array) -> np.ndarray:
+    matrix, norms = _matrix(vectors)
+    return np.mean(matrix / norms[:, None], axis=0)
+
+
 def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
     one, one_norms = _matrix(left)
     other, other_norms = (one, one_norms) if right is left else _matrix(right)

@@ -3,7 +3,8 @@
 Pairs never become rows. A task compares a bounded tile of items and returns, per item, its number
 of links and one edge of a spanning forest. Exact copies are a single item with a count. In a large
 group, the items within half the allowed distance of a pivot are its core: by the triangle
-inequality they all link, so a crowd of near copies is counted without being compared.
+inequality they all link, so a crowd of near copies is counted without being compared. The pivot is
+the crowd's centre, which its members are about half as far from as from each other.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,12 +26,15 @@ from hirewood.operators.joins import lookup_join
 class Similarity(NamedTuple):
     """`scores` gives the matrix between two arrays of items, which link from `threshold` on.
 
-    Two items that both score `core_threshold` with a third are certain to link.
+    Two items that both score `core_threshold` with a third are certain to link. `centre` gives the
+    numbers of an item amid some similar ones, which Spark stores as `centre_type`.
     """
 
     scores: Callable[[pa.Array, pa.Array], np.ndarray]
     threshold: float
     core_threshold: float
+    centre: Callable[[pa.Array], np.ndarray]
+    centre_type: str
 
 
 def digest_of(value: Column) -> Column:
@@ -62,8 +66,8 @@ def link_within_groups(members: DataFrame, items: DataFrame, similarity: Similar
     `links` add up to the copies of the other items that it links with in its groups.
     """
     items = items.select("id", "copies", "item")
-    loads = members.groupBy("group").agg(F.sum("load").alias("load"), F.min("id").alias("pivot"))
-    large = store(loads.where("load > 1").select("group", "pivot"), "large-groups")
+    loads = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.min("id"))
+    large = store(loads.where("blocks > 1").toDF("group", "blocks", "least"), "large-groups")
     whole = F.col("group").alias("tile"), F.lit(False).alias("second"), "id"
     if large.isEmpty():
         return _compare_tiles(members.select(*whole), items, similarity)
@@ -74,10 +78,11 @@ def link_within_groups(members: DataFrame, items: DataFrame, similarity: Similar
         F.ceil(F.sum(load * core)).alias("core_blocks"),
         F.ceil(F.sum(load * (1 - core))).alias("rim_blocks"),
         F.sum(F.col("copies") * core).alias("core_copies"),
+        F.min(F.when(F.col("core"), F.col("id"))).alias("core_root"),
     )
     shaped = with_totals(crowds, shapes, "group")
     tiles = members.join(large, "group", "left_anti").select(*whole).union(_tiles(shaped))
-    within_cores = shaped.where("core").select("id", "pivot", F.expr("core_copies - copies"))
+    within_cores = shaped.where("core").select("id", "core_root", F.expr("core_copies - copies"))
     return _compare_tiles(tiles, items, similarity).union(within_cores)
 
 
@@ -97,16 +102,15 @@ def classes(items: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _with_cores(members: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `copies`, and `core`: whether the item is that close to its group's `pivot`."""
+    """Add `copies`, and `core`: whether the item is that close to its group's pivot."""
     own = lookup_join(items, members, ["id"])
-    pivots = own.where("id = pivot").select("group", F.col("item").alias("pivot_item"))
-    paired = own.join(pivots, "group")
+    paired = lookup_join(own.drop("blocks", "least"), _pivots(own, similarity), ["group"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            order = np.argsort(batch["pivot"].to_numpy())
+            order = np.argsort(batch["group"].to_numpy())
             scores = np.empty(len(order))
-            for first, stop in pairwise(run_bounds(batch["pivot"].to_numpy()[order])):
+            for first, stop in pairwise(run_bounds(batch["group"].to_numpy()[order])):
                 rows = order[first:stop]
                 pivot = batch["pivot_item"].take(rows[:1])
                 scores[rows] = similarity.scores(pivot, batch["item"].take(rows))[0]
@@ -116,6 +120,24 @@ def _with_cores(members: DataFrame, items: DataFrame, similarity: Similarity) ->
     return paired.mapInArrow(mark, paired.drop("item", "pivot_item").schema.add("core", "boolean"))
 
 
+def _pivots(own: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `group`, the centre of the best linked neighbourhood in one block, as `pivot_item`.
+
+    Any pivot gives the same links. A good one only leaves fewer items to be compared.
+    """
+
+    def choose(block: pa.Table) -> pa.Table:
+        items = block["item"].combine_chunks()
+        linked = similarity.scores(items, items) >= similarity.threshold
+        np.fill_diagonal(linked, True)
+        centre = similarity.centre(items.filter(linked[linked.sum(axis=1).argmax()]))
+        return pa.table({"group": block["group"][:1], "pivot_item": [centre]})
+
+    one_block = own.where(F.pmod("id", "blocks") == F.pmod("least", "blocks"))
+    by_group = one_block.select("group", "item").groupBy("group")
+    return by_group.applyInArrow(choose, f"group long, pivot_item {similarity.centre_type}")
+
+
 def _tiles(shaped: DataFrame) -> DataFrame:
     """Deal a large group into blocks. A tile is two of them, or one, that are not both core."""
     rim, core = F.col("rim_blocks"), F.col("core_blocks")

@@ -46,6 +46,12 @@ def minhash_tokens(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(filled + np.arange(TOKENS, dtype=np.uint64)).astype(np.uint16)
 
 
+def consensus(sets: pa.Array) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    shingles, holders = np.unique(sets.flatten().to_numpy(), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The exact similarities between two arrays of sets, by products of incidence matrices.
 

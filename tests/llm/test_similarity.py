@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hirewood.llm import embedding_dedup, queries, queries_sql
@@ -14,11 +15,13 @@ from hirewood.llm.chosen_path import ChosenPath, drop_near_duplicates, near_dupl
 from hirewood.llm.components import connected_components
 from hirewood.llm.embedding_dedup import (
     HashTables,
+    cosine_similarity,
     most_differing_bits,
     near_duplicate_vectors,
     sign_sketches,
 )
-from hirewood.llm.shingles import TOKENS, minhash_tokens, shingles_of
+from hirewood.llm.linking import link_within_groups
+from hirewood.llm.shingles import TOKENS, minhash_tokens, shingle_sets, shingles_of
 from tests.helpers import tuples
 from tests.llm.corpus import frame_of, prose, run_sql, words_of, write_documents
 
@@ -131,6 +134,34 @@ def test_a_crowd_of_vectors_is_split_and_counted_exactly(cramped):
     assert Counter((own, least, links) for own, links, least, _ in found) == vector_classes(rows)
 
 
+def edited_copies():
+    texts = pa.array([edited(prose("absent", 250), n, 2) for n in range(320)])
+    return shingle_sets(*shingles_of(texts, 5)), ChosenPath().similarity()
+
+
+def noisy_copies():
+    noise = np.random.default_rng(4).standard_normal((320, 256))
+    return pa.array((1 + 0.19 * noise).tolist()), cosine_similarity(0.9)
+
+
+@pytest.mark.parametrize("crowd", [edited_copies, noisy_copies])
+def test_copies_of_an_absent_original_are_linked_in_linear_time(spark, crowd):
+    values, similarity = crowd()
+    compared = spark.sparkContext.accumulator(0)
+
+    def scores(left, right):
+        compared.add(len(left) * len(right))
+        return similarity.scores(left, right)
+
+    items = spark.createDataFrame(pa.table({"id": np.arange(len(values)), "item": values}))
+    items = items.selectExpr("*", "1L AS copies")
+    members = items.selectExpr("7L AS group", "id", "1 / 16 AS load")
+    links = link_within_groups(members, items, similarity._replace(scores=scores))
+    degrees = tuples(links.groupBy("id").sum("links"))
+    assert degrees == [(n, len(values) - 1) for n in range(len(values))]
+    assert compared.value < 4 * len(values)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame(vector_table([]))).isEmpty()
 
