@@ -49,14 +49,16 @@ _RESULTS = (
 
 
 class QualityLimits(NamedTuple):
-    """A line goes if more than `line_texts` and more than `line_share` of a host's texts hold it.
+    """A line goes if more than `line_texts` texts of a host hold it, however large the host is.
+
+    Only if a caller gives `line_share` must the line also be in more than that share of them.
 
     A document fails the base rules with under `min_words` words, or with over `repeat_percent` of
     them in repeated three-word windows. It is depleted if over `removed_percent` of its words go.
     """
 
     line_texts: int = 4
-    line_share: float = 0.001
+    line_share: float | None = None
     removed_percent: int = 50
     min_words: int = 50
     repeat_percent: int = 50
@@ -110,7 +112,10 @@ def _frequent_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     """The `key` of each line that is over the limits in its host."""
     texts = F.count_distinct("row.content").alias("texts")
     counts = _keyed_lines(rows).groupBy("host", "key").agg(texts)
-    counts = store(counts.where(F.col("texts") > limits.line_texts), "line-counts")
+    counts = counts.where(F.col("texts") > limits.line_texts)
+    if limits.line_share is None:
+        return counts.where("key != 0").select("key")
+    counts = store(counts, "line-counts")
     hosts = counts.where("key = 0").select("host", F.col("texts").alias("host_texts"))
     lines = counts.where("key != 0").join(hosts, "host")
     return lines.where(F.col("texts") > limits.line_share * F.col("host_texts")).select("key")

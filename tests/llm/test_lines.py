@@ -66,6 +66,18 @@ def test_lines_go_per_host_and_only_depleted_documents_are_rejected(spark):
     assert sorted(doc_id for doc_id, row in judged.items() if not row.kept) == [20, 21]
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_unrelated_documents_of_a_host_change_no_verdict(request, session):
+    def verdicts(rows):
+        judged = apply_quality_rules(frame_of(request.getfixturevalue(session), rows))
+        return tuples(judged.where("doc_id < 100").select("doc_id", "kept", "text"))
+
+    unrelated = [(n, prose(n, 5), None) for n in range(100, 6100)]
+    crowded = verdicts(hosted_rows() + unrelated)
+    assert [doc_id for doc_id, kept, _ in crowded if not kept] == [20, 21]
+    assert crowded == verdicts(hosted_rows())
+
+
 def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark):
     rows = hosted_rows()[:5] + [(100 + n, prose(100 + n, 5), "a") for n in range(5)]
     judged = apply_quality_rules(frame_of(spark, rows), limits=QualityLimits(line_share=0.5))
