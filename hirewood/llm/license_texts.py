@@ -1,8 +1,11 @@
 """The wording by which common licences are recognised, under their SPDX names.
 
-Each entry is a usual one-line notice or the paragraph that sets a licence's full text apart.
+Each entry is a usual one-line notice, a paragraph that is often quoted alone, or one of the whole
+texts in `license_bodies`.
 """
 
+from importlib.resources import files
+
 _STANDARD_WORDING = (
     ("LicenseRef-Proprietary", "All rights reserved."),
     (
@@ -75,6 +78,9 @@ _CREATIVE_COMMONS_TERMS = {
 
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
+# What follows this is advice on applying the licence, which many copies leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def common_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's name and a text that declares it."""
@@ -86,4 +92,14 @@ def common_templates() -> list[tuple[str, str]]:
         titles.append((f"CC-{code}-4.0", f"CC {code} 4.0"))
         titles.append((f"CC-{code}-4.0", f"a Creative Commons {terms} 4.0 International License"))
     templates += [(name, notice.format(title)) for name, title in titles for notice in _NOTICES]
-    return templates + [(name, f"SPDX-License-Identifier: {name}") for name in dict(titles)]
+    templates += [(name, f"SPDX-License-Identifier: {name}") for name in dict(titles)]
+    for name, text in whole_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        templates += [(name, text), (name, terms + end)] if end else [(name, text)]
+    return templates
+
+
+def whole_texts() -> dict[str, str]:
+    """The full wording of licences, by their names."""
+    bodies = sorted((files("hirewood.llm") / "license_bodies").iterdir(), key=str)
+    return {body.name.removesuffix(".txt"): body.read_text("utf-8") for body in bodies}

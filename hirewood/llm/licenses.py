@@ -3,10 +3,14 @@
 A whole text and each of its paragraphs, lines and sentences are compared with the templates. Two
 sets can reach Dice t only if neither is more than (2 - t) / t times the size of the other, which
 leaves few templates per passage. The templates are constants of the plan, so nothing is shuffled.
+
+Licences share paragraphs and quote each other, so whole licence texts are looked for first, in the
+stretches from their opening to their closing words. The parts of one found are not matched again.
 """
 
 import json
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +25,12 @@ _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", "\n", r"(?<=[.!?:])\s+")
 # Words that nearly every English text has, and that would therefore rule none out.
 _COMMON_WORDS = frozenset("a and are as be by for in is it of on or that the this to with".split())
 
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>, least: int, most: int>>"
+# How many words of a whole licence text mark where it opens and where it closes.
+_OPENING_WORDS, _CLOSING_WORDS = 6, 4
+
+_TEMPLATES = (
+    "array<struct<license: string, whole: boolean, bigrams: array<string>, least: int, most: int>>"
+)
 _MATCHES = "array<struct<license: string, dice: double>>"
 _ROUNDING = 1e-9
 
@@ -32,13 +41,17 @@ def scan_licenses(
     """Find the licences that each document declares. `templates` are pairs of name and text.
 
     Texts are compared in lower case, by their runs of letters and digits. A passage counts for
-    the template that is closest to it, if that reaches `min_dice`; ties go to the first name.
+    the template that is closest to it, if that reaches `min_dice`. A template of several paragraphs
+    is a whole licence text, and ranks before the others; ties in Dice go to the larger template,
+    and then to the first name.
 
-    Adds `licenses`, each found once with its best Dice and the best first, and that first one's
+    Adds `licenses`, each found once with its best match and the best first, and that first one's
     `license` and `dice`. Without any, as for a null or empty text, the list is empty and the two
     are null. Each row gives one row, and other columns stay unless a result has their name.
     """
-    prepared = _prepare(docs.sparkSession, templates or common_templates(), min_dice)
+    templates = templates or common_templates()
+    prepared = _prepare(docs.sparkSession, templates, min_dice)
+    outlines = sorted({_outline(text) for _, text in templates if _is_whole(text)})
     candidates = _constant(prepared, _TEMPLATES)
     telltale = sorted({word for template in prepared for word in _telltale_words(template)})
     telltale_words = _constant(telltale, "array<string>")
@@ -47,8 +60,19 @@ def scan_licenses(
         found = bind(_bigrams(words), lambda bigrams: _closest(bigrams, candidates, min_dice))
         return F.when(F.arrays_overlap(words, telltale_words), found)
 
+    def parts(rest: Column) -> Column:
+        return F.concat(F.array(rest), *(F.split(rest, end) for end in _PASSAGE_ENDS))
+
+    def with_other_parts(bodies: Column) -> Column:
+        rest = F.aggregate(bodies, text, lambda left, body: F.replace(left, body, F.lit("\n\n")))
+        return F.concat(bodies, bind(rest, parts))
+
     text = F.col("text")
-    passages = F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS))
+    outlined = F.array(*(F.regexp_extract_all(text, F.lit(outline), 0) for outline in outlines))
+    stretches = F.array_distinct(F.flatten(outlined.cast("array<array<string>>")))
+    bodies = F.filter(stretches, lambda stretch: bind(_words(stretch), closest).isNotNull())
+    # Of two stretches with one start, this order takes the longer out first.
+    passages = bind(F.sort_array(bodies, asc=False), with_other_parts)
     matches = F.transform(F.array_distinct(passages), lambda part: bind(_words(part), closest))
     ranked = bind(F.sort_array(F.array_distinct(F.array_compact(matches))), _best_per_license)
     licenses = F.when(F.arrays_overlap(_words(text), telltale_words), ranked)
@@ -58,6 +82,19 @@ def scan_licenses(
     return unwrapped(rows, "text", "licenses", "license", "dice")
 
 
+def _is_whole(template: str) -> bool:
+    return bool(re.search(r"\w\W*\n\s*\n\W*\w", template))
+
+
+def _outline(template: str) -> str:
+    """A pattern from the opening to the closing words of a template, without a second opening."""
+    words, gap = re.findall(r"[^\W_]+", template.lower()), r"[^\p{L}\p{N}]++"
+    opening, closing = gap.join(words[:_OPENING_WORDS]), gap.join(words[-_CLOSING_WORDS:])
+    up_to_closing = f"(?:(?!{opening}|{closing}).)*+{closing}"
+    closings = max(" ".join(words[_OPENING_WORDS:]).count(" ".join(words[-_CLOSING_WORDS:])), 1)
+    return re.sub("licen[cs]e", "licen[cs]e", f"(?isu){opening}{up_to_closing * closings}")
+
+
 def _words(text: Column) -> Column:
     normal = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -69,13 +106,18 @@ def _bigrams(words: Column) -> Column:
 
 
 def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
-    """`distance` (minus the Dice) and `license` of the closest template; null if none is close."""
+    """The best match, as a struct that sorts by rank; null if no template is close."""
     size = F.size(bigrams)
 
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
         dice = 2 * shared / (size + F.size(template["bigrams"]))
-        match = F.struct((-dice).alias("distance"), template["license"].alias("license"))
+        match = F.struct(
+            (~template["whole"]).alias("excerpt"),
+            (-dice).alias("distance"),
+            (-F.size(template["bigrams"])).alias("brevity"),
+            template["license"].alias("license"),
+        )
         return F.when(dice >= min_dice, match)
 
     of_like_size = F.filter(templates, lambda one: size.between(one["least"], one["most"]))
@@ -101,11 +143,12 @@ def _prepare(
     return [
         {
             "license": name,
+            "whole": _is_whole(text),
             "bigrams": bigrams,
             "least": math.ceil(len(bigrams) * ratio - _ROUNDING),
             "most": math.floor(len(bigrams) / ratio + _ROUNDING),
         }
-        for (name, _), bigrams in zip(templates, sets, strict=True)
+        for (name, text), bigrams in zip(templates, sets, strict=True)
         if bigrams
     ]
 
@@ -113,11 +156,14 @@ def _prepare(
 def _telltale_words(template: dict) -> list[str]:
     """Words of which any close passage has one: without them it shares under `least` bigrams."""
     pairs = [bigram.split(" ") for bigram in template["bigrams"]]
+    words = dict.fromkeys(word for pair in pairs for word in pair)
     chosen = []
-    while len(pairs) >= template["least"]:
-        words = (word for pair in pairs for word in pair)
-        chosen.append(max(words, key=lambda word: (word not in _COMMON_WORDS, len(word))))
-        pairs = [pair for pair in pairs if chosen[-1] not in pair]
+    for word in sorted(words, key=lambda word: (word in _COMMON_WORDS, -len(word))):
+        if len(pairs) < template["least"]:
+            break
+        others = [pair for pair in pairs if word not in pair]
+        chosen += [word] if len(others) < len(pairs) else []
+        pairs = others
     return chosen
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hirewood.llm import queries
-from hirewood.llm.license_texts import common_templates
+from hirewood.llm.license_texts import common_templates, whole_texts
 from hirewood.llm.licenses import scan_licenses
 from hirewood.llm.line_templates import drop_template_lines, parse_lines, recurring_templates
 from hirewood.llm.quality import QualityLimits, apply_quality_rules
@@ -121,14 +121,34 @@ def bigrams_of(text):
 def licenses_by_brute_force(text, templates):
     """Compare every passage with every template."""
     ends = (r"\n(?:_|[^\w\n])*\n", "\n", r"(?<=[.!?:])\s+")
-    found = {}
-    for passage in {text, *(part for end in ends for part in re.split(end, text))}:
+
+    def best(passage):
         own = bigrams_of(passage)
-        distances = [(-2 * len(own & its) / (len(own) + len(its)), name) for name, its in templates]
-        distance, name = min(distances)
-        if -distance >= 0.8:
-            found[name] = max(found.get(name, 0), -distance)
-    return sorted(found.items(), key=lambda match: (-match[1], match[0]))
+        ranks = [
+            (not words, -2 * len(own & its) / (len(own) + len(its)), -len(its), name)
+            for name, its, words in templates
+        ]
+        return min((rank for rank in ranks if -rank[1] >= 0.8), default=None)
+
+    stretches = {one for *_, words in templates if words for one in stretches_like(words, text)}
+    bodies = sorted(filter(best, stretches), key=len, reverse=True)
+    for body in bodies:
+        text = text.replace(body, "\n\n")
+    passages = {*bodies, text, *(part for end in ends for part in re.split(end, text))}
+    found = {}
+    for _, distance, _, name in sorted(filter(None, map(best, passages))):
+        found.setdefault(name, -distance)
+    return list(found.items())
+
+
+def stretches_like(template_words, text):
+    tokens = list(re.finditer(r"[^\W_]+", text))
+    words, start = [token[0].lower() for token in tokens], None
+    for at, token in enumerate(tokens):
+        if words[at : at + 6] == template_words[:6]:
+            start = token.start()
+        elif start is not None and words[at - 3 : at + 1] == template_words[-4:]:
+            yield text[start : token.end()]
 
 
 def test_pruning_loses_no_license(spark, mixed_rows):
@@ -137,7 +157,10 @@ def test_pruning_loses_no_license(spark, mixed_rows):
         words = template.split()
         changed = words[number % 3 :] + prose(number, number % 5).split()
         texts.append(f"{prose(number, 9)}.\n{' '.join(changed)}\n{prose(-number, 9)}")
-    templates = [(name, bigrams_of(text)) for name, text in common_templates()]
+    templates = [
+        (name, bigrams_of(text), re.findall(r"[^\W_]+", text.lower()) if "\n\n" in text else [])
+        for name, text in common_templates()
+    ]
     scanned = scan_licenses(frame_of(spark, list(enumerate(texts)))).collect()
     assert sum(bool(row.licenses) for row in scanned) > 40
     for row in scanned:
@@ -162,6 +185,33 @@ def test_licenses_are_named(spark, tmp_path):
     ]
 
 
+def test_a_whole_text_gets_its_own_license_and_no_other(spark):
+    cases = list(whole_texts().items())
+    for name, text in whole_texts().items():
+        commented = text.replace("\n", "\n# ")
+        cases.append((name, f"{prose(1, 2000)}\n# {commented}\n{prose(2, 2000)}"))
+    docs = frame_of(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    found = {row.doc_id: row.licenses for row in scan_licenses(docs).collect()}
+    assert found == {n: [(name, 1.0)] for n, (name, _) in enumerate(cases)}
+
+
+def test_whole_texts_and_then_larger_templates_rank_first(spark):
+    two, three = (whole_texts()[f"BSD-{clauses}-Clause"] for clauses in (2, 3))
+    # The holder is made up for the test.
+    adapted = three.replace("the copyright holder", "Example Ltd")
+    texts = [
+        f"Copyright Example Ltd. All rights reserved.\n\n{adapted}",
+        three.partition("THIS SOFTWARE")[0],
+        f"{two}\n{three}\nLicensed under the MIT License.",
+    ]
+    scanned = scan_licenses(frame_of(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [[match.license for match in row.licenses] for row in scanned] == [
+        ["BSD-3-Clause", "LicenseRef-Proprietary"],
+        ["BSD-3-Clause", "BSD-2-Clause"],
+        ["BSD-3-Clause", "BSD-2-Clause", "MIT"],
+    ]
+
+
 def test_the_license_scan_needs_no_shuffle_and_no_python(spark, small_dir):
     plan = queries.declared_licenses(spark, small_dir)._jdf.queryExecution().executedPlan()
     assert not re.search("Exchange|Python|Arrow|from_json", plan.toString())
