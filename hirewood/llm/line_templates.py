@@ -4,6 +4,9 @@ Lines are sorted into the leaves of a fixed-depth tree, by token count and then
 tokens (He et al., "Drain", 2017). Inside a leaf, tokens that vary become `<*>`, so "Posted in news
 by Ann on 3 May" and "Posted in news by Bo on 9 June" share a template. Where a log parser decides
 this line by line, here it follows from counts, and so does not depend on the order of the lines.
+
+A short template has to be in many texts, as it can recur by chance. For a long one two are enough,
+unless they are near copies: these share most of their lines, and would all lose their content.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,18 +29,33 @@ WILDCARD = "<*>"
 # Tokens that are variable in any line: those with a digit, mail addresses and links.
 _VARIABLE = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 
+# Near copies share half of their runs of five words or more, judged by the least hashes of those.
+_SHINGLE_WORDS, _SKETCH_HASHES, _NEAR_COPY_SHARE = 5, 128, 0.5
+
 
 def drop_template_lines(
-    docs: DataFrame, min_texts: int = 10, leading_tokens: int = 3, similarity: float = 0.5
+    docs: DataFrame,
+    min_texts: int = 10,
+    leading_tokens: int = 3,
+    similarity: float = 0.5,
+    long_tokens: int = 5,
 ) -> DataFrame:
     """Drop from `text` every line whose template recurs in `min_texts` different texts or more.
 
+    A template with `long_tokens` fixed tokens or more goes as soon as two texts hold it that are
+    not near copies of each other.
+
     Exact copies of a text count once, and so do repeats within it. Blank lines stay. A null text
     comes back empty, as does one that loses all its lines. Adds `n_lines_removed`. Each row gives
     one row, and other columns are carried along unless a result has their name.
     """
-    parsed = parse_lines(docs, min_texts, leading_tokens, similarity)
-    recurring = recurring_templates(parsed, min_texts).select("template_id")
+    parsed = parse_lines(docs, min_texts, leading_tokens, similarity, long_tokens)
+    fixed = F.size(F.array_remove(F.split("template", " "), WILDCARD)).alias("fixed")
+    shared = recurring_templates(parsed, min(min_texts, 2)).select("template_id", "texts", fixed)
+    shared, common = store(shared, "shared-templates"), F.col("texts") >= min_texts
+    rare = shared.where(~common & (F.col("fixed") >= long_tokens))
+    quoted = _in_unrelated_texts(parsed.join(rare, "template_id", "left_semi"), docs)
+    recurring = store(shared.where(common).select("template_id").union(quoted), "recurring")
     dropped = (
         parsed.join(recurring, "template_id", "left_semi")
         .groupBy("row")
@@ -58,15 +76,22 @@ def drop_template_lines(
 
 
 def parse_lines(
-    docs: DataFrame, min_texts: int = 10, leading_tokens: int = 3, similarity: float = 0.5
+    docs: DataFrame,
+    min_texts: int = 10,
+    leading_tokens: int = 3,
+    similarity: float = 0.5,
+    long_tokens: int = 5,
 ) -> DataFrame:
     """`row`, `position`, `template` and `template_id` of the lines in leaves of `min_texts` texts.
 
+    For lines of `long_tokens` tokens or more, a leaf of two texts is enough.
+
     A template lies within one leaf, so those of the other leaves cannot recur that often. At least
     the share `similarity` of the tokens after the leading ones stays in a template.
     """
     lines = _leaf_lines(docs, leading_tokens)
-    leaves = lines.groupBy("leaf").agg(_texts()).where(F.col("texts") >= min_texts)
+    needed = F.when(F.col("length") >= long_tokens, min(min_texts, 2)).otherwise(min_texts)
+    leaves = lines.groupBy("leaf", "length").agg(_texts()).where(F.col("texts") >= needed)
     busy = store(lookup_join(lines, leaves.select("leaf"), ["leaf"], "left_semi"), "busy-lines")
     variants = store(busy.groupBy("leaf", "line").agg(_texts()), "line-variants")
     templates = _generalised(variants, leading_tokens, similarity)
@@ -85,8 +110,45 @@ def _texts() -> Column:
     return F.count_distinct("row.content").alias("texts")
 
 
+def _in_unrelated_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each `template_id` whose texts, of which there are few, are not all near copies."""
+    holders = F.sort_array(F.collect_set("row.content")).alias("holders")
+    held = store(lines.groupBy("template_id").agg(holders), "template-holders")
+    members = held.select("holders").distinct().withColumn("content", F.explode("holders"))
+    texts = docs.select(row_key()["content"].alias("content"), whole_text())
+    texts = lookup_join(texts, members.select("content").distinct(), ["content"], "left_semi")
+    sketches = store(texts.select("content", _sketch(F.col("text")).alias("sketch")), "sketches")
+    groups = (
+        with_totals(members, sketches.dropDuplicates(["content"]), "content")
+        .groupBy("holders")
+        .agg(F.collect_list("sketch").alias("sketches"))
+    )
+    alike = F.forall("sketches", lambda one: F.forall("sketches", lambda other: _alike(one, other)))
+    return held.join(groups.where(~alike), "holders", "left_semi").select("template_id")
+
+
+def _sketch(text: Column) -> Column:
+    """The least hashes of the text's runs of words."""
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _SHINGLE_WORDS)))
+
+    return _least(F.array_distinct(bind(F.regexp_extract_all(text, F.lit(r"\S+"), 0), shingles)))
+
+
+def _least(hashes: Column) -> Column:
+    return F.slice(F.sort_array(hashes), 1, _SKETCH_HASHES)
+
+
+def _alike(one: Column, other: Column) -> Column:
+    sample = _least(F.array_union(one, other))
+    in_both = F.array_intersect(sample, F.array_intersect(one, other))
+    return F.size(in_both) >= _NEAR_COPY_SHARE * F.size(sample)
+
+
 def _leaf_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """`row`, `position`, masked `line` and `leaf` of every line that is not blank."""
+    """`row`, `position`, masked `line`, `length` in tokens and `leaf` of each line not blank."""
     lines = docs.select(row_key(), whole_text()).select(
         "row", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
@@ -95,6 +157,7 @@ def _leaf_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     return (
         lines.where(F.ltrim(line, F.lit(" \t\x0b\x0c\r")) != "")
         .withColumn("line", _masked(line))
+        .withColumn("length", spaces + 1)
         .withColumn("leaf", F.xxhash64(spaces, F.substring_index(line, " ", leading_tokens)))
     )
 

@@ -88,7 +88,7 @@ def templated_rows():
     def text(n):
         day = ["Mon", "Tue", "Wed"][n % 3]
         byline = f"Posted in news  by {prose(-n - 1, 1)} on {day} at {n}:15\r"
-        rare = f"\n{FOOTER}" if n < 9 else ""
+        rare = f"\nRead more stories\n{FOOTER}" if n < 9 else ""
         return f"{byline}\n{prose(n, 20)}\n\n{n * 7}{rare}\nShare this page"
 
     return [(n, text(n)) for n in range(12)]
@@ -108,7 +108,9 @@ def test_only_lines_of_recurring_templates_are_dropped(request, session):
     untouched = [*odd_rows(), same_leaf, (51, "again\n" * 30), *[(52, "Copied as a whole")] * 12]
     emptied = [(None, "Share this page"), (None, "Share this page")]
     docs = frame_of(request.getfixturevalue(session), templated_rows() + untouched + emptied)
-    expected = [(n, "\n".join(text.split("\n")[1:-1]), 2) for n, text in templated_rows()]
+    # Of the two lines that only nine texts hold, the long one goes and the short one stays.
+    middles = [(n, "\n".join(text.split("\n")[1:-1])) for n, text in templated_rows()]
+    expected = [(n, text.replace(f"\n{FOOTER}", ""), 2 + (n < 9)) for n, text in middles]
     expected += [(doc_id, text or "", 0) for doc_id, text in untouched] + [(None, "", 1)] * 2
     assert Counter(tuples(drop_template_lines(docs.select("doc_id", "text")))) == Counter(expected)
 
