@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hirewood.llm.frames import map_texts, wrapped
 from hirewood.llm.pii_examples import Example, planted_examples
 from hirewood.llm.pii_features import LABELS, Tokens, feature_ceilings, may_have_cues
-from hirewood.llm.pii_patterns import TELLTALE, Span, evidence, in_order
+from hirewood.llm.pii_patterns import KINDS, TELLTALE, Span, evidence, in_order, local_phones
 from hirewood.llm.skip_chain import SkipChainCrf
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -25,6 +25,7 @@ _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
 _EXAMPLES_PER_STEP = 64
+_PHONE_LABEL = KINDS.index("phone") + 1
 
 
 def find_personal_data(
@@ -79,14 +80,17 @@ def tag_texts(texts: pa.Array, tagger: SkipChainCrf) -> list[list[Span]]:
     """All spans of each text."""
     marked: list[list[Span]] = [[] for _ in range(len(texts))]
     for text in np.flatnonzero(pc.match_substring_regex(texts, TELLTALE)):
-        marked[text] = evidence(texts[text].as_py())
+        whole = texts[text].as_py()
+        marked[text] = local_phones(whole) + evidence(whole)
     spans = [[span for span in own if span.by_pattern] for own in marked]
 
     # Without a cue or evidence no token leans to an entity, so the best labelling is known.
     open_texts = np.flatnonzero(may_have_cues(texts) | np.array([bool(own) for own in marked]))
     tokens = Tokens(texts.take(open_texts))
-    graph = tokens.graph(tokens.labels([marked[text] for text in open_texts]))
-    labels = tagger.marginals(graph).argmax(axis=0)
+    by_form = tokens.labels([marked[text] for text in open_texts])
+    labels = tagger.marginals(tokens.graph(by_form)).argmax(axis=0)
+    # The groups of a phone number look like any other numbers, so its form as a whole decides.
+    labels[by_form == _PHONE_LABEL] = _PHONE_LABEL
     by_pattern = tokens.labels([spans[text] for text in open_texts])
     for text, added in zip(open_texts, tokens.spans(labels * (by_pattern == 0)), strict=True):
         spans[text] = in_order(spans[text] + added)

@@ -22,6 +22,7 @@ LABELS = 1 + len(KINDS)
 _PHRASES = cue_phrases()
 _CUE_WORDS = sorted({word for phrase in _PHRASES for word in phrase})
 _MARKS = string.punctuation.replace("+", "")
+_AREA_CODE = re.compile(rf"[{re.escape(_MARKS)}]*\([0-9]{{2,5}}\)")
 
 # Classes of tokens.
 _LOWER, _TITLE, _UPPER, _NUMBER, _MIXED, _ADDRESS, _MARK = range(_CLASSES := 7)
@@ -101,6 +102,8 @@ class Tokens:
             origin = text_starts[self.text_of[first]]
             start = int(ends[first] - origin) - len(opening.lstrip(_MARKS))
             end = int(starts[last] - origin) + len(closing.rstrip(_MARKS))
+            # The bracket that opens an area code belongs to the number.
+            start -= bool(_AREA_CODE.match(opening))
             if start < end:
                 spans[self.text_of[first]].append(Span(KINDS[labels[first] - 1], start, end, False))
         return spans

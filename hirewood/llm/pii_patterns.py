@@ -29,6 +29,17 @@ _PATTERNS = {
 # A piece that every valid match of the kind contains, and that is much faster to look for.
 _HINTS = {"email": "@", "ip": r"\.[0-9]", "card": "", "phone": r"\+"}
 
+# Numbers with an area code but no country code: in brackets, North American, or after a trunk 0.
+_LOCAL_PHONES = (
+    r"(?:1[ .-]?)?\((?:[0-9]{2,3}|0[0-9]{3,4})\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    r"(?:1[ .-])?[0-9]{3}[ ./-][0-9]{3}[ .-][0-9]{4}",
+    r"0[1-9][0-9]{1,3}[ /-][0-9]{6,8}",
+    r"0[1-9][0-9]?[ -][0-9]{4}[ -][0-9]{4}",
+    r"0[1-9][0-9]{2,3}[ -][0-9]{3}[ -][0-9]{3,4}",
+    r"(?<![0-9] )0[1-9](?:[ .][0-9]{2}){4}(?! [0-9]{2}\b)",
+)
+_LOCAL_PHONE = rf"(?=[0-9(])(?<![\w+])(?<![0-9][.-])(?:{'|'.join(_LOCAL_PHONES)})\b(?![.-][0-9])"
+
 # Stricter forms that are evidence for the tagger. Where numbers stand side by side, the patterns
 # above run on into the next one and fail their check; these end where the value does. The secrets
 # are access keys, by the prefixes that their issuers publish.
@@ -54,7 +65,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def form_spans(text: str) -> list[Span]:
-    """The valid matches of the stricter forms. The tagger decides whether they are reported."""
+    """The valid matches of the stricter forms. The tagger judges all of them but phones."""
     return [
         Span(kind, *match.span(), False)
         for kind, form in _FORMS.items()
@@ -63,6 +74,12 @@ def form_spans(text: str) -> list[Span]:
     ]
 
 
+def local_phones(text: str) -> list[Span]:
+    """The phone numbers that are written with an area code but without a country code."""
+    matches = re.finditer(_LOCAL_PHONE, text, re.ASCII)
+    return [Span("phone", *one.span(), False) for one in matches if _is_valid("phone", one[0])]
+
+
 def evidence(text: str) -> list[Span]:
     """All that its form marks in a text. The pattern spans come last, and so prevail."""
     return form_spans(text) + pattern_spans(text)

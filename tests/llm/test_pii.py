@@ -132,6 +132,24 @@ def test_numbers_that_run_into_each_other_are_told_apart(tagger, second):
     assert mentions(f"we have {phone} {second[1]} on file", tagger) == [("phone", phone), second]
 
 
+@pytest.mark.parametrize(
+    "phone",
+    [
+        *("(202) 555-0142", "(202)555-0142", "202-555-0142", "202.555.0142", "202 555 0142"),
+        *("1-800-555-0142", "030 5550142", "020 7946 0958", "(020) 7946 0958", "0161 496 0142"),
+        *("07700 900142", "01 99 00 12 34"),
+    ],
+)
+def test_a_local_phone_number_needs_no_cue(tagger, phone):
+    for frame in ("reach me at {}", "{} is where I am", "Try {}, or write."):
+        assert mentions(frame.format(phone), tagger) == [("phone", phone)]
+
+
+def test_numbers_that_only_resemble_phones_stay(tagger):
+    text = "on 01.02.2024 12:30, part 978-202-555-0142-7 (2019) 123-145 in 01 02 03 04 05 06 07"
+    assert mentions(text, tagger) == []
+
+
 def test_other_assignments_and_numbers_stay(tagger):
     text = "=== size=1024 commit=9f2c41d7e0ab55c3 a secret garden, 2001 2002 2003 2008 2009 AKIA ="
     assert mentions(text, tagger) == []
