@@ -68,7 +68,8 @@ def link_within_groups(members: DataFrame, items: DataFrame, similarity: Similar
     items = items.select("id", "copies", "item")
     loads = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.min("id"))
     large = store(loads.where("blocks > 1").toDF("group", "blocks", "least"), "large-groups")
-    whole = F.col("group").alias("tile"), F.lit(False).alias("second"), "id"
+    one_block = F.lit(True).alias("diagonal"), F.lit(False).alias("second")
+    whole = F.col("group").alias("tile"), *one_block, "id"
     if large.isEmpty():
         return _compare_tiles(members.select(*whole), items, similarity)
 
@@ -147,18 +148,22 @@ def _tiles(shaped: DataFrame) -> DataFrame:
         "group", "id", block.alias("block"), F.explode(partners).alias("partner")
     )
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
-    return dealt.select(tile.alias("tile"), F.expr("block > partner").alias("second"), "id")
+    sides = F.expr("block = partner").alias("diagonal"), F.expr("block > partner").alias("second")
+    return dealt.select(tile.alias("tile"), *sides, "id")
 
 
 def _compare_tiles(tiles: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             ids, copies, second = (np.array(batch[name]) for name in ("id", "copies", "second"))
+            diagonal = np.array(batch["diagonal"])
             roots, links = ids.copy(), np.zeros(len(ids), np.int64)
             for first, stop in pairwise(run_bounds(batch["tile"].to_numpy())):
                 if stop - first > 1:
                     tile = slice(first, stop)
-                    one, other = _linked_pairs(batch["item"][tile], second[tile], similarity)
+                    one, other = _linked_pairs(
+                        batch["item"][tile], diagonal[first], second[tile], similarity
+                    )
                     np.add.at(links[tile], one, copies[tile][other])
                     np.add.at(links[tile], other, copies[tile][one])
                     roots[tile] = least_connected(ids[tile], one, other) if len(one) else ids[tile]
@@ -173,10 +178,13 @@ def _compare_tiles(tiles: DataFrame, items: DataFrame, similarity: Similarity) -
 
 
 def _linked_pairs(
-    items: pa.Array, second: np.ndarray, similarity: Similarity
+    items: pa.Array, diagonal: bool, second: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The linked places of a tile, each pair once: between its two blocks, or within its one."""
-    if not second[-1]:
+    """The linked places of a tile, each pair once: between its two blocks, or within its one.
+
+    A block can be empty, so a tile that is not `diagonal` may have one side only, and no pairs.
+    """
+    if diagonal:
         one, other = np.nonzero(similarity.scores(items, items) >= similarity.threshold)
         return one[one < other], other[one < other]
     split = int(second.argmax())

@@ -162,6 +162,17 @@ def test_copies_of_an_absent_original_are_linked_in_linear_time(spark, crowd):
     assert compared.value < 4 * len(values)
 
 
+def test_an_empty_block_adds_no_links(spark):
+    # Each group has two blocks, and all its ids fall into the first or all into the second.
+    ids, angles = [0, 2, 4, 1, 3, 5], [-0.4, 0, 0.4] * 2
+    vectors = [[math.cos(angle), math.sin(angle)] for angle in angles]
+    items = spark.createDataFrame(pa.table({"id": ids, "item": vectors, "copies": [1] * 6}))
+    members = items.selectExpr("id % 2 AS group", "id", "0.6D AS load")
+    without_cores = cosine_similarity(0.9)._replace(core_threshold=2)
+    links = link_within_groups(members, items, without_cores)
+    assert tuples(links.groupBy("id").sum("links")) == list(enumerate([1, 1, 2, 2, 1, 1]))
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame(vector_table([]))).isEmpty()
 
