@@ -8,6 +8,7 @@ are chosen from whole-number histograms, whose sums are the same in any order.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -98,15 +99,15 @@ class Learner:
         to `splits` at once, the walk goes on below it.
         """
         codes = [np.searchsorted(own.highs, matrix[:, slot]) for slot, own in enumerate(bins)]
-        by_category = self.layout.category_slots
-        for tree, draws in enumerate(self._draws(_hashes(matrix, labels), copies)):
+        cells, by_category = [2 * own + labels for own in codes], self.layout.category_slots
+        for tree, draws in enumerate(self._draws(_hashes(matrix, labels), copies).astype(float)):
             waiting = [(1, np.flatnonzero(draws))]
             while waiting:
                 path, rows = waiting.pop()
                 if len(rows) and (tree, path) not in splits:
-                    drawn = labels[rows], draws[rows]
-                    slots = self._offered_slots(tree, path)
-                    yield (tree, path), {slot: _tally(codes[slot][rows], *drawn) for slot in slots}
+                    drawn = draws[rows]
+                    slots = _offered_slots(self.settings.seed, self.layout.width, tree, path)
+                    yield (tree, path), {slot: _tally(cells[slot][rows], drawn) for slot in slots}
                 split = splits.get((tree, path))
                 if split and split.slot >= 0 and path.bit_length() < self.settings.max_depth:
                     own, left = codes[split.slot][rows], split.left_bins
@@ -119,17 +120,20 @@ class Learner:
         """The split of greatest weighted Gini gain; ties go to the lowest slot and bin."""
         draws = next(iter(histograms.values())).sum(axis=0).tolist()
         best, best_gain, weights = Split(-1, [], draws, []), _MIN_GAIN, _weights(class_counts)
+        category_slots = self.layout.category_slots
         for slot in sorted(histograms) if self.settings.max_depth else ():
-            counted, by_category = histograms[slot], slot in self.layout.category_slots
-            present = np.flatnonzero(counted[:, 0] | counted[:, 1])
+            counted, by_category = histograms[slot], slot in category_slots
+            (present,) = np.logical_or(counted[:, 0], counted[:, 1]).nonzero()
+            if len(present) < 2:
+                continue
             if by_category:
                 # With two classes, the best subset is a prefix of the categories by class share.
                 shares = counted[present, 1] / counted[present].sum(axis=1)
                 present = present[np.argsort(shares, kind="stable")]
-            running = counted[present].cumsum(axis=0)
+            running = counted.take(present, axis=0).cumsum(axis=0)
             gains = _gini_gains(running * weights)
-            if gains.max(initial=0) > best_gain:
-                cut, best_gain = gains.argmax(), gains.max()
+            if gains[cut := gains.argmax()] > best_gain:
+                best_gain = gains[cut]
                 middle = (present[cut : cut + 1] + present[cut + 1] - 1) // 2
                 left = np.sort(present[: cut + 1]) if by_category else middle
                 best = Split(slot, left.tolist(), draws, running[cut].tolist())
@@ -171,10 +175,6 @@ class Learner:
             draws[:, row] = np.random.default_rng([seed, hashes[row]]).poisson(copies[row], trees)
         return draws
 
-    def _offered_slots(self, tree: int, path: int) -> list[int]:
-        chance, width = np.random.default_rng([self.settings.seed, tree, path]), self.layout.width
-        return chance.permutation(width)[: math.ceil(math.sqrt(width))].tolist()
-
     def _test_of(self, split: Split, bins: Bins) -> dict:
         test = {"feature_index": split.slot}
         if split.slot in self.layout.category_slots:
@@ -190,8 +190,15 @@ def _hashes(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return pd.util.hash_pandas_object(content, index=False).to_numpy()
 
 
-def _tally(codes: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    counted = np.bincount(2 * codes + labels, draws, 2 * codes.max() + 2)
+# The same for every batch, so a worker draws them once.
+@lru_cache(maxsize=65_536)
+def _offered_slots(seed: int, width: int, tree: int, path: int) -> tuple[int, ...]:
+    chance = np.random.default_rng([seed, tree, path])
+    return tuple(chance.permutation(width)[: math.ceil(math.sqrt(width))].tolist())
+
+
+def _tally(cells: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    counted = np.bincount(cells, draws, (cells.max() | 1) + 1)
     return counted.astype(np.int64).reshape(-1, 2)
 
 

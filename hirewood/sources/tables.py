@@ -17,10 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: bool) -> DataFrame:
     """The table as a stream, which also picks up the files that are added to it later."""
+    reader = stream_reader(spark).schema(TABLES[name]).options(**options)
     # A file stream takes a folder or a pattern, and only a pattern also matches a single file.
-    return stream_reader(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
