@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirewood.functions.cells import filled
 from hirewood.functions.json_text import STRING_PATTERN, is_json, parse_checked
 from hirewood.operators.parsing import fence
-from hirewood.operators.repeats import drop_repeats
+from hirewood.operators.repeats import drop_repeats, unseen_rows
 from hirewood.schemas import CELLS, FIELDS
 
 MESSAGE_KEY = ["topic", "msg_offset"]
@@ -35,10 +35,11 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return fence(messages.withColumn("reason", reason), "reason")
 
 
-def once_each(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message, from a table or a stream."""
+def once_each(messages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Drop repeated deliveries from a table or a stream; from a table also those in `seen`."""
     # With the offset first, a sort seldom has to compare topic names.
-    return drop_repeats(messages, ["msg_offset", "topic"])
+    keys = ["msg_offset", "topic"]
+    return drop_repeats(messages, keys) if seen is None else unseen_rows(messages, seen, keys)
 
 
 def good_messages(checked: DataFrame, *columns: str) -> DataFrame:

@@ -28,6 +28,15 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return once.drop("_read_at")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`drop_repeats` for a table, which in the same shuffle also drops the keys in `seen`."""
+    marks = seen.select(*keys, F.lit(True).alias("_seen"))
+    values = (F.first(name).alias(name) for name in rows.columns if name not in keys)
+    grouped = rows.unionByName(marks, allowMissingColumns=True).groupBy(*keys)
+    merged = grouped.agg(F.count("_seen").alias("_seen"), *values)
+    return merged.where("_seen = 0").select(*rows.columns)
+
+
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one copy of each row per Arrow batch, in place. Only the keys leave the JVM."""
 

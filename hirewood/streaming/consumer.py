@@ -43,7 +43,7 @@ from hirewood.sources.batch_folder import (
     write_sorted_messages,
 )
 from hirewood.sources.sinks import KeyedTable
-from hirewood.streaming.inbox import Inbox, check_once
+from hirewood.streaming.inbox import Inbox, incoming
 from hirewood.streaming.runner import await_all, start_stream
 from hirewood.workspace import materialize
 
@@ -132,9 +132,9 @@ class Consumer:
         """
         with_tails = trigger_seconds is None
 
-        def consume(checked: DataFrame, epoch: int) -> None:
+        def consume(arrivals: DataFrame, epoch: int) -> None:
             with self._busy:
-                if self._inbox.add(checked, epoch):
+                if self._inbox.add(arrivals, epoch):
                     self._cut_epoch = min(self._cut_epoch, epoch - 1)
                 if with_tails or not self.has_finished:
                     self._cut(with_tails)
@@ -142,14 +142,14 @@ class Consumer:
         # An earlier run may have left messages in the inbox.
         if self._inbox.last_epoch >= 0:
             self._cut(with_tails)
-        return start_stream(check_once(messages), self._folder, consume, trigger_seconds)
+        return start_stream(incoming(messages), self._folder, consume, trigger_seconds)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Consume what the stream holds now, and stop.
 
         A backlog's files come in any order, so all are landed first and each batch is cut once.
         """
-        await_all(start_stream(check_once(messages), self._folder, self._inbox.add))
+        await_all(start_stream(incoming(messages), self._folder, self._inbox.add))
         self.finish()
 
     def finish(self) -> None:

@@ -1,9 +1,17 @@
-"""Where the consumer keeps the messages that it has read, until and after they are batched."""
+"""Where the consumer keeps the messages that it has read, until and after they are batched.
+
+The inbox also tells repeated deliveries, so the stream needs no state per message. It notes the
+span of offsets that each micro-batch has of each topic, and reads stored keys only where a new
+micro-batch reaches into such a span.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirewood.limits import repeat_horizon
+from hirewood.operators.joins import lookup_join
 from hirewood.operators.messages import (
     ARRIVAL_ORDER,
     MESSAGE_KEY,
@@ -12,17 +20,21 @@ from hirewood.operators.messages import (
     once_each,
 )
 from hirewood.sources.sinks import append_once, epoch_folder, last_epoch
-from hirewood.workspace import empty_frame
+from hirewood.workspace import empty_frame, materialize
 
 _SCHEMA = (
     "topic string, msg_offset bigint, arrived_at timestamp_ntz, payload string, reason string, "
     "epoch bigint"
 )
 
+# A topic's spans from before this many micro-batches are merged into one, which keeps them few.
+_RECENT_EPOCHS = 64
+
 
-def check_once(messages: DataFrame) -> DataFrame:
-    """The stream that fills an inbox: every message once, with its `reason`."""
-    return check_messages(once_each(messages.select(*ARRIVAL_ORDER, "payload")))
+def incoming(messages: DataFrame) -> DataFrame:
+    """The stream that fills an inbox. Under a `repeat_horizon` it drops the repeats itself."""
+    arrivals = messages.select(*ARRIVAL_ORDER, "payload")
+    return arrivals if repeat_horizon(messages.sparkSession) is None else once_each(arrivals)
 
 
 class Inbox:
@@ -32,18 +44,24 @@ class Inbox:
         self._spark = spark
         self._messages, self._dead_letters = f"{folder}/inbox", f"{folder}/dead_letters"
         self.last_epoch = last_epoch(spark, self._messages)
+        self._spans: DataFrame | None = None
 
-    def add(self, checked: DataFrame, epoch: int) -> bool:
-        """Store a micro-batch and set its bad messages aside.
+    def add(self, arrivals: DataFrame, epoch: int) -> bool:
+        """Check and store the new messages of a micro-batch, and set the bad ones aside.
 
         A replay adds only what its first run left out, and returns false if that is nothing.
         """
         stored = self.read([epoch]).count() if epoch <= self.last_epoch else None
-        append_once(checked, epoch_folder(self._messages, epoch), MESSAGE_KEY)
+        has_repeats = repeat_horizon(arrivals.sparkSession) is None
+        if has_repeats:
+            arrivals = once_each(arrivals, self._stored_among(arrivals))
+        append_once(check_messages(arrivals), epoch_folder(self._messages, epoch), MESSAGE_KEY)
         self.last_epoch = epoch
-        bad = bad_messages(self.read([epoch]))
-        append_once(bad, epoch_folder(self._dead_letters, epoch), MESSAGE_KEY)
-        return stored is None or self.read([epoch]).count() > stored
+        landed = self.read([epoch])
+        if has_repeats:
+            self._note_spans(landed)
+        append_once(bad_messages(landed), epoch_folder(self._dead_letters, epoch), MESSAGE_KEY)
+        return stored is None or landed.count() > stored
 
     def read(self, epochs: Sequence[int] | None = None) -> DataFrame:
         """The messages of these micro-batches, or of all. Other partitions aren't even listed."""
@@ -53,3 +71,43 @@ class Inbox:
         if not epochs:
             return empty_frame(self._spark, _SCHEMA)
         return reader.parquet(*(epoch_folder(self._messages, epoch) for epoch in epochs))
+
+    def _stored_among(self, arrivals: DataFrame) -> DataFrame | None:
+        """The stored keys that `arrivals` may repeat; `None` if the spans rule that out."""
+        if self.last_epoch < 0:
+            return None
+        if self._spans is None:
+            self._note_spans(self.read(None))
+        bounds = F.min(_offset()).alias("low"), F.max(_offset()).alias("high")
+        paired = self._spans.join(arrivals.groupBy(_topic()).agg(*bounds), "_topic")
+        reached = materialize(paired.where("low <= last_offset AND high >= first_offset"))
+        needed = reached.select(F.explode(F.sequence("first_epoch", "last_epoch"))).distinct()
+        if not (epochs := sorted(epoch for (epoch,) in needed.collect())):
+            return None
+        keys = self.read(epochs).select(*MESSAGE_KEY, _topic())
+        ranges = reached.select("_topic", "low", "high").distinct()
+        within = _offset().between(F.col("low"), F.col("high"))
+        return lookup_join(keys, ranges, ["_topic"]).where(within)
+
+    def _note_spans(self, stored: DataFrame) -> None:
+        ends = {"offset": _offset(), "epoch": F.col("epoch")}
+        firsts = {f"first_{name}": value for name, value in ends.items()}
+        lasts = {f"last_{name}": value for name, value in ends.items()}
+        spans = stored.withColumns(firsts | lasts).select(_topic(), *firsts, *lasts)
+        if self._spans is not None:
+            spans = spans.unionByName(self._spans)
+        age = F.least(self.last_epoch - F.col("last_epoch"), F.lit(_RECENT_EPOCHS)).alias("age")
+        merged = spans.groupBy("_topic", age).agg(
+            *(F.min(name).alias(name) for name in firsts),
+            *(F.max(name).alias(name) for name in lasts),
+        )
+        self._spans = materialize(merged.drop("age"))
+
+
+# Spans only narrow the search, so a null may share its place in them with a real value.
+def _topic() -> Column:
+    return F.coalesce("topic", F.lit("")).alias("_topic")
+
+
+def _offset() -> Column:
+    return F.coalesce("msg_offset", F.lit(-1))

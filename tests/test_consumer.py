@@ -13,7 +13,7 @@ from hirewood.plans import batching_sql, messages_sql
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.sinks import KeyedTable
 from hirewood.sources.topics import FolderTopic
-from hirewood.streaming import ingest, ingest_sql
+from hirewood.streaming import inbox, ingest, ingest_sql
 from hirewood.streaming.consumer import Consumer, CsvSink
 from hirewood.streaming.inbox import Inbox
 from hirewood.streaming.runner import await_all
@@ -132,6 +132,23 @@ def test_a_copy_beyond_the_repeat_horizon_is_still_batched_once(spark, topic, fo
     assert written(folder) == [["0", "1"], ["2", "3"], ["4"]]
 
 
+def test_copies_are_dropped_without_a_state_per_message(spark, topic, folder, monkeypatch):
+    monkeypatch.setattr(inbox, "_RECENT_EPOCHS", 1, raising=False)
+    for run in ([[0, 1, 1, 3], [4], [5, 6], [0, 2, 7]], [[3, 7, 8, 8]]):
+        consumer = Consumer(spark, folder)
+        query = consumer.start(topic.stream(spark), 0.1)
+        try:
+            for offsets in run:
+                send(topic, offsets)
+                query.processAllAvailable()
+            assert not query.lastProgress.stateOperators
+        finally:
+            query.stop()
+        consumer.finish()
+    assert spark.read.parquet(f"{folder}/inbox").count() == 9
+    assert written(folder) == [[str(n) for n in range(9)]]
+
+
 def test_the_live_consumer_skips_the_past_and_goes_by_the_wall_clock(spark, topic, folder):
     send(topic, range(3))
     with ThreadPoolExecutor(1) as pool:
