@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewood.functions.clock import epoch_micros
@@ -28,6 +28,7 @@ from hirewood.limits import broadcast_bytes
 from hirewood.operators import batch_rule
 from hirewood.operators.batch_rule import BatchLimits, State, Stretch
 from hirewood.operators.ordering import Order, slice_count, sorted_slices
+from hirewood.operators.parsing import fence
 from hirewood.workspace import materialize
 
 _PIECE = ["_feed", "_slice"]
@@ -79,6 +80,29 @@ def cut_slices(
     )
 
 
+def place_in_batches(
+    rows: DataFrame, ends: DataFrame, feed: str, order: Sequence[str]
+) -> DataFrame:
+    """Add `batch_no` and `batch_pos` to wide rows whose batches are already cut.
+
+    `ends` has each `batch_no` with the `feed` and `order` of its last row, and is broadcast.
+    Rows past their feed's last end are left out. Only the keys leave the JVM, and the rows stay
+    where they lie unless `batch_pos` is read, which brings each batch into one task.
+    """
+    keys = [feed, *order]
+    ascending = [(key, "ascending") for key in keys]
+    table = ends.select(*keys, "batch_no").toArrow().sort_by(ascending, null_placement="at_start")
+    shared = rows.sparkSession.sparkContext.broadcast(table.combine_chunks())
+
+    @F.arrow_udf("int")
+    def batch_of(key: pa.Array) -> pa.Array:
+        return _batch_numbers(pa.Table.from_struct_array(key), shared.value)
+
+    numbered = fence(rows.withColumn("batch_no", batch_of(F.struct(*keys))), "batch_no")
+    position = F.row_number().over(Window.partitionBy("batch_no", feed).orderBy(*order))
+    return numbered.where("batch_no IS NOT NULL").withColumn("batch_pos", position.cast("bigint"))
+
+
 def summarize_batches(assigned: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """One row per batch: `row_count`, the `extra` aggregates, and `closed_by` (`end` if open)."""
     return assigned.groupBy(*keys, F.col("batch_no").cast("int").alias("batch_no")).agg(
@@ -103,6 +127,33 @@ def as_file_rows(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _batch_numbers(keys: pa.Table, ends: pa.Table) -> pa.Array:
+    """Per row, the `batch_no` of the first of its feed's sorted `ends` that isn't before it."""
+    if not ends.num_rows:
+        return pa.nulls(keys.num_rows, pa.int32())
+    found, last = np.zeros(keys.num_rows, np.int64), ends.num_rows - 1
+    for level in reversed(range(ends.num_rows.bit_length())):
+        probed = ends.take(np.minimum(found + (1 << level) - 1, last))
+        found += _precedes(probed, keys, keys.column_names) * (1 << level)
+    matched = ends.take(np.minimum(found, last))
+    is_past = (found > last) | _precedes(keys, matched, keys.column_names[:1])
+    return pa.array(matched["batch_no"].to_numpy(), pa.int32(), mask=is_past)
+
+
+def _precedes(left: pa.Table, right: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Row by row, whether `left` sorts before `right` in Spark's order, which has nulls first."""
+
+    def less(one: pa.ChunkedArray, other: pa.ChunkedArray) -> pa.ChunkedArray:
+        return pc.coalesce(pc.less(one, other), other.is_valid())
+
+    *leading, final = columns
+    before = less(left[final], right[final])
+    for name in reversed(leading):
+        one, other = left[name], right[name]
+        before = pc.or_(less(one, other), pc.and_not(before, less(other, one)))
+    return before.to_numpy()
+
+
 def _entry_states(stretches: DataFrame, slices: int, limits: BatchLimits) -> DataFrame:
     """The state that each stretch meets. More than a task can hold are chained as a tree."""
     stretch_bytes = _STRETCH_BYTES_PER_ROW * limits.size

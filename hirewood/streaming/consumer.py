@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirewood.functions.names import batch_file_name
-from hirewood.limits import repeat_horizon
+from hirewood.limits import group_rows, repeat_horizon
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.operators.batching import (
     as_file_rows,
     assign_batches,
     offset_range,
+    place_in_batches,
     summarize_batches,
 )
 from hirewood.operators.joins import fits_broadcast, lookup_join
@@ -70,7 +71,7 @@ class BatchSink(Protocol):
     def write(self, messages: DataFrame, batches: DataFrame) -> None:
         """Take `batches` (`feed`, `batch_no`, `row_count`) and their messages (`batch_pos`).
 
-        The messages are partitioned by ranges of their order.
+        A batch lies in one partition, or in order in several that follow each other.
         """
 
     def withdraw(self, batches: DataFrame) -> None:
@@ -197,24 +198,30 @@ class Consumer:
         else:
             recorded, pending = self._unsettled(with_tails)
 
-        # One range shuffle places the payloads and readies them for the sink. Where most of them
-        # may have to wait, the batches are worked out first and only the due payloads move.
-        if self._max_batches is None:
-            assigned = materialize(self._assign(pending, "payload"))
-            batches = materialize(self._ledger_rows(assigned, with_tails))
-            messages = assigned if with_tails else self._only_due(assigned, batches)
-        else:
-            batches = materialize(self._ledger_rows(self._assign(pending), with_tails))
-            messages = self._assign(self._only_due(pending, batches), "payload")
+        # The batches are worked out from keys and times alone; only the sink reads the payloads.
+        batches = materialize(self._ledger_rows(self._assign(pending), with_tails))
+        if self._max_batches is not None:
             self.has_finished |= self._has_reached_limit(batches)
 
-        due = batches.where(F.col("written_by").isNotNull()).select(*_BATCH_KEY, "row_count")
-        count, rows = due.agg(F.count("*"), F.sum("row_count")).first()
+        due = batches.where(F.col("written_by").isNotNull())
+        count, rows, largest = due.agg(F.count("*"), F.sum("row_count"), F.max("row_count")).first()
         if count:
-            self._sink.write(messages.select(*_BATCH_KEY, "batch_pos", "payload"), due)
+            messages = self._messages_of(due, pending, largest)
+            self._sink.write(
+                messages.select(*_BATCH_KEY, "batch_pos", "payload"),
+                due.select(*_BATCH_KEY, "row_count"),
+            )
             _log.info("Delivered %d batches with %d rows.", count, rows)
         self._record(recorded, batches)
 
+    def _messages_of(self, due: DataFrame, pending: DataFrame, largest: int) -> DataFrame:
+        """The messages of the `due` batches, in their places. No batch is over `largest`."""
+        last = (F.col("last_message")[name].alias(name) for name in self._order)
+        ends = due.select(*_BATCH_KEY, *last)
+        if largest <= group_rows(due.sparkSession) and fits_broadcast(ends):
+            return place_in_batches(pending, ends, "feed", self._order)
+        return self._assign(self._only_due(pending, due), "payload")
+
     def _record(self, recorded: DataFrame, batches: DataFrame) -> None:
         """Put the new `batches` in place of the reopened ones, in the ledger and in the heads."""
         reopened = recorded.where("is_reopened").select(*_BATCH_KEY)
@@ -258,8 +265,7 @@ class Consumer:
             is_due &= F.col("run_batch_no") <= self._max_batches
         return batches.withColumns({"written_by": F.when(is_due, run), "cut_by": run})
 
-    def _only_due(self, messages: DataFrame, batches: DataFrame) -> DataFrame:
-        due = batches.where(F.col("written_by").isNotNull())
+    def _only_due(self, messages: DataFrame, due: DataFrame) -> DataFrame:
         ends = due.groupBy("feed").agg(F.max(self._place(F.col("last_message"))).alias("last_due"))
         marked = lookup_join(messages, ends, ["feed"])
         return marked.where(self._place(F.struct(*ARRIVAL_ORDER)) <= F.col("last_due"))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from hirewood import limits
+from hirewood.operators import batching
 from hirewood.operators.batch_rule import BatchLimits
 from hirewood.plans import batching_sql, messages_sql
 from hirewood.sources.batch_folder import BatchFolder
@@ -212,6 +213,16 @@ def test_a_micro_batch_reads_only_itself_and_the_tails_it_extends(
     assert written(folder) == [["2", "3"], ["4", "5"], ["6", "7"], ["0", "1"]]
 
 
+def test_payloads_stay_out_of_the_cut_and_reach_their_batches(spark, topic, folder, monkeypatch):
+    columns, cut = set(), batching.cut_slices
+    monkeypatch.setattr(batching, "cut_slices", lambda *a: columns.update(a[0].columns) or cut(*a))
+    send(topic, [4, 0, 9, 2, 1])
+    send(topic, [3, None, 2], name="b")
+    ingest.ingest_backlog(spark, topic, folder, PAIRS)
+    assert "msg_offset" in columns and "payload" not in columns
+    assert written(folder) == [["0", "1"], ["2", "4"], ["9"], ["None", "2"], ["3"]]
+
+
 def test_batches_that_span_tasks_and_long_topic_names_read_back_whole(cramped, topic, folder):
     name = "long " * 40
     send(topic, range(90), name=name)
