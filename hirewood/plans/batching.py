rerun_into_batch_folder: drop passes that find out what is known

Symptom: A rerun read 9,266,238 rows for tables of about 2 million, and ran the payload join twice.
Evidence: The older rows were scanned again for their file names and for range bounds, sampling for the new batches reread 130 MB of shuffle, and the job's own output was scanned as text in search of foreign files.
Fix: The job tells the writers and the reader what it already knows: the file names, the largest file, and that it wrote the folder itself. Files of ordinary size are dealt out by hash; oversized ones are still split by range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1637 -> 1639 s, shuffle 3.84 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 3.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 621 MB; at 6 GB of input CPU 7280 -> 5548 s, shuffle 23.25 -> 23.22 GB, spill 0.00 -> 0.00 GB, read 38.46 -> 22.42 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 805 -> 880 MB; with hot keys, at 1 GB of input CPU 1860 -> 1419 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 3.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 621 MB.

@@ -192,7 +192,8 @@ def rerun_consumer(
         raise FileExistsError(f"{folder} holds plain batch files, which Spark cannot replace.")
     good = good_messages(check_messages(messages), "arrived_at")
     placed = as_file_rows(materialize(assign_batches(good, None, ARRIVAL_ORDER, limits)))
-    write_message_batches(with_payloads(placed, once_each(messages)), folder, ["file_name"])
+    batched = with_payloads(placed, once_each(messages))
+    write_message_batches(batched, folder, ["file_name"], limits.size)
     return placed.where(F.col("batch_pos") == 1).select("file_name")
 
 
@@ -206,7 +207,8 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = older.with_row_counts(older.entries().drop("modified_at"))
     before = materialize(counted.withColumnRenamed("row_count", "rows_before"))
     records = lookup_join(older.numbered_rows(), before, ["file_id"], small=fits_broadcast(before))
-    write_batch_files(records, folder, ["file_name"])
+    files = before.withColumnRenamed("rows_before", "row_count").where(F.col("row_count") > 0)
+    write_batch_files(records, folder, ["file_name"], files)
     write_empty_batch_files(before.where(F.col("rows_before") == 0), folder, ["file_name"])
 
     written = rerun_consumer(read_messages(spark, data_dir), folder)
@@ -217,7 +219,7 @@ def rerun_into_batch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("replaced")
     )
     entries = materialize(before.join(written, "file_name", "full"))
-    newer = BatchFolder(spark, folder)
+    newer = BatchFolder.of_own_batches(spark, folder)
     after = newer.with_csv_names(newer.row_counts()).withColumnRenamed("row_count", "rows_after")
     numbers = number_models(entries.select("file_name").where(is_batch_file(F.col("file_name"))))
     return (

@@ -56,6 +56,13 @@ class BatchFolder:
         self._spark, self._path = spark, path
         self._has_tables = exists(spark, table_path(path, "batch_files"))
 
+    @classmethod
+    def of_own_batches(cls, spark: SparkSession, path: str) -> "BatchFolder":
+        """A folder that only this module has written to. No pass looks for foreign files in it."""
+        folder = cls(spark, path)
+        folder._foreign_records = None
+        return folder
+
     def entries(self) -> DataFrame:
         """`file_id`, `file_name` and `modified_at` of everything in the folder."""
         return self._table("batch_files") if self._has_tables else self._csv_entries
@@ -192,19 +199,28 @@ def number_models(files: DataFrame) -> DataFrame:
     return numbered.withColumn("model_no", F.col("model_no").cast("int"))
 
 
-def write_batch_files(records: DataFrame, folder: str, names: Sequence[str]) -> None:
+def write_batch_files(
+    records: DataFrame, folder: str, names: Sequence[str], files: DataFrame | None = None
+) -> None:
     """Write the 15 cells of `records` in `line_no` order, to one file per value of `names`.
 
     `names` ends in `file_name`; a column before it, such as `topic`, makes a folder level.
-    A file of the same name is replaced whole, and all others stay.
+    A file of the same name is replaced whole, and all others stay. A list of the `files`, with
+    their `names` and `row_count`, spares the passes over `records` that would find those out.
     """
-    keep_real_names(records, folder, names)
-    _write_records(_by_file(records, names), folder, names)
+    keep_real_names(records if files is None else files, folder, names)
+    largest = None if files is None else _largest_file(files, names)
+    _write_records(_by_file(records, names, largest), folder, names)
+
 
+def write_message_batches(
+    good: DataFrame, folder: str, names: Sequence[str], largest: int | None = None
+) -> None:
+    """`write_sorted_messages` for messages that lie anywhere, and are shuffled to their files.
 
-def write_message_batches(good: DataFrame, folder: str, names: Sequence[str]) -> None:
-    """`write_sorted_messages` for messages that lie anywhere, and are shuffled to their files."""
-    write_sorted_messages(_by_file(good, names), folder, names)
+    Give `largest`, the most rows that a file can have, or else `good` is computed twice.
+    """
+    write_sorted_messages(_by_file(good, names, largest), folder, names)
 
 
 def write_sorted_messages(good: DataFrame, folder: str, names: Sequence[str]) -> None:
@@ -240,9 +256,17 @@ def stored_name(name: Column) -> Column:
     return F.when(is_safe, name).otherwise(F.concat(F.sha1(name), ending))
 
 
-def _by_file(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _largest_file(files: DataFrame, names: Sequence[str]) -> int:
+    sizes = files.groupBy(*names).agg(F.sum("row_count").alias("row_count"))
+    return sizes.agg(F.max("row_count")).first()[0] or 0
+
+
+def _by_file(rows: DataFrame, names: Sequence[str], largest: int | None) -> DataFrame:
     """Each file's rows together. An oversized file is spread over neighbouring partitions."""
     spark = rows.sparkSession
+    if largest is not None and largest <= group_rows(spark):
+        # Hashing needs no pass to sample the rows. It is less even, so it gets twice the tasks.
+        return rows.repartition(2 * task_count(spark), *names)
     part = F.floor(F.col("line_no") / group_rows(spark))
     return rows.repartitionByRange(task_count(spark), F.xxhash64(*names), part)
 

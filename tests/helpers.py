@@ -10,6 +10,7 @@ from urllib.parse import unquote
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from hirewood import limits
 from hirewood.schemas import CELLS, TABLES
@@ -135,6 +136,14 @@ def session_with(spark, settings):
     return session
 
 
+def count_rows_from(spark, monkeypatch, owner, name):
+    """A counter of the rows that Spark draws from the frames which `owner.name` returns."""
+    counter, original = spark.sparkContext.accumulator(0), getattr(owner, name)
+    tick = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(owner, name, lambda *args: original(*args).where(tick()))
+    return counter
+
+
 def _as_table(result):
     return result if isinstance(result, pa.Table) else result.toArrow()
 

@@ -11,11 +11,21 @@ from hirewood.operators.batching import assign_batches
 from hirewood.plans import batching, recovery
 from hirewood.plans.messages import set_aside
 from hirewood.schemas import FIELDS
+from hirewood.sources import batch_folder
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.tables import read_table
 from hirewood.sources.topics import read_checked_messages, read_messages
 from tests import brute_force
-from tests.helpers import add_rows, applicant_ids, at, cells, read_csv_batches, tuples, write_tables
+from tests.helpers import (
+    add_rows,
+    applicant_ids,
+    at,
+    cells,
+    count_rows_from,
+    read_csv_batches,
+    tuples,
+    write_tables,
+)
 from tests.odd_rows import payload
 
 ARRIVALS = "topic string, msg_offset bigint, arrived_at timestamp_ntz"
@@ -89,6 +99,59 @@ def test_a_rerun_leaves_a_folder_of_plain_files_alone(spark, odd_dir, tmp_path):
         batching.rerun_consumer(read_messages(spark, odd_dir), str(tmp_path))
 
 
+def test_a_rerun_writes_its_rows_in_one_pass(spark, tmp_path, monkeypatch):
+    source = write_tables(
+        tmp_path,
+        batch_files=[(1, "older.csv", at(0))],
+        batch_rows=[(1, n + 2, *cells()) for n in range(5)],
+        topic_messages=messages("a", 3),
+    )
+    older = count_rows_from(spark, monkeypatch, BatchFolder, "numbered_rows")
+    newer = count_rows_from(spark, monkeypatch, batching, "with_payloads")
+    raw_lines = count_rows_from(spark, monkeypatch, batch_folder, "placed_lines")
+    assert tuples(batching.rerun_into_batch_folder(spark, source)) == [
+        ("older.csv", "kept", 5, 5, 1),
+        ("output1.csv", "added", None, 3, 2),
+    ]
+    assert (older.value, newer.value, raw_lines.value) == (5, 3, 0)
+
+
+def test_a_rerun_reports_odd_entries_as_the_folder_holds_them(spark, tmp_path):
+    long_name, no_cells = "long " * 40 + ".csv", [None] * len(FIELDS)
+    names = ["output1.csv", long_name, "empty.csv", "twice.txt", "twice.txt", None]
+    rows = [(file_id, 2, *cells()) for file_id in (0, 3, 4, 4, 5, 99, None)]
+    rows += [(1, None, *no_cells), (1, 3, *cells(country="two\nlines"))]
+    source = write_tables(
+        tmp_path,
+        batch_files=[(file_id, name, at(0)) for file_id, name in enumerate(names)],
+        batch_rows=rows,
+        topic_messages=[*messages("a", 2) * 2, ("a", 2, at(0), None, None)],
+    )
+    assert tuples(batching.rerun_into_batch_folder(spark, source)) == [
+        (None, "kept", 1, 0, None),
+        ("empty.csv", "kept", 0, 0, 1),
+        (long_name, "kept", 2, 2, 2),
+        ("output1.csv", "replaced", 1, 2, 3),
+        ("twice.txt", "kept", 1, 3, None),
+        ("twice.txt", "kept", 2, 3, None),
+    ]
+
+
+def test_a_rerun_spreads_oversized_files_over_tasks_in_order(cramped, tmp_path, monkeypatch):
+    ids, out = [str(n) for n in range(200)], tmp_path / "out"
+    source = write_tables(
+        tmp_path / "in",
+        batch_files=[(1, "older.csv", at(0))],
+        batch_rows=[(1, n + 2, *cells(applicant_id=text)) for n, text in enumerate(ids)],
+        topic_messages=messages("a", len(ids)),
+    )
+    monkeypatch.setattr(batching, "job_folder", lambda *_: str(out))
+    batching.rerun_into_batch_folder(cramped, source)
+    for name in ("older.csv", "output1.csv"):
+        assert len(list(out.glob(f"file_name={name}/part-*"))) > 1
+        assert [cell for cell in applicant_ids(out)[name,] if cell != FIELDS[0]] == ids
+
+
 def test_files_hold_exactly_the_announced_lines(spark, tmp_path):
     awkward = ["#1", " padded ", 'a "b"', "a,b", "a\rb", "a\r\nb", "a\\", "", "é🧰", '"']
     rows = [
