@@ -8,7 +8,8 @@ Its folder holds, beside the stream's checkpoint:
 
 A cut reopens only the batches that new messages affect: a feed's unfinished tail and, if a message
 comes far out of order, the batches from its place on. The outcome is therefore the same however
-the stream is split or restarted.
+the stream is split or restarted. Batches that an earlier run left waiting are taken over as they
+are, unless the inbox or the limits have changed since.
 
 A run reads the ledger once, and from then on keeps each feed's head: its last closed batch and its
 tail. A micro-batch reads the heads, its own messages and those of the tails that it extends,
@@ -52,11 +53,12 @@ _log = logging.getLogger(__name__)
 
 # `written_by` names the run that delivered a batch; it is null while the batch waits its turn.
 # `cut_by` names the run that cut it, as that run's batch `run_batch_no` of the feed.
+# `cut_basis` stands for the rule and the version of the inbox that it was cut from.
 _LEDGER = (
     "feed string, batch_no int, row_count bigint, first_offset bigint, last_offset bigint, "
     "closed_by string, last_message struct<arrived_at: timestamp_ntz, topic: string, "
     "msg_offset: bigint>, epochs array<bigint>, written_by string, cut_by string, "
-    "run_batch_no bigint"
+    "run_batch_no bigint, cut_basis string"
 )
 _BATCH_KEY = ["feed", "batch_no"]
 _HEAD = ["batch_no", "last_message", "cut_by", "run_batch_no"]
@@ -174,15 +176,19 @@ class Consumer:
     def progress(self) -> DataFrame:
         """Per feed: what this run delivered, the last offset delivered by any, and what waits."""
         is_own, is_waiting = F.col("written_by") == self._run_id, F.col("written_by").isNull()
-        totals = self._ledger.read().groupBy("feed").agg(
+        ledger = self._ledger.read()
+        totals = ledger.groupBy("feed").agg(
             F.count_if(is_own).cast("int").alias("batches_written"),
             F.sum(F.when(is_own, F.col("row_count"))).alias("rows_written"),
             F.max(F.when(~is_waiting, F.col("last_offset"))).alias("last_offset"),
             F.sum(F.when(is_waiting, F.col("row_count"))).alias("rows_waiting"),
         )
+        # Up to the last cut, each message is either in a recorded batch or a dead letter.
+        uncut = self._inbox.read(self._uncut_epochs()).select("topic")
         return (
-            self._inbox.read()
+            uncut.union(self._inbox.dead_letter_topics())
             .select(self._feed.alias("feed"))
+            .union(ledger.select("feed"))
             .distinct()
             .join(totals, "feed", "left")
             .fillna(0, ["batches_written", "rows_written", "rows_waiting"])
@@ -191,15 +197,20 @@ class Consumer:
 
     def _cut(self, with_tails: bool) -> None:
         """Batch the messages that aren't settled, deliver the batches, then record them."""
+        basis, cut = self._basis(), None
         if self._ledger.is_new():
             recorded = self._ledger.read().withColumn("is_reopened", F.lit(False))
             no_head = recorded.select(*_HEAD).schema
             pending = self._good_messages(None).withColumn("head", F.lit(None).cast(no_head))
         else:
             recorded, pending = self._unsettled(with_tails)
+            if self._heads is None:
+                cut = _taken_over(recorded, basis)
 
         # The batches are worked out from keys and times alone; only the sink reads the payloads.
-        batches = materialize(self._ledger_rows(self._assign(pending), with_tails))
+        if cut is None:
+            cut = _ledger_rows(self._assign(pending), basis)
+        batches = materialize(self._mark_due(cut, with_tails))
         if self._max_batches is not None:
             self.has_finished |= self._has_reached_limit(batches)
 
@@ -251,15 +262,12 @@ class Consumer:
         }
         return assigned.withColumns(numbers).drop("before", "own", "clock", "row_no")
 
-    def _ledger_rows(self, assigned: DataFrame, with_tails: bool) -> DataFrame:
-        batches = summarize_batches(
-            assigned,
-            ["feed"],
-            *offset_range(),
-            F.max_by(F.struct(*ARRIVAL_ORDER), "batch_pos").alias("last_message"),
-            F.collect_set("epoch").alias("epochs"),
-            F.max("run_batch_no").alias("run_batch_no"),
-        )
+    def _basis(self) -> str:
+        """All that decides where batches end."""
+        rule = self._limits.size, self._limits.age_micros, *self._order
+        return " ".join([*map(str, rule), self._inbox.version()])
+
+    def _mark_due(self, batches: DataFrame, with_tails: bool) -> DataFrame:
         is_due, run = F.lit(with_tails) | ~_is_tail(), F.lit(self._run_id)
         if self._max_batches is not None:
             is_due &= F.col("run_batch_no") <= self._max_batches
@@ -289,7 +297,7 @@ class Consumer:
         if is_first_cut:
             latest = F.coalesce(F.max(F.array_max("epochs")), F.lit(-1))
             self._cut_epoch = known.agg(latest).first()[0]
-        new_epochs = range(self._cut_epoch + 1, self._inbox.last_epoch + 1)
+        new_epochs = self._uncut_epochs()
 
         place, end = self._place(F.struct(*ARRIVAL_ORDER)), self._place(F.col("last_message"))
         arrivals = self._good_messages(new_epochs)
@@ -314,6 +322,9 @@ class Consumer:
         is_pending = F.col("head").isNull() | (place > self._place(F.col("head.last_message")))
         return recorded, lookup_join(messages, heads, ["feed"], "left").where(is_pending)
 
+    def _uncut_epochs(self) -> range:
+        return range(self._cut_epoch + 1, self._inbox.last_epoch + 1)
+
     def _recorded(self) -> DataFrame:
         return self._ledger.read().where(F.col("row_count") > 0)
 
@@ -322,5 +333,29 @@ class Consumer:
         return F.struct(*(message[name].alias(name) for name in self._order))
 
 
+def _ledger_rows(assigned: DataFrame, basis: str) -> DataFrame:
+    return summarize_batches(
+        assigned,
+        ["feed"],
+        *offset_range(),
+        F.max_by(F.struct(*ARRIVAL_ORDER), "batch_pos").alias("last_message"),
+        F.collect_set("epoch").alias("epochs"),
+        F.max("run_batch_no").alias("run_batch_no"),
+        F.lit(basis).alias("cut_basis"),
+    )
+
+
+def _taken_over(recorded: DataFrame, basis: str) -> DataFrame | None:
+    """The reopened batches, numbered for a new run; `None` if a cut on `basis` might differ."""
+    waiting = recorded.where("is_reopened").drop("is_reopened")
+    # A feed without a name is joined to no head, so it is always cut from its start.
+    stands = F.col("cut_basis").eqNullSafe(basis) & F.col("feed").isNotNull()
+    if not waiting.agg(F.bool_and(stands)).first()[0]:
+        return None
+    starts = waiting.groupBy("feed").agg((F.min("batch_no") - 1).alias("before"))
+    place = (F.col("batch_no") - F.col("before")).cast("bigint")
+    return lookup_join(waiting, starts, ["feed"]).withColumn("run_batch_no", place).drop("before")
+
+
 def _is_tail() -> Column:
     return F.col("closed_by") == "end"

@@ -2,7 +2,7 @@
 
 The inbox also tells repeated deliveries, so the stream needs no state per message. It notes the
 span of offsets that each micro-batch has of each topic, and reads stored keys only where a new
-micro-batch reaches into such a span.
+micro-batch reaches into such a span. A micro-batch's spans are worked out when the next one comes.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,7 @@ from hirewood.operators.messages import (
     check_messages,
     once_each,
 )
+from hirewood.sources.folders import child_names, read_or_empty
 from hirewood.sources.sinks import append_once, epoch_folder, last_epoch
 from hirewood.workspace import empty_frame, materialize
 
@@ -45,6 +46,7 @@ class Inbox:
         self._messages, self._dead_letters = f"{folder}/inbox", f"{folder}/dead_letters"
         self.last_epoch = last_epoch(spark, self._messages)
         self._spans: DataFrame | None = None
+        self._last_landed: DataFrame | None = None
 
     def add(self, arrivals: DataFrame, epoch: int) -> bool:
         """Check and store the new messages of a micro-batch, and set the bad ones aside.
@@ -52,14 +54,11 @@ class Inbox:
         A replay adds only what its first run left out, and returns false if that is nothing.
         """
         stored = self.read([epoch]).count() if epoch <= self.last_epoch else None
-        has_repeats = repeat_horizon(arrivals.sparkSession) is None
-        if has_repeats:
+        if repeat_horizon(arrivals.sparkSession) is None:
             arrivals = once_each(arrivals, self._stored_among(arrivals))
         append_once(check_messages(arrivals), epoch_folder(self._messages, epoch), MESSAGE_KEY)
         self.last_epoch = epoch
-        landed = self.read([epoch])
-        if has_repeats:
-            self._note_spans(landed)
+        landed = self._last_landed = self.read([epoch])
         append_once(bad_messages(landed), epoch_folder(self._dead_letters, epoch), MESSAGE_KEY)
         return stored is None or landed.count() > stored
 
@@ -72,12 +71,24 @@ class Inbox:
             return empty_frame(self._spark, _SCHEMA)
         return reader.parquet(*(epoch_folder(self._messages, epoch) for epoch in epochs))
 
+    def dead_letter_topics(self) -> DataFrame:
+        """The `topic` of each bad message."""
+        return read_or_empty(self._spark, self._dead_letters, "topic string").select("topic")
+
+    def version(self) -> str:
+        """Changes whenever messages are added. Only the last micro-batch can still gain files."""
+        names = child_names(self._spark, epoch_folder(self._messages, self.last_epoch))
+        files = sum(name.startswith("part-") for name in names)
+        return f"{self.last_epoch}.{files}"
+
     def _stored_among(self, arrivals: DataFrame) -> DataFrame | None:
         """The stored keys that `arrivals` may repeat; `None` if the spans rule that out."""
         if self.last_epoch < 0:
             return None
         if self._spans is None:
             self._note_spans(self.read(None))
+        elif self._last_landed is not None:
+            self._note_spans(self._last_landed)
         bounds = F.min(_offset()).alias("low"), F.max(_offset()).alias("high")
         paired = self._spans.join(arrivals.groupBy(_topic()).agg(*bounds), "_topic")
         reached = materialize(paired.where("low <= last_offset AND high >= first_offset"))

@@ -13,7 +13,7 @@ from hirewood.operators.batch_rule import BatchLimits
 from hirewood.plans import batching_sql, messages_sql
 from hirewood.sources.batch_folder import BatchFolder
 from hirewood.sources.sinks import KeyedTable
-from hirewood.sources.topics import FolderTopic
+from hirewood.sources.topics import FolderTopic, read_messages
 from hirewood.streaming import inbox, ingest, ingest_sql
 from hirewood.streaming.consumer import Consumer, CsvSink
 from hirewood.streaming.inbox import Inbox
@@ -23,6 +23,7 @@ from tests.helpers import (
     applicant_ids,
     assert_same,
     at,
+    count_rows_from,
     forget_last_commit,
     read_csv_batches,
     read_rows,
@@ -89,6 +90,48 @@ def test_limited_runs_go_on_where_the_last_one_stopped(spark, topic, folder):
     assert written(folder) == [["0", "1"], ["2", "3"], ["4", "5"], ["6", "7"]]
 
 
+def test_limited_runs_cut_the_backlog_only_once(spark, topic, monkeypatch):
+    for offset in range(9):
+        send(topic, [offset], seconds=10 * offset)
+    drawn = count_rows_from(spark, monkeypatch, Inbox, "read")
+    runs = ingest.ingest_limited_runs(spark, topic.folder)
+    assert tuples(runs) == [("a", 1, 3, 4, 3, 5), ("a", 2, 3, 3, 6, 2)]
+    # One pass for the dead letters, two for the cut, and one per run for the payloads.
+    assert drawn.value <= 5 * 9
+
+
+def test_limited_runs_report_topics_without_a_name_or_a_good_message(spark, topic):
+    rows = [(name, n, at(10 * n), None, payload()) for name in ("a", None) for n in range(6)]
+    rows += [("a", None, at(0), None, payload()), ("bad", 0, at(0), None, None)]
+    add_rows(topic.folder, "topic_messages", rows * 2)
+    assert tuples(ingest.ingest_limited_runs(spark, topic.folder)) == [
+        (None, 1, 0, 0, None, 0),
+        (None, 2, 0, 0, None, 0),
+        ("a", 1, 3, 5, 3, 2),
+        ("a", 2, 2, 2, 5, 0),
+        ("bad", 1, 0, 0, None, 0),
+        ("bad", 2, 0, 0, None, 0),
+    ]
+
+
+def test_waiting_batches_are_cut_again_under_other_limits(spark, topic, folder):
+    send(topic, range(7))
+    ingest.ingest_backlog(spark, topic, folder, PAIRS, max_batches=1)
+    ingest.ingest_backlog(spark, topic, folder, BatchLimits(size=3), max_batches=1)
+    # The third batch still waits, and the fourth is no longer needed.
+    assert written(folder) == [["0", "1"], ["2", "3", "4"], []]
+
+
+def test_waiting_batches_are_cut_again_when_a_replay_adds_messages(spark, topic, folder):
+    for offsets in ([0, 1, 2, 4], [3]):
+        send(topic, offsets)
+        Inbox(spark, folder).add(inbox.incoming(read_messages(spark, topic.folder)), 0)
+        consumer = Consumer(spark, folder, PAIRS, max_batches=1)
+        assert tuples(consumer.progress().select("topic")) == [("a",)]
+        consumer.finish()
+    assert written(folder) == [["0", "1"], ["2", "3"]]
+
+
 def test_a_crash_while_writing_loses_and_repeats_nothing(spark, topic, folder):
     class FailingSink(CsvSink):
         def write(self, messages, batches):
