@@ -1,6 +1,6 @@
 """The scoring service, run over a table of requests. Its stream form is `streaming.service`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirewood.functions.names import EMPLOYED, OTHER, UNEMPLOYED, model_name, or_no_model
@@ -22,7 +22,7 @@ from hirewood.sources.model_folder import load_models
 from hirewood.sources.request_log import read_requests
 from hirewood.sources.sinks import append_once
 from hirewood.sources.tables import read_table
-from hirewood.workspace import job_folder, materialize
+from hirewood.workspace import job_folder, materialize, materialize_partitioned
 
 REPLAY_ORDER = ["received_at", "request_id"]
 RECAP_COUNTS = ["employed_count", "unemployed_count"]
@@ -115,26 +115,29 @@ def replay_service(requests: DataFrame, models: SavedModels, folder: str) -> Dat
     to `/history` gets the entries up to that `history_pos`, which `deliver_history` hands out.
     The folder belongs to one log; running it again after the log has grown adds what is new.
     """
-    parsed = materialize(parse_requests(requests).drop("url_path", "bad_keys"))
-    answers = materialize(ModelService(models).answer(model_calls(parsed).drop("body")))
+    # Dropping repeats partitions the requests by id. What is joined to them is partitioned alike,
+    # so their bodies stay in place.
+    parsed = materialize_partitioned(parse_requests(requests).drop("url_path", "bad_keys"))
+    partitions = max(parsed.rdd.getNumPartitions(), 1)
+    answers = ModelService(models).answer(model_calls(parsed).drop("body", "route", "model_ref"))
+    answers = materialize_partitioned(answers.repartition(partitions, "request_id"))
     is_recap = (F.col("route") == "recap") & F.col("reason").isNull()
     entries = answers.where(F.col("outcome") == "ok")
 
-    # Each request follows its own entries on the timeline, so one total numbers both.
-    steps = entries.select(*REPLAY_ORDER, "list_pos", F.lit(1).alias("added")).unionByName(
-        parsed.select(*REPLAY_ORDER, F.lit(0).alias("added")), allowMissingColumns=True
-    )
-    order = [*REPLAY_ORDER, F.asc_nulls_last("list_pos")]
-    timeline = materialize(running_totals(steps, [], order, {"history_size": "added"}))
-    places = timeline.select("request_id", "list_pos", F.col("history_size").alias("history_pos"))
-    placed = entries.join(places, ["request_id", "list_pos"])
+    sizes = _history_sizes(parsed, entries).repartition(partitions, "request_id")
+    sizes = materialize_partitioned(sizes.sortWithinPartitions("request_id"))
+    # A request's entries are the last ones in the history that it leaves behind.
+    later = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("list_pos"))) - 1
+    placed = entries.withColumn("later", later).join(sizes, "request_id")
+    placed = placed.withColumn("history_pos", F.col("history_size") - F.col("later"))
     log_answers(placed.join(parsed.select("request_id", "body"), "request_id"), f"{folder}/history")
 
+    recaps = recap_counts(parsed.where(is_recap), entries, REPLAY_ORDER)
     handled = with_responses(
         parsed.select(*REPLAY_ORDER, "route", "model_ref", "reason", model_list())
-        .join(timeline.where("added = 0").select("request_id", "history_size"), "request_id")
+        .join(sizes, "request_id")
         .join(answers_by_request(answers), "request_id", "left")
-        .join(recap_counts(parsed.where(is_recap), entries, REPLAY_ORDER), "request_id", "left")
+        .join(recaps.repartition(partitions, "request_id"), "request_id", "left")
         .fillna(0, ["entries_added", *RECAP_COUNTS])
     )
     responses = handled.select(
@@ -235,6 +238,16 @@ def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelService(load_models(spark, data_dir)).answer(calls).where(F.col("outcome") == "ok")
 
 
+def _history_sizes(parsed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per `request_id`, the `history_size` once its `entries` have been added."""
+    steps = entries.select(*REPLAY_ORDER, F.lit(1).alias("added")).unionByName(
+        parsed.select(*REPLAY_ORDER, F.lit(0).alias("added"))
+    )
+    by_request = steps.groupBy(*REPLAY_ORDER).agg(F.sum("added").alias("added"))
+    timeline = running_totals(by_request, [], REPLAY_ORDER, {"history_size": "added"})
+    return timeline.select("request_id", "history_size")
+
+
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, models = read_requests(spark, data_dir), load_models(spark, data_dir)
     return replay_service(requests, models, job_folder(spark, "service"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -33,6 +35,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_partitioned(frame: DataFrame) -> DataFrame:
+    """`materialize` a frame that is partitioned by a key, so that joins on it need no shuffle."""
+    # The checkpoint of an adaptive plan doesn't record how its rows are partitioned.
+    conf = frame.sparkSession.conf
+    adaptive = conf.get(_ADAPTIVE)
+    conf.set(_ADAPTIVE, "false")
+    try:
+        return materialize(frame)
+    finally:
+        conf.set(_ADAPTIVE, adaptive)
+
+
 def stage(frame: DataFrame, name: str) -> DataFrame:
     """`materialize` as a Parquet table, for a wide frame whose readers each need few columns."""
     folder = job_folder(frame.sparkSession, name)

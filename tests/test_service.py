@@ -35,6 +35,7 @@ from tests.helpers import (
     forget_last_commit,
     read_rows,
     run_sql,
+    session_with,
     tuples,
     write_tables,
 )
@@ -200,6 +201,43 @@ def test_a_history_call_leads_to_the_entries_logged_before_it(cramped, tmp_path)
         delivered(8)
 
 
+def test_a_replay_logs_bodies_and_answers_where_they_lie(spark, tmp_path, monkeypatch, capsys):
+    large = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = write_tables(tmp_path, api_requests=[(n, at(n), *ASK_FIRST_MODEL) for n in range(3)])
+    save_constant_model(source, 1, 1, [0.0, 1.0])
+    monkeypatch.setattr(serving, "log_answers", lambda answers, _: answers.explain())
+    serving.serve_all_routes(large, source)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Exchange" not in plan
+    assert large.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_replay_places_repeated_and_incomplete_requests(spark, tmp_path):
+    several = "/predict-multi-models", '{"model_ids": [1, 9, 1]}'
+    calls = [
+        (5, None, *ASK_FIRST_MODEL),
+        (None, at(0), *ASK_FIRST_MODEL),
+        (1, at(1), *several),
+        (2, at(1), "/predict-employed/1", None),
+        (3, at(1), None, "{}"),
+        (4, at(1), "/aggregate-predict", '{"model_ids": [1]}'),
+    ]
+    source, folder = write_tables(tmp_path, api_requests=calls * 2), str(tmp_path / "service")
+    save_constant_model(source, 1, 1, [0.0, 1.0])
+    requests, models = read_requests(spark, source), load_models(spark, source)
+    responses = serving.replay_service(requests, models, folder)
+    assert tuples(responses.select("request_id", "outcome", "history_size", "employed_count")) == [
+        (1, "ok", 4, None),
+        (2, "invalid_request", 4, None),
+        (3, "unknown_route", 4, None),
+        (4, "ok", 4, 4),
+        (5, "ok", 1, None),
+    ]
+    logged = history_table.read_history(spark, f"{folder}/history")
+    places = logged.select("history_pos", "request_id", "list_pos")
+    assert tuples(places) == [(1, 5, 1), (3, 1, 1), (4, 1, 3)]
+
+
 def test_a_damaged_model_affects_only_the_calls_to_it(spark, tmp_path):
     body = '{"model_ids": [1, 2, 3, 4]}'
     source = write_tables(tmp_path, api_requests=[(0, at(0), "/predict-multi-models", body)])
